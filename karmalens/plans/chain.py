@@ -7,21 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karmalens.clustering.fit import MAX_ITERATIONS, StopRule
-from karmalens.clustering.model import save_model
-from karmalens.clustering.reports import cluster_summary
-from karmalens.clustering.score_kmeans import fit_scores
+from karmalens.clustering.fit import MAX_ITERATIONS
 from karmalens.clustering.seeds import DEFAULT_SEEDS
 from karmalens.operators import dumps
 from karmalens.operators.profiles import features_of, profile_records
 from karmalens.operators.unions import stack
 from karmalens.plans.counts import dump_post_counts, dump_tier_counts
+from karmalens.plans.labelling import fit_and_label
 from karmalens.plans.screening import TextInputs
 from karmalens.plans.stages import StageStore, files_fingerprint, fingerprint
 from karmalens.schemas import GOOD, TIERS
 from karmalens.session import concurrently
-from karmalens.sources import storage
-from karmalens.sources.outputs import publish_parquet
 
 log = logging.getLogger(__name__)
 
@@ -75,13 +71,17 @@ def label_dumps(
         users = inputs.dump(paths.users, dumps.USERS)
         return profile_records(users, store.read("tier_counts"), store.read("post_counts"))
 
+    def labels(_: TextInputs) -> DataFrame:
+        features = features_of(store.read("profiles"))
+        return fit_and_label(features, store.folder, seeds, max_iterations)
+
     concurrently(
         store.spark,
         lambda: run("tier_counts", tier_counts),
         lambda: run("post_counts", post_counts),
     )
     run("profiles", profiles)
-    run("labels", lambda _: _cluster(store, seeds, max_iterations))
+    run("labels", labels)
     return kept
 
 
@@ -111,11 +111,3 @@ def _fingerprints(paths: DumpPaths, store: StageStore, settings: list) -> dict[s
         "profiles": fingerprint(users, posts, badges, catalog),
         "labels": fingerprint(users, posts, badges, catalog, settings),
     }
-
-
-def _cluster(store: StageStore, seeds: Sequence[int], max_iterations: int) -> DataFrame:
-    features = features_of(store.read("profiles"))
-    fit = fit_scores(features, seeds, stop=StopRule(max_iterations))
-    publish_parquet(cluster_summary(store.spark, fit), store.folder, "clusters")
-    save_model(store.spark, fit.model, storage.join(store.folder, "model"))
-    return fit.label(features)

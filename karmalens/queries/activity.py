@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.operators import activity, badges, catalog_audits, posts
-from karmalens.queries.shared import site_tier_counts
+from karmalens.plans.labelling import site_tier_counts
 from karmalens.sources.site import Site
 
 

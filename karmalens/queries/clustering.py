@@ -10,13 +10,8 @@ from karmalens.clustering.resumable import fit_resumably
 from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.clustering.seeds import draw_users
 from karmalens.operators.profiles import add_features
-from karmalens.queries.shared import (
-    saved_model_dir,
-    site_features,
-    site_labels,
-    site_profiles,
-    stored_features,
-)
+from karmalens.plans.labelling import site_profiles
+from karmalens.queries.shared import saved_model_dir, site_features, site_labels, stored_features
 from karmalens.schemas import FEATURES, typed
 from karmalens.session import small_frame
 from karmalens.sources.outputs import publish_table

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.operators import label_reports
 from karmalens.operators.profiles import add_features
-from karmalens.queries.shared import site_labels, site_profiles
+from karmalens.plans.labelling import site_profiles
+from karmalens.queries.shared import site_labels
 from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import materialize, scratch_folder
 from karmalens.sources.site import Site

@@ -9,7 +9,8 @@ from karmalens.learning.mixture import fit_mixture
 from karmalens.learning.scaling import SCALED, fit_scaling
 from karmalens.operators.label_reports import latest_verdicts
 from karmalens.operators.profiles import add_features
-from karmalens.queries.shared import site_labels, site_profiles, stored_features
+from karmalens.plans.labelling import site_profiles
+from karmalens.queries.shared import site_labels, stored_features
 from karmalens.schemas import ACTIVITY_COUNTS, FEATURES_AND_SCORE, MEASURES
 from karmalens.sources.scratch import materialize, scratch_folder
 from karmalens.sources.site import Site

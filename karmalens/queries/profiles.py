@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from karmalens.functions import ratios
 from karmalens.operators import posts, profiles, sampling, statistics
 from karmalens.operators.unions import stack
-from karmalens.queries.shared import site_features, site_profiles, site_tier_counts, stored_features
+from karmalens.plans.labelling import site_profiles, site_tier_counts
+from karmalens.queries.shared import site_features, stored_features
 from karmalens.schemas import ANSWER_TIERS, QUESTION_TIERS
 from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import scratch_folder

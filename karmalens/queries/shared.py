@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from karmalens.clustering.fit import Fit
 from karmalens.clustering.model import save_model
 from karmalens.clustering.score_kmeans import fit_scores
-from karmalens.operators import badges, posts, profiles
+from karmalens.operators import profiles
 from karmalens.plans.chain import DumpPaths
+from karmalens.plans.labelling import site_activity, site_profiles
 from karmalens.sources.scratch import materialize, scratch_folder
 from karmalens.sources.site import Site
 
@@ -16,17 +17,6 @@ def unpack_all_dumps(site: Site) -> DumpPaths:
     return DumpPaths(*site.unpack_dumps("users", "posts", "badges", "catalog"))
 
 
-def site_tier_counts(site: Site) -> DataFrame:
-    """The tier counts of all awards."""
-    return badges.tier_counts(site.awards(), site.catalog())
-
-
-def site_profiles(site: Site) -> DataFrame:
-    """The profiles of all users."""
-    post_counts = posts.post_counts(site.posts())
-    return profiles.build_profiles(site.users(), site_tier_counts(site), post_counts)
-
-
 def site_features(site: Site) -> DataFrame:
     """The features of all profiled users, as a plan to be run once."""
     return profiles.features_of(site_profiles(site))
@@ -39,8 +29,7 @@ def stored_features(site: Site) -> DataFrame:
 
 def stored_activity(site: Site) -> DataFrame:
     """Tier counts joined with post counts as a scratch table, for several states of the users."""
-    activity = site_tier_counts(site).join(posts.post_counts(site.posts()), "user_id")
-    return materialize(activity, "activity")
+    return materialize(site_activity(site), "activity")
 
 
 def site_labels(site: Site) -> DataFrame:

@@ -62,6 +62,11 @@ class DriftState:
         return Model(tuple(tuple(cluster.centroid) for cluster in self.clusters))
 
 
+def has_begun(job: StreamJob) -> bool:
+    """Whether the job's folder holds centroids to continue from."""
+    return _state_log(job).has(0)
+
+
 def begin_drift(job: StreamJob, fit: Fit) -> None:
     """Store a batch fit, weighted by its cluster sizes, as the state that the job starts from."""
     clusters = [DriftingCluster(list(c.centroid), c.user_count) for c in fit.clusters]
