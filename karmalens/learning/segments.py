@@ -121,7 +121,7 @@ def _measure(scaled: DataFrame, fits: Mapping[int, np.ndarray]) -> dict[int, dic
             centre=tuple(fits[k][place].tolist()),
             mean=tuple(round(value, _DIGITS) for value in mean),
             user_count=user_count,
-            cost=float(f"{cost:.{_DIGITS}e}"),
+            cost=round(float(f"{cost:.{_DIGITS}e}"), _DIGITS),
             mean_score=mean_score,
         )
     return found
