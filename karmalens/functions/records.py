@@ -1,7 +1,9 @@
 """Expressions that take apart the ``<row Name="value" ... />`` records of a dump.
 
 Dumps look like XML but are not: tags may be unclosed and lines may be cut off. Matching them
-line by line keeps the files splittable and confines any damage to one record.
+line by line keeps the files splittable and confines any damage to one record. Attributes are
+found by their whole, case-sensitive name, the first occurrence counts, and entities stay as they
+are. A number is an optional minus and ASCII digits that fit 64 bits.
 """
 
 import re
@@ -9,11 +11,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A record ends at the first ">" outside quotes. Possessive quantifiers keep the match
-# iterative, so a value of any length cannot overflow the stack.
-_RECORD = r'<row[ \t](?:[^>"]++|"[^"]*+")*+>'
-_ATTRIBUTE = r'[ \t]([A-Za-z0-9_]++="[^"]*+")'
-_NUMBER = r"\A-?[0-9]++\z"
+# A record ends at the first ">" outside quotes. Nothing in the pattern backtracks or recurses,
+# so values of any length and number are matched in one sweep.
+_RECORD = r'<row[ \t](?>[^>"]*)(?:"(?>[^"]*)"(?>[^>"]*))*+>'
+_ATTRIBUTE = r'[ \t]((?>\w+)="(?>[^"]*)")'
+_NUMBER = "-?[0-9]+"
 
 
 def records_in(line: Column | str) -> Column:
@@ -31,20 +33,34 @@ def name_of(attribute: Column | str) -> Column:
     return F.substring_index(attribute, "=", 1)
 
 
-def value_of(attribute: Column | str) -> Column:
-    """The value in a ``Name="value"`` text, with entities left undecoded."""
-    return F.substring_index(F.substring_index(attribute, '"', 2), '"', -1)
+def number_of(attribute: Column | str) -> Column:
+    """The value in a ``Name="value"`` text if it is a number, else null."""
+    return _extract_number(attribute, rf'\A\w+="({_NUMBER})"')
 
 
-def attribute_value(record: Column | str, name: str) -> Column:
-    """The value of the first attribute with exactly this name, or null if there is none."""
-    opening = f'{re.escape(name)}="'
+def has_attribute(record: Column | str, name: str) -> Column:
+    """Whether a record has the attribute."""
+    return F.rlike(record, F.lit(f'{_opening(name)}[^"]*"'))
+
+
+def attribute_text(record: Column | str, name: str) -> Column:
+    """An attribute's value, or null if the record lacks it."""
+    attribute = F.regexp_substr(record, F.lit(f'{_opening(name)}(?>[^"]*)(?=")'))
+    return F.substr(attribute, F.lit(len(name) + 3))
+
+
+def attribute_number(record: Column | str, name: str) -> Column:
+    """An attribute's value, or null if the record lacks it or it is no number."""
+    # The digits are optional so that a malformed first occurrence ends the search.
+    return _extract_number(record, f'{_opening(name)}(?:({_NUMBER})")?')
+
+
+def _opening(name: str) -> str:
     # Leading with the literal lets the matcher skip through long bodies; the look-behind then
     # rules out longer names, such as AccountId for Id.
-    pattern = rf'{opening}(?<=[ \t]{opening})[^"]*+"'
-    return value_of(F.regexp_substr(record, F.lit(pattern)))
+    literal = f'{re.escape(name)}="'
+    return rf"{literal}(?<=[ \t]{literal})"
 
 
-def as_number(text: Column) -> Column:
-    """An optional minus and ASCII digits as a 64-bit integer; null for any other text."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("bigint"))
+def _extract_number(text: Column | str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("bigint")

@@ -6,10 +6,9 @@ Both take scanned records with the columns ``dump``, ``file_name``, ``record`` a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from karmalens.functions.records import as_number, attributes_in, name_of, value_of
-from karmalens.operators.dumps import DumpFormat, Field, validate_records
-
-_IDENTIFIED = DumpFormat("identified", (Field("Id", "record_id"),))
+from karmalens.functions.records import attribute_number, attributes_in, name_of, number_of
+from karmalens.operators.joins import lookup
+from karmalens.sources.scratch import materialize
 
 
 def attribute_census(records: DataFrame) -> DataFrame:
@@ -23,13 +22,13 @@ def attribute_census(records: DataFrame) -> DataFrame:
         .select("dump", "file_name", attributes_in("record").alias("pairs"))
         .withColumn("names", F.transform("pairs", name_of))
         .select("dump", "file_name", "names", F.posexplode_outer("pairs").alias("place", "pair"))
-        .withColumns({"attribute": name_of("pair"), "value": value_of("pair")})
+        .withColumn("attribute", F.expr("names[place]"))
         .where("place IS NULL OR array_position(names, attribute) = place + 1")
     )
     counts = attributes.groupBy("dump", "file_name", "attribute").agg(
         F.count("*").alias("record_count"),
-        F.count(as_number(F.col("value"))).alias("number_count"),
-        F.max(F.length("value")).alias("max_length"),
+        F.count(number_of("pair")).alias("number_count"),
+        F.expr("""max(length(pair)) - length(attribute || '=""') AS max_length"""),
         # Each record has one leading attribute, or none, so these add up to the file's records.
         F.expr("count_if(coalesce(place, 0) = 0) AS leading_count"),
     )
@@ -48,12 +47,21 @@ def attribute_census(records: DataFrame) -> DataFrame:
 def repeated_ids(records: DataFrame) -> DataFrame:
     """The ids that a dump holds more than once, with their distinct texts and files.
 
-    Needs ``line_id`` too. Texts are compared by their SHA-256 digests, so post bodies are never
-    shuffled, and copies are counted before they are, so one id may fill much of a dump.
+    Needs ``line_id`` too. The text is read once and replaced by SHA-256 digests, so post bodies
+    are never shuffled. A plain count then picks the few ids that need the costlier distinct counts.
     """
-    identified = validate_records(records, _IDENTIFIED).where("record_id IS NOT NULL")
+    digests = records.where("is_row").select(
+        "dump",
+        "file_name",
+        "line_id",
+        attribute_number("record", "Id").alias("record_id"),
+        F.unhex(F.sha2("record", 256)).alias("digest"),
+    )
+    identified = materialize(digests, "digests").where("record_id IS NOT NULL")
+    repeated = identified.groupBy("dump", "record_id").count().where("count > 1")
+    suspects = materialize(repeated.select("record_id").distinct(), "repeated_ids")
     return (
-        identified.withColumn("digest", F.unhex(F.sha2("record", 256)))
+        lookup(identified, "record_id", suspects)
         .groupBy("dump", "record_id")
         .agg(
             F.count("*").alias("record_count"),

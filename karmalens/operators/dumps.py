@@ -1,13 +1,14 @@
 """From the lines of a raw dump to typed records, each either valid or rejected with a reason."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karmalens.functions.records import as_number, attribute_value, records_in
+from karmalens.functions.records import attribute_number, attribute_text, has_attribute, records_in
 
 NOT_A_ROW = "not_a_row"
 MISSING_ATTRIBUTE = "missing_attribute"
@@ -24,6 +25,11 @@ class Field:
     numeric: bool = True
     required: bool = True
 
+    def value(self, record: Column) -> Column:
+        """The typed column, null where the attribute is absent or malformed."""
+        read = attribute_number if self.numeric else attribute_text
+        return read(record, self.attribute).alias(self.column)
+
 
 @dataclass(frozen=True)
 class DumpFormat:
@@ -99,24 +105,16 @@ def validate_records(records: DataFrame, dump: DumpFormat) -> DataFrame:
 
     A line without a record has only null columns, whatever remains of attributes it shows.
     """
-    texts = {field: F.col(f"_texts.{field.column}") for field in dump.fields}
-    values = {field: as_number(text) if field.numeric else text for field, text in texts.items()}
+    values = F.struct(*(field.value(F.expr("if(is_row, record, NULL)")) for field in dump.fields))
     required = dump.required_only().fields
     reason = (
         F.when(~F.col("is_row"), NOT_A_ROW)
-        .when(_any_null([texts[field] for field in required]), MISSING_ATTRIBUTE)
-        .when(_any_null([values[field] for field in required]), BAD_NUMBER)
-    )
-    record = F.expr("if(is_row, record, NULL)")
-    extracted = F.struct(
-        *(attribute_value(record, field.attribute).alias(field.column) for field in dump.fields)
-    )
-    # Passing the texts through a generator keeps later filters from repeating their extraction.
-    return records.withColumn("_texts", F.explode(F.array(extracted))).select(
-        *records.columns,
-        *(value.alias(field.column) for field, value in values.items()),
-        reason.alias("reject_reason"),
+        .when(_all(F.isnotnull(field.column) for field in required), None)
+        .when(_all(has_attribute("record", field.attribute) for field in required), BAD_NUMBER)
+        .otherwise(MISSING_ATTRIBUTE)
     )
+    # Passing the values through a generator keeps later filters from repeating their extraction.
+    return records.select("*", F.inline(F.array(values))).withColumn("reject_reason", reason)
 
 
 def parse_dump(lines: DataFrame, dump: DumpFormat) -> DataFrame:
@@ -130,5 +128,5 @@ def count_rejects(validated: DataFrame, *keys: str) -> DataFrame:
     return validated.groupBy(*keys, "reject_reason").agg(counted).where("record_count > 0")
 
 
-def _any_null(columns: list[Column]) -> Column:
-    return reduce(or_, (column.isNull() for column in columns), F.lit(False))
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions, F.lit(True))

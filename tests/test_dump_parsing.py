@@ -71,8 +71,9 @@ def test_long_values_and_many_attributes_are_read_whole(spark):
 
 def test_filtering_on_the_reason_does_not_repeat_the_extraction(spark, tmp_path):
     path = write_lines(tmp_path / "users.xml", [user_record(1)])
-    valid = dumps.parse_dump(read_lines(spark.read, path), dumps.USERS).where("reject_reason IS NULL")
-    assert physical_plan(valid).count("(?<=") == len(dumps.USERS.fields)
+    parsed = dumps.parse_dump(read_lines(spark.read, path), dumps.USERS)
+    plan = physical_plan(parsed.where("reject_reason IS NULL"))
+    assert plan.count("regexp_extract(") == len(dumps.USERS.fields)
 
 
 @pytest.fixture
