@@ -6,7 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from karmalens.clustering.fit import MAX_ITERATIONS
@@ -14,12 +14,15 @@ from karmalens.clustering.model import load_model
 from karmalens.clustering.seeds import DEFAULT_SEEDS, TooFewUsersError
 from karmalens.functions.layouts import STAGE_LAYOUTS
 from karmalens.operators.dumps import SITE_DUMPS
+from karmalens.operators.updates import apply_updates
 from karmalens.plans import chain, clustering, counts, export, incremental, ingest, labelling
 from karmalens.plans.profiles import assemble_profiles
+from karmalens.plans.site_steps import fit_users, site_activity, stored_activity
 from karmalens.plans.stages import StageStore
+from karmalens.plans.training import TRAINERS
 from karmalens.queries.directory import all_queries
-from karmalens.queries.shared import fit_users, stored_activity
 from karmalens.session import get_session
+from karmalens.sources import storage
 from karmalens.sources.outputs import publish_parquet
 from karmalens.sources.site import Site
 from karmalens.streaming import awards, dumps, kmeans, users
@@ -45,6 +48,7 @@ _ARGUMENTS = {
     "output": {"help": "folder for the job's outputs"},
     "dump": {"choices": list(_DUMPS)},
     "layout": {"choices": list(STAGE_LAYOUTS)},
+    "kind": {"choices": list(TRAINERS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "--catalog": {"help": "catalog file; the standard badges apply without it"},
     "--words": {"action": "store_true", "help": "write the tier_words layout"},
@@ -53,6 +57,7 @@ _ARGUMENTS = {
     "--max-iterations": {"type": int, "default": MAX_ITERATIONS, "help": "default: %(default)s"},
     "--resume": {"action": "store_true", "help": "keep complete stages with unchanged inputs"},
     "--warm-start": {"action": "store_true", "help": "start from the output's latest model"},
+    "--with-updates": {"action": "store_true", "help": "apply user_updates to the users first"},
     "--history-end": {
         "type": date.fromisoformat,
         "default": date.min,
@@ -96,6 +101,12 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _users_and_activity(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFrame]:
+    site = Site(spark, args.data)
+    current = apply_updates(site.users(), site.updates()) if args.with_updates else site.users()
+    return current, site_activity(site)
+
+
 def _stream_job(spark: SparkSession, args: Args) -> StreamJob:
     return StreamJob(spark, args.output, args.interval, args.max_batch_bytes)
 
@@ -143,11 +154,29 @@ def _label_dumps(spark: SparkSession, args: Args) -> None:
     chain.stage_totals(store, kept).show()
 
 
-@_command("label-tables", "data", "output", "--seeds", "--max-iterations", "--warm-start")
+@_command(
+    "label-tables",
+    *("data", "output"),
+    *("--seeds", "--max-iterations", "--warm-start", "--with-updates"),
+)
 def _label_tables(spark: SparkSession, args: Args) -> None:
     """Publish profiles, clusters, a model and labels for typed tables."""
-    site = Site(spark, args.data)
-    labelling.label_site(site, args.output, args.seeds, args.max_iterations, args.warm_start)
+    inputs = _users_and_activity(spark, args)
+    labelling.label_users(*inputs, args.output, args.seeds, args.max_iterations, args.warm_start)
+
+
+@_command("predict", "data", "model", "output", "--with-updates")
+def _predict(spark: SparkSession, args: Args) -> None:
+    """Publish labels from a stored model, without fitting."""
+    labels = labelling.label_with_model(*_users_and_activity(spark, args), args.model)
+    publish_parquet(labels, args.output, "labels")
+
+
+@_command("train", "kind", "data", "output")
+def _train(spark: SparkSession, args: Args) -> None:
+    """Learn segments or a classifier, and publish the model and its predictions."""
+    predictions = TRAINERS[args.kind](Site(spark, args.data), storage.join(args.output, "model"))
+    publish_parquet(predictions, args.output, "predictions")
 
 
 @_command("ingest", "dump", "input", "output")
@@ -189,6 +218,14 @@ def _merge_activity(spark: SparkSession, args: Args) -> None:
     incremental.merge_activity(table, *sources, args.history_end, args.until)
 
 
+@_command("refresh-features", "data", "output")
+def _refresh_features(spark: SparkSession, args: Args) -> None:
+    """Apply user updates to a stored feature table, and count the changes."""
+    site, table = Site(spark, args.data), incremental.FeatureTable(spark, args.output)
+    sources = site.users(), site.updates(), stored_activity(site)
+    incremental.refresh_features(table, *sources).groupBy("change_type").count().show()
+
+
 @_command("stream-ingest", "dump", "inbox", "output", *_PACE)
 def _stream_ingest(spark: SparkSession, args: Args) -> StreamingQuery:
     """Load dump files into a typed table and a quarantine as they arrive."""

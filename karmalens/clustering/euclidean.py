@@ -1,6 +1,7 @@
 """Integer two-means under the squared Euclidean distance, compared exactly."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from karmalens.functions.numbers import exact_sum
 from karmalens.schemas import FEATURES
 
 _FIRST_TIE_CLUSTER = 2
+# Below this size, squared distances and sums of features fit 64 bits, which is much faster.
+_SMALL = 2**24
 
 
 @dataclass(frozen=True)
@@ -21,25 +24,42 @@ class LastStrictChoice:
     them narrows the users who are still tied by a dimension, so there are at most five.
     """
 
+    needs_decimals: bool
     pairs: tuple[Model, ...] = ()
 
     def sql(self) -> str:
         """SQL for the cluster of a row of features."""
-        return f"coalesce({', '.join([*map(_nearer, self.pairs), str(_FIRST_TIE_CLUSTER)])})"
+        return f"coalesce({', '.join([*map(self.nearer, self.pairs), str(_FIRST_TIE_CLUSTER)])})"
+
+    def nearer(self, pair: Model) -> str:
+        """SQL for the strictly nearer of two centroids, or null on a tie.
+
+        The difference of the two squared distances is linear in the features.
+        """
+        first, second = pair.centroids
+        kind = "BD" if self.needs_decimals else "L"
+        slope = " + ".join(
+            f"{2 * (b - a)}{kind} * {feature}" for a, b, feature in zip(first, second, FEATURES)
+        )
+        offset = sum(a * a - b * b for a, b in zip(first, second))
+        return f"CASE signum({slope} + {offset}{kind}) WHEN -1 THEN 1 WHEN 1 THEN 2 END"
 
 
 def fit_euclidean(features: DataFrame, start: Model, stop: StopRule = StopRule()) -> Fit:
     """Cluster users from two starting centroids, with one map-side aggregate per iteration."""
-    fit = Fit(start, LastStrictChoice())
+    extremes = features.agg(*map(F.min, FEATURES), *map(F.max, FEATURES)).collect()[0]
+    largest = max(abs(value or 0) for value in chain(extremes, *start.centroids))
+    fit = Fit(start, LastStrictChoice(needs_decimals=largest >= _SMALL))
     while not stop.reached(fit):
         fit = _step(features, fit)
     return fit
 
 
 def _step(features: DataFrame, fit: Fit) -> Fit:
-    pairs = (fit.next_model(), *fit.membership.pairs)
-    groups = features.groupBy(*(F.expr(_nearer(pair)) for pair in pairs)).agg(
-        F.count("*"), *map(exact_sum, FEATURES)
+    rule = fit.membership
+    pairs = (fit.next_model(), *rule.pairs)
+    groups = features.groupBy(*(F.expr(rule.nearer(pair)) for pair in pairs)).agg(
+        F.count("*"), *map(exact_sum if rule.needs_decimals else F.sum, FEATURES)
     )
     flows, deciding = [], set()
     for row in groups.collect():
@@ -49,17 +69,4 @@ def _step(features: DataFrame, fit: Fit) -> Fit:
         flows.append(Flow(source, choices[0] or before, user_count, tuple(map(int, sums))))
         deciding.add(next((age for age, choice in enumerate(choices) if choice), None))
     kept = tuple(pair for age, pair in enumerate(pairs) if age in deciding)
-    return fit.advanced(LastStrictChoice(kept), flows)
-
-
-def _nearer(pair: Model) -> str:
-    """SQL for the strictly nearer of two centroids, or null on a tie.
-
-    The difference of the two squared distances is linear in the features.
-    """
-    first, second = pair.centroids
-    slope = " + ".join(
-        f"{2 * (b - a)}BD * {feature}" for a, b, feature in zip(first, second, FEATURES)
-    )
-    offset = sum(a * a - b * b for a, b in zip(first, second))
-    return f"CASE signum({slope} + {offset}BD) WHEN -1 THEN 1 WHEN 1 THEN 2 END"
+    return fit.advanced(replace(rule, pairs=kept), flows)

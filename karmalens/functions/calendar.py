@@ -16,6 +16,6 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
-def next_month(day: date) -> date:
-    """The first day of the month after the one that holds ``day``."""
-    return date(day.year + day.month // 12, day.month % 12 + 1, 1)
+def month_end(first_day: date) -> Column:
+    """The first instant after the month that starts on this day."""
+    return midnight(first_day) + F.expr("INTERVAL 1 MONTH")

@@ -17,7 +17,7 @@ _BLANKS = " \t\N{NO-BREAK SPACE}"
 
 
 def coverage(awards: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per badge name: whether it scores, how often it is won and what it may be a misspelling of."""
+    """Per badge name: whether it scores, how often it is won and which entry it may misspell."""
     entries = catalog_entries(catalog)
     statuses = entries.selectExpr(
         "badge_name", f"if({SCORING_COLOUR}, 'scored', 'worthless') AS status"

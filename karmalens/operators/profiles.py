@@ -68,9 +68,14 @@ def features_of(profiles: DataFrame) -> DataFrame:
     return add_features(profiles).select("user_id", *FEATURES_AND_SCORE)
 
 
+def profiles_from_activity(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """Profiles from unique users and a table that already joins tier counts and post counts."""
+    return add_post_ratio(complete_users(users).join(activity, "user_id"))
+
+
 def features_from_activity(users: DataFrame, activity: DataFrame) -> DataFrame:
-    """Features from unique users and a table that already joins tier counts and post counts."""
-    return features_of(add_post_ratio(complete_users(users).join(activity, "user_id")))
+    """The features of those profiles."""
+    return features_of(profiles_from_activity(users, activity))
 
 
 def dropouts(

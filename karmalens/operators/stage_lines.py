@@ -12,7 +12,6 @@ from karmalens.schemas import TIERS
 
 LAYOUT_MISMATCH = "layout_mismatch"
 NUMBER_TOO_LARGE = "number_too_large"
-REJECT_REASONS = (LAYOUT_MISMATCH, NUMBER_TOO_LARGE)
 
 
 def render_lines(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -29,9 +29,14 @@ def rank_by_score(features: DataFrame) -> DataFrame:
 def correlations(features: DataFrame) -> DataFrame:
     """Population covariance and Pearson correlation of every pair of measures, in one pass."""
     pairs = list(combinations_with_replacement(FEATURES_AND_SCORE, 2))
-    moments = features.selectExpr(*(f"covar_pop({a}, {b}) AS {a}_{b}" for a, b in pairs))
+    # Constant measures are recognised on the integers, where no rounding can hide them.
+    spreads = (
+        f"if(min({name}) < max({name}), stddev_pop({name}), NULL) AS {name}_spread"
+        for name in FEATURES_AND_SCORE
+    )
+    moments = features.selectExpr(*spreads, *(f"covar_pop({a}, {b}) AS {a}_{b}" for a, b in pairs))
     rows = ", ".join(
-        f"'{a}', '{b}', {a}_{b}, try_divide({a}_{b}, sqrt({a}_{a} * {b}_{b}))" for a, b in pairs
+        f"'{a}', '{b}', {a}_{b}, try_divide({a}_{b}, {a}_spread * {b}_spread)" for a, b in pairs
     )
     return moments.selectExpr(
         f"stack({len(pairs)}, {rows}) AS (feature_a, feature_b, covariance, correlation)"

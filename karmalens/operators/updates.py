@@ -54,7 +54,9 @@ def apply_updates(users: DataFrame, updates: DataFrame) -> DataFrame:
 
 def state_features(states: DataFrame, activity: DataFrame) -> DataFrame:
     """Add features to one state per user. ``score`` is null if the state gives no profile."""
-    joined = states.join(activity, "user_id", "left").withColumn("post_ratio", ratios.post_ratio())
+    # An outer join cannot broadcast the few states, so a semi join thins the activity out first.
+    touched = activity.join(states, "user_id", "left_semi")
+    joined = states.join(touched, "user_id", "left").withColumn("post_ratio", ratios.post_ratio())
     return add_features(joined).withColumn("score", F.expr("if(is_deleted, NULL, score)"))
 
 

@@ -6,8 +6,9 @@ from karmalens.functions import layouts
 from karmalens.operators import badges, dumps, posts
 from karmalens.plans.export import export_stage
 from karmalens.plans.result import JobResult, announce, preview
-from karmalens.plans.screening import TextInputs, cached
+from karmalens.plans.screening import TextInputs
 from karmalens.session import concurrently
+from karmalens.sources.scratch import cached
 
 
 def dump_tier_counts(inputs: TextInputs, badges_dir: str, catalog_path: str | None) -> DataFrame:

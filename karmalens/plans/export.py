@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from karmalens.functions import layouts
 from karmalens.functions.layouts import Layout
-from karmalens.operators import badges, posts, profiles
+from karmalens.operators import badges, profiles
 from karmalens.operators.stage_lines import render_lines
+from karmalens.plans.site_steps import site_post_counts, site_tier_counts
 from karmalens.session import concurrently
 from karmalens.sources.outputs import publish_text
 from karmalens.sources.scratch import materialize
@@ -31,8 +32,8 @@ def export_site(site: Site, output_dir: str) -> dict[Layout, str]:
     """Write all seven stages of a site's typed tables. Each count is computed once."""
     tier_counts, post_counts = concurrently(
         site.spark,
-        lambda: materialize(badges.tier_counts(site.awards(), site.catalog()), "tier_counts"),
-        lambda: materialize(posts.post_counts(site.posts()), "post_counts"),
+        lambda: materialize(site_tier_counts(site), "tier_counts"),
+        lambda: materialize(site_post_counts(site), "post_counts"),
     )
     user_badges = profiles.join_badges(site.users(), tier_counts)
     user_badges_posts = profiles.join_posts(user_badges, post_counts)

@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karmalens.functions.calendar import midnight, month_start, next_month
+from karmalens.functions.calendar import midnight, month_end, month_start
 from karmalens.operators import updates as user_updates
 from karmalens.operators.activity import distinct_activity, sum_activity
 from karmalens.operators.profiles import features_from_activity
 from karmalens.operators.unions import stack
 from karmalens.schemas import ACTIVITY_COUNTS, FEATURES, FEATURES_AND_SCORE, typed
 from karmalens.sources.merged_table import MergedTable
+from karmalens.sources.scratch import materialize
 
 _FIRST_BATCH = 0
 
@@ -30,7 +31,7 @@ def upsert_users(
     A month is merged only once, so pass ``until`` to hold back months that are still loading.
     """
     table.merge(_FIRST_BATCH, user_updates.initial_states(users))
-    for batch_no, in_batch in _monthly_batches(table, [updates], date.min, until):
+    for batch_no, in_batch in _monthly_batches(table, [updates], F.lit(True), until):
         table.merge(batch_no, user_updates.newest_states(updates.where(in_batch)))
     return user_updates.living_users(table.read())
 
@@ -59,9 +60,10 @@ def merge_activity(
         counts = distinct_activity(posts.where(in_batch), awards.where(in_batch), catalog)
         table.merge(batch_no, counts)
 
+    is_history = F.col("loaded_at") < midnight(history_end)
     if not table.has_merged(_FIRST_BATCH):
-        merge(_FIRST_BATCH, F.col("loaded_at") < midnight(history_end))
-    for batch_no, in_batch in _monthly_batches(table, [posts, awards], history_end, until):
+        merge(_FIRST_BATCH, is_history)
+    for batch_no, in_batch in _monthly_batches(table, [posts, awards], ~is_history, until):
         merge(batch_no, in_batch)
     return table.read()
 
@@ -77,6 +79,11 @@ class FeatureTable:
             lambda rows: user_updates.newest_per_user(rows, "batch_no"),
         )
 
+    @property
+    def last_batch(self) -> int | None:
+        """The number of the last applied batch, if any."""
+        return self._table.last_batch
+
     def replace(self, batch_no: int, features: DataFrame) -> bool:
         """Insert or overwrite the given users' rows. A replayed batch returns False."""
         return self._table.merge(batch_no, features.selectExpr("*", f"{batch_no}L AS batch_no"))
@@ -100,20 +107,30 @@ class FeatureTable:
         return self._table.read().where("score IS NOT NULL").drop("batch_no")
 
 
+def refresh_features(
+    table: FeatureTable, users: DataFrame, updates: DataFrame, activity: DataFrame
+) -> DataFrame:
+    """Start the table from ``users``, apply what the updates so far change, and return that."""
+    table.replace(_FIRST_BATCH, features_from_activity(users, activity))
+    changes = materialize(table.changes_after(updates, activity), "changes")
+    table.apply_changes(table.last_batch + 1, changes)
+    return changes
+
+
 def _monthly_batches(
-    table: MergedTable, sources: list[DataFrame], since: date, until: date | None
+    table: MergedTable, sources: list[DataFrame], wanted: Column, until: date | None
 ) -> Iterator[tuple[int, Column]]:
     """The number and the row filter of each month of ``loaded_at`` that awaits merging, in order.
 
-    A month's batch number is its year and month, as in 202411.
+    A month's batch number is its year and month, as in 202411. The filters reach the scans, so
+    files of other months are skipped.
     """
-    if table.last_batch:
-        since = max(since, next_month(date(*divmod(table.last_batch, 100), 1)))
     loaded_at = F.col("loaded_at")
-    arrivals = stack(*(source.select(loaded_at) for source in sources))
-    months = arrivals.where(loaded_at >= midnight(since)).select(month_start("loaded_at"))
+    if table.last_batch:
+        wanted &= loaded_at >= month_end(date(*divmod(table.last_batch, 100), 1))
+    if until:
+        wanted &= loaded_at < midnight(until.replace(day=1))
+    months = stack(*(source.where(wanted).select(month_start("loaded_at")) for source in sources))
     for (month,) in sorted(months.distinct().collect()):
-        end = next_month(month)
-        if until is None or end <= until:
-            in_batch = (loaded_at >= midnight(max(month, since))) & (loaded_at < midnight(end))
-            yield month.year * 100 + month.month, in_batch
+        in_month = (loaded_at >= midnight(month)) & (loaded_at < month_end(month))
+        yield month.year * 100 + month.month, wanted & in_month

@@ -1,4 +1,4 @@
-"""The job that labels the users of a site's typed tables."""
+"""Jobs that label typed users. ``activity`` joins their tier counts with their post counts."""
 
 from collections.abc import Sequence
 
@@ -9,26 +9,10 @@ from karmalens.clustering.model import load_model, save_model
 from karmalens.clustering.reports import cluster_summary
 from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.clustering.seeds import DEFAULT_SEEDS
-from karmalens.operators import badges, posts, profiles
+from karmalens.clustering.steps import predict
+from karmalens.operators.profiles import features_from_activity, features_of, profiles_from_activity
 from karmalens.sources import storage
 from karmalens.sources.outputs import publish_parquet, publish_table
-from karmalens.sources.site import Site
-
-
-def site_tier_counts(site: Site) -> DataFrame:
-    """The tier counts of all awards."""
-    return badges.tier_counts(site.awards(), site.catalog())
-
-
-def site_activity(site: Site) -> DataFrame:
-    """Tier counts joined with post counts, for users who have both."""
-    return site_tier_counts(site).join(posts.post_counts(site.posts()), "user_id")
-
-
-def site_profiles(site: Site) -> DataFrame:
-    """The profiles of all users."""
-    post_counts = posts.post_counts(site.posts())
-    return profiles.build_profiles(site.users(), site_tier_counts(site), post_counts)
 
 
 def fit_and_label(
@@ -51,14 +35,22 @@ def fit_and_label(
     return fit.label(features)
 
 
-def label_site(
-    site: Site,
+def label_users(
+    users: DataFrame,
+    activity: DataFrame,
     output_dir: str,
     seeds: Sequence[int] = DEFAULT_SEEDS,
     max_iterations: int = MAX_ITERATIONS,
     warm_start: bool = False,
 ) -> DataFrame:
     """Publish ``profiles``, ``clusters``, ``model`` and ``labels``, and return the labels."""
-    features = profiles.features_of(publish_table(site_profiles(site), output_dir, "profiles"))
-    labels = fit_and_label(features, output_dir, seeds, max_iterations, warm_start)
+    profiles = publish_table(profiles_from_activity(users, activity), output_dir, "profiles")
+    labels = fit_and_label(features_of(profiles), output_dir, seeds, max_iterations, warm_start)
     return publish_table(labels, output_dir, "labels")
+
+
+def label_with_model(users: DataFrame, activity: DataFrame, model_dir: str) -> DataFrame:
+    """Score, cluster, label and margin of every profiled user under the latest stored model."""
+    model = load_model(users.sparkSession, model_dir)
+    labelled = predict(features_from_activity(users, activity), model)
+    return labelled.select("user_id", "score", "cluster", "label", "margin")

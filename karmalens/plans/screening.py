@@ -1,17 +1,18 @@
 """Reading text inputs for a job: valid rows go on, and the rest is quarantined and counted."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Mapping
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karmalens.functions.layouts import Layout
 from karmalens.operators import dumps, stage_lines
 from karmalens.operators.unions import stack
 from karmalens.sources import storage
-from karmalens.sources.outputs import publish_parquet
+from karmalens.sources.outputs import publish_table
+from karmalens.sources.scratch import cached
 from karmalens.sources.standard_catalog import standard_catalog
 from karmalens.sources.text import read_lines
 
@@ -19,17 +20,13 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
 
-_REASONS = (*dumps.REJECT_REASONS, *stage_lines.REJECT_REASONS)
-
 
 def quarantine(rejected: DataFrame, output_dir: str, source: str) -> dict[str, int]:
     """Store rejects as the table ``quarantine/<source>`` and return their number by reason."""
-    tally = Observation()
-    counts = (F.expr(f"count_if(reject_reason = '{reason}') AS {reason}") for reason in _REASONS)
-    publish_parquet(rejected.observe(tally, *counts), storage.join(output_dir, QUARANTINE), source)
-    found = {reason: count for reason, count in tally.get.items() if count}
-    log.info("%s: set aside %d unusable records %s", source, sum(found.values()), found or "")
-    return found
+    stored = publish_table(rejected, storage.join(output_dir, QUARANTINE), source)
+    counts = dict(sorted(stored.groupBy("reject_reason").count().collect()))
+    log.info("%s: set aside %d unusable records %s", source, sum(counts.values()), counts or "")
+    return counts
 
 
 def keep_text_of_rejects(parsed: DataFrame) -> DataFrame:
@@ -37,15 +34,6 @@ def keep_text_of_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("record", F.expr("if(reject_reason IS NULL, NULL, record)"))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Partitions on a lost executor are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class TextInputs(ExitStack):
     """A job's text inputs, usable inside its ``with`` block.
 

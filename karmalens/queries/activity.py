@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.operators import activity, badges, catalog_audits, posts
-from karmalens.plans.labelling import site_tier_counts
+from karmalens.plans.site_steps import site_post_counts, site_tier_counts
 from karmalens.sources.site import Site
 
 
@@ -41,7 +41,7 @@ def user_badge_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of posts of each owner."""
-    return posts.post_counts(Site(spark, data_dir).posts())
+    return site_post_counts(Site(spark, data_dir))
 
 
 def users_with_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from karmalens.clustering import quality, reports, steps, variants
 from karmalens.clustering.euclidean import fit_euclidean
 from karmalens.clustering.fit import StopRule
-from karmalens.clustering.model import Model
+from karmalens.clustering.model import Model, save_model
 from karmalens.clustering.resumable import fit_resumably
 from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.clustering.seeds import draw_users
-from karmalens.operators.profiles import add_features
-from karmalens.plans.labelling import site_profiles
-from karmalens.queries.shared import saved_model_dir, site_features, site_labels, stored_features
+from karmalens.plans.site_steps import site_features, site_labels, stored_features, stored_profiles
 from karmalens.schemas import FEATURES, typed
 from karmalens.session import small_frame
 from karmalens.sources.outputs import publish_table
@@ -65,15 +63,14 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted centroids with their sizes and labels, which are also saved as a model."""
-    site = Site(spark, data_dir)
-    fit = fit_scores(stored_features(site))
-    saved_model_dir(site, fit)
+    fit = fit_scores(stored_features(Site(spark, data_dir)))
+    save_model(spark, fit.model, scratch_folder(spark, "model"))
     return reports.cluster_summary(spark, fit).drop("shift")
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One member of each fitted cluster, described in a line."""
-    profiles = add_features(materialize(site_profiles(Site(spark, data_dir)), "profiles"))
+    profiles = stored_profiles(Site(spark, data_dir))
     return reports.exemplars(profiles, fit_scores(profiles))
 
 

@@ -18,7 +18,7 @@ def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reject reason, if any, of every scanned record. Rejects are quarantined with their text."""
+    """The reject reason, if any, of every record. Rejects are quarantined with their text."""
     validated = materialize(keep_text_of_rejects(_validated(Site(spark, data_dir))), "validated")
     rejected = validated.where("reject_reason IS NOT NULL")
     quarantine(rejected, scratch_folder(spark, "validation"), "dumps")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.operators import sketches
-from karmalens.queries.shared import site_features
+from karmalens.plans.site_steps import site_features
 from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site

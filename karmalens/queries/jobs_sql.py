@@ -10,7 +10,8 @@ SWAPPED_TIERS = """user_id, a_bronze AS q_bronze, a_silver AS q_silver, a_gold A
 EXEMPLARS_OF_FIT = f"""
 SELECT cluster, user_id,
        printf('UserId=%d, Reputation=%d PostCount=%d PostRatio=%d UpVotes=%d DownVotes=%d '
-              || 'Questions={{Bronze=%d Silver=%d Gold=%d}} Answers={{Bronze=%d Silver=%d Gold=%d}}',
+              || 'Questions={{Bronze=%d Silver=%d Gold=%d}} '
+              || 'Answers={{Bronze=%d Silver=%d Gold=%d}}',
               user_id, reputation, post_count, post_ratio, up_votes, down_votes,
               {shared.TIER_COLUMNS}) AS description
 FROM fitted QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY user_id, description) = 1"""

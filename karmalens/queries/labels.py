@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.operators import label_reports
-from karmalens.operators.profiles import add_features
-from karmalens.plans.labelling import site_profiles
-from karmalens.queries.shared import site_labels
+from karmalens.plans.site_steps import site_labels, stored_profiles
 from karmalens.sources.outputs import publish_table
-from karmalens.sources.scratch import materialize, scratch_folder
+from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean and exact median of nine measures, for Good and for Bad users."""
-    users = add_features(materialize(site_profiles(Site(spark, data_dir)), "profiles"))
+    users = stored_profiles(Site(spark, data_dir))
     return label_reports.summarise_by_label(fit_scores(users).label(users))
 
 

@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.learning import components, segments
-from karmalens.learning.classifier import train_and_predict
-from karmalens.learning.early_activity import EARLY_MEASURES, add_early_activity
 from karmalens.learning.mixture import fit_mixture
 from karmalens.learning.scaling import SCALED, fit_scaling
-from karmalens.operators.label_reports import latest_verdicts
-from karmalens.operators.profiles import add_features
-from karmalens.plans.labelling import site_profiles
-from karmalens.queries.shared import site_labels, stored_features
-from karmalens.schemas import ACTIVITY_COUNTS, FEATURES_AND_SCORE, MEASURES
-from karmalens.sources.scratch import materialize, scratch_folder
+from karmalens.plans import training
+from karmalens.plans.site_steps import stored_features
+from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
 
 
@@ -24,10 +19,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and Bad segments in which badges weigh as much as votes and reputation."""
-    features = stored_features(Site(spark, data_dir))
-    model = segments.fit_good_and_bad(features)
-    model.save(spark, scratch_folder(spark, "model"))
-    return model.label(features).select("user_id", "score", "label")
+    return training.learn_segments(Site(spark, data_dir), scratch_folder(spark, "model"))
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,21 +41,9 @@ def mixture_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely moderators are to call each profiled user Good."""
-    site = Site(spark, data_dir)
-    users = add_features(site_profiles(site)).join(
-        latest_verdicts(site.reviews()), "user_id", "left"
-    )
-    inputs = [*MEASURES, *ACTIVITY_COUNTS, *FEATURES_AND_SCORE]
-    predicted = train_and_predict(users, "verdict", inputs, "score", scratch_folder(spark, "model"))
-    return predicted.select("user_id", "verdict", "held_out", "good_probability")
+    return training.learn_verdicts(Site(spark, data_dir), scratch_folder(spark, "model"))
 
 
 def early_label_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each user was to end up Good, judging by their first 90 days alone."""
-    site = Site(spark, data_dir)
-    labelled = site_labels(site).join(site.users(), "user_id")
-    starts = materialize(labelled.select("user_id", "label", "joined_at"), "labels")
-    users = add_early_activity(starts, site.posts(), site.awards(), site.catalog())
-    model_dir = scratch_folder(spark, "model")
-    predicted = train_and_predict(users, "label", list(EARLY_MEASURES), "early_posts", model_dir)
-    return predicted.select("user_id", "label", "early_posts", "held_out", "good_probability")
+    return training.learn_early_labels(Site(spark, data_dir), scratch_folder(spark, "model"))

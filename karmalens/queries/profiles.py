@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.functions import ratios
-from karmalens.operators import posts, profiles, sampling, statistics
+from karmalens.operators import profiles, sampling, statistics
 from karmalens.operators.unions import stack
-from karmalens.plans.labelling import site_profiles, site_tier_counts
-from karmalens.queries.shared import site_features, stored_features
+from karmalens.plans.site_steps import (
+    site_features,
+    site_post_counts,
+    site_profiles,
+    site_tier_counts,
+    stored_features,
+)
 from karmalens.schemas import ANSWER_TIERS, QUESTION_TIERS
 from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import scratch_folder
@@ -21,7 +26,7 @@ def users_join_badges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_join_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete users beside their tier counts and post count."""
-    post_counts = posts.post_counts(Site(spark, data_dir).posts())
+    post_counts = site_post_counts(Site(spark, data_dir))
     return profiles.join_posts(users_join_badges(spark, data_dir), post_counts)
 
 
@@ -63,7 +68,7 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable previews of a hundred post counts and a hundred profiles."""
     site = Site(spark, data_dir)
-    sources = {"post_counts": posts.post_counts(site.posts()), "profiles": site_profiles(site)}
+    sources = {"post_counts": site_post_counts(site), "profiles": site_profiles(site)}
     return stack(
         *(
             sampling.seeded_sample(rows.select("user_id", "post_count")).selectExpr(

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.clustering.model import load_model, save_model
 from karmalens.clustering.score_kmeans import fit_scores
-from karmalens.clustering.steps import predict
 from karmalens.operators.profiles import features_from_activity
 from karmalens.operators.updates import apply_updates
 from karmalens.plans import incremental
-from karmalens.queries.shared import fit_users, saved_model_dir, stored_activity
+from karmalens.plans.labelling import label_with_model
+from karmalens.plans.site_steps import fit_users, stored_activity
+from karmalens.queries.shared import saved_model_dir
 from karmalens.session import concurrently
 from karmalens.sources.scratch import materialize, scratch_folder
 from karmalens.sources.site import Site
@@ -37,12 +38,8 @@ def activity_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the user updates make in the stored feature table."""
     site = Site(spark, data_dir)
-    activity = stored_activity(site)
     table = incremental.FeatureTable(spark, scratch_folder(spark, "features"))
-    table.replace(0, features_from_activity(site.users(), activity))
-    changes = materialize(table.changes_after(site.updates(), activity), "changes")
-    table.apply_changes(1, changes)
-    return changes
+    return incremental.refresh_features(table, site.users(), site.updates(), stored_activity(site))
 
 
 def saved_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +47,19 @@ def saved_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     activity = stored_activity(site)
     _, fit = fit_users(site.users(), activity)
-    model = load_model(spark, saved_model_dir(site, fit))
-    labelled = predict(_updated_features(site, activity), model)
-    return labelled.select("user_id", "score", "cluster", "label", "margin")
+    updated = apply_updates(site.users(), site.updates())
+    return label_with_model(updated, activity, saved_model_dir(site, fit))
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's label before the updates and after a refit from the saved centroids."""
     site = Site(spark, data_dir)
     activity = stored_activity(site)
+    updated = apply_updates(site.users(), site.updates())
     (old_features, old_fit), new_features = concurrently(
         spark,
         lambda: fit_users(site.users(), activity),
-        lambda: materialize(_updated_features(site, activity), "features"),
+        lambda: materialize(features_from_activity(updated, activity), "features"),
     )
     model_dir = saved_model_dir(site, old_fit)
     new_fit = fit_scores(new_features, start=load_model(spark, model_dir))
@@ -72,7 +69,3 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "cluster AS new_cluster", "label AS new_label"
     )
     return old.join(new, "user_id", "full")
-
-
-def _updated_features(site: Site, activity: DataFrame) -> DataFrame:
-    return features_from_activity(apply_updates(site.users(), site.updates()), activity)

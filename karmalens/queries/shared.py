@@ -1,14 +1,9 @@
-"""The first steps that many queries have in common."""
-
-from pyspark.sql import DataFrame
+"""Scratch inputs that several queries need."""
 
 from karmalens.clustering.fit import Fit
 from karmalens.clustering.model import save_model
-from karmalens.clustering.score_kmeans import fit_scores
-from karmalens.operators import profiles
 from karmalens.plans.chain import DumpPaths
-from karmalens.plans.labelling import site_activity, site_profiles
-from karmalens.sources.scratch import materialize, scratch_folder
+from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
 
 
@@ -17,33 +12,6 @@ def unpack_all_dumps(site: Site) -> DumpPaths:
     return DumpPaths(*site.unpack_dumps("users", "posts", "badges", "catalog"))
 
 
-def site_features(site: Site) -> DataFrame:
-    """The features of all profiled users, as a plan to be run once."""
-    return profiles.features_of(site_profiles(site))
-
-
-def stored_features(site: Site) -> DataFrame:
-    """The features as a scratch table, so that posts and awards are read only once."""
-    return materialize(site_features(site), "features")
-
-
-def stored_activity(site: Site) -> DataFrame:
-    """Tier counts joined with post counts as a scratch table, for several states of the users."""
-    return materialize(site_activity(site), "activity")
-
-
-def site_labels(site: Site) -> DataFrame:
-    """The features with the ``cluster`` and ``label`` of the default fit."""
-    features = stored_features(site)
-    return fit_scores(features).label(features)
-
-
-def fit_users(users: DataFrame, activity: DataFrame) -> tuple[DataFrame, Fit]:
-    """The stored features of one state of the users, and their default fit."""
-    features = materialize(profiles.features_from_activity(users, activity), "features")
-    return features, fit_scores(features)
-
-
 def saved_model_dir(site: Site, fit: Fit) -> str:
     """A new model folder that holds the fit's centroids as its first version."""
     folder = scratch_folder(site.spark, "model")

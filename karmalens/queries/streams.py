@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from karmalens.clustering.model import load_model
 from karmalens.operators.dumps import SITE_DUMPS, DumpFormat
 from karmalens.operators.unions import stack
-from karmalens.queries.shared import fit_users, saved_model_dir, stored_activity
+from karmalens.plans.site_steps import fit_users, stored_activity
+from karmalens.queries.shared import saved_model_dir
 from karmalens.session import concurrently
 from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
 from karmalens.streaming import awards, dumps, kmeans, users
-from karmalens.streaming.replay import Feed, archived_name, by_month_loaded, dealt_in_turn, replay
+from karmalens.streaming.replay import Feed, by_month_loaded, dealt_in_turn, replay, restore_names
 from karmalens.streaming.runner import StreamJob
 
 
@@ -98,11 +99,12 @@ def _new_job(spark: SparkSession) -> StreamJob:
 
 
 def _ingest(site: Site, dump: DumpFormat) -> DataFrame:
-    feed = Feed.of_lines(site.dump_lines(dump.name), dealt_in_turn())
+    archive = site.dump_lines(dump.name)
+    feed = Feed.of_lines(archive, dealt_in_turn())
     job = _new_job(site.spark)
     replay(lambda: dumps.start_ingest(job, feed.inbox, dump), feed)
     return (
-        dumps.file_tally(job, dump)
-        .groupBy(F.lit(dump.name).alias("dump"), archived_name("file_name").alias("file_name"))
+        restore_names(dumps.file_tally(job, dump), archive)
+        .groupBy(F.lit(dump.name).alias("dump"), "file_name")
         .agg(*(F.sum(tally).alias(tally) for tally in dumps.TALLIES))
     )

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Settings that can only be made before a session starts. They save time and change no result:
+# no Python call site is recorded per expression, and repeated plans keep their compiled code.
+SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def get_session(job: str) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
-    return SparkSession.builder.appName(f"karmalens {job}").getOrCreate()
+    return SparkSession.builder.appName(f"karmalens {job}").config(map=SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from karmalens import schemas
 from karmalens.operators.badges import one_hot, scored_awards, sum_tiers
-from karmalens.plans.screening import cached
 from karmalens.sources.merged_table import MergedTable
+from karmalens.sources.scratch import cached
 from karmalens.streaming.batch_table import BatchTable
 from karmalens.streaming.runner import StreamJob
 

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from karmalens.operators.dumps import POSTS, REJECT_REASONS, DumpFormat, parse_dump
 from karmalens.operators.posts import post_counts
 from karmalens.operators.unions import stack
-from karmalens.plans.screening import QUARANTINE, cached, keep_text_of_rejects
+from karmalens.plans.screening import QUARANTINE, keep_text_of_rejects
 from karmalens.sources.merged_table import MergedTable
+from karmalens.sources.scratch import cached
 from karmalens.streaming.batch_table import BatchTable
 from karmalens.streaming.runner import StreamJob
 

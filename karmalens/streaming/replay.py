@@ -37,8 +37,8 @@ class Feed:
 
     @classmethod
     def of_lines(cls, archive: DataFrame, delivery: Column) -> "Feed":
-        """A feed of text files, whose paths ``archived_name`` turns back into file names."""
-        source = F.expr("concat('x', hex(file_name)) AS source")
+        """A feed of text files. An archived file of any size arrives in parts of its own."""
+        source = F.md5("file_name").alias("source")
         lines = archive.select("line_text", delivery.alias("delivery"), source)
         return cls._hold(lines, "text", "source")
 
@@ -67,13 +67,16 @@ class Feed:
         return feed
 
 
-def archived_name(path: str) -> Column:
-    """The ``file_name`` under which the lines of a delivered text file were archived."""
-    return F.unhex(F.regexp_extract(path, "/source=x([0-9A-F]*)/[^/]*$", 1)).cast("string")
+def restore_names(delivered: DataFrame, archive: DataFrame) -> DataFrame:
+    """Replace the paths of delivered text files in ``file_name`` by their archived names."""
+    names = archive.select("file_name").distinct().withColumn("source", F.md5("file_name"))
+    source = F.regexp_extract("file_name", "/source=([0-9a-f]+)/[^/]*$", 1)
+    located = delivered.withColumn("source", source).drop("file_name")
+    return located.join(names, "source").drop("source")
 
 
 def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
-    """Make the deliveries in order. After each, start the job from its checkpoint and let it end."""
+    """Make the deliveries in order. After each, restart the job and let it catch up."""
     for number in sorted(set().union(*(feed.pending() for feed in feeds))):
         for feed in feeds:
             feed.deliver(number)

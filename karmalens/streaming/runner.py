@@ -9,6 +9,24 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from karmalens.sources import storage
 from karmalens.sources.text import read_lines
 
+# State grows with the awards and users seen, so it belongs on disk unless the session says
+# otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Spark skips files that are a week older than the newest one, but no file is too late here.
+_MAX_FILE_AGE = "36500d"
+
+
+def compute(batch: DataFrame) -> None:
+    """Run a whole batch. Stateful operators save their state only when that happens."""
+    batch.write.format("noop").mode("append").save()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,9 +63,10 @@ class StreamJob:
 
         def handle(batch: DataFrame, batch_no: int) -> None:
             if not store(batch_no, batch):
-                # Stateful operators save their state only when the batch is computed.
-                batch.write.format("noop").mode("append").save()
+                compute(batch)
 
+        for key, default in _STATE_DEFAULTS.items():
+            self.spark.conf.set(key, self.spark.conf.get(key, default))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
@@ -59,4 +78,4 @@ class StreamJob:
 
     def _reader(self) -> DataStreamReader:
         limits = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
-        return self.spark.readStream.options(**limits)
+        return self.spark.readStream.options(maxFileAge=_MAX_FILE_AGE, **limits)

@@ -11,7 +11,8 @@ from karmalens.operators.profiles import features_from_activity
 from karmalens.operators.updates import newest_states, state_features
 from karmalens.plans.incremental import FeatureTable
 from karmalens.sources.merged_table import MergedTable
-from karmalens.streaming.runner import StreamJob
+from karmalens.sources.scratch import cached
+from karmalens.streaming.runner import StreamJob, compute
 
 _HAS_POST_AND_AWARD = f"post_count > 0 AND {' + '.join(schemas.TIERS)} > 0"
 
@@ -33,8 +34,13 @@ def start_features(
     posts, awards = job.rows(posts_inbox, schemas.POSTS), job.rows(awards_inbox, schemas.AWARDS)
     activity = sum_activity(activity_events(posts, awards, catalog)).where(_HAS_POST_AND_AWARD)
 
-    def store(batch_no: int, changed: DataFrame) -> bool:
-        return table.replace(batch_no, features_from_activity(users, changed))
+    def store(batch_no: int, batch: DataFrame) -> bool:
+        # Computing the batch before the join saves its state even if the join has no use for
+        # it, and shows the planner whether it is small enough to spare the users a shuffle.
+        with cached(batch) as changed:
+            compute(changed)
+            table.replace(batch_no, features_from_activity(users, changed))
+        return True
 
     return job.start(activity, store)
 

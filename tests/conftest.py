@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from karmalens.session import SETTINGS
 from tests.awkward_site import write_awkward_site
 
 
@@ -12,6 +13,7 @@ from tests.awkward_site import write_awkward_site
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

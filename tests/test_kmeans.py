@@ -98,8 +98,11 @@ def test_scores_spread_far_beyond_the_reach_of_a_pass(spark):
 
 @pytest.mark.parametrize(
     ("scores", "start", "expected"),
-    [([0, 2, 4], (0, 4), [1, 2, 2]), ([0, 4, 6], (4, 6), [1, 1, 2]), ([0, 4, 6], (6, 4), [2, 2, 1])],
-    ids=["first tie goes to 2", "tie stays in 1", "tie stays in 2"],
+    [
+        pytest.param([0, 2, 4], (0, 4), [1, 2, 2], id="first tie goes to 2"),
+        pytest.param([0, 4, 6], (4, 6), [1, 1, 2], id="tie stays in 1"),
+        pytest.param([0, 4, 6], (6, 4), [2, 2, 1], id="tie stays in 2"),
+    ],
 )
 @pytest.mark.parametrize("fit_with", [fit_scores, fit_euclidean])
 def test_ties(spark, fit_with, scores, start, expected):

@@ -23,8 +23,8 @@ def test_every_layout_survives_a_round_trip(spark, layout):
 
 
 def test_tier_counts_may_be_bare_but_their_quotes_must_pair(spark):
-    line = '(UserId="1",Questions={{Bronze={} Silver=2 Gold="3"}} Answers={{Bronze=4 Silver=5 Gold=6}})'
-    lines = small_frame(spark, zip(map(line.format, ["1", '"1"', '"1', '1"'])), "line_text string")
+    line = '(UserId="1",Questions={Bronze=%s Silver=2 Gold="3"} Answers={Bronze=4 Silver=5 Gold=6})'
+    lines = small_frame(spark, [(line % n,) for n in ["1", '"1"', '"1', '1"']], "line_text string")
     assert_rows(readable_rows(lines, layouts.TIER_COUNTS), [(1, 1, 2, 3, 4, 5, 6)] * 2)
 
 

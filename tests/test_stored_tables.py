@@ -10,8 +10,8 @@ from karmalens.clustering.model import load_model
 from karmalens.operators.profiles import features_from_activity
 from karmalens.operators.updates import apply_updates
 from karmalens.plans import incremental
+from karmalens.plans.site_steps import stored_activity
 from karmalens.queries import refresh_sql, shared_sql
-from karmalens.queries.shared import stored_activity
 from karmalens.session import small_frame
 from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.outputs import publish_table

@@ -1,5 +1,6 @@
 """Streaming jobs under redelivery, small batches and failures between a write and its commit."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -87,6 +88,14 @@ def test_ingest_neither_loses_nor_doubles_records_after_a_crash(job, inbox, tmp_
     assert_rows(texts, zip(['<row Id="2"/>', "</posts>", '<row OwnerUserId="six"/>']))
 
 
+def test_a_file_that_was_written_years_ago_still_counts(job, inbox):
+    for name, written_at in [("new.xml", datetime.now()), ("old.xml", datetime(2001, 1, 1))]:
+        path = write_lines(inbox / name, ['<row OwnerUserId="5"/>'])
+        os.utime(path, (written_at.timestamp(),) * 2)
+        dumps.start_post_counts(job, str(inbox)).awaitTermination()
+    assert_rows(dumps.post_count_table(job).read(), [(5, 2)])
+
+
 def test_centroids_drift_by_weights_that_halve_with_age(spark, job, inbox, tmp_path):
     activity = [(user, 1, 1, 0, 0, 0, 0, 0) for user in (1, 2, 3)]
     activity = small_frame(spark, activity, schemas.typed(["user_id", *schemas.ACTIVITY_COUNTS]))
