@@ -122,6 +122,13 @@ def parse_dump(lines: DataFrame, dump: DumpFormat) -> DataFrame:
     return validate_records(scan_records(lines), dump)
 
 
+def only_for_rejects(validated: DataFrame, *columns: str) -> DataFrame:
+    """Blank out columns in valid rows, whose text is most of the data and no longer needed."""
+    return validated.withColumns(
+        {column: F.expr(f"if(reject_reason IS NULL, NULL, {column})") for column in columns}
+    )
+
+
 def count_rejects(validated: DataFrame, *keys: str) -> DataFrame:
     """``record_count`` per reject reason, within each group of ``keys``."""
     counted = F.count("reject_reason").alias("record_count")

@@ -29,11 +29,6 @@ def quarantine(rejected: DataFrame, output_dir: str, source: str) -> dict[str, i
     return counts
 
 
-def keep_text_of_rejects(parsed: DataFrame) -> DataFrame:
-    """Blank out the ``record`` text of valid rows, which is most of the data."""
-    return parsed.withColumn("record", F.expr("if(reject_reason IS NULL, NULL, record)"))
-
-
 class TextInputs(ExitStack):
     """A job's text inputs, usable inside its ``with`` block.
 
@@ -78,7 +73,8 @@ class TextInputs(ExitStack):
 
     def _screen(self, parsed: DataFrame, source: str, columns: list[str]) -> DataFrame:
         evidence = ["file_name", "record", "reject_reason"]
-        rows = self.enter_context(cached(keep_text_of_rejects(parsed).select(*columns, *evidence)))
+        narrow = dumps.only_for_rejects(parsed, "file_name", "record").select(*columns, *evidence)
+        rows = self.enter_context(cached(narrow))
         rejected = rows.where("reject_reason IS NOT NULL").select(*evidence)
         self.rejects[source] = quarantine(rejected, self._output_dir, source)
         return rows.where("reject_reason IS NULL").select(*columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from karmalens.operators import dump_audits, dumps
 from karmalens.operators.unions import stack
 from karmalens.plans import ingest
-from karmalens.plans.screening import keep_text_of_rejects, quarantine
+from karmalens.plans.screening import quarantine
 from karmalens.sources.scratch import materialize, scratch_folder
 from karmalens.sources.site import Site
 
@@ -19,7 +19,8 @@ def dump_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reject reason, if any, of every record. Rejects are quarantined with their text."""
-    validated = materialize(keep_text_of_rejects(_validated(Site(spark, data_dir))), "validated")
+    narrow = dumps.only_for_rejects(_validated(Site(spark, data_dir)), "file_name", "record")
+    validated = materialize(narrow, "validated")
     rejected = validated.where("reject_reason IS NOT NULL")
     quarantine(rejected, scratch_folder(spark, "validation"), "dumps")
     return validated.select("dump", "line_id", "record_no", "reject_reason")

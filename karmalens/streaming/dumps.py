@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from karmalens.operators.dumps import POSTS, REJECT_REASONS, DumpFormat, parse_dump
+from karmalens.operators.dumps import (
+    POSTS,
+    REJECT_REASONS,
+    DumpFormat,
+    only_for_rejects,
+    parse_dump,
+)
 from karmalens.operators.posts import post_counts
 from karmalens.operators.unions import stack
-from karmalens.plans.screening import QUARANTINE, keep_text_of_rejects
+from karmalens.plans.screening import QUARANTINE
 from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.scratch import cached
 from karmalens.streaming.batch_table import BatchTable
@@ -37,7 +43,7 @@ def start_ingest(job: StreamJob, inbox: str, dump: DumpFormat) -> StreamingQuery
             quarantine_table(job).append(batch_no, records.where("reject_reason IS NOT NULL"))
         return True
 
-    parsed = keep_text_of_rejects(parse_dump(job.lines(inbox), dump))
+    parsed = only_for_rejects(parse_dump(job.lines(inbox), dump), "record")
     return job.start(parsed.drop("record_no", "is_row"), store)
 
 
