@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -59,11 +59,11 @@ _ARGUMENTS = {
     "--warm-start": {"action": "store_true", "help": "start from the output's latest model"},
     "--with-updates": {"action": "store_true", "help": "apply user_updates to the users first"},
     "--history-end": {
-        "type": date.fromisoformat,
-        "default": date.min,
-        "help": "count everything loaded before this day in one batch",
+        "type": datetime.fromisoformat,
+        "default": datetime.min,
+        "help": "count everything loaded before this time in one batch",
     },
-    "--until": {"type": date.fromisoformat, "help": "merge only months that end by this day"},
+    "--until": {"type": datetime.fromisoformat, "help": "merge only rows loaded before this time"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--max-batch-bytes": {"type": int, "help": "split a backlog into batches of this size"},
     "--save": {"help": "folder to store the result in, instead of showing its first rows"},
@@ -205,14 +205,14 @@ def _export_stages(spark: SparkSession, args: Args) -> None:
 
 @_command("upsert-users", "data", "output", "--until")
 def _upsert_users(spark: SparkSession, args: Args) -> None:
-    """Merge new months of user updates into a stored user table."""
+    """Merge newly loaded user updates into a stored user table."""
     site, table = Site(spark, args.data), incremental.user_table(spark, args.output)
     incremental.upsert_users(table, site.users(), site.updates(), args.until)
 
 
 @_command("merge-activity", "data", "output", "--history-end", "--until")
 def _merge_activity(spark: SparkSession, args: Args) -> None:
-    """Add new months of posts and awards to stored counts."""
+    """Add newly loaded posts and awards to stored counts."""
     site, table = Site(spark, args.data), incremental.activity_table(spark, args.output)
     sources = site.posts(), site.awards(), site.catalog()
     incremental.merge_activity(table, *sources, args.history_end, args.until)

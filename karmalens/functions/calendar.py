@@ -1,6 +1,6 @@
 """Calendar expressions on zone-less timestamps. The session time zone never matters."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +11,6 @@ def month_start(timestamp: str) -> Column:
     return F.expr(f"trunc(CAST({timestamp} AS date), 'month')")
 
 
-def midnight(day: date) -> Column:
-    """The start of a day, as a literal that Parquet filters can use."""
-    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
-
-
-def month_end(first_day: date) -> Column:
-    """The first instant after the month that starts on this day."""
-    return midnight(first_day) + F.expr("INTERVAL 1 MONTH")
+def instant(moment: datetime) -> Column:
+    """A zone-less literal, which Parquet filters on such timestamps can use."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")

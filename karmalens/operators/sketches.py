@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from karmalens.functions.calendar import month_start
 from karmalens.operators.posts import owned_posts
 from karmalens.schemas import FEATURES_AND_SCORE
-from karmalens.session import small_frame
+from karmalens.session import shuffle_partitions, small_frame
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
@@ -74,7 +74,9 @@ def heavy_posters(posts: DataFrame, share: float = 0.002) -> DataFrame:
     pass counts only its candidates, which removes false alarms and makes the estimates exact.
     """
     owners = owned_posts(posts).select("user_id")
-    frequent = owners.freqItems(["user_id"], support=share / 2).first()[0]
+    # The summaries of all tasks are merged in one place, so their number is kept moderate.
+    summarised = owners.coalesce(shuffle_partitions(posts.sparkSession))
+    frequent = summarised.freqItems(["user_id"], support=share / 2).first()[0]
     candidates = small_frame(posts.sparkSession, zip(frequent), "user_id bigint")
     return (
         owners.join(F.broadcast(candidates), "user_id", "left_semi")

@@ -1,12 +1,17 @@
-"""Jobs that keep stored users, counts and features current without recomputing their history."""
+"""Jobs that keep stored users, counts and features current without recomputing their history.
+
+New rows are merged in one batch per month of ``loaded_at``. A batch is numbered by its latest
+``loaded_at``, so the next run continues right after it, even within a month, and its filter lets
+the scans skip older files. Pass ``until`` to hold back rows whose load may still be under way.
+"""
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karmalens.functions.calendar import midnight, month_end, month_start
+from karmalens.functions.calendar import instant, month_start
 from karmalens.operators import updates as user_updates
 from karmalens.operators.activity import distinct_activity, sum_activity
 from karmalens.operators.profiles import features_from_activity
@@ -16,6 +21,7 @@ from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.scratch import materialize
 
 _FIRST_BATCH = 0
+_BATCH_NUMBER = "%Y%m%d%H%M%S%f"
 
 
 def user_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -24,14 +30,11 @@ def user_table(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def upsert_users(
-    table: MergedTable, users: DataFrame, updates: DataFrame, until: date | None = None
+    table: MergedTable, users: DataFrame, updates: DataFrame, until: datetime | None = None
 ) -> DataFrame:
-    """Start the table from ``users``, merge each new month of updates, and return the users.
-
-    A month is merged only once, so pass ``until`` to hold back months that are still loading.
-    """
+    """Start the table from ``users``, merge the newly loaded updates, and return the users."""
     table.merge(_FIRST_BATCH, user_updates.initial_states(users))
-    for batch_no, in_batch in _monthly_batches(table, [updates], F.lit(True), until):
+    for batch_no, in_batch in _pending_batches(table, [updates], until):
         table.merge(batch_no, user_updates.newest_states(updates.where(in_batch)))
     return user_updates.living_users(table.read())
 
@@ -46,25 +49,17 @@ def merge_activity(
     posts: DataFrame,
     awards: DataFrame,
     catalog: DataFrame,
-    history_end: date,
-    until: date | None = None,
+    history_end: datetime = datetime.min,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Count what was loaded before ``history_end``, add each new month, and return the counts.
+    """Add the newly loaded posts and awards to the table, and return the counts.
 
-    Copies of a row share their ``loaded_at`` and so their batch. Removing them within each batch
-    is therefore enough, and no ids have to be remembered. A month is merged only once, so pass
-    ``until`` to hold back months that are still loading.
+    Everything loaded before ``history_end`` forms one batch. Copies of a row share their
+    ``loaded_at`` and so their batch, which is why no ids have to be remembered between batches.
     """
-
-    def merge(batch_no: int, in_batch: Column) -> None:
+    for batch_no, in_batch in _pending_batches(table, [posts, awards], until, history_end):
         counts = distinct_activity(posts.where(in_batch), awards.where(in_batch), catalog)
         table.merge(batch_no, counts)
-
-    is_history = F.col("loaded_at") < midnight(history_end)
-    if not table.has_merged(_FIRST_BATCH):
-        merge(_FIRST_BATCH, is_history)
-    for batch_no, in_batch in _monthly_batches(table, [posts, awards], ~is_history, until):
-        merge(batch_no, in_batch)
     return table.read()
 
 
@@ -117,20 +112,21 @@ def refresh_features(
     return changes
 
 
-def _monthly_batches(
-    table: MergedTable, sources: list[DataFrame], wanted: Column, until: date | None
+def _pending_batches(
+    table: MergedTable,
+    sources: list[DataFrame],
+    until: datetime | None,
+    history_end: datetime = datetime.min,
 ) -> Iterator[tuple[int, Column]]:
-    """The number and the row filter of each month of ``loaded_at`` that awaits merging, in order.
-
-    A month's batch number is its year and month, as in 202411. The filters reach the scans, so
-    files of other months are skipped.
-    """
+    """The number and the row filter of each batch that awaits merging, oldest first."""
     loaded_at = F.col("loaded_at")
+    is_new = F.lit(True)
     if table.last_batch:
-        wanted &= loaded_at >= month_end(date(*divmod(table.last_batch, 100), 1))
+        is_new = loaded_at > instant(datetime.strptime(f"{table.last_batch:020d}", _BATCH_NUMBER))
+    arrivals = stack(*(source.select(loaded_at) for source in sources)).where(is_new)
     if until:
-        wanted &= loaded_at < midnight(until.replace(day=1))
-    months = stack(*(source.where(wanted).select(month_start("loaded_at")) for source in sources))
-    for (month,) in sorted(months.distinct().collect()):
-        in_month = (loaded_at >= midnight(month)) & (loaded_at < month_end(month))
-        yield month.year * 100 + month.month, wanted & in_month
+        arrivals = arrivals.where(loaded_at < instant(until))
+    month = F.when(loaded_at >= instant(history_end), month_start("loaded_at"))
+    for last in sorted(row[1] for row in arrivals.groupBy(month).agg(F.max(loaded_at)).collect()):
+        yield int(last.strftime(_BATCH_NUMBER)), is_new & (loaded_at <= instant(last))
+        is_new = loaded_at > instant(last)

@@ -1,6 +1,6 @@
 """Bringing stored users, counts, features and labels up to date."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from karmalens.session import concurrently
 from karmalens.sources.scratch import materialize, scratch_folder
 from karmalens.sources.site import Site
 
-HISTORY_END = date(2024, 11, 1)
+HISTORY_END = datetime(2024, 11, 1)
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

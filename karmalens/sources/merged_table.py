@@ -58,7 +58,7 @@ class MergedTable:
         kept = self._parts
         if len(kept) > self._max_change_sets:
             rows, kept = self._combine(self._stored_rows().unionByName(rows)), []
-        name = f"{batch_no:012d}-{_CHANGES if kept else _SNAPSHOT}"
+        name = f"{batch_no:020d}-{_CHANGES if kept else _SNAPSHOT}"
         publish_parquet(rows, self._folder, name)
         self._parts = [*kept, name]
         return True

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from karmalens.cli import main
+from karmalens.operators.updates import living_users
 from karmalens.plans import incremental
 from karmalens.queries import activity_sql, profiles_sql, refresh_sql, streams_sql
 from karmalens.streaming import awards, dumps, kmeans, users
@@ -63,8 +64,10 @@ def test_exported_profiles_can_be_imported_again(spark, awkward_dir, out):
 
 
 def test_stored_users_and_features_can_be_updated(spark, awkward_dir, out, capsys):
-    main(["upsert-users", awkward_dir, f"{out}/users", "--until", "2025-03-01"])
-    assert incremental.user_table(spark, f"{out}/users").last_batch == 202502
+    main(["upsert-users", awkward_dir, f"{out}/users", "--until", "2025-02-14"])
+    main(["upsert-users", awkward_dir, f"{out}/users"])
+    stored = living_users(incremental.user_table(spark, f"{out}/users").read())
+    assert_matches_sql(stored, awkward_dir, refresh_sql.UPDATED_USERS)
     for has_changes in (True, False):
         main(["refresh-features", awkward_dir, f"{out}/features"])
         assert ("update" in capsys.readouterr().out) == has_changes

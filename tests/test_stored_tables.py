@@ -1,6 +1,6 @@
 """Published outputs and merged tables under reruns, replays and failures."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -17,7 +17,7 @@ from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, duck, tuples
 
 COUNTS = "key bigint, total bigint"
 
@@ -95,19 +95,24 @@ def test_a_late_update_neither_overwrites_nor_revives(spark, tmp_path):
         return incremental.upsert_users(table, users, updates, until)
 
     by_february = [(2, 5, None, 5, 11), (3, 1, 1, 1, None)]
-    assert_rows(upsert(until=date(2025, 3, 15)), by_february)
+    assert_rows(upsert(until=march), by_february)
     for _ in range(2):
         assert_rows(upsert(), [*by_february, (4, 9, 9, 9, 14)])
 
 
 def test_merged_counts_do_not_depend_on_cuts_or_restarts(spark, awkward_dir, tmp_path):
-    command = ["merge-activity", awkward_dir, str(tmp_path), "--history-end", "2025-01-17"]
-    main([*command, "--until", "2025-02-01"])
-    assert incremental.activity_table(spark, str(tmp_path)).last_batch == 202501
-    main(command)
-    main(command)
-    stored = incremental.activity_table(spark, str(tmp_path)).read()
-    assert_matches_sql(stored, awkward_dir, refresh_sql.DISTINCT_ACTIVITY)
+    def merge(*options):
+        main(["merge-activity", awkward_dir, str(tmp_path), *options])
+        return incremental.activity_table(spark, str(tmp_path)).read()
+
+    so_far = merge("--history-end", "2024-12-17", "--until", "2025-01-20")
+    expected = (
+        "SELECT count(DISTINCT post_id) FROM forum_posts "
+        "WHERE owner_user_id IS NOT NULL AND loaded_at < '2025-01-20'"
+    )
+    assert_rows(so_far.selectExpr("sum(post_count)"), duck(awkward_dir, expected).fetchall())
+    for _ in range(2):
+        assert_matches_sql(merge(), awkward_dir, refresh_sql.DISTINCT_ACTIVITY)
 
 
 def test_applied_changes_give_the_refreshed_features(spark, awkward_dir, tmp_path):
