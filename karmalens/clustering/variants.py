@@ -26,23 +26,23 @@ from karmalens.schemas import BAD, FEATURES, GOOD
 from karmalens.session import small_frame
 
 
-def centroid_score_sql(fit: Fit) -> str:
-    """SQL for the score of the last centroid of a row's cluster."""
-    return f"bigint({per_group(fit.membership.sql(), dict(enumerate(fit.model.scores, start=1)))})"
+def fit_starts(features: DataFrame, starts: int) -> list[Fit]:
+    """Fit from several pairs of seeds in shared passes. Start ``i`` adds ``i`` to both defaults."""
+    copies = features.withColumn("start_no", F.explode(F.lit(list(range(starts)))))
+    drawn = draw_users_by(copies, [F.col("start_no") + seed for seed in DEFAULT_SEEDS], "start_no")
+    if not drawn:
+        raise TooFewUsersError("2 clusters need 2 distinct scores")
+    fits = {number: new_fit(Model.from_rows(drawn[number])) for number in range(starts)}
+    return list(run_fits(features, fits).values())
 
 
 def compare_starts(features: DataFrame, starts: int = 10) -> DataFrame:
-    """Fit from several pairs of seeds in shared passes and mark the tightest result.
+    """The sizes and cost of the fit from each start, with the tightest one marked.
 
-    Start ``i`` adds ``i`` to both default seeds. Its cost is the exact sum of the squared score
-    distances between the users and their centroids.
+    A cost is the exact sum of the squared score distances between users and their centroids.
     """
-    copies = features.withColumn("start_no", F.explode(F.lit(list(range(starts)))))
-    drawn = draw_users_by(copies, [F.col("start_no") + seed for seed in DEFAULT_SEEDS], "start_no")
-    if not drawn:
-        raise TooFewUsersError("2 clusters need 2 distinct scores")
-    fits = run_fits(features, {no: new_fit(Model.from_rows(drawn[no])) for no in range(starts)})
-    costs = _costs(features, list(fits.values()))
+    fits = fit_starts(features, starts)
+    costs = _costs(features, fits)
     rows = [
         (
             start_no,
@@ -51,7 +51,7 @@ def compare_starts(features: DataFrame, starts: int = 10) -> DataFrame:
             costs[start_no],
             start_no == costs.index(min(costs)),
         )
-        for start_no, fit in fits.items()
+        for start_no, fit in enumerate(fits)
     ]
     return small_frame(
         features.sparkSession,
@@ -61,6 +61,14 @@ def compare_starts(features: DataFrame, starts: int = 10) -> DataFrame:
     )
 
 
+def label_stability(features: DataFrame, starts: int = 10) -> DataFrame:
+    """From how many starts each user ends up Good, and whether all starts agree."""
+    votes = " + ".join(f"int({fit.label_sql()} = '{GOOD}')" for fit in fit_starts(features, starts))
+    return features.selectExpr(
+        "user_id", "score", f"{votes} AS good_starts", f"good_starts IN (0, {starts}) AS is_stable"
+    )
+
+
 def grade_into_tiers(features: DataFrame, tiers: int) -> DataFrame:
     """Cluster users into any number of tiers. Tier 1 has the highest centroid score."""
     fit = fit_scores(features, default_seeds(tiers))
@@ -68,7 +76,7 @@ def grade_into_tiers(features: DataFrame, tiers: int) -> DataFrame:
     return fit.label(features).selectExpr(
         "user_id",
         "cluster",
-        f"{centroid_score_sql(fit)} AS centroid_score",
+        f"{_centroid_score_sql(fit)} AS centroid_score",
         f"{per_group('cluster', places)} AS tier",
     )
 
@@ -117,8 +125,13 @@ def fit_on_sample(
         return fit_scores(features).model
 
 
+def _centroid_score_sql(fit: Fit) -> str:
+    """SQL for the score of the last centroid of a row's cluster."""
+    return f"bigint({per_group(fit.membership.sql(), dict(enumerate(fit.model.scores, start=1)))})"
+
+
 def _costs(features: DataFrame, fits: list[Fit]) -> list[int]:
-    gaps = [wide("score") - F.expr(centroid_score_sql(fit)) for fit in fits]
+    gaps = [wide("score") - F.expr(_centroid_score_sql(fit)) for fit in fits]
     histogram = features.groupBy("score").count()
     costs = histogram.agg(*(F.sum(gap * gap * F.col("count")) for gap in gaps))
     return [int(cost) for cost in costs.collect()[0]]

@@ -38,6 +38,30 @@ def distinct_activity(posts: DataFrame, awards: DataFrame, catalog: DataFrame) -
     )
 
 
+def inflated_counts(posts: DataFrame, awards: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The users whose posts or scored awards are counted too often because an id is repeated.
+
+    A row without an id cannot be recognised as a repeat, so it is never a surplus.
+    """
+    rows = stack(
+        owned_posts(posts).selectExpr("user_id", "true AS is_post", "post_id AS id"),
+        scored_awards(awards, catalog).selectExpr("user_id", "false AS is_post", "award_id AS id"),
+    )
+    per_id = rows.groupBy("user_id", "is_post", "id").agg(
+        F.count("*").alias("copies"), F.expr("if(id IS NULL, 0, count(*) - 1) AS surplus")
+    )
+    return (
+        per_id.groupBy("user_id")
+        .agg(
+            F.expr("sum(if(is_post, copies, 0)) AS post_count"),
+            F.expr("sum(if(is_post, surplus, 0)) AS surplus_posts"),
+            F.expr("sum(if(is_post, 0, copies)) AS scored_count"),
+            F.expr("sum(if(is_post, 0, surplus)) AS surplus_awards"),
+        )
+        .where("surplus_posts + surplus_awards > 0")
+    )
+
+
 def monthly_history(posts: DataFrame, awards: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each user's post count and badge ratios at the end of every month with an event.
 

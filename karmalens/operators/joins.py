@@ -15,7 +15,8 @@ def lookup(facts: DataFrame, key: str, *tables: DataFrame, how: str = "inner") -
 
     Tables under the session's broadcast threshold are broadcast. Beyond it the facts are
     shuffled once for all tables: the rows of a frequent key are dealt out over several tasks,
-    and only that key's table rows are copied to each of them.
+    and only that key's table rows are copied to each of them. Finding those keys runs at once
+    and reads only the key column.
     """
     if all(fits_broadcast(table) for table in tables):
         for table in tables:

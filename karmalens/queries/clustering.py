@@ -99,6 +99,11 @@ def kmeans_multi_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.compare_starts(stored_features(Site(spark, data_dir)), starts=10)
 
 
+def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose label depends on the luck of the draw, judged over ten pairs of seeds."""
+    return variants.label_stability(stored_features(Site(spark, data_dir)), starts=10)
+
+
 def kmeans_k_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's place among five tiers."""
     return variants.grade_into_tiers(stored_features(Site(spark, data_dir)), tiers=5)

@@ -76,8 +76,14 @@ WHERE round_no = coalesce(
     (SELECT max(round_no) FROM shifts))"""
 
 _TEN_COPIES = f"SELECT *, unnest(range(10))::INT AS start_no FROM ({FEATURES})"
+_TEN_FITS = kmeans(_TEN_COPIES, "start_no", ("50 + start_no", "100 + start_no"))
 
-TEN_STARTS = f"""{kmeans(_TEN_COPIES, "start_no", ("50 + start_no", "100 + start_no"))}
+LABEL_VOTES = f"""{_TEN_FITS}
+SELECT user_id, score, (count(*) FILTER (label = 'Good'))::INT AS good_starts,
+       count(DISTINCT label) = 1 AS is_stable
+FROM fitted GROUP BY ALL"""
+
+TEN_STARTS = f"""{_TEN_FITS}
 SELECT *, row_number() OVER (ORDER BY cost, start_no) = 1 AS is_best
 FROM (SELECT start_no, rounds, count(*) FILTER (label = 'Good') AS good_count,
              count(*) FILTER (label = 'Bad') AS bad_count,

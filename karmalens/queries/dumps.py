@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karmalens.operators import dump_audits, dumps
+from karmalens.operators import activity, dump_audits, dumps, profiles
 from karmalens.operators.unions import stack
 from karmalens.plans import ingest
 from karmalens.plans.screening import quarantine
@@ -62,6 +62,19 @@ def dump_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return dump_audits.repeated_ids(_all_records(Site(spark, data_dir)))
 
 
+def dump_repeat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whose post or badge counts are raised by repeated records, and by how much."""
+    records = _valid_records(Site(spark, data_dir), dumps.POSTS, dumps.BADGES, dumps.CATALOG)
+    return activity.inflated_counts(*records)
+
+
+def dump_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user id in the valid records that the chain leaves without a label, and why."""
+    site = Site(spark, data_dir)
+    formats = (dump.required_only() for dump in (*dumps.SITE_DUMPS, dumps.CATALOG))
+    return profiles.dropouts(*_valid_records(site, *formats))
+
+
 def _lines(site: Site, dump: dumps.DumpFormat) -> DataFrame:
     return site.dump_lines(dump.name).withColumn("dump", F.lit(dump.name))
 
@@ -80,6 +93,15 @@ def _validated(site: Site) -> DataFrame:
     )
 
 
+def _valid_records(site: Site, *formats: dumps.DumpFormat) -> list[DataFrame]:
+    return [
+        dumps.parse_dump(site.dump_lines(dump.name), dump)
+        .where("reject_reason IS NULL")
+        .select(*dump.columns)
+        for dump in formats
+    ]
+
+
 def _ingested(site: Site, dump: str) -> DataFrame:
     (dump_dir,) = site.unpack_dumps(dump)
     output_dir = scratch_folder(site.spark, "ingest")

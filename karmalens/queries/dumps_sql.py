@@ -1,5 +1,7 @@
 """DuckDB SQL for the results of the dump queries."""
 
+from karmalens.queries import shared_sql as shared
+
 
 def _text(name: str) -> str:
     return f"""regexp_extract_all(record, '[ \\t]{name}="([^"]*)"', 1)[1]"""
@@ -69,6 +71,18 @@ WHERE COLUMNS(*) IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY badge_name ORDER BY catalog_id DESC, colour DESC, badge_type DESC) = 1"""
 
+LOOKED_UP_BADGES = shared.looked_up(f"({LOADED_BADGES})", f"({LOADED_CATALOG})")
+
+DROPOUTS = shared.dropouts(f"({LOADED_USERS})", f"({LOADED_POSTS})", LOOKED_UP_BADGES)
+
+SURPLUS_COUNTS = f"""
+SELECT user_id, count(*) FILTER (kind IS NULL) AS post_count,
+       count(post_id) - count(DISTINCT post_id) AS surplus_posts, count(kind) AS scored_count,
+       count(award_id) - count(DISTINCT award_id) AS surplus_awards
+FROM (SELECT post_id, owner_user_id AS user_id FROM ({LOADED_POSTS})
+      UNION ALL BY NAME SELECT * FROM ({LOOKED_UP_BADGES}) WHERE is_scored)
+WHERE user_id IS NOT NULL GROUP BY user_id HAVING surplus_posts + surplus_awards > 0"""
+
 _PAIR = """'[ \\t]([A-Za-z0-9_]+)="([^"]*)"'"""
 
 ATTRIBUTE_CENSUS = f"""

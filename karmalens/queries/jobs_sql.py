@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of the text jobs and of the whole chain."""
 
 from karmalens.queries import shared_sql as shared
-from karmalens.queries.dumps_sql import LOADED_BADGES, LOADED_CATALOG, LOADED_POSTS, LOADED_USERS
+from karmalens.queries.dumps_sql import LOADED_BADGES, LOADED_POSTS, LOADED_USERS, LOOKED_UP_BADGES
 from karmalens.queries.stages_sql import IMPORTED_PROFILES, name_counts, with_lines
 
 SWAPPED_TIERS = """user_id, a_bronze AS q_bronze, a_silver AS q_silver, a_gold AS q_gold,
@@ -16,7 +16,7 @@ SELECT cluster, user_id,
               {shared.TIER_COLUMNS}) AS description
 FROM fitted QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY user_id, description) = 1"""
 
-_TIERS = shared.tier_counts(shared.looked_up(f"({LOADED_BADGES})", f"({LOADED_CATALOG})"))
+_TIERS = shared.tier_counts(LOOKED_UP_BADGES)
 _POSTS = shared.post_counts(f"({LOADED_POSTS})")
 _PROFILES = shared.profiles(f"({LOADED_USERS})", _TIERS, _POSTS)
 

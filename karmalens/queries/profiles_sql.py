@@ -23,23 +23,7 @@ FROM (SELECT 'post_counts' AS source, * FROM ({shared.POST_COUNTS})
       UNION ALL SELECT 'profiles', user_id, post_count FROM ({PROFILES}))
 QUALIFY draw_no <= 100"""
 
-DROPOUTS = f"""
-WITH ids AS (
-    SELECT user_id FROM forum_users UNION SELECT owner_user_id FROM forum_posts
-    UNION SELECT user_id FROM badge_awards),
-won AS (
-    SELECT user_id, count(*) AS awards, count(*) FILTER (is_scored) AS scored
-    FROM ({shared.LOOKED_UP_AWARDS}) GROUP BY user_id)
-SELECT user_id,
-       CASE WHEN user_id NOT IN (SELECT user_id FROM forum_users) THEN 'no_user'
-            WHEN reputation IS NULL OR up_votes IS NULL OR down_votes IS NULL
-                THEN 'incomplete_user'
-            WHEN coalesce(scored, 0) = 0 THEN 'no_scored_badge' ELSE 'no_post' END AS reason,
-       coalesce(post_count, 0) AS post_count, coalesce(awards, 0) AS award_count,
-       coalesce(scored, 0) AS scored_count
-FROM ids LEFT JOIN forum_users USING (user_id) LEFT JOIN won USING (user_id)
-LEFT JOIN ({shared.POST_COUNTS}) USING (user_id)
-WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM ({PROFILES}))"""
+DROPOUTS = shared.dropouts("forum_users", "forum_posts", shared.LOOKED_UP_AWARDS)
 
 SCORE_RANKS = f"""
 SELECT user_id, score, rank() OVER (ORDER BY score DESC) AS score_rank,

@@ -61,6 +61,25 @@ def profiles(users: str, tiers: str = TIER_COUNTS, posts: str = POST_COUNTS) ->
     WHERE reputation IS NOT NULL AND up_votes IS NOT NULL AND down_votes IS NOT NULL"""
 
 
+def dropouts(users: str, posts: str, looked_up_awards: str) -> str:
+    """Every id without a profile, with the reason and its counts."""
+    profiled = profiles(users, tier_counts(looked_up_awards), post_counts(posts))
+    return f"""
+    WITH known AS (
+        SELECT DISTINCT user_id, list_count([reputation, up_votes, down_votes]) AS measures
+        FROM {users}),
+    won AS (
+        SELECT user_id, count(*) AS awards, count(*) FILTER (is_scored) AS scored
+        FROM ({looked_up_awards}) GROUP BY user_id)
+    SELECT user_id,
+           CASE WHEN measures IS NULL THEN 'no_user' WHEN measures < 3 THEN 'incomplete_user'
+                WHEN coalesce(scored, 0) = 0 THEN 'no_scored_badge' ELSE 'no_post' END AS reason,
+           coalesce(post_count, 0) AS post_count, coalesce(awards, 0) AS award_count,
+           coalesce(scored, 0) AS scored_count
+    FROM known FULL JOIN won USING (user_id) FULL JOIN ({post_counts(posts)}) USING (user_id)
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM ({profiled}))"""
+
+
 def with_features(profile_rows: str) -> str:
     """Profiles with their other three ratios and the score."""
     return f"""

@@ -1,5 +1,7 @@
 """Splitting dump lines into records and validating them. The damaged lines are made up."""
 
+import random
+
 import pytest
 
 from karmalens.operators import dumps
@@ -63,6 +65,56 @@ def test_the_first_reason_that_applies_is_given(spark):
     )
 
 
+def scan_by_hand(line):
+    """The records of a line, found by walking over its characters."""
+    records, start = [], line.find("<row")
+    while start >= 0:
+        end, quoted = start + 4, False
+        while end < len(line) and (quoted or line[end] != ">"):
+            quoted ^= line[end] == '"'
+            end += 1
+        complete = end < len(line) and line[start + 4] in " \t"
+        records += [line[start : end + 1]] * complete
+        start = line.find("<row", end if complete else start + 1)
+    return records
+
+
+def validate_by_hand(record):
+    """A badge record's user, name and reject reason."""
+    pieces = record.split('"')
+    user, name = (
+        next(
+            (
+                value
+                for before, value in zip(pieces, pieces[1:-1])
+                if before.endswith((f" {attribute}=", f"\t{attribute}="))
+            ),
+            None,
+        )
+        for attribute in ("UserId", "Name")
+    )
+    number = int(user) if user and user.removeprefix("-").isdigit() else None
+    if user is None or name is None:
+        return number, name, "missing_attribute"
+    return number, name, "bad_number" if number is None else None
+
+
+def test_random_debris_is_parsed_as_by_hand(spark):
+    generator = random.Random(0)
+    pieces = ["<row ", "<row\t", "<row", ' UserId="', '\tName="', 'UserId="', ' UserId="4"']
+    pieces += [">", "/>", '"', '7"', ' Name="é"', "-", "0", " ", "\r", "🧭"]
+    lines = ["".join(generator.choices(pieces, k=generator.randrange(30))) for _ in range(20_000)]
+    parsed = dumps.parse_dump(lines_frame(spark, lines), dumps.BADGES).where("is_row")
+    assert_rows(
+        parsed.select("line_id", "record_no", "record", "user_id", "badge_name", "reject_reason"),
+        [
+            (line_id, record_no, record, *validate_by_hand(record))
+            for line_id, line in enumerate(lines)
+            for record_no, record in enumerate(scan_by_hand(line), start=1)
+        ],
+    )
+
+
 def test_long_values_and_many_attributes_are_read_whole(spark):
     body = f'<row Body="{"a/> " * 500_000}"' + ' x="y"' * 50_000 + ' OwnerUserId="5" />'
     parsed = dumps.parse_dump(lines_frame(spark, [body]), dumps.POSTS)

@@ -1,7 +1,7 @@
 """Every query with a fixed result agrees with its DuckDB SQL, and its plan scales."""
 
 import re
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,7 +27,6 @@ from karmalens.queries import (
     streams,
     streams_sql,
 )
-from karmalens.session import concurrently
 from tests.support import assert_matches_sql, physical_plan
 
 EXPECTED = [
@@ -47,6 +46,8 @@ EXPECTED = [
     (dumps.badge_catalog_ingest, dumps_sql.LOADED_CATALOG),
     (dumps.dump_attribute_census, dumps_sql.ATTRIBUTE_CENSUS),
     (dumps.dump_repeated_ids, dumps_sql.REPEATED_IDS),
+    (dumps.dump_repeat_impact, dumps_sql.SURPLUS_COUNTS),
+    (dumps.dump_dropouts, dumps_sql.DROPOUTS),
     (stages.stage_text_sink, stages_sql.EXPORTED_LINES),
     (stages.stage_text_scan, stages_sql.IMPORTED_STAGES),
     (stages.profile_text_ingest, stages_sql.IMPORTED_PROFILES),
@@ -87,6 +88,7 @@ EXPECTED = [
     (clustering.kmeans_resumed_trace, clustering_sql.ITERATION_TRACE),
     (clustering.kmeans_threshold_stop, clustering_sql.CLUSTERS_AT_SMALL_SHIFT),
     (clustering.kmeans_multi_start, clustering_sql.TEN_STARTS),
+    (clustering.label_stability, clustering_sql.LABEL_VOTES),
     (clustering.kmeans_k_segments, clustering_sql.FIVE_TIERS),
     (clustering.kmeans_euclidean_fit, clustering_sql.EUCLIDEAN_LABELS),
     (clustering.kmeans_by_cohort, clustering_sql.COHORT_LABELS),
@@ -116,11 +118,28 @@ EXPECTED = [
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow")
 
 
-@pytest.mark.parametrize(("query", "sql"), EXPECTED, ids=[query.__name__ for query, _ in EXPECTED])
-def test_query_matches_its_sql(spark, sample_dir, awkward_dir, query, sql):
-    def check(data_dir):
-        result = query(spark, data_dir)
-        assert not SLOW_OPERATORS.search(physical_plan(result))
-        assert_matches_sql(result, data_dir, sql)
+def compare(spark, data_dir, query, sql):
+    result = query(spark, data_dir)
+    assert not SLOW_OPERATORS.search(physical_plan(result))
+    assert_matches_sql(result, data_dir, sql)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, running side by side because each keeps only one core busy."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        case["query"]: [
+            pool.submit(compare, spark, data_dir, **case) for data_dir in (sample_dir, awkward_dir)
+        ]
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-    concurrently(spark, partial(check, sample_dir), partial(check, awkward_dir))
+
+@pytest.mark.parametrize(("query", "sql"), EXPECTED, ids=[query.__name__ for query, _ in EXPECTED])
+def test_query_matches_its_sql(comparisons, query, sql):
+    for comparison in comparisons[query]:
+        comparison.result()
