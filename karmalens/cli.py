@@ -66,9 +66,10 @@ _ARGUMENTS = {
     "--until": {"type": datetime.fromisoformat, "help": "merge only rows loaded before this time"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--max-batch-bytes": {"type": int, "help": "split a backlog into batches of this size"},
+    "--state-partitions": {"type": int, "help": "parallelism of the state, fixed at first start"},
     "--save": {"help": "folder to store the result in, instead of showing its first rows"},
 }
-_PACE = ("--interval", "--max-batch-bytes")
+_STREAM_OPTIONS = ("--interval", "--max-batch-bytes", "--state-partitions")
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
@@ -108,7 +109,7 @@ def _users_and_activity(spark: SparkSession, args: Args) -> tuple[DataFrame, Dat
 
 
 def _stream_job(spark: SparkSession, args: Args) -> StreamJob:
-    return StreamJob(spark, args.output, args.interval, args.max_batch_bytes)
+    return StreamJob(spark, args.output, args.interval, args.max_batch_bytes, args.state_partitions)
 
 
 @_command("tier-counts", "badges", "output", "--catalog", "--words", "--swap-kinds")
@@ -226,47 +227,47 @@ def _refresh_features(spark: SparkSession, args: Args) -> None:
     incremental.refresh_features(table, *sources).groupBy("change_type").count().show()
 
 
-@_command("stream-ingest", "dump", "inbox", "output", *_PACE)
+@_command("stream-ingest", "dump", "inbox", "output", *_STREAM_OPTIONS)
 def _stream_ingest(spark: SparkSession, args: Args) -> StreamingQuery:
     """Load dump files into a typed table and a quarantine as they arrive."""
     return dumps.start_ingest(_stream_job(spark, args), args.inbox, _DUMPS[args.dump])
 
 
-@_command("stream-post-counts", "inbox", "output", *_PACE)
+@_command("stream-post-counts", "inbox", "output", *_STREAM_OPTIONS)
 def _stream_post_counts(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep post counts current as post dump files arrive."""
     return dumps.start_post_counts(_stream_job(spark, args), args.inbox)
 
 
-@_command("stream-tier-counts", "inbox", "data", "output", *_PACE)
+@_command("stream-tier-counts", "inbox", "data", "output", *_STREAM_OPTIONS)
 def _stream_tier_counts(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep tier counts current as awards arrive."""
     catalog = Site(spark, args.data).catalog()
     return awards.start_tier_counts(_stream_job(spark, args), args.inbox, catalog)
 
 
-@_command("stream-daily-awards", "inbox", "data", "output", *_PACE)
+@_command("stream-daily-awards", "inbox", "data", "output", *_STREAM_OPTIONS)
 def _stream_daily_awards(spark: SparkSession, args: Args) -> StreamingQuery:
     """Count arriving awards per day, and set late ones aside."""
     catalog = Site(spark, args.data).catalog()
     return awards.start_daily_counts(_stream_job(spark, args), args.inbox, catalog)
 
 
-@_command("stream-features", "posts_inbox", "awards_inbox", "data", "output", *_PACE)
+@_command("stream-features", "posts_inbox", "awards_inbox", "data", "output", *_STREAM_OPTIONS)
 def _stream_features(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep features current as posts and awards arrive."""
     site, inboxes = Site(spark, args.data), (args.posts_inbox, args.awards_inbox)
     return users.start_features(_stream_job(spark, args), *inboxes, site.users(), site.catalog())
 
 
-@_command("stream-labels", "inbox", "data", "model", "output", *_PACE)
+@_command("stream-labels", "inbox", "data", "model", "output", *_STREAM_OPTIONS)
 def _stream_labels(spark: SparkSession, args: Args) -> StreamingQuery:
     """Relabel users with a stored model as their updates arrive."""
     activity, model = stored_activity(Site(spark, args.data)), load_model(spark, args.model)
     return users.start_labels(_stream_job(spark, args), args.inbox, activity, model)
 
 
-@_command("stream-kmeans", "inbox", "data", "output", *_PACE)
+@_command("stream-kmeans", "inbox", "data", "output", *_STREAM_OPTIONS)
 def _stream_kmeans(spark: SparkSession, args: Args) -> StreamingQuery:
     """Let the fitted centroids drift as user updates arrive."""
     site, job = Site(spark, args.data), _stream_job(spark, args)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.functions import layouts
 from karmalens.operators import badges, dumps, posts
+from karmalens.operators.stage_lines import readable_rows
 from karmalens.plans.export import export_stage
 from karmalens.plans.result import JobResult, announce, preview
 from karmalens.plans.screening import TextInputs
 from karmalens.session import concurrently
-from karmalens.sources.scratch import cached
+from karmalens.sources.text import read_lines
 
 
 def dump_tier_counts(inputs: TextInputs, badges_dir: str, catalog_path: str | None) -> DataFrame:
@@ -57,11 +58,11 @@ def count_badge_names(spark: SparkSession, badges_dir: str, output_dir: str) ->
 
 def count_posts(spark: SparkSession, posts_dir: str, output_dir: str) -> JobResult:
     """Write each owner's number of posts to ``post_counts``, and preview a hundred of them."""
+    layout = layouts.POST_COUNTS
     with TextInputs(spark, output_dir) as inputs:
-        with cached(dump_post_counts(inputs, posts_dir)) as counts:
-            path = export_stage(counts, layouts.POST_COUNTS, output_dir)
-            sample = preview(counts, layouts.POST_COUNTS)
+        path = export_stage(dump_post_counts(inputs, posts_dir), layout, output_dir)
+    sample = preview(readable_rows(read_lines(spark.read, path), layout), layout)
     rejects = inputs.rejects[dumps.POSTS.name]
     unusable = rejects.get(dumps.NOT_A_ROW, 0)
     totals = f"{sum(rejects.values()) - unusable} ownerless posts, {unusable} unusable lines"
-    return JobResult(spark, path, layouts.POST_COUNTS, inputs.rejects, sample + announce([totals]))
+    return JobResult(spark, path, layout, inputs.rejects, sample + announce([totals]))

@@ -11,11 +11,16 @@ from karmalens.operators.unions import stack
 from karmalens.plans.site_steps import fit_users, stored_activity
 from karmalens.queries.shared import saved_model_dir
 from karmalens.session import concurrently
-from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
 from karmalens.streaming import awards, dumps, kmeans, users
-from karmalens.streaming.replay import Feed, by_month_loaded, dealt_in_turn, replay, restore_names
-from karmalens.streaming.runner import StreamJob
+from karmalens.streaming.replay import (
+    Feed,
+    by_month_loaded,
+    dealt_in_turn,
+    replay,
+    restore_names,
+    scratch_job,
+)
 
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +32,7 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored post counts once all post dump files have arrived."""
     feed = Feed.of_lines(Site(spark, data_dir).dump_lines("posts"), dealt_in_turn())
-    job = _new_job(spark)
+    job = scratch_job(feed)
     replay(lambda: dumps.start_post_counts(job, feed.inbox), feed)
     return dumps.post_count_table(job).read()
 
@@ -36,7 +41,7 @@ def stream_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tier counts once all awards have arrived, each counted once."""
     site = Site(spark, data_dir)
     feed = Feed.of_rows(site.awards(), dealt_in_turn())
-    job = _new_job(spark)
+    job = scratch_job(feed)
     replay(lambda: awards.start_tier_counts(job, feed.inbox, site.catalog()), feed)
     return awards.tier_count_table(job).read()
 
@@ -45,7 +50,7 @@ def stream_daily_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts of the scored awards that were loaded within a week."""
     site = Site(spark, data_dir)
     feed = Feed.of_rows(site.awards(), dealt_in_turn())
-    job = _new_job(spark)
+    job = scratch_job(feed)
     replay(lambda: awards.start_daily_counts(job, feed.inbox, site.catalog()), feed)
     return awards.daily_count_table(job).read()
 
@@ -59,7 +64,7 @@ def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Feed.of_rows(site.awards(), dealt_in_turn()),
     )
     inboxes = [feed.inbox for feed in feeds]
-    job = _new_job(spark)
+    job = scratch_job(*feeds)
     replay(lambda: users.start_features(job, *inboxes, site.users(), site.catalog()), *feeds)
     return users.feature_table(job).read()
 
@@ -74,7 +79,7 @@ def stream_user_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Feed.of_rows(site.updates(), dealt_in_turn()),
     )
     model = load_model(spark, saved_model_dir(site, fit))
-    job = _new_job(spark)
+    job = scratch_job(feed)
     replay(lambda: users.start_labels(job, feed.inbox, activity, model), feed)
     return users.label_table(job).read().drop("updated_at")
 
@@ -88,20 +93,16 @@ def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: fit_users(site.users(), activity),
         lambda: Feed.of_rows(site.updates(), by_month_loaded()),
     )
-    job = _new_job(spark)
+    job = scratch_job(feed)
     kmeans.begin_drift(job, fit)
     replay(lambda: kmeans.start_drift(job, feed.inbox, activity), feed)
     return kmeans.drift_history(job)
 
 
-def _new_job(spark: SparkSession) -> StreamJob:
-    return StreamJob(spark, scratch_folder(spark, "stream"))
-
-
 def _ingest(site: Site, dump: DumpFormat) -> DataFrame:
     archive = site.dump_lines(dump.name)
     feed = Feed.of_lines(archive, dealt_in_turn())
-    job = _new_job(site.spark)
+    job = scratch_job(feed)
     replay(lambda: dumps.start_ingest(job, feed.inbox, dump), feed)
     return (
         restore_names(dumps.file_tally(job, dump), archive)

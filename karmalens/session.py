@@ -1,7 +1,9 @@
 """The Spark session and small helpers around it."""
 
-from collections.abc import Callable, Iterable, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_OVERRIDE_LOCK = threading.RLock()
+
 
 def get_session(job: str) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
@@ -28,6 +32,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change session settings for one block, and then put them back as they were."""
+    with _OVERRIDE_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """Turn a few summary rows into a DataFrame.
 

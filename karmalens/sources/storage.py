@@ -66,6 +66,12 @@ def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, in
             yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, resolved = _resolve(spark, folder)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must still be free."""
     file_system, resolved = _resolve(spark, target)

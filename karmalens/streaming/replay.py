@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from karmalens.session import shuffle_partitions
 from karmalens.sources import storage
 from karmalens.sources.scratch import scratch_folder
+from karmalens.streaming.runner import StreamJob
 
 DELIVERIES = 3
 
+_BYTES_PER_STATE_PARTITION = 16 * 2**20
+
 
 def dealt_in_turn(deliveries: int = DELIVERIES) -> Column:
     """The hardest order of arrival: time runs back and forth, and copies come apart."""
@@ -75,6 +79,15 @@ def restore_names(delivered: DataFrame, archive: DataFrame) -> DataFrame:
     return located.join(names, "source").drop("source")
 
 
+def scratch_job(*feeds: Feed) -> StreamJob:
+    """A job in a new scratch folder, with no more state partitions than its feeds can fill."""
+    spark = feeds[0].spark
+    size = sum(storage.total_size(spark, feed.folder) for feed in feeds)
+    useful = max(size // _BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    partitions = min(useful, shuffle_partitions(spark))
+    return StreamJob(spark, scratch_folder(spark, "stream"), state_partitions=partitions)
+
+
 def replay(start: Callable[[], StreamingQuery], *feeds: Feed) -> None:
     """Make the deliveries in order. After each, restart the job and let it catch up."""
     for number in sorted(set().union(*(feed.pending() for feed in feeds))):

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from karmalens.session import overridden
 from karmalens.sources import storage
 from karmalens.sources.text import read_lines
 
@@ -34,13 +35,15 @@ class StreamJob:
 
     Without an ``interval``, such as "1 minute", the job handles the files that are there and
     ends. ``max_batch_bytes`` splits a backlog into several batches. Starting the job again on
-    the same folder continues where it stopped.
+    the same folder continues where it stopped. ``state_partitions`` is fixed by the first start,
+    and defaults to the session's shuffle partitions.
     """
 
     spark: SparkSession
     output_dir: str
     interval: str | None = None
     max_batch_bytes: int | None = None
+    state_partitions: int | None = None
 
     def path(self, *names: str) -> str:
         """A path in the output folder."""
@@ -65,16 +68,17 @@ class StreamJob:
             if not store(batch_no, batch):
                 compute(batch)
 
-        for key, default in _STATE_DEFAULTS.items():
-            self.spark.conf.set(key, self.spark.conf.get(key, default))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.path("_checkpoint"))
-            .trigger(**trigger)
-            .foreachBatch(handle)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
+        # A query keeps the settings that it was started under.
+        with overridden(self.spark, self._state_settings()):
+            return writer.start(checkpointLocation=self.path("_checkpoint"))
+
+    def _state_settings(self) -> dict[str, str]:
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
     def _reader(self) -> DataStreamReader:
         limits = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}

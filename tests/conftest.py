@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from karmalens.session import SETTINGS
+from karmalens.session import SETTINGS, overridden
 from tests.awkward_site import write_awkward_site
 
 
@@ -41,6 +41,5 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from karmalens.operators import dumps
-from karmalens.session import small_frame
+from karmalens.session import overridden, small_frame
 from karmalens.sources.text import read_lines
 from tests.support import assert_rows, physical_plan, write_lines
 
@@ -130,9 +130,8 @@ def test_filtering_on_the_reason_does_not_repeat_the_extraction(spark, tmp_path)
 
 @pytest.fixture
 def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        yield
 
 
 def test_one_file_is_split_between_tasks_at_line_feeds_only(spark, tmp_path, small_splits):

@@ -9,7 +9,7 @@ import pytest
 from karmalens.operators.joins import lookup
 from karmalens.operators.running_totals import running_totals
 from karmalens.queries import activity, activity_sql, jobs, jobs_sql, labels, labels_sql, profiles
-from karmalens.session import small_frame
+from karmalens.session import overridden, small_frame
 from tests.support import assert_matches_sql, assert_rows, physical_plan, tuples
 
 
@@ -32,12 +32,9 @@ def test_a_salted_lookup_equals_a_plain_join(facts, table, no_broadcasts, how):
 
 
 def test_copies_of_a_hot_key_are_spread_over_tasks(spark, facts, table, no_broadcasts):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         placed = lookup(facts, "key", table, how="left").selectExpr("key", "spark_partition_id()")
         tasks = Counter(key for key, _ in tuples(placed))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert tasks[7] > 1 and tasks[None] > 1
 
 

@@ -58,6 +58,15 @@ def test_an_award_counts_once_across_batches_and_a_crash(spark, job, inbox, tmp_
     assert awards.tier_count_table(job).last_batch == 2
 
 
+def test_state_settings_apply_to_the_job_but_not_to_the_session(spark, inbox, tmp_path):
+    settings = spark.conf.getAll
+    write_parquet(inbox / "only", [(1, 1, "Guru", None, NOON)], schemas.AWARDS)
+    job = StreamJob(spark, str(tmp_path), state_partitions=3)
+    awards.start_tier_counts(job, str(inbox), standard_catalog(spark)).awaitTermination()
+    assert len(list(tmp_path.glob("_checkpoint/state/0/*/1.changelog"))) == 3
+    assert spark.conf.getAll == settings
+
+
 def test_late_and_undated_awards_are_set_aside(spark, job, inbox, tmp_path, no_broadcasts):
     rows = [
         (1, 1, "Guru", NOON, NOON + WEEK),
