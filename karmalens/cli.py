@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "dump": {"choices": list(_DUMPS)},
     "layout": {"choices": list(STAGE_LAYOUTS)},
     "kind": {"choices": list(TRAINERS)},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "a query listed below"},
     "--catalog": {"help": "catalog file; the standard badges apply without it"},
     "--words": {"action": "store_true", "help": "write the tier_words layout"},
     "--swap-kinds": {"action": "store_true", "help": "exchange question and answer counts"},
@@ -75,14 +75,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = argparse.ArgumentParser(prog="karmalens")
-    subcommands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, (command, arguments) in _COMMANDS.items():
-        subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        for argument in arguments:
-            subcommand.add_argument(argument, **_ARGUMENTS[argument])
-    args = parser.parse_args(argv)
-
+    args = _parser().parse_args(argv)
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     logging.getLogger("karmalens").setLevel(logging.INFO)
     command, _ = _COMMANDS[args.job]
@@ -94,6 +87,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         stream.awaitTermination()
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="karmalens")
+    subcommands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, (command, arguments) in _COMMANDS.items():
+        subcommand = subcommands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        for argument in arguments:
+            subcommand.add_argument(argument, **_ARGUMENTS[argument])
+    listing = (f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
+    subcommands.choices["query"].epilog = "\n".join(listing)
+    return parser
+
+
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
         _COMMANDS[name] = command, arguments

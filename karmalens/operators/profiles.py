@@ -73,9 +73,11 @@ def profiles_from_activity(users: DataFrame, activity: DataFrame) -> DataFrame:
     return add_post_ratio(complete_users(users).join(activity, "user_id"))
 
 
-def features_from_activity(users: DataFrame, activity: DataFrame) -> DataFrame:
-    """The features of those profiles."""
-    return features_of(profiles_from_activity(users, activity))
+def features_from_activity(users: DataFrame, activity: DataFrame, *kept: str) -> DataFrame:
+    """The features of those profiles, followed by any ``kept`` columns of the users."""
+    joined = users.where(IS_COMPLETE).join(activity, "user_id")
+    features = add_features(joined.withColumn("post_ratio", ratios.post_ratio()))
+    return features.select("user_id", *FEATURES_AND_SCORE, *kept)
 
 
 def dropouts(

@@ -37,7 +37,7 @@ def count_tiers(
 ) -> JobResult:
     """Write each user's six tier counts to ``tier_counts``, or to ``tier_words`` if ``words``.
 
-    With ``swap_kinds`` the answer badges stand under Questions, and the other way round.
+    With ``swap_kinds`` the answer badges stand under Questions, and vice versa.
     """
     with TextInputs(spark, output_dir) as inputs:
         counts = dump_tier_counts(inputs, badges_dir, catalog_path)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Settings that can only be made before a session starts. They save time and change no result:
-# no Python call site is recorded per expression, and repeated plans keep their compiled code.
+# Settings that can only be made before a session starts. None changes a result: jobs open no web
+# page, record no Python call site per expression, and keep the compiled code of repeated plans.
 SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

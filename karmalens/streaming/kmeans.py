@@ -5,7 +5,7 @@ weight halves with every half-life between its ``updated_at`` and the newest upd
 update counts for as little as it would have if it had come on time.
 """
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from karmalens import schemas
 from karmalens.clustering.fit import Fit
 from karmalens.clustering.model import Model
 from karmalens.clustering.steps import assign_nearest
-from karmalens.operators.updates import newest_states, state_features
+from karmalens.functions.numbers import exact_sum
+from karmalens.operators.profiles import features_from_activity
+from karmalens.operators.updates import newest_states
 from karmalens.schemas import FEATURES
 from karmalens.session import small_frame
 from karmalens.sources.documents import DocumentLog
@@ -34,14 +36,14 @@ class DriftingCluster:
     weight: float
     batch_users: int = 0
 
-    def absorbed(self, sums: Row) -> "DriftingCluster":
-        """The cluster after a batch's weighted feature sums have joined it."""
-        weight = self.weight + sums.weight
+    def absorbed(self, sums: Row, user_weight: float) -> "DriftingCluster":
+        """The cluster after users of equal weight, given by their feature sums, have joined it."""
+        weight = self.weight + sums.users * user_weight
         centroid = [
-            (old * self.weight + sums[feature]) / weight if weight else old
+            (old * self.weight + float(sums[feature]) * user_weight) / weight if weight else old
             for old, feature in zip(self.centroid, FEATURES)
         ]
-        return DriftingCluster(centroid, weight, sums.users)
+        return DriftingCluster(centroid, weight, self.batch_users + sums.users)
 
 
 @dataclass(frozen=True)
@@ -96,24 +98,22 @@ def start_drift(
 def drift(
     state: DriftState, updates: DataFrame, activity: DataFrame, half_life_days: float
 ) -> DriftState:
-    """The state after one batch of updates."""
-    newest = updates.selectExpr(f"max({_DAY_NUMBER})").collect()[0][0]
-    days = [day for day in (state.day, newest) if day is not None]
-    if not days:
-        return state
-    fading = 0.5 ** ((max(days) - days[0]) / half_life_days)
-    clusters = [replace(c, weight=c.weight * fading, batch_users=0) for c in state.clusters]
-
-    vectors = state_features(newest_states(updates), activity).where("score IS NOT NULL")
-    weight = F.expr(f"pow(0.5, ({max(days)} - {_DAY_NUMBER}) / {float(half_life_days)!r}D)")
-    sums = assign_nearest(vectors, state.model).groupBy("cluster").agg(
-        F.count("*").alias("users"),
-        F.sum(weight).alias("weight"),
-        *(F.sum(weight * F.col(feature)).alias(feature) for feature in FEATURES),
+    """The state after one batch of updates, which Spark sums per cluster and day."""
+    states = newest_states(updates).where("NOT is_deleted").withColumn("day", F.expr(_DAY_NUMBER))
+    vectors = features_from_activity(states, activity, "day")
+    sums = assign_nearest(vectors, state.model).groupBy("cluster", "day").agg(
+        F.count("*").alias("users"), *(exact_sum(feature).alias(feature) for feature in FEATURES)
     )
-    for row in sums.collect():
-        clusters[row.cluster - 1] = clusters[row.cluster - 1].absorbed(row)
-    return DriftState(clusters, max(days))
+    rows = sorted(sums.collect())
+    today = max({state.day, *(row.day for row in rows)} - {None}, default=None)
+
+    def fading(day: int | None) -> float:
+        return 1.0 if day is None else 0.5 ** ((today - day) / half_life_days)
+
+    clusters = [DriftingCluster(c.centroid, c.weight * fading(state.day)) for c in state.clusters]
+    for row in rows:
+        clusters[row.cluster - 1] = clusters[row.cluster - 1].absorbed(row, fading(row.day))
+    return DriftState(clusters, today)
 
 
 def drift_history(job: StreamJob) -> DataFrame:

@@ -16,7 +16,6 @@ def spark():
         .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time shows up any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/New_York")
