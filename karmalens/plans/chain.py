@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karmalens.clustering.fit import MAX_ITERATIONS
+from karmalens.clustering.fit import MAX_ITERATIONS, StopRule
+from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.clustering.seeds import DEFAULT_SEEDS
 from karmalens.operators import dumps
 from karmalens.operators.profiles import features_of, profile_records
 from karmalens.operators.unions import stack
 from karmalens.plans.counts import dump_post_counts, dump_tier_counts
-from karmalens.plans.labelling import fit_and_label
+from karmalens.plans.labelling import publish_fit
 from karmalens.plans.screening import TextInputs
 from karmalens.plans.stages import StageStore, files_fingerprint, fingerprint
 from karmalens.schemas import GOOD, TIERS
@@ -59,21 +60,26 @@ def label_dumps(
         log.info("%s: %s", stage, "kept from an earlier run" if stage in kept else "running")
         if stage not in kept:
             with TextInputs(store.spark, store.folder) as inputs:
-                store.write(stage, build(inputs), made_from[stage])
+                stored = build(inputs)
+            store.complete(stage, stored.schema, made_from[stage])
 
     def tier_counts(inputs: TextInputs) -> DataFrame:
-        return dump_tier_counts(inputs, paths.badges, paths.catalog)
+        return store.write("tier_counts", dump_tier_counts(inputs, paths.badges, paths.catalog))
 
     def post_counts(inputs: TextInputs) -> DataFrame:
-        return dump_post_counts(inputs, paths.posts)
+        return store.write("post_counts", dump_post_counts(inputs, paths.posts))
 
     def profiles(inputs: TextInputs) -> DataFrame:
         users = inputs.dump(paths.users, dumps.USERS)
-        return profile_records(users, store.read("tier_counts"), store.read("post_counts"))
+        joined = profile_records(users, store.read("tier_counts"), store.read("post_counts"))
+        return store.write("profiles", joined)
 
     def labels(_: TextInputs) -> DataFrame:
         features = features_of(store.read("profiles"))
-        return fit_and_label(features, store.folder, seeds, max_iterations)
+        fit = fit_scores(features, seeds, stop=StopRule(max_iterations))
+        stored = store.write("labels", fit.label(features))
+        publish_fit(store.spark, fit, store.folder)
+        return stored
 
     concurrently(
         store.spark,

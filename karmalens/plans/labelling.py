@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from karmalens.clustering.fit import MAX_ITERATIONS, StopRule
+from karmalens.clustering.fit import MAX_ITERATIONS, Fit, StopRule
 from karmalens.clustering.model import load_model, save_model
 from karmalens.clustering.reports import cluster_summary
 from karmalens.clustering.score_kmeans import fit_scores
@@ -14,25 +14,13 @@ from karmalens.operators.profiles import features_from_activity, features_of, pr
 from karmalens.sources import storage
 from karmalens.sources.outputs import publish_parquet, publish_table
 
+_MODEL = "model"
 
-def fit_and_label(
-    features: DataFrame,
-    output_dir: str,
-    seeds: Sequence[int] = DEFAULT_SEEDS,
-    max_iterations: int = MAX_ITERATIONS,
-    warm_start: bool = False,
-) -> DataFrame:
-    """Cluster the users, write ``clusters``, add a version to ``model``, and return the labels.
 
-    With ``warm_start`` the fit begins at the latest stored centroids and draws no users.
-    """
-    spark = features.sparkSession
-    model_dir = storage.join(output_dir, "model")
-    start = load_model(spark, model_dir) if warm_start else None
-    fit = fit_scores(features, seeds, start, StopRule(max_iterations))
+def publish_fit(spark: SparkSession, fit: Fit, output_dir: str) -> None:
+    """Write the centroids and sizes to ``clusters``, and add a version to ``model``."""
     publish_parquet(cluster_summary(spark, fit), output_dir, "clusters")
-    save_model(spark, fit.model, model_dir)
-    return fit.label(features)
+    save_model(spark, fit.model, storage.join(output_dir, _MODEL))
 
 
 def label_users(
@@ -43,10 +31,18 @@ def label_users(
     max_iterations: int = MAX_ITERATIONS,
     warm_start: bool = False,
 ) -> DataFrame:
-    """Publish ``profiles``, ``clusters``, ``model`` and ``labels``, and return the labels."""
+    """Publish ``profiles``, ``labels``, ``clusters`` and ``model``, and return the labels.
+
+    With ``warm_start`` the fit begins at the latest stored centroids and draws no users.
+    """
+    spark = users.sparkSession
+    start = load_model(spark, storage.join(output_dir, _MODEL)) if warm_start else None
     profiles = publish_table(profiles_from_activity(users, activity), output_dir, "profiles")
-    labels = fit_and_label(features_of(profiles), output_dir, seeds, max_iterations, warm_start)
-    return publish_table(labels, output_dir, "labels")
+    features = features_of(profiles)
+    fit = fit_scores(features, seeds, start, StopRule(max_iterations))
+    labels = publish_table(fit.label(features), output_dir, "labels")
+    publish_fit(spark, fit, output_dir)
+    return labels
 
 
 def label_with_model(users: DataFrame, activity: DataFrame, model_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from karmalens.sources import storage
-from karmalens.sources.outputs import publish_parquet
+from karmalens.sources.outputs import publish_table
 
 _RECEIPT = "_stage.json"
 
@@ -31,10 +31,13 @@ class StageStore:
     spark: SparkSession
     folder: str
 
-    def write(self, stage: str, rows: DataFrame, made_from: str) -> None:
-        """Store a stage, and then record that it is complete."""
-        publish_parquet(rows, self.folder, stage)
-        receipt = {"made_from": made_from, "schema": rows.schema.jsonValue()}
+    def write(self, stage: str, rows: DataFrame) -> DataFrame:
+        """Replace a stage's rows and return them as stored. The stage is not yet complete."""
+        return publish_table(rows, self.folder, stage)
+
+    def complete(self, stage: str, schema: StructType, made_from: str) -> None:
+        """Record that a stage, and everything that belongs to it, has been written."""
+        receipt = {"made_from": made_from, "schema": schema.jsonValue()}
         storage.write_json(self.spark, storage.join(self.folder, stage, _RECEIPT), receipt)
 
     def is_current(self, stage: str, made_from: str) -> bool:

@@ -1,5 +1,6 @@
 """A keyed Parquet table that takes numbered batches of changes, each exactly once."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,16 @@ from karmalens.sources.outputs import is_published, publish_parquet
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_PART = re.compile(rf"[0-9]+-(?:{_SNAPSHOT}|{_CHANGES})")
 
 
 class MergedTable:
     """A snapshot folder followed by one folder of changes per later batch.
 
     ``combine`` reduces rows to one per key, say by adding counts or by keeping the newest row.
-    Reading combines the snapshot with the later changes, so most merges cost only as much as
-    their batch. After ``max_change_sets`` of them, the next merge writes a new snapshot.
+    Reading combines the snapshot with the later changes. A merge writes a new snapshot only once
+    the changes have reached half its size or number ``max_change_sets``, so on average it costs
+    about as much as its batch.
 
     No merge touches an earlier folder and unfinished folders are ignored, so a stop at any point
     leaves the previous state readable. There must be one writer at a time. An instance sees the
@@ -31,7 +34,7 @@ class MergedTable:
         folder: str,
         ddl: str,
         combine: Callable[[DataFrame], DataFrame],
-        max_change_sets: int = 8,
+        max_change_sets: int = 64,
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -39,25 +42,21 @@ class MergedTable:
         self._columns = StructType.fromDDL(ddl).names
         self._combine = combine
         self._max_change_sets = max_change_sets
-        self._parts = self._find_parts()
+        self._parts = self._live_parts()
 
     @property
     def last_batch(self) -> int | None:
         """The number of the last merged batch, if any."""
         return int(self._parts[-1].partition("-")[0]) if self._parts else None
 
-    def has_merged(self, batch_no: int) -> bool:
-        """Whether the table has reached this batch."""
-        return self.last_batch is not None and batch_no <= self.last_batch
-
     def merge(self, batch_no: int, changes: DataFrame) -> bool:
         """Apply a batch, given as at most one row per key. A replayed batch returns False."""
-        if self.has_merged(batch_no):
+        if self._parts and batch_no <= self.last_batch:
             return False
         rows = changes.select(*self._columns)
         kept = self._parts
-        if len(kept) > self._max_change_sets:
-            rows, kept = self._combine(self._stored_rows().unionByName(rows)), []
+        if self._needs_snapshot():
+            rows, kept = self._combined(self._stored_rows().unionByName(rows)), []
         name = f"{batch_no:020d}-{_CHANGES if kept else _SNAPSHOT}"
         publish_parquet(rows, self._folder, name)
         self._parts = [*kept, name]
@@ -68,17 +67,36 @@ class MergedTable:
         if not self._parts:
             return small_frame(self._spark, [], self._ddl)
         rows = self._stored_rows()
-        return rows if len(self._parts) == 1 else self._combine(rows).select(*self._columns)
+        return rows if len(self._parts) == 1 else self._combined(rows)
+
+    def superseded(self) -> list[str]:
+        """The folders before the current snapshot, which a retention job may remove."""
+        snapshot = min(self._parts, default="")
+        return [self._path(name) for name in self._all_parts() if name < snapshot]
+
+    def _needs_snapshot(self) -> bool:
+        if len(self._parts) < 2:
+            return False
+        snapshot, *changes = (storage.total_size(self._spark, self._path(p)) for p in self._parts)
+        return len(changes) >= self._max_change_sets or 2 * sum(changes) >= snapshot
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self._columns)
 
     def _stored_rows(self) -> DataFrame:
-        paths = [storage.join(self._folder, name) for name in self._parts]
-        return self._spark.read.schema(self._ddl).parquet(*paths)
+        return self._spark.read.schema(self._ddl).parquet(*map(self._path, self._parts))
 
-    def _find_parts(self) -> list[str]:
+    def _live_parts(self) -> list[str]:
         parts: list[str] = []
-        for name in reversed(storage.list_names(self._spark, self._folder)):
-            if is_published(self._spark, storage.join(self._folder, name)):
+        for name in reversed(self._all_parts()):
+            if is_published(self._spark, self._path(name)):
                 parts.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
         return parts
+
+    def _all_parts(self) -> list[str]:
+        return list(filter(_PART.fullmatch, storage.list_names(self._spark, self._folder)))
+
+    def _path(self, name: str) -> str:
+        return storage.join(self._folder, name)

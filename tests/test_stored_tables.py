@@ -52,19 +52,33 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder != scratch_folder(spark, "test")
 
 
+def part_names(paths, depth):
+    return {path.split("/")[depth][19:] for path in paths}
+
+
 def test_batches_count_once_across_restarts_and_snapshots(spark, tmp_path):
+    publish_table(spark.range(1), str(tmp_path), "unrelated")
     assert count_table(spark, tmp_path).read().count() == 0
+    everyone = spark.range(20_000).selectExpr("id AS key", "1L AS total")
     for batch_no in range(5):
         table = count_table(spark, tmp_path, max_change_sets=2)
-        batch = small_frame(spark, [(-1, 1), (batch_no, 10)], COUNTS)
+        batch = small_frame(spark, [(-1, 1), (batch_no, 10)], COUNTS) if batch_no else everyone
         assert table.merge(batch_no, batch)
         assert not table.merge(batch_no, batch)
         assert not table.merge(0, batch)
 
     rows = count_table(spark, tmp_path).read()
-    assert_rows(rows, [(-1, 5), *((key, 10) for key in range(5))])
-    read_from = {path.split("/")[-2].lstrip("0") for path in rows.inputFiles()}
-    assert read_from == {"3-snapshot", "4-changes"}
+    assert_rows(rows, [(-1, 4), *((key, 11 if 0 < key < 5 else 1) for key in range(20_000))])
+    assert part_names(rows.inputFiles(), -2) == {"3-snapshot", "4-changes"}
+    assert part_names(table.superseded(), -1) == {"0-snapshot", "1-changes", "2-changes"}
+
+
+def test_large_changes_bring_the_next_snapshot_forward(spark, tmp_path):
+    table = count_table(spark, tmp_path)
+    for batch_no in range(3):
+        table.merge(batch_no, spark.range(100).selectExpr("id AS key", "1L AS total"))
+    assert_rows(table.read(), [(key, 3) for key in range(100)])
+    assert part_names(table.read().inputFiles(), -2) == {"2-snapshot"}
 
 
 def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, tmp_path):
