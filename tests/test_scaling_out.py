@@ -10,6 +10,7 @@ from karmalens.operators.joins import lookup
 from karmalens.operators.running_totals import running_totals
 from karmalens.queries import activity, activity_sql, jobs, jobs_sql, labels, labels_sql, profiles
 from karmalens.session import overridden, small_frame
+from karmalens.sources.scratch import cached, materialize
 from tests.support import assert_matches_sql, assert_rows, physical_plan, tuples
 
 
@@ -38,6 +39,17 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(spark, facts, table, no_broad
     assert tasks[7] > 1 and tasks[None] > 1
 
 
+def test_lost_caches_and_shuffle_files_are_computed_again(spark, facts, table, no_broadcasts):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with cached(lookup(facts, "key", table, how="left")) as joined:
+        stored = materialize(joined, "joined")
+        # This is all that Spark forgets when it loses an executor.
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        assert tuples(joined) == tuples(stored) == tuples(facts.join(table, "key", "left"))
+
+
 def test_only_small_tables_are_broadcast(spark, facts, table):
     assert "_salt" not in physical_plan(lookup(facts, "key", table))
     assert "_salt" in physical_plan(lookup(facts, "key", spark.range(10**9).toDF("key")))
