@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from karmalens.session import shuffle_partitions, small_frame
+from karmalens.session import fits_broadcast, shuffle_partitions, small_frame
 
 _STREAM_SALTS = 32
 
@@ -33,13 +33,6 @@ def lookup(facts: DataFrame, key: str, *tables: DataFrame, how: str = "inner") -
     return joined.drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size estimated from the table's files is under the broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
-
-
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """The keys that exceed one task's fair share of the rows, with the tasks that each needs.
 

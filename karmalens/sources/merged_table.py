@@ -1,12 +1,13 @@
 """A keyed Parquet table that takes numbered batches of changes, each exactly once."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from karmalens.session import small_frame
+from karmalens.session import fits_broadcast, small_frame
 from karmalens.sources import storage
 from karmalens.sources.outputs import is_published, publish_parquet
 
@@ -18,10 +19,10 @@ _PART = re.compile(rf"[0-9]+-(?:{_SNAPSHOT}|{_CHANGES})")
 class MergedTable:
     """A snapshot folder followed by one folder of changes per later batch.
 
-    ``combine`` reduces rows to one per key, say by adding counts or by keeping the newest row.
-    Reading combines the snapshot with the later changes. A merge writes a new snapshot only once
-    the changes have reached half its size or number ``max_change_sets``, so on average it costs
-    about as much as its batch.
+    ``combine`` reduces rows to one per value of the non-null ``keys``, say by adding counts or by
+    keeping the newest row. Reading combines the snapshot with the later changes. A merge writes a
+    new snapshot only once the changes have reached half its size or number ``max_change_sets``,
+    so most merges cost only as much as their batch.
 
     No merge touches an earlier folder and unfinished folders are ignored, so a stop at any point
     leaves the previous state readable. There must be one writer at a time. An instance sees the
@@ -34,6 +35,7 @@ class MergedTable:
         folder: str,
         ddl: str,
         combine: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str] = ("user_id",),
         max_change_sets: int = 64,
     ) -> None:
         self._spark = spark
@@ -41,6 +43,7 @@ class MergedTable:
         self._ddl = ddl
         self._columns = StructType.fromDDL(ddl).names
         self._combine = combine
+        self._keys = list(keys)
         self._max_change_sets = max_change_sets
         self._parts = self._live_parts()
 
@@ -56,7 +59,7 @@ class MergedTable:
         rows = changes.select(*self._columns)
         kept = self._parts
         if self._needs_snapshot():
-            rows, kept = self._combined(self._stored_rows().unionByName(rows)), []
+            rows, kept = self._snapshot_with(self._rows_of(kept[1:]).unionByName(rows)), []
         name = f"{batch_no:020d}-{_CHANGES if kept else _SNAPSHOT}"
         publish_parquet(rows, self._folder, name)
         self._parts = [*kept, name]
@@ -66,8 +69,9 @@ class MergedTable:
         """The current rows, one per key."""
         if not self._parts:
             return small_frame(self._spark, [], self._ddl)
-        rows = self._stored_rows()
-        return rows if len(self._parts) == 1 else self._combined(rows)
+        if len(self._parts) == 1:
+            return self._rows_of(self._parts)
+        return self._snapshot_with(self._rows_of(self._parts[1:]))
 
     def superseded(self) -> list[str]:
         """The folders before the current snapshot, which a retention job may remove."""
@@ -80,11 +84,19 @@ class MergedTable:
         snapshot, *changes = (storage.total_size(self._spark, self._path(p)) for p in self._parts)
         return len(changes) >= self._max_change_sets or 2 * sum(changes) >= snapshot
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows).select(*self._columns)
-
-    def _stored_rows(self) -> DataFrame:
-        return self._spark.read.schema(self._ddl).parquet(*map(self._path, self._parts))
+    def _snapshot_with(self, changes: DataFrame) -> DataFrame:
+        snapshot = self._rows_of(self._parts[:1])
+        if fits_broadcast(snapshot) or not fits_broadcast(changes):
+            return self._combine(snapshot.unionByName(changes)).select(*self._columns)
+        # A few changes to a large snapshot: only the rows that they touch need a shuffle.
+        changed_keys = F.broadcast(changes.select(*self._keys))
+        touched = snapshot.join(changed_keys, self._keys, "left_semi")
+        untouched = snapshot.join(changed_keys, self._keys, "left_anti")
+        merged = untouched.unionByName(self._combine(touched.unionByName(changes)))
+        return merged.select(*self._columns)
+
+    def _rows_of(self, parts: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._ddl).parquet(*map(self._path, parts))
 
     def _live_parts(self) -> list[str]:
         parts: list[str] = []

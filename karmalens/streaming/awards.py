@@ -50,7 +50,7 @@ def start_tier_counts(job: StreamJob, inbox: str, catalog: DataFrame) -> Streami
 def daily_count_table(job: StreamJob) -> MergedTable:
     """The counts of on-time awards that the daily job has stored."""
     ddl = "award_day date, kind string, colour int, award_count bigint"
-    return MergedTable(job.spark, job.path("daily_awards"), ddl, _sum_days)
+    return MergedTable(job.spark, job.path("daily_awards"), ddl, _sum_days, _DAY_KEYS)
 
 
 def late_award_table(job: StreamJob) -> BatchTable:

@@ -12,12 +12,12 @@ from karmalens.operators.updates import apply_updates
 from karmalens.plans import incremental
 from karmalens.plans.site_steps import stored_activity
 from karmalens.queries import refresh_sql, shared_sql
-from karmalens.session import small_frame
+from karmalens.session import overridden, small_frame
 from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
-from tests.support import assert_matches_sql, assert_rows, duck, tuples
+from tests.support import assert_matches_sql, assert_rows, duck, physical_plan, tuples
 
 COUNTS = "key bigint, total bigint"
 
@@ -26,7 +26,7 @@ def count_table(spark, folder, **options):
     def combine(rows):
         return rows.groupBy("key").sum("total").toDF("key", "total")
 
-    return MergedTable(spark, str(folder), COUNTS, combine, **options)
+    return MergedTable(spark, str(folder), COUNTS, combine, ["key"], **options)
 
 
 def failing_rows(spark):
@@ -81,6 +81,17 @@ def test_large_changes_bring_the_next_snapshot_forward(spark, tmp_path):
     assert part_names(table.read().inputFiles(), -2) == {"2-snapshot"}
 
 
+def test_few_changes_leave_most_of_a_large_snapshot_unshuffled(spark, tmp_path):
+    table = count_table(spark, tmp_path, max_change_sets=1)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        table.merge(0, spark.range(20_000).selectExpr("id AS key", "1L AS total"))
+        for batch_no in (1, 2, 3):
+            table.merge(batch_no, small_frame(spark, [(-1, 5), (0, 5)], COUNTS))
+        rows = table.read()
+        assert "LeftAnti, BuildRight" in physical_plan(rows)
+        assert_rows(rows, [(-1, 15), (0, 16), *((key, 1) for key in range(1, 20_000))])
+
+
 def test_a_stop_during_a_merge_leaves_the_earlier_table(spark, tmp_path):
     count_table(spark, tmp_path).merge(0, small_frame(spark, [(1, 1)], COUNTS))
     with pytest.raises(Exception, match="lost"):

@@ -58,6 +58,22 @@ def test_an_award_counts_once_across_batches_and_a_crash(spark, job, inbox, tmp_
     assert awards.tier_count_table(job).last_batch == 2
 
 
+def test_a_job_with_an_interval_keeps_running(spark, inbox, tmp_path):
+    inbox.mkdir()
+    job = StreamJob(spark, str(tmp_path / "out"), interval="100 milliseconds", state_partitions=2)
+    query = awards.start_tier_counts(job, str(inbox), standard_catalog(spark))
+    try:
+        for count in (1, 2):
+            rows = [(award_id, 1, "Guru", None, NOON) for award_id in range(count)]
+            write_parquet(tmp_path / "draft", rows, schemas.AWARDS)
+            (tmp_path / "draft").rename(inbox / f"awards-{count}")
+            query.processAllAvailable()
+            assert_rows(awards.tier_count_table(job).read().select("a_silver"), [(count,)])
+        assert query.isActive
+    finally:
+        query.stop()
+
+
 def test_state_settings_apply_to_the_job_but_not_to_the_session(spark, inbox, tmp_path):
     settings = spark.conf.getAll
     write_parquet(inbox / "only", [(1, 1, "Guru", None, NOON)], schemas.AWARDS)
