@@ -64,8 +64,8 @@ def read_folder(path):
 def duck(data_dir, sql):
     """Run SQL in DuckDB, with the tables of a data folder as views."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection.execute(sql)
 
 
