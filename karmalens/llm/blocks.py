@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
@@ -161,3 +163,16 @@ def places_in_runs(bounds: np.ndarray) -> np.ndarray:
 def even_cuts(length: int, pieces: int) -> list[tuple[int, int]]:
     """Start and end of that many consecutive pieces, as equal in length as possible."""
     return [(length * i // pieces, length * (i + 1) // pieces) for i in range(pieces)]
+
+
+def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key, which must not be negative, with its places in ascending order."""
+    # Keys of up to 16 bits are sorted by radix.
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    for start, end in pairwise(run_bounds(keys[order]).tolist()):
+        yield int(keys[order[start]]), order[start:end]
+
+
+def is_shared(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    return pd.Index(keys).duplicated(keep=False)

@@ -1,14 +1,22 @@
 """Ready-made corpus queries. Each takes ``(spark, data_dir)`` and covers a whole table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karmalens.llm.corpus import Corpus
 from karmalens.llm.decontamination import find_leaks
 from karmalens.llm.exact_dedup import exact_duplicates
-from karmalens.llm.frames import row_key, whole_text
+from karmalens.llm.frames import row_key, stored, whole_text
+from karmalens.llm.gram_counts import score
 from karmalens.llm.licenses import scan_licenses
 from karmalens.llm.mixing import cyclic_weights, plan_mix
+from karmalens.llm.near_dedup import near_duplicates
+from karmalens.llm.ppm import train_ppm
+from karmalens.llm.quality import judge_quality, trusted_ids
+from karmalens.llm.substring_dedup import remove_repeats
+from karmalens.llm.unigram import train_unigram
 from karmalens.llm.url_filter import Rule, judge_urls
 
 # The license names whose exact occurrences are counted on their own.
@@ -61,6 +69,52 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(Corpus(spark, data_dir).pages(), URL_RULES)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and the digest of what is left."""
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return remove_repeats(Corpus(spark, data_dir).documents()).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that stays."""
+    return near_duplicates(Corpus(spark, data_dir).documents()).drop("key")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a byte model, beside a word-frequency baseline.
+
+    Both learn from all documents but a tenth, chosen by a checksum of the id, and those without one.
+    """
+    docs = Corpus(spark, data_dir).documents()
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    training = docs.where(~held_out)
+    baseline, train_tokens = train_unigram(training)
+    by_words = stored(score(docs, baseline), "word-scores")
+    by_bytes = stored(score(docs, train_ppm(training)), "byte-scores")
+    rows = docs.select("doc_id", held_out.alias("held_out"), row_key(docs).alias("key"))
+    bits = -by_bytes["log10_prob"] * math.log2(10)
+    return (
+        rows.join(by_words, "key")
+        .join(by_bytes, "key")
+        .select(
+            "doc_id",
+            "held_out",
+            by_words["n_grams"].alias("n_tokens"),
+            by_words["n_known"],
+            F.lit(train_tokens).cast("bigint").alias("train_tokens"),
+            by_words["log10_prob"].alias("base_score"),
+            by_bytes["log10_prob"].alias("score"),
+            (bits / by_bytes["n_grams"]).alias("bits_per_symbol"),
+        )
+    )
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, how many, and the closest one."""
     corpus = Corpus(spark, data_dir)
@@ -80,3 +134,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = (F.col("size") * F.col("copies")).alias("taken")
     plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-rated ones, and whether it is kept."""
+    corpus = Corpus(spark, data_dir)
+    return judge_quality(corpus.documents(), trusted_ids(corpus.labels())).drop("key")
