@@ -1,8 +1,10 @@
 """Exact measures of how well two clusters of scores fit their users."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from karmalens.clustering.fit import Cluster, Fit
@@ -89,7 +91,7 @@ def best_cut(features: DataFrame) -> int | None:
     """The highest score of the best lower side, or None with fewer than two distinct scores.
 
     The error is lowest where the variance between the sides, the gain, is highest. Spark ranks
-    all cuts by their gain as a double, and exact fractions decide between the leaders.
+    all cuts by their gain as a double, and only a near tie is then decided by exact fractions.
     """
     cuts = (
         running_totals(_score_histogram(features), "score", ["users", "points"])
@@ -101,19 +103,32 @@ def best_cut(features: DataFrame) -> int | None:
         )
         .where("upper_users > 0")
         .selectExpr("*", "pow(imbalance, 2) / double(lower_users * upper_users) AS gain")
-        .orderBy(F.desc("gain"))
     )
-    wanted = 8
-    leaders = cuts.take(wanted)
-    while len(leaders) == wanted and leaders[-1].gain >= leaders[0].gain * (1 - _GAIN_PRECISION):
-        wanted *= 8
-        leaders = cuts.take(wanted)
-    return max(leaders, key=_exact_merit).score if leaders else None
-
-
-def _exact_merit(cut: Row) -> tuple[Fraction, int]:
-    gain = Fraction(int(cut.imbalance) ** 2, int(cut.lower_users) * int(cut.upper_users))
-    return gain, -cut.score
+    leaders = cuts.orderBy(F.desc("gain")).take(2)
+    if not leaders:
+        return None
+    doubt = leaders[0].gain * (1 - _GAIN_PRECISION)
+    if len(leaders) == 1 or leaders[1].gain < doubt:
+        return leaders[0].score
+    return _exactly_best(cuts.where(F.col("gain") >= doubt)).first().score
+
+
+def _exactly_best(cuts: DataFrame) -> DataFrame:
+    """The one cut with the highest gain as a fraction, whose terms outgrow Spark's decimals."""
+
+    def merit(cut: dict) -> tuple[Fraction, int]:
+        pairs = int(cut["lower_users"]) * int(cut["upper_users"])
+        return Fraction(int(cut["imbalance"]) ** 2, pairs), -cut["score"]
+
+    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
+        for batch in filter(len, batches):
+            best, schema = [max(best + batch.to_pylist(), key=merit)], batch.schema
+        if best:
+            yield pa.RecordBatch.from_pylist(best, schema)
+
+    per_task = cuts.mapInArrow(keep_best, cuts.schema)
+    return per_task.repartition(1).mapInArrow(keep_best, cuts.schema)
 
 
 def _score_histogram(features: DataFrame, *groups: str) -> DataFrame:

@@ -24,7 +24,7 @@ from karmalens.clustering.fit import Fit, Flow, StopRule
 from karmalens.clustering.model import Model
 from karmalens.clustering.seeds import DEFAULT_SEEDS, draw_users, draw_users_by
 from karmalens.functions.cases import GroupKey, per_group
-from karmalens.functions.numbers import exact_sum
+from karmalens.functions.numbers import exact_sum, wide
 from karmalens.schemas import FEATURES
 
 # How many scores on either side of a boundary a pass keeps apart.
@@ -77,16 +77,17 @@ def run_fits(
     by: str | None = None,
     on_step: Callable[[Fit], None] | None = None,
     reach: int = REACH,
+    weight: str | None = None,
 ) -> dict[GroupKey, Fit]:
     """Carry several fits to their ends in shared passes.
 
     With ``by``, a fit sees the rows whose value in that column is its key. Otherwise every fit
-    sees all rows.
+    sees all rows. ``weight`` names an integer column: how many users each row stands for.
     """
     fits = dict(fits)
     while running := [key for key, fit in fits.items() if not stop.reached(fit)]:
         boundaries = {key: _next_bands(fits[key])[1] for key in running}
-        for key, sums in _sum_around(features, boundaries, by, reach).items():
+        for key, sums in _sum_around(features, boundaries, by, reach, weight).items():
             while not stop.reached(fits[key]) and (advanced := _step(fits[key], sums)):
                 fits[key] = advanced
                 if on_step:
@@ -138,7 +139,11 @@ def _step(fit: Fit, sums: _RangeSums) -> Fit | None:
 
 
 def _sum_around(
-    features: DataFrame, boundaries: Mapping[GroupKey, list[int]], by: str | None, reach: int
+    features: DataFrame,
+    boundaries: Mapping[GroupKey, list[int]],
+    by: str | None,
+    reach: int,
+    weight: str | None,
 ) -> dict[GroupKey, _RangeSums]:
     """Run one pass and return the sums that each fit needs."""
     if by is None:
@@ -146,9 +151,10 @@ def _sum_around(
     else:
         numbers = {key: _range_number(cuts, reach) for key, cuts in boundaries.items()}
         keys = [F.col(by), F.expr(per_group(by, numbers))]
-    sums = features.groupBy(*keys).agg(
-        F.min("score"), F.max("score"), F.count("*"), *map(exact_sum, FEATURES)
-    )
+    totals = [F.count("*"), *map(exact_sum, FEATURES)]
+    if weight:
+        totals = [F.sum(weight), *(F.sum(wide(name) * F.col(weight)) for name in FEATURES)]
+    sums = features.groupBy(*keys).agg(F.min("score"), F.max("score"), *totals)
     ranges = defaultdict(list)
     for row in sums.collect():
         ranges[row[0] if by else None].append([int(value) for value in row[len(keys) :]])

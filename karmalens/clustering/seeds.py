@@ -1,6 +1,7 @@
 """Drawing users with different scores as starting centroids, repeatably."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from karmalens.schemas import FEATURES
 
 DEFAULT_SEEDS = (50, 100)
 
+Drawn = dict[GroupKey, list[Row]]
+
 
 class TooFewUsersError(ValueError):
     """The users are too much alike to fill the requested number of clusters."""
@@ -21,54 +24,70 @@ def default_seeds(clusters: int) -> list[int]:
     return [DEFAULT_SEEDS[0] * cluster for cluster in range(1, clusters + 1)]
 
 
+class Draw(NamedTuple):
+    """One seed per cluster, and optionally a feature that counts as 0 for every user."""
+
+    seeds: Sequence[int] = DEFAULT_SEEDS
+    without: str | None = None
+
+
 def draw_users(features: DataFrame, seeds: Sequence[int] = DEFAULT_SEEDS) -> list[Row]:
     """For each seed, the first user in its order whose score no earlier seed has drawn."""
-    drawn = draw_users_by(features, seeds, by=None)
+    drawn = draw_several(features, [Draw(seeds)])
     if not drawn:
         raise TooFewUsersError(f"{len(seeds)} clusters need {len(seeds)} distinct scores")
-    return drawn[None]
+    return drawn[0]
 
 
-def draw_users_by(
-    features: DataFrame, seeds: Sequence[int | Column], by: str | None
-) -> dict[GroupKey, list[Row]]:
-    """Draw within each group of ``by``, leaving out groups with too few distinct scores.
+def draw_several(features: DataFrame, draws: Sequence[Draw]) -> Drawn:
+    """Make draws of one size from all users, by number, leaving out those with too few scores.
 
-    One pass finds the first user of every seed and group. Another is needed only where two
-    seeds hit the same score.
+    They share one ungrouped aggregate, so the users are neither copied nor sorted.
     """
-    drawn: dict[GroupKey, list[Row]] = {}
+
+    def first_users(drawn: Drawn) -> Drawn:
+        firsts = (_firsts(draw, _is_free(drawn.get(no, []))) for no, draw in enumerate(draws))
+        return dict(enumerate(features.agg(*firsts).collect()[0]))
+
+    return _draw_distinct(first_users, len(draws[0].seeds))
+
+
+def draw_users_by(features: DataFrame, seeds: Sequence[int], by: str) -> Drawn:
+    """Draw within each group of ``by``, leaving out groups with too few distinct scores."""
+
+    def first_users(drawn: Drawn) -> Drawn:
+        is_free = per_group(by, {group: _is_free(users) for group, users in drawn.items()}, "true")
+        return dict(features.groupBy(by).agg(_firsts(Draw(seeds), is_free)).collect())
+
+    return _draw_distinct(first_users, len(seeds))
+
+
+def _draw_distinct(first_users: Callable[[Drawn], Drawn], size: int) -> Drawn:
+    """One pass finds the first user of every seed. Another is needed only if two share a score."""
+    drawn: Drawn = {}
     clashed = True
     while clashed:
         clashed = False
-        for group, candidates in _first_users(features, seeds, by, drawn).items():
+        for group, candidates in first_users(drawn).items():
             users = drawn.setdefault(group, [])
             for candidate in filter(None, candidates[len(users) :]):
                 if any(candidate.score == user.score for user in users):
                     clashed = True
                     break
                 users.append(candidate)
-    return {group: users for group, users in drawn.items() if len(users) == len(seeds)}
-
-
-def _first_users(
-    features: DataFrame,
-    seeds: Sequence[int | Column],
-    by: str | None,
-    drawn: dict[GroupKey, list[Row]],
-) -> dict[GroupKey, list[Row | None]]:
-    is_free = {
-        group: f"score NOT IN ({', '.join(str(user.score) for user in users)})"
-        for group, users in drawn.items()
-    }
-    if is_free:
-        features = features.where(per_group(by, is_free) if by else is_free[None])
-    firsts = F.array(
-        *(
-            F.min(F.struct(draw_order(seed).alias("draw"), "user_id", "score", *FEATURES))
-            for seed in seeds
-        )
-    )
-    if by is None:
-        return {None: features.agg(firsts).collect()[0][0]}
-    return dict(features.groupBy(by).agg(firsts).collect())
+    return {group: users for group, users in drawn.items() if len(users) == size}
+
+
+def _is_free(taken: Sequence[Row]) -> str:
+    """SQL, with a place for the score, for whether none of these users has that score."""
+    return " AND ".join(f"{{score}} <> {user.score}" for user in taken) or "true"
+
+
+def _firsts(draw: Draw, is_free: str) -> Column:
+    """An aggregate of the first user with a free score in each seed's order."""
+    values = {name: "0L" if name == draw.without else name for name in FEATURES}
+    score = " + ".join(values.values()) if draw.without else "score"
+    fields = [F.expr(f"{sql} AS {name}") for name, sql in {"score": score, **values}.items()]
+    free = F.expr(is_free.format(score=score))
+    users = (F.struct(draw_order(seed).alias("draw"), "user_id", *fields) for seed in draw.seeds)
+    return F.array(*(F.min(F.when(free, user)) for user in users))

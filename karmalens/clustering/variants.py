@@ -14,22 +14,25 @@ from karmalens.clustering.score_kmeans import (
 )
 from karmalens.clustering.seeds import (
     DEFAULT_SEEDS,
+    Draw,
     TooFewUsersError,
     default_seeds,
-    draw_users_by,
+    draw_several,
+    draw_users,
 )
 from karmalens.functions import ratios
 from karmalens.functions.cases import per_group
 from karmalens.functions.numbers import wide
-from karmalens.operators.sampling import sample_share
+from karmalens.operators.sampling import sample_by_score
 from karmalens.schemas import BAD, FEATURES, GOOD
 from karmalens.session import small_frame
+from karmalens.sources.scratch import materialize
 
 
 def fit_starts(features: DataFrame, starts: int) -> list[Fit]:
     """Fit from several pairs of seeds in shared passes. Start ``i`` adds ``i`` to both defaults."""
-    copies = features.withColumn("start_no", F.explode(F.lit(list(range(starts)))))
-    drawn = draw_users_by(copies, [F.col("start_no") + seed for seed in DEFAULT_SEEDS], "start_no")
+    draws = [Draw([seed + number for seed in DEFAULT_SEEDS]) for number in range(starts)]
+    drawn = draw_several(features, draws)
     if not drawn:
         raise TooFewUsersError("2 clusters need 2 distinct scores")
     fits = {number: new_fit(Model.from_rows(drawn[number])) for number in range(starts)}
@@ -94,7 +97,9 @@ def feature_ablation(features: DataFrame, full_fit: Fit) -> DataFrame:
         )
         .withColumn("score", ratios.score())
     )
-    fits = fit_groups(variants, "variant")
+    drawn = draw_several(features, [Draw(without=feature) for feature in FEATURES])
+    starts = {variant: new_fit(Model.from_rows(users)) for variant, users in drawn.items()}
+    fits = run_fits(variants, starts, by="variant")
     iterations = per_group("variant", {variant: fit.iterations for variant, fit in fits.items()})
     return (
         label_groups(variants, fits, "variant")
@@ -116,13 +121,14 @@ def label_cohorts(features: DataFrame) -> DataFrame:
 def fit_on_sample(
     features: DataFrame, share: float = 0.1, min_users: int = 1000, seed: int = 33
 ) -> Model:
-    """Fit on about ``share`` of the users, but on no fewer than about ``min_users``."""
-    share = max(share, min_users / max(features.count(), 1))
-    try:
-        return fit_scores(sample_share(features, share, seed)).model
-    except TooFewUsersError:
-        # Nearly everyone has the same score, and the sample missed the others.
-        return fit_scores(features).model
+    """Fit on about ``share`` of the users, but on no fewer than about ``min_users``.
+
+    A few extreme scores can decide a split, so the sample is stratified and keeps them all. The
+    fit starts from the same users as a full one, which leads it to the same local optimum.
+    """
+    start = new_fit(Model.from_rows(draw_users(features)))
+    sample = materialize(sample_by_score(features, share, min_users, seed), "sample")
+    return run_fits(sample, {None: start}, weight="weight")[None].model
 
 
 def _centroid_score_sql(fit: Fit) -> str:

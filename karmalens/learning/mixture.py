@@ -5,23 +5,25 @@ scorers is alike. With one shared variance it is the soft counterpart of two-mea
 probability of being Good never falls as the score rises.
 """
 
+import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from karmalens.clustering.fit import MAX_ITERATIONS
 from karmalens.clustering.seeds import TooFewUsersError
-from karmalens.functions.numbers import logistic, signed_log
+from karmalens.functions.numbers import logistic
 from karmalens.schemas import BAD, GOOD
+from karmalens.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 _ROOT_SCORE = "signum(score) * sqrt(abs(double(score)))"
-# Scores within about 0.5% of each other share a bin. All 64-bit scores fit in 17,500 bins.
-_BINS_PER_LOG_UNIT = 200
-_MIN_VARIANCE = 1e-6
-_TOLERANCE = 1e-9
-_MAX_ITERATIONS = 1000
+# Both are relative to the spread of all root scores.
+_MIN_VARIANCE = 1e-9
+_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -32,45 +34,48 @@ class Mixture:
     good_mean: float
     bad_mean: float
     variance: float
+    converged: bool = False
 
-    def log_odds_line(self) -> tuple[float, float]:
-        """Slope and intercept of the log odds of being Good, over the root score."""
+    def good_probability(self, root_score: Column) -> Column:
+        """How likely a user with this root score is to belong to the Good segment."""
         slope = (self.good_mean - self.bad_mean) / self.variance
+        middle = (self.good_mean + self.bad_mean) / 2
         prior = math.log(self.good_share / (1 - self.good_share))
-        return slope, prior - slope * (self.good_mean + self.bad_mean) / 2
+        return logistic((root_score - middle) * slope + prior)
 
     def memberships(self, features: DataFrame) -> DataFrame:
-        """Add ``good_probability``, ``bad_probability`` and the likelier ``label``."""
-        slope, intercept = self.log_odds_line()
-        good = logistic(F.expr(_ROOT_SCORE) * slope + intercept)
+        """Add both probabilities, the likelier ``label`` and whether the fit has ``converged``."""
+        good = self.good_probability(F.expr(_ROOT_SCORE))
         return features.withColumn("good_probability", good).selectExpr(
             "*",
             "1 - good_probability AS bad_probability",
             f"if(good_probability > 0.5, '{GOOD}', '{BAD}') AS label",
+            f"{self.converged} AS converged",
         )
 
 
-def fit_mixture(features: DataFrame) -> Mixture:
-    """Fit by expectation maximisation on a fine histogram, which Spark builds in one pass."""
-    root = F.expr(_ROOT_SCORE)
-    bins = features.groupBy(F.floor(signed_log("score") * _BINS_PER_LOG_UNIT)).agg(
-        F.count("*"), F.avg(root), F.var_pop(root)
-    )
-    rows = sorted(map(tuple, bins.collect()))
-    if len(rows) < 2:
-        raise TooFewUsersError("a mixture needs clearly different scores")
-    _, counts, means, variances = np.array(rows, dtype=float).T
-    shares = counts / counts.sum()
+def fit_mixture(features: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Mixture:
+    """Fit by expectation maximisation, starting from a split at the mean.
+
+    Each step is one Spark aggregate over the exact counts of the scores. It returns two numbers,
+    the Good segment's share and its pull on the mean, from which all parameters follow.
+    """
+    roots = features.select(F.expr(_ROOT_SCORE).alias("root"))
+    users, mean, variance = roots.agg(F.count("*"), F.avg("root"), F.var_pop("root")).first()
+    histogram = materialize(roots.groupBy("root").count(), "histogram")
+    if histogram.count() < 2:
+        raise TooFewUsersError("a mixture needs 2 distinct scores")
 
-    good = (means > shares @ means).astype(float)
-    for _ in range(_MAX_ITERATIONS):
-        good_mean = np.average(means, weights=shares * good)
-        bad_mean = np.average(means, weights=shares * (1 - good))
-        spread = variances + good * (means - good_mean) ** 2 + (1 - good) * (means - bad_mean) ** 2
-        variance = max(shares @ spread, _MIN_VARIANCE)
-        mixture = Mixture(*map(float, (shares @ good, good_mean, bad_mean, variance)))
-        slope, intercept = mixture.log_odds_line()
-        previous, good = good, np.exp(-np.logaddexp(0, -(slope * means + intercept)))
-        if np.abs(good - previous).max() < _TOLERANCE:
-            break
+    root = F.col("root")
+    good, previous = (root > mean).cast("double"), (math.inf, math.inf)
+    for _ in range(max(max_iterations, 1)):
+        weight = good * F.col("count") / users
+        share, pull = histogram.agg(F.sum(weight), F.sum(weight * (root - mean))).collect()[0]
+        within = max(variance - pull**2 / (share * (1 - share)), variance * _MIN_VARIANCE)
+        mixture = Mixture(share, mean + pull / share, mean - pull / (1 - share), within)
+        position = share, pull / math.sqrt(variance)
+        if math.dist(position, previous) < _TOLERANCE:
+            return replace(mixture, converged=True)
+        good, previous = mixture.good_probability(root), position
+    log.warning("the mixture has not converged in %d iterations", max_iterations)
     return mixture

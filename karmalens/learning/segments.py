@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karmalens.clustering.fit import MAX_ITERATIONS
 from karmalens.clustering.seeds import TooFewUsersError
 from karmalens.learning.grid_start import count_grid
 from karmalens.learning.scaling import SCALED, Scaling, fit_scaling
@@ -84,17 +85,20 @@ def sweep_cluster_counts(features: DataFrame, counts: Iterable[int]) -> DataFram
 
 
 def fit_segments(
-    scaled: DataFrame, counts: Iterable[int], tolerance: float
+    scaled: DataFrame, counts: Iterable[int], tolerance: float, max_iterations: int = MAX_ITERATIONS
 ) -> dict[int, list[Segment]]:
     """Fit k non-empty segments for each k, leaving out any k above the distinct vectors.
 
     Each iteration is one map-side aggregate for all unfinished fits. A fit ends once every centre
-    is within ``tolerance`` of its members' mean.
+    is within ``tolerance`` of its members' mean. One that has not after ``max_iterations`` is an
+    error.
     """
     grid = count_grid(scaled)
     running = {k: grid.starting_centres(k).round(_DIGITS) for k in counts if grid.counts.size}
     finished = {}
-    while running:
+    for _ in range(max_iterations):
+        if not running:
+            break
         for k, segments in _measure(scaled, running).items():
             centres = running.pop(k)
             if len(segments) < k:
@@ -107,6 +111,8 @@ def fit_segments(
                 finished[k] = [segments[place] for place in range(k)]
             else:
                 running[k] = means
+    if running:
+        raise RuntimeError(f"k = {sorted(running)} did not settle in {max_iterations} iterations")
     return finished
 
 

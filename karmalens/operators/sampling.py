@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from karmalens.functions.numbers import signed_log
+from karmalens.session import small_frame
+
 PREVIEW_SIZE = 100
 PREVIEW_SEED = 33
 
-_HASH_RANGE = 2**63
+# All 64-bit scores fit in 350 strata.
+_STRATA_PER_LOG_UNIT = 4
 
 
-def draw_order(seed: int | Column) -> Column:
+def draw_order(seed: int) -> Column:
     """A sort key that shuffles users differently for each seed: the MD5 of ``seed:user_id``."""
     return F.md5(F.concat_ws(":", F.lit(seed), "user_id"))
 
@@ -28,12 +32,23 @@ def seeded_sample(rows: DataFrame, size: int = PREVIEW_SIZE, seed: int = PREVIEW
     return first_drawn(rows, size, seed).select(draw_no.alias("draw_no"), "*")
 
 
-def sample_share(rows: DataFrame, share: float, seed: int) -> DataFrame:
-    """About ``share`` of the users, each drawn independently."""
-    if share >= 1:
-        return rows
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "user_id"), 1)
-    return rows.where(uniform < int(share * _HASH_RANGE))
+def sample_by_score(features: DataFrame, share: float, min_users: int, seed: int) -> DataFrame:
+    """About ``share`` of the users or ``min_users``, each with the ``weight`` that it stands for.
+
+    Users are stratified by the sign and size of their score. Every stratum gives about equally
+    many, so the thin strata of a heavy tail are kept whole.
+    """
+    stratum = F.floor(signed_log("score") * _STRATA_PER_LOG_UNIT)
+    sizes = dict(features.groupBy(stratum).count().collect())
+    wanted = max(share * sum(sizes.values()), min_users, 1)
+    weights = {}
+    for number in sorted(sizes, key=lambda number: (sizes[number], number)):
+        quota = max(wanted / (len(sizes) - len(weights)), 1)
+        weights[number] = max(round(sizes[number] / quota), 1)
+        wanted -= sizes[number] / weights[number]
+    strata = small_frame(features.sparkSession, weights.items(), "stratum bigint, weight bigint")
+    weighted = features.join(F.broadcast(strata), stratum == F.col("stratum")).drop("stratum")
+    return weighted.where(F.xxhash64(F.lit(seed), "user_id") % F.col("weight") == 0)
 
 
 def _full_order(rows: DataFrame, seed: int) -> list[Column | str]:

@@ -1,6 +1,7 @@
 """Approximate answers stay within their error bounds of the exact ones."""
 
 from bisect import bisect_left, bisect_right
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.clustering.steps import predict
 from karmalens.clustering.variants import fit_on_sample
 from karmalens.operators import sketches
+from karmalens.operators.sampling import sample_by_score
 from karmalens.queries import clustering, estimates, shared_sql
 from tests.support import assert_rows, duck, feature_frame
 
@@ -83,8 +85,29 @@ def test_a_small_site_is_sampled_whole(spark, data_dir):
     assert split_cost(labelled) <= 1.1 * split_cost(full)
 
 
-def test_a_fit_on_a_tenth_is_nearly_as_tight_as_the_full_one(spark):
-    scores = np.random.default_rng(0).exponential(300, 20_000).astype(int).tolist()
+def test_a_site_that_is_really_sampled_keeps_the_cost_bound(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    sampled, full = (
+        query(spark, data_dir).select("score", "label").collect()
+        for query in (clustering.kmeans_sampled_fit, clustering.good_bad_labels)
+    )
+    assert len(sampled) == len(full) > 3000
+    assert split_cost(sampled) <= 1.1 * split_cost(full)
+
+
+def test_a_stratified_sample_is_a_tenth_that_stands_for_everyone(spark):
+    scores = (1000 * (1 + np.random.default_rng(0).pareto(1.5, 20_000))).astype(int).tolist()
+    sample = sample_by_score(feature_frame(spark, scores), 0.1, 1000, seed=1).toPandas()
+    assert len(sample) == pytest.approx(2000, rel=0.1)
+    assert sample.weight.sum() == pytest.approx(20_000, rel=0.1)
+    assert sorted(sample.score)[-100:] == sorted(scores)[-100:]
+
+
+@pytest.mark.parametrize(("tail", "seed"), [(None, 0), *((1.5, seed) for seed in range(5)), (3, 0)])
+def test_a_fit_on_a_tenth_is_nearly_as_tight_as_the_full_one(spark, tail, seed):
+    generator = np.random.default_rng(seed)
+    draws = 1 + generator.pareto(tail, 20_000) if tail else generator.exponential(0.3, 20_000)
+    scores = (1000 * draws).astype(int).tolist()
     features = feature_frame(spark, scores)
     sampled = predict(features, fit_on_sample(features)).select("score", "label").collect()
     full = fit_scores(features).label(features).select("score", "label").collect()

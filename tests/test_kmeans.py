@@ -194,6 +194,6 @@ def test_ablation_skips_a_fit_that_is_left_with_one_score(spark):
     assert_rows(dropped, zip(["vote_ratio", "question_ratio", "answer_ratio"]))
 
 
-def test_a_sample_of_one_score_falls_back_to_all_users(spark):
+def test_a_tiny_sample_keeps_the_one_user_who_differs(spark):
     features = feature_frame(spark, [3] * 300 + [50])
     assert sorted(variants.fit_on_sample(features, share=0.01, min_users=1).scores) == [3, 50]

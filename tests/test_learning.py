@@ -135,6 +135,39 @@ def test_the_mixture_recovers_the_segments_that_made_the_scores(spark):
     assert found == pytest.approx((0.3, 40, 10, 64), rel=0.05)
 
 
+def test_two_close_scores_make_two_segments(spark):
+    features = feature_frame(spark, [100_000] * 50 + [100_100] * 50)
+    found = fit_mixture(features).memberships(features)
+    assert_rows(
+        found.groupBy("score", "good_probability", "label", "converged").count(),
+        [(100_000, 0.0, "Bad", True, 50), (100_100, 1.0, "Good", True, 50)],
+    )
+
+
+def test_the_mixture_follows_a_row_by_row_fit_and_admits_an_early_end(spark, caplog):
+    scores = np.random.default_rng(1).exponential(300, 500).astype(int) - 20
+    roots = np.sign(scores) * np.sqrt(abs(scores))
+    good = (roots > roots.mean()).astype(float)
+    for _ in range(6):
+        high, low = np.average(roots, weights=good), np.average(roots, weights=1 - good)
+        variance = np.mean(good * (roots - high) ** 2 + (1 - good) * (roots - low) ** 2)
+        share = good.mean()
+        near_high, near_low = (np.exp(-((roots - m) ** 2) / variance / 2) for m in (high, low))
+        good = share * near_high / (share * near_high + (1 - share) * near_low)
+
+    mixture = fit_mixture(feature_frame(spark, scores.tolist()), max_iterations=6)
+    found = (mixture.good_share, mixture.good_mean, mixture.bad_mean, mixture.variance)
+    assert found == pytest.approx((share, high, low, variance), rel=1e-9)
+    assert not mixture.converged
+    assert "not converged" in caplog.text
+
+
+def test_segments_that_do_not_settle_are_an_error(spark):
+    features = feature_frame(spark, [(n, n * n % 97, n % 7, n % 3) for n in range(300)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.fit_segments(fit_scaling(features).apply(features), [3], -1, max_iterations=2)
+
+
 def test_memberships_rise_with_the_score_and_agree_with_the_hard_labels(spark, data_dir):
     found = by_user(learning.mixture_segments(spark, data_dir))
     assert found.sort_values("score").good_probability.is_monotonic_increasing
