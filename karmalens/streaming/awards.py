@@ -9,6 +9,7 @@ from karmalens.operators.badges import one_hot, scored_awards, sum_tiers
 from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.scratch import cached
 from karmalens.streaming.batch_table import BatchTable
+from karmalens.streaming.deliveries import first_deliveries
 from karmalens.streaming.runner import StreamJob
 
 MAX_DELAY_HOURS = 168
@@ -16,23 +17,6 @@ MAX_DELAY_HOURS = 168
 _DAY_KEYS = ("award_day", "kind", "colour")
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a row to one task. This aggregate merges copies
-    before the shuffle instead. Its state holds the start times of the first and the latest batch
-    that brought the row, which are equal only in the first.
-    """
-    batch_time = F.current_timestamp().alias("batch_time")
-    return (
-        stream.select("*", batch_time)
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def tier_count_table(job: StreamJob) -> MergedTable:
     """The tier counts that the counting job has stored."""
     ddl = schemas.typed(["user_id", *schemas.TIERS])
@@ -43,7 +27,7 @@ def start_tier_counts(job: StreamJob, inbox: str, catalog: DataFrame) -> Streami
     """Add each arriving scored award, once, to its user's tier counts."""
     table = tier_count_table(job)
     scored = scored_awards(job.rows(inbox, schemas.AWARDS), catalog)
-    awards = first_deliveries(scored.select("award_id", "user_id", "kind", "colour"))
+    awards = first_deliveries(scored.select("award_id", "user_id", "kind", "colour"), "award_id")
     return job.start(awards, lambda batch_no, new: table.merge(batch_no, sum_tiers(one_hot(new))))
 
 
@@ -82,7 +66,8 @@ def start_daily_counts(
         return True
 
     scored = scored_awards(job.rows(inbox, schemas.AWARDS), catalog)
-    return job.start(first_deliveries(scored.withColumn("colour", F.expr("int(colour)"))), store)
+    awards = first_deliveries(scored.withColumn("colour", F.expr("int(colour)")), "award_id")
+    return job.start(awards, store)
 
 
 def _sum_days(rows: DataFrame) -> DataFrame:

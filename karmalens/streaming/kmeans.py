@@ -2,12 +2,15 @@
 
 Each centroid is a weighted mean of the feature vectors that were assigned to it. A vector's
 weight halves with every half-life between its ``updated_at`` and the newest update seen, so a late
-update counts for as little as it would have if it had come on time.
+update counts for as little as it would have if it had come on time. The users of the starting fit
+are as old as the oldest update. Every update counts once, so no weight depends on redeliveries or on
+the cut into batches. An update joins the centroid that is nearer when its batch begins.
 """
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,51 +20,43 @@ from karmalens.clustering.model import Model
 from karmalens.clustering.steps import assign_nearest
 from karmalens.functions.numbers import exact_sum
 from karmalens.operators.profiles import features_from_activity
-from karmalens.operators.updates import newest_states
 from karmalens.schemas import FEATURES
 from karmalens.session import small_frame
 from karmalens.sources.documents import DocumentLog
-from karmalens.streaming.runner import StreamJob
+from karmalens.sources.scratch import cached
+from karmalens.streaming.deliveries import first_deliveries
+from karmalens.streaming.runner import StreamJob, compute
 
 HALF_LIFE_DAYS = 30.0
 
 _DAY_NUMBER = "unix_date(CAST(updated_at AS date))"
 
 
-@dataclass(frozen=True)
-class DriftingCluster:
-    """A centroid, the remaining weight behind it, and the users it gained in the last batch."""
-
-    centroid: list[float]
-    weight: float
-    batch_users: int = 0
-
-    def absorbed(self, sums: Row, user_weight: float) -> "DriftingCluster":
-        """The cluster after users of equal weight, given by their feature sums, have joined it."""
-        weight = self.weight + sums.users * user_weight
-        centroid = [
-            (old * self.weight + float(sums[feature]) * user_weight) / weight if weight else old
-            for old, feature in zip(self.centroid, FEATURES)
-        ]
-        return DriftingCluster(centroid, weight, self.batch_users + sums.users)
-
-
 @dataclass(frozen=True)
 class DriftState:
-    """Both clusters as of ``day``, the newest update's day number, if there has been one."""
+    """Both clusters as of ``day``, the day number of the newest update, if there has been one.
 
-    clusters: list[DriftingCluster]
-    day: int | None = None
+    ``fitted`` and ``streamed`` hold for each cluster a weight, followed by the weighted sum of each
+    feature: of the starting fit as it was, and of the updates as they have faded by ``day``.
+    """
 
-    @classmethod
-    def from_document(cls, stored: dict) -> "DriftState":
-        """Rebuild a state that was stored with ``asdict``."""
-        return cls([DriftingCluster(**cluster) for cluster in stored["clusters"]], stored["day"])
+    centroids: list[list[float]]
+    fitted: list[list[float]]
+    streamed: list[list[float]]
+    batch_updates: list[int]
+    first_day: int | None = None
+    day: int | None = None
+    fitted_fading: float = 1.0
 
     @property
     def model(self) -> Model:
         """The centroids, for labelling users."""
-        return Model(tuple(tuple(cluster.centroid) for cluster in self.clusters))
+        return Model(tuple(map(tuple, self.centroids)))
+
+    @property
+    def totals(self) -> np.ndarray:
+        """The weight and the sums behind each centroid."""
+        return np.array(self.fitted) * self.fitted_fading + self.streamed
 
 
 def has_begun(job: StreamJob) -> bool:
@@ -71,8 +66,10 @@ def has_begun(job: StreamJob) -> bool:
 
 def begin_drift(job: StreamJob, fit: Fit) -> None:
     """Store a batch fit, weighted by its cluster sizes, as the state that the job starts from."""
-    clusters = [DriftingCluster(list(c.centroid), c.user_count) for c in fit.clusters]
-    _state_log(job).write(0, asdict(DriftState(clusters)))
+    centroids = [list(cluster.centroid) for cluster in fit.clusters]
+    fitted = np.array([np.array([1, *c.centroid], float) * c.user_count for c in fit.clusters])
+    state = DriftState(centroids, fitted.tolist(), (0 * fitted).tolist(), [0] * len(centroids))
+    _state_log(job).write(0, asdict(state))
 
 
 def start_drift(
@@ -80,59 +77,68 @@ def start_drift(
 ) -> StreamingQuery:
     """Let the stored centroids drift, and store them again after every batch.
 
-    ``activity`` joins tier counts with post counts. Within a batch only a user's newest update
-    counts, so that one busy account cannot drag a centroid along.
+    ``activity`` joins tier counts with post counts. Updates that leave their user without a
+    profile, such as deletions, have no vector.
     """
     states = _state_log(job)
 
-    def store(batch_no: int, updates: DataFrame) -> bool:
+    def store(batch_no: int, batch: DataFrame) -> bool:
         if states.has(batch_no + 1):
             return False
-        state = DriftState.from_document(states.read(batch_no))
-        states.write(batch_no + 1, asdict(drift(state, updates, activity, half_life_days)))
+        state = DriftState(**states.read(batch_no))
+        with cached(batch) as updates:
+            # The join may not need all of the batch, but the stream's state does.
+            compute(updates)
+            states.write(batch_no + 1, asdict(drift(state, updates, activity, half_life_days)))
         return True
 
-    return job.start(job.rows(inbox, schemas.UPDATES), store)
+    return job.start(first_deliveries(job.rows(inbox, schemas.UPDATES), "update_id"), store)
 
 
 def drift(
     state: DriftState, updates: DataFrame, activity: DataFrame, half_life_days: float
 ) -> DriftState:
-    """The state after one batch of updates, which Spark sums per cluster and day."""
-    states = newest_states(updates).where("NOT is_deleted").withColumn("day", F.expr(_DAY_NUMBER))
-    vectors = features_from_activity(states, activity, "day")
-    sums = assign_nearest(vectors, state.model).groupBy("cluster", "day").agg(
-        F.count("*").alias("users"), *(exact_sum(feature).alias(feature) for feature in FEATURES)
-    )
+    """The state after one batch of new updates, which Spark sums per cluster and day."""
+    living = updates.where("NOT is_deleted").withColumn("day", F.expr(_DAY_NUMBER))
+    vectors = assign_nearest(features_from_activity(living, activity, "day"), state.model)
+    sums = vectors.groupBy("cluster", "day").agg(F.count("*"), *map(exact_sum, FEATURES))
     rows = sorted(sums.collect())
-    today = max({state.day, *(row.day for row in rows)} - {None}, default=None)
+    days = {state.first_day, state.day, *(row.day for row in rows)} - {None}
+    first_day, today = min(days, default=None), max(days, default=None)
 
     def fading(day: int | None) -> float:
         return 1.0 if day is None else 0.5 ** ((today - day) / half_life_days)
 
-    clusters = [DriftingCluster(c.centroid, c.weight * fading(state.day)) for c in state.clusters]
-    for row in rows:
-        clusters[row.cluster - 1] = clusters[row.cluster - 1].absorbed(row, fading(row.day))
-    return DriftState(clusters, today)
+    streamed = np.array(state.streamed) * fading(state.day)
+    gained = [0] * len(streamed)
+    for cluster, day, *totals in rows:
+        streamed[cluster - 1] += np.array(totals, float) * fading(day)
+        gained[cluster - 1] += totals[0]
+    state = replace(state, streamed=streamed.tolist(), fitted_fading=fading(first_day))
+    centroids = [
+        (totals[1:] / totals[0]).tolist() if totals[0] else old
+        for old, totals in zip(state.centroids, state.totals)
+    ]
+    return replace(state, centroids=centroids, batch_updates=gained, first_day=first_day, day=today)
 
 
 def drift_history(job: StreamJob) -> DataFrame:
     """Both clusters after every batch. Batch 0 is the fit that the stream started from."""
-    states = map(DriftState.from_document, _state_log(job).read_all())
+    states = (DriftState(**document) for document in _state_log(job).read_all())
     rows = [
         (
             batch_no,
             state.day,
-            number,
-            state.model.label_of(number),
-            *map(float, (*cluster.centroid, sum(cluster.centroid), cluster.weight)),
-            cluster.batch_users,
+            place + 1,
+            state.model.label_of(place + 1),
+            *map(float, (*centroid, sum(centroid), state.totals[place, 0])),
+            state.batch_updates[place],
         )
         for batch_no, state in enumerate(states)
-        for number, cluster in enumerate(state.clusters, start=1)
+        for place, centroid in enumerate(state.centroids)
     ]
     measures = schemas.typed([*schemas.FEATURES_AND_SCORE, "weight"], "double")
-    ddl = f"batch_no int, as_of date, cluster int, label string, {measures}, batch_users bigint"
+    ddl = f"batch_no int, as_of date, cluster int, label string, {measures}, batch_updates bigint"
     return small_frame(job.spark, rows, ddl)
 
 

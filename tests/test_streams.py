@@ -121,7 +121,9 @@ def test_a_file_that_was_written_years_ago_still_counts(job, inbox):
     assert_rows(dumps.post_count_table(job).read(), [(5, 2)])
 
 
-def test_centroids_drift_by_weights_that_halve_with_age(spark, job, inbox, tmp_path):
+def drifting_job(spark, folder):
+    """A job that starts from centroids at 10 and 100, and a function that feeds it one batch."""
+    job = StreamJob(spark, str(folder / "out"), state_partitions=2)
     activity = [(user, 1, 1, 0, 0, 0, 0, 0) for user in (1, 2, 3)]
     activity = small_frame(spark, activity, schemas.typed(["user_id", *schemas.ACTIVITY_COUNTS]))
     start = Model(((0, 10, 0, 0), (0, 100, 0, 0)))
@@ -132,25 +134,42 @@ def test_centroids_drift_by_weights_that_halve_with_age(spark, job, inbox, tmp_p
             (update_id, user, reputation, 0, 0, False, NOON + timedelta(days=day), NOON)
             for update_id, user, reputation, day in updates
         ]
-        write_parquet(inbox / name, rows, schemas.UPDATES)
-        kmeans.start_drift(job, str(inbox), activity, half_life_days=10).awaitTermination()
+        write_parquet(folder / "inbox" / name, rows, schemas.UPDATES)
+        kmeans.start_drift(job, f"{folder}/inbox", activity, half_life_days=10).awaitTermination()
 
-    deliver("first", (1, 1, 5000, 0), (2, 1, 30, 0), (3, 99, 5000, 0))
+    return job, deliver
+
+
+def test_centroids_drift_by_weights_that_halve_with_age(spark, tmp_path):
+    job, deliver = drifting_job(spark, tmp_path)
+    deliver("first", (1, 1, 5000, 0), (2, 1, 30, 0), (2, 1, 30, 0), (3, 99, 5000, 0))
     forget_last_commit(tmp_path)
-    deliver("second", (4, 2, 400, 10), (5, 3, 40, 0))
+    deliver("second", (4, 2, 4000, 10), (5, 3, 40, 0))
+    deliver("copies", (1, 1, 5000, 0), (4, 2, 4000, 10))
+    settled = [("Bad", (2 * 15 + 0.5 * 40) / 2.5, 2.5), ("Good", (2550 + 4000) / 2, 2.0)]
     assert_rows(
         kmeans.drift_history(job).select("batch_no", "as_of", "label", "score", "weight"),
         [
             (0, None, "Bad", 10.0, 3.0),
             (0, None, "Good", 100.0, 1.0),
             (1, date(2024, 3, 9), "Bad", (3 * 10 + 30) / 4, 4.0),
-            (1, date(2024, 3, 9), "Good", 100.0, 1.0),
-            (2, date(2024, 3, 19), "Bad", (2 * 15 + 0.5 * 40) / 2.5, 2.5),
-            (2, date(2024, 3, 19), "Good", (0.5 * 100 + 400) / 1.5, 1.5),
+            (1, date(2024, 3, 9), "Good", (100 + 5000) / 2, 2.0),
+            *((batch_no, date(2024, 3, 19), *row) for batch_no in (2, 3) for row in settled),
         ],
     )
 
 
+@pytest.mark.parametrize("cut", [[(0, 1, 2)], [(0,), (1, 2)], [(2,), (1, 2), (0,)]])
+def test_weights_do_not_depend_on_the_cut_into_batches(spark, tmp_path, cut):
+    updates = [(1, 1, 300, 0), (2, 1, 20, 10), (3, 2, 4, 20)]
+    job, deliver = drifting_job(spark, tmp_path)
+    for batch_no, places in enumerate(cut):
+        deliver(f"batch-{batch_no}", *(updates[place] for place in places))
+    last = kmeans.drift_history(job).where(f"batch_no = {len(cut)}")
+    expected = [((0.75 * 10 + 0.5 * 20 + 4) / 2.25, 2.25), (200.0, 0.5)]
+    assert_rows(last.select("score", "weight"), expected)
+
+
 def test_drifting_centroids_move_but_stay_apart(spark, sample_dir):
     history = sorted(stream_kmeans(spark, sample_dir).collect())
     good, bad = ([row.score for row in history if row.label == label] for label in ("Good", "Bad"))
