@@ -16,9 +16,11 @@ from karmalens.functions.layouts import STAGE_LAYOUTS
 from karmalens.operators.dumps import SITE_DUMPS
 from karmalens.operators.updates import apply_updates
 from karmalens.plans import chain, clustering, counts, export, incremental, ingest, labelling
+from karmalens.plans.archive import BATCH_BYTES, archive_posts
 from karmalens.plans.profiles import assemble_profiles
 from karmalens.plans.site_steps import fit_users, site_activity, stored_activity
 from karmalens.plans.stages import StageStore
+from karmalens.plans.threads import build_threads
 from karmalens.plans.training import TRAINERS
 from karmalens.queries.directory import all_queries
 from karmalens.session import get_session
@@ -183,6 +185,27 @@ def _predict(spark: SparkSession, args: Args) -> None:
     publish_parquet(labels, args.output, "labels")
 
 
+@_command("label-periods", "data", "model", "output")
+def _label_periods(spark: SparkSession, args: Args) -> None:
+    """Publish when each user was Good, Bad or unlabelled under a stored model."""
+    site = Site(spark, args.data)
+    sources = site.users(), site.updates(), stored_activity(site)
+    publish_parquet(labelling.label_history(*sources, args.model), args.output, "label_periods")
+
+
+@_command("question-threads", "users", "posts", "badges", "output", "--catalog")
+def _question_threads(spark: SparkSession, args: Args) -> None:
+    """Join the dumps' questions with their answers and their authors' labels."""
+    paths = chain.DumpPaths(args.users, args.posts, args.badges, args.catalog)
+    build_threads(spark, paths, args.output)
+
+
+@_command("archive-posts", "posts", "output", "--max-batch-bytes")
+def _archive_posts(spark: SparkSession, args: Args) -> None:
+    """Merge new post dump files into an archive that holds each whole post once."""
+    archive_posts(spark, args.posts, args.output, args.max_batch_bytes or BATCH_BYTES)
+
+
 @_command("train", "kind", "data", "output")
 def _train(spark: SparkSession, args: Args) -> None:
     """Learn segments or a classifier, and publish the model and its predictions."""
@@ -217,16 +240,14 @@ def _export_stages(spark: SparkSession, args: Args) -> None:
 @_command("upsert-users", "data", "output", "--until")
 def _upsert_users(spark: SparkSession, args: Args) -> None:
     """Merge newly loaded user updates into a stored user table."""
-    site, table = Site(spark, args.data), incremental.user_table(spark, args.output)
-    incremental.upsert_users(table, site.users(), site.updates(), args.until)
+    incremental.upsert_site_users(Site(spark, args.data), args.output, args.until)
 
 
 @_command("merge-activity", "data", "output", "--history-end", "--until")
 def _merge_activity(spark: SparkSession, args: Args) -> None:
     """Add newly loaded posts and awards to stored counts."""
-    site, table = Site(spark, args.data), incremental.activity_table(spark, args.output)
-    sources = site.posts(), site.awards(), site.catalog()
-    incremental.merge_activity(table, *sources, args.history_end, args.until)
+    site = Site(spark, args.data)
+    incremental.merge_site_activity(site, args.output, args.history_end, args.until)
 
 
 @_command("refresh-features", "data", "output")

@@ -16,6 +16,14 @@ def exact_sum(column: str) -> Column:
     return F.sum(wide(column))
 
 
+def ordered_pair(major: str, minor: str) -> Column:
+    """Two integers as one decimal that sorts by the first, of up to 18 digits, and then the second.
+
+    Unlike a struct, it lets ``min`` and ``max`` run in a hash aggregate, without a sort.
+    """
+    return F.expr(f"CAST({major} AS decimal(18, 0)) * {2**64}BD + {minor}")
+
+
 def signed_log(column: str) -> Column:
     """``sign(x) * ln(1 + |x|)``, which tames heavy tails and keeps order, sign and zero."""
     return F.expr(f"signum({column}) * log1p(abs(double({column})))")

@@ -3,7 +3,7 @@
 Dumps look like XML but are not: tags may be unclosed and lines may be cut off. Matching them
 line by line keeps the files splittable and confines any damage to one record. Attributes are
 found by their whole, case-sensitive name, the first occurrence counts, and entities stay as they
-are. A number is an optional minus and ASCII digits that fit 64 bits.
+are unless decoded. A number is an optional minus and ASCII digits that fit 64 bits.
 """
 
 import re
@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 _RECORD = r'<row[ \t](?>[^>"]*)(?:"(?>[^"]*)"(?>[^>"]*))*+>'
 _ATTRIBUTE = r'[ \t]((?>\w+)="(?>[^"]*)")'
 _NUMBER = "-?[0-9]+"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}"
+# The entities that dumps use. The ampersand comes last, so that nothing is decoded twice.
+_ENTITIES = {
+    "&lt;": "<",
+    "&gt;": ">",
+    "&quot;": '"',
+    "&apos;": "'",
+    "&#xA;": "\n",
+    "&#xD;": "\r",
+    "&#x9;": "\t",
+    "&amp;": "&",
+}
 
 
 def records_in(line: Column | str) -> Column:
@@ -55,6 +67,19 @@ def attribute_number(record: Column | str, name: str) -> Column:
     return _extract_number(record, f'{_opening(name)}(?:({_NUMBER})")?')
 
 
+def attribute_time(record: Column | str, name: str) -> Column:
+    """An attribute's value if it is a time written like 2020-01-31T23:59:59.123, else null."""
+    text = F.regexp_extract(record, f'{_opening(name)}(?:({_TIME})")?', 1)
+    return F.nullif(text, F.lit("")).try_cast("timestamp_ntz")
+
+
+def decoded(value: Column) -> Column:
+    """An attribute's value with its entities replaced by their characters."""
+    for entity, character in _ENTITIES.items():
+        value = F.replace(value, F.lit(entity), F.lit(character))
+    return value
+
+
 def _opening(name: str) -> str:
     # Leading with the literal lets the matcher skip through long bodies; the look-behind then
     # rules out longer names, such as AccountId for Id.

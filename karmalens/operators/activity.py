@@ -27,15 +27,11 @@ def sum_activity(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy("user_id", *keys).agg(*sums)
 
 
-def distinct_activity(posts: DataFrame, awards: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Counts per user in which a post or award counts once, however often it was delivered."""
-    return sum_activity(
-        activity_events(
-            posts.select("post_id", "owner_user_id").distinct(),
-            awards.select("award_id", "user_id", "badge_name").distinct(),
-            catalog,
-        )
-    )
+def identified_events(posts: DataFrame, awards: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each event once, however often it was delivered, with ``is_post``, its id and load time."""
+    posts = posts.selectExpr("*", "true AS is_post", "post_id AS event_id")
+    awards = awards.selectExpr("*", "false AS is_post", "award_id AS event_id")
+    return activity_events(posts, awards, catalog, "is_post", "event_id", "loaded_at").distinct()
 
 
 def inflated_counts(posts: DataFrame, awards: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -60,9 +60,16 @@ def sum_tiers(slots: DataFrame) -> DataFrame:
     return slots.groupBy("user_id").agg(*(F.expr(f"sum({tier}) AS {tier}") for tier in TIERS))
 
 
-def tier_counts(awards: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The six tier counts of every user with a scored award. Repeated awards count each time."""
-    return sum_tiers(one_hot(scored_awards(awards, catalog)))
+def tier_counts(awards: DataFrame, catalog: DataFrame, copies: str | None = None) -> DataFrame:
+    """The six tier counts of every user with a scored award. Repeated awards count each time.
+
+    ``copies`` names a column that says how many awards each row stands for.
+    """
+    scored = scored_awards(awards, catalog)
+    if copies is None:
+        return sum_tiers(one_hot(scored))
+    weighted = {tier: F.expr(f"{tier} * {copies}") for tier in TIERS}
+    return sum_tiers(one_hot(scored, copies).withColumns(weighted))
 
 
 def swap_kinds(counts: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Looking up many rows in keyed tables when one key may hold a large share of those rows."""
 
 import math
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +34,36 @@ def lookup(facts: DataFrame, key: str, *tables: DataFrame, how: str = "inner") -
     return joined.drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+def lookup_wide(facts: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """A left lookup for facts that are costly to move, in a table with one row per key.
+
+    Beyond the broadcast threshold, facts with a null or a frequent key stay where they are and get
+    their few table rows by broadcast. Only the others are shuffled, and none is sorted.
+    """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), key, "left")
+    is_hot = F.col(key).isin([value for value in _tasks_needed(facts, key) if value is not None])
+    stays = F.col(key).isNull() | is_hot
+    local = facts.where(stays).join(F.broadcast(table.where(is_hot)), key, "left")
+    return local.unionByName(facts.where(~stays).join(table.hint("shuffle_hash"), key, "left"))
+
+
+def _tasks_needed(facts: DataFrame, key: str) -> dict[Any, int]:
     """The keys that exceed one task's fair share of the rows, with the tasks that each needs.
 
     There are fewer such keys than shuffle partitions, whatever the size of the data.
     """
-    spark = facts.sparkSession
-    fair_share = facts.count() / shuffle_partitions(spark)
-    frequent = facts.groupBy(key).count().where(F.col("count") > fair_share).collect()
-    return small_frame(
-        spark,
-        [(value, math.ceil(rows / fair_share)) for value, rows in frequent],
-        f"_hot_key {facts.schema[key].dataType.simpleString()}, _salts int",
-    )
+    tasks = shuffle_partitions(facts.sparkSession)
+    counts = facts.groupBy(key).agg(F.count("*").alias("_rows"))
+    rolled = counts.rollup(key).agg(F.sum("_rows").alias("_rows"), F.grouping(key).alias("_all"))
+    leaders = rolled.orderBy(F.desc("_all"), F.desc("_rows")).take(tasks)
+    shares = {value: rows * tasks / leaders[0]["_rows"] for value, rows, _ in leaders[1:]}
+    return {value: math.ceil(share) for value, share in shares.items() if share > 1}
+
+
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    ddl = f"_hot_key {facts.schema[key].dataType.simpleString()}, _salts int"
+    return small_frame(facts.sparkSession, _tasks_needed(facts, key).items(), ddl)
 
 
 def _salted(rows: DataFrame, key: str, hot_keys: DataFrame | None, salt: Column) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from karmalens.functions.calendar import month_start
 from karmalens.functions.numbers import wide
-from karmalens.operators.joins import lookup
+from karmalens.operators.joins import lookup_wide
 from karmalens.operators.running_totals import running_totals
 from karmalens.operators.updates import newest_per_user
-from karmalens.schemas import BAD, FEATURES_AND_SCORE, GOOD, MEASURES
+from karmalens.schemas import BAD, FEATURES_AND_SCORE, GOOD, MEASURES, OWNERLESS, UNLABELLED
 
 SUMMARY_MEASURES = (*MEASURES, "post_count", *FEATURES_AND_SCORE)
 
-_OWNER_LABEL = "coalesce(label, if(owner_user_id IS NULL, 'Ownerless', 'Unlabelled'))"
+_OWNER_LABEL = f"coalesce(label, if(owner_user_id IS NULL, '{OWNERLESS}', '{UNLABELLED}'))"
 
 
 def summarise_by_label(users: DataFrame, measures: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
@@ -41,8 +41,8 @@ def summarise_by_label(users: DataFrame, measures: Sequence[str] = SUMMARY_MEASU
 
 
 def label_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``owner_score`` and ``owner_label`` to every post, spreading out prolific owners."""
-    return lookup(posts, "owner_user_id", _by_owner(labels), how="left").selectExpr(
+    """Add ``owner_score`` and ``owner_label`` to every post, moving as few bodies as possible."""
+    return lookup_wide(posts, "owner_user_id", _by_owner(labels)).selectExpr(
         *posts.columns, "score AS owner_score", f"{_OWNER_LABEL} AS owner_label"
     )
 

@@ -7,6 +7,8 @@ large share of them adds one row per input split to a shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from karmalens.functions.numbers import ordered_pair
+
 IS_QUESTION = "post_type = 1"
 IS_ANSWER = "post_type = 2"
 
@@ -30,10 +32,7 @@ def users_with_post_summary(users: DataFrame, posts: DataFrame) -> DataFrame:
         F.sum("post_score").alias("total_score"),
         F.min("created_at").alias("first_post_at"),
         F.max("created_at").alias("last_post_at"),
-        F.expr(
-            "min_by(post_id, struct(-bigint(post_score), post_id)) "
-            "FILTER (WHERE post_score IS NOT NULL) AS best_post_id"
-        ),
+        F.min_by("post_id", ordered_pair("-bigint(post_score)", "post_id")).alias("best_post_id"),
     )
     return (
         users.select("user_id", "reputation")

@@ -1,5 +1,6 @@
 """Estimates from summaries of fixed size, for questions whose exact answer needs a big shuffle."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from karmalens.functions.calendar import month_start
 from karmalens.operators.posts import owned_posts
 from karmalens.schemas import FEATURES_AND_SCORE
-from karmalens.session import shuffle_partitions, small_frame
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
@@ -16,6 +16,9 @@ PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 _QUANTILE_ACCURACY = 10_000
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+# With this many counters for each owner that can be heavy, counts are off by a third of the share.
+_COUNTERS_PER_HEAVY_OWNER = 8
+_SUMMARY_BRANCHES = 1024
 
 
 def feature_quantiles(features: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -70,17 +73,26 @@ def active_posters(sketches: DataFrame) -> DataFrame:
 def heavy_posters(posts: DataFrame, share: float = 0.002) -> DataFrame:
     """The owners of more than ``share`` of all owned posts.
 
-    A frequent-items summary with a fixed number of counters cannot miss such an owner. A second
-    pass counts only its candidates, which removes false alarms and makes the estimates exact.
+    A frequent-items summary with a fixed number of counters cannot miss such an owner. Each task
+    makes one, and they are merged in two levels. A second pass counts the candidates, and all
+    others as one, which removes false alarms and makes the estimates exact.
     """
     owners = owned_posts(posts).select("user_id")
-    # The summaries of all tasks are merged in one place, so their number is kept moderate.
-    summarised = owners.coalesce(shuffle_partitions(posts.sparkSession))
-    frequent = summarised.freqItems(["user_id"], support=share / 2).first()[0]
-    candidates = small_frame(posts.sparkSession, zip(frequent), "user_id bigint")
-    return (
-        owners.join(F.broadcast(candidates), "user_id", "left_semi")
-        .groupBy("user_id")
+    counters = math.ceil(_COUNTERS_PER_HEAVY_OWNER / share)
+    branch = F.spark_partition_id() % _SUMMARY_BRANCHES
+    summaries = (
+        owners.withColumn("branch", branch)
+        .groupBy("branch")
+        .agg(F.expr(f"approx_top_k_accumulate(user_id, {counters}) AS summary"))
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {counters})"
+    merged = summaries.groupBy(F.lit("all")).agg(F.expr(f"{leaders}.item AS owners"))
+    candidates = F.broadcast(merged.select(F.explode("owners").alias("candidate")))
+    counts = (
+        owners.join(candidates, F.col("user_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("user_id"))
         .agg(F.count("*").alias("post_estimate"))
-        .where(F.col("post_estimate") > owners.agg(F.count("*") * share).scalar())
     )
+    is_heavy = F.expr(f"post_estimate > {share!r}D * sum(post_estimate) OVER ()")
+    heavy = counts.withColumn("is_heavy", is_heavy).where("is_heavy AND user_id IS NOT NULL")
+    return heavy.drop("is_heavy")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karmalens.functions import ratios
+from karmalens.functions.numbers import ordered_pair
+from karmalens.operators.joins import lookup
 from karmalens.operators.profiles import add_features
 from karmalens.operators.unions import stack
 from karmalens.schemas import FEATURES, MEASURES, typed
@@ -13,6 +15,8 @@ USER_STATES = (
     "is_deleted boolean, updated_at timestamp_ntz, update_id bigint"
 )
 
+_MICROSECOND = "(updated_at - TIMESTAMP_NTZ '0001-01-01') div INTERVAL 1 MICROSECOND"
+
 
 def newest_per_user(rows: DataFrame, *order: str) -> DataFrame:
     """Each user's row with the greatest ``order`` columns; null counts as the oldest.
@@ -37,7 +41,11 @@ def initial_states(users: DataFrame) -> DataFrame:
 
 def newest_states(states: DataFrame) -> DataFrame:
     """Each user's deciding state. Deletions are kept, so that no late update can undo them."""
-    return newest_per_user(states.drop("loaded_at"), "updated_at", "update_id")
+    # Rows that tie are copies, so all columns come from the same state.
+    rank = ordered_pair(f"nvl({_MICROSECOND}, -1)", "nvl(update_id, 0)")
+    ranked = states.withColumn("rank", rank)
+    columns = (column for column in states.columns if column not in ("user_id", "loaded_at"))
+    return ranked.groupBy("user_id").agg(*(F.max_by(name, "rank").alias(name) for name in columns))
 
 
 def living_users(states: DataFrame) -> DataFrame:
@@ -56,8 +64,15 @@ def state_features(states: DataFrame, activity: DataFrame) -> DataFrame:
     """Add features to one state per user. ``score`` is null if the state gives no profile."""
     # An outer join cannot broadcast the few states, so a semi join thins the activity out first.
     touched = activity.join(states, "user_id", "left_semi")
-    joined = states.join(touched, "user_id", "left").withColumn("post_ratio", ratios.post_ratio())
-    return add_features(joined).withColumn("score", F.expr("if(is_deleted, NULL, score)"))
+    return _scored(states.join(touched, "user_id", "left"))
+
+
+def scored_history(users: DataFrame, updates: DataFrame, activity: DataFrame) -> DataFrame:
+    """Every state of every user with its features. Of simultaneous updates the last id counts."""
+    states = updates.groupBy("user_id", "updated_at").agg(
+        *(F.max_by(name, "update_id").alias(name) for name in (*MEASURES, "is_deleted"))
+    )
+    return _scored(lookup(stack(initial_states(users), states), "user_id", activity, how="left"))
 
 
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -80,3 +95,8 @@ def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where("change_type IS NOT NULL")
     )
+
+
+def _scored(joined: DataFrame) -> DataFrame:
+    features = add_features(joined.withColumn("post_ratio", ratios.post_ratio()))
+    return features.withColumn("score", F.expr("if(is_deleted, NULL, score)"))

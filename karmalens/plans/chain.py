@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from karmalens.operators.unions import stack
 from karmalens.plans.counts import dump_post_counts, dump_tier_counts
 from karmalens.plans.labelling import publish_fit
 from karmalens.plans.screening import TextInputs
-from karmalens.plans.stages import StageStore, files_fingerprint, fingerprint
+from karmalens.plans.stages import StageStore, files_fingerprints, fingerprint
 from karmalens.schemas import GOOD, TIERS
 from karmalens.session import concurrently
 
@@ -107,10 +107,7 @@ def stage_totals(store: StageStore, kept: set[str]) -> DataFrame:
 
 
 def _fingerprints(paths: DumpPaths, store: StageStore, settings: list) -> dict[str, str]:
-    users, posts, badges, catalog = (
-        files_fingerprint(store.spark, path)
-        for path in (paths.users, paths.posts, paths.badges, paths.catalog)
-    )
+    users, posts, badges, catalog = files_fingerprints(store.spark, *astuple(paths))
     return {
         "tier_counts": fingerprint(badges, catalog),
         "post_counts": fingerprint(posts),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.functions import layouts
-from karmalens.operators import badges, dumps, posts
+from karmalens.operators import badges, dumps
 from karmalens.operators.stage_lines import readable_rows
 from karmalens.plans.export import export_stage
 from karmalens.plans.result import JobResult, announce, preview
@@ -16,15 +16,16 @@ def dump_tier_counts(inputs: TextInputs, badges_dir: str, catalog_path: str | No
     """The tier counts of a badge dump."""
     awards, catalog = concurrently(
         inputs.spark,
-        lambda: inputs.dump(badges_dir, dumps.BADGES.required_only()),
+        lambda: inputs.tallies(badges_dir, dumps.BADGES.required_only()),
         lambda: inputs.catalog(catalog_path),
     )
-    return badges.tier_counts(awards, catalog)
+    return badges.tier_counts(awards, catalog, copies="records")
 
 
 def dump_post_counts(inputs: TextInputs, posts_dir: str) -> DataFrame:
     """The post counts of a post dump."""
-    return posts.post_counts(inputs.dump(posts_dir, dumps.POSTS.required_only()))
+    owners = inputs.tallies(posts_dir, dumps.POSTS.required_only())
+    return owners.selectExpr("owner_user_id AS user_id", "records AS post_count")
 
 
 def count_tiers(
@@ -51,7 +52,8 @@ def count_tiers(
 def count_badge_names(spark: SparkSession, badges_dir: str, output_dir: str) -> JobResult:
     """Write how often each user won each badge to ``name_counts``."""
     with TextInputs(spark, output_dir) as inputs:
-        counts = badges.name_counts(inputs.dump(badges_dir, dumps.BADGES.required_only()))
+        awards = inputs.tallies(badges_dir, dumps.BADGES.required_only())
+        counts = awards.withColumnRenamed("records", "award_count")
         path = export_stage(counts, layouts.NAME_COUNTS, output_dir)
     return JobResult(spark, path, layouts.NAME_COUNTS, inputs.rejects)
 

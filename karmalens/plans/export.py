@@ -4,17 +4,21 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from karmalens.functions import layouts
 from karmalens.functions.layouts import Layout
 from karmalens.operators import badges, profiles
 from karmalens.operators.stage_lines import render_lines
+from karmalens.plans.screening import quarantine
 from karmalens.plans.site_steps import site_post_counts, site_tier_counts
 from karmalens.session import concurrently
 from karmalens.sources.outputs import publish_text
 from karmalens.sources.scratch import materialize
 from karmalens.sources.site import Site
 
+LINE_FEED_IN_NAME = "line_feed_in_name"
+
 
 def export_stage(rows: DataFrame, layout: Layout, output_dir: str) -> str:
     """Write rows to the text folder that is named after the layout, and return its path."""
@@ -29,16 +33,20 @@ def export_stages(stages: Mapping[Layout, DataFrame], output_dir: str) -> dict[L
 
 
 def export_site(site: Site, output_dir: str) -> dict[Layout, str]:
-    """Write all seven stages of a site's typed tables. Each count is computed once."""
-    tier_counts, post_counts = concurrently(
+    """Write all seven stages of a site's typed tables. Each count is computed once.
+
+    A badge name with a line feed fits on no line, so its counts go to the quarantine instead.
+    """
+    tier_counts, post_counts, name_counts = concurrently(
         site.spark,
         lambda: materialize(site_tier_counts(site), "tier_counts"),
         lambda: materialize(site_post_counts(site), "post_counts"),
+        lambda: _writable_name_counts(site, output_dir),
     )
     user_badges = profiles.join_badges(site.users(), tier_counts)
     user_badges_posts = profiles.join_posts(user_badges, post_counts)
     stages = {
-        layouts.NAME_COUNTS: badges.name_counts(site.awards()),
+        layouts.NAME_COUNTS: name_counts,
         layouts.TIER_COUNTS: tier_counts,
         layouts.TIER_WORDS: tier_counts,
         layouts.POST_COUNTS: post_counts,
@@ -47,3 +55,11 @@ def export_site(site: Site, output_dir: str) -> dict[Layout, str]:
         layouts.PROFILES: profiles.add_post_ratio(user_badges_posts),
     }
     return export_stages(stages, output_dir)
+
+
+def _writable_name_counts(site: Site, output_dir: str) -> DataFrame:
+    counts = materialize(badges.name_counts(site.awards()), "name_counts")
+    breaks_line = F.col("badge_name").contains("\n")
+    rejected = counts.where(breaks_line).withColumn("reject_reason", F.lit(LINE_FEED_IN_NAME))
+    quarantine(rejected, output_dir, layouts.NAME_COUNTS.name)
+    return counts.where(~breaks_line)

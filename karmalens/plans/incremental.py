@@ -1,27 +1,30 @@
 """Jobs that keep stored users, counts and features current without recomputing their history.
 
-New rows are merged in one batch per month of ``loaded_at``. A batch is numbered by its latest
-``loaded_at``, so the next run continues right after it, even within a month, and its filter lets
-the scans skip older files. Pass ``until`` to hold back rows whose load may still be under way.
+New rows are merged in one batch per month of ``loaded_at``, however old that month is. A run scans
+its sources once, and rows that it is given again change nothing. The jobs on a whole site read only
+the files that are new or have changed. Pass ``until`` to leave later loads to a later run.
 """
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karmalens import schemas
 from karmalens.functions.calendar import instant, month_start
 from karmalens.operators import updates as user_updates
-from karmalens.operators.activity import distinct_activity, sum_activity
+from karmalens.operators.activity import identified_events, sum_activity
 from karmalens.operators.profiles import features_from_activity
-from karmalens.operators.unions import stack
 from karmalens.schemas import ACTIVITY_COUNTS, FEATURES, FEATURES_AND_SCORE, typed
+from karmalens.sources.files import FileLog
+from karmalens.sources.ledger import Ledger
 from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.scratch import materialize
+from karmalens.sources.site import Site
 
 _FIRST_BATCH = 0
-_BATCH_NUMBER = "%Y%m%d%H%M%S%f"
+_COUNTED_EVENTS = "is_post boolean, event_id bigint, load_month date"
 
 
 def user_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -32,13 +35,20 @@ def user_table(spark: SparkSession, folder: str) -> MergedTable:
 def upsert_users(
     table: MergedTable, users: DataFrame, updates: DataFrame, until: datetime | None = None
 ) -> DataFrame:
-    """Start the table from ``users``, merge the newly loaded updates, and return the users."""
+    """Start the table from ``users``, merge the updates, and return the users."""
     table.merge(_FIRST_BATCH, user_updates.initial_states(users))
-    for batch_no, in_batch in _pending_batches(table, [updates], until):
-        table.merge(batch_no, user_updates.newest_states(updates.where(in_batch)))
+    for batch, _ in _monthly_batches(updates, until):
+        table.merge(table.next_batch, user_updates.newest_states(batch))
     return user_updates.living_users(table.read())
 
 
+def upsert_site_users(site: Site, folder: str, until: datetime | None = None) -> DataFrame:
+    """Merge the site's unread files of updates into the user table in a folder."""
+    log, table = FileLog(site.spark, folder), user_table(site.spark, folder)
+    with log.new_rows(site.path("user_updates"), schemas.UPDATES, finish=not until) as updates:
+        return upsert_users(table, site.users(), updates, until)
+
+
 def activity_table(spark: SparkSession, folder: str) -> MergedTable:
     """The stored post count and tier counts of every active user."""
     return MergedTable(spark, folder, typed(["user_id", *ACTIVITY_COUNTS]), sum_activity)
@@ -52,17 +62,32 @@ def merge_activity(
     history_end: datetime = datetime.min,
     until: datetime | None = None,
 ) -> DataFrame:
-    """Add the newly loaded posts and awards to the table, and return the counts.
+    """Add the posts and awards that the table has not counted yet, and return the counts.
 
-    Everything loaded before ``history_end`` forms one batch. Copies of a row share their
-    ``loaded_at`` and so their batch, which is why no ids have to be remembered between batches.
+    Everything loaded before ``history_end`` forms one batch. A ledger holds the counted ids by load
+    month. Copies of a row share their ``loaded_at``, so a batch consults only its own months.
     """
-    for batch_no, in_batch in _pending_batches(table, [posts, awards], until, history_end):
-        counts = distinct_activity(posts.where(in_batch), awards.where(in_batch), catalog)
-        table.merge(batch_no, counts)
+    ledger = Ledger(table, _COUNTED_EVENTS)
+    events = identified_events(posts, awards, catalog)
+    for batch, months in _monthly_batches(events, until, history_end):
+        counted = ledger.read().where(F.col("load_month").isin(months))
+        new = ledger.enter(batch.join(counted, ["is_post", "event_id"], "left_anti"))
+        table.merge(table.next_batch, sum_activity(new))
     return table.read()
 
 
+def merge_site_activity(
+    site: Site, folder: str, history_end: datetime = datetime.min, until: datetime | None = None
+) -> DataFrame:
+    """Merge the site's unread files of posts and awards into the counts in a folder."""
+    log, table = FileLog(site.spark, folder), activity_table(site.spark, folder)
+    with (
+        log.new_rows(site.path("forum_posts"), schemas.POSTS, finish=not until) as posts,
+        log.new_rows(site.path("badge_awards"), schemas.AWARDS, finish=not until) as awards,
+    ):
+        return merge_activity(table, posts, awards, site.catalog(), history_end, until)
+
+
 class FeatureTable:
     """Stored features, revised in numbered batches. A deleted user's row has null features."""
 
@@ -112,21 +137,16 @@ def refresh_features(
     return changes
 
 
-def _pending_batches(
-    table: MergedTable,
-    sources: list[DataFrame],
-    until: datetime | None,
-    history_end: datetime = datetime.min,
-) -> Iterator[tuple[int, Column]]:
-    """The number and the row filter of each batch that awaits merging, oldest first."""
-    loaded_at = F.col("loaded_at")
-    is_new = F.lit(True)
-    if table.last_batch:
-        is_new = loaded_at > instant(datetime.strptime(f"{table.last_batch:020d}", _BATCH_NUMBER))
-    arrivals = stack(*(source.select(loaded_at) for source in sources)).where(is_new)
+def _monthly_batches(
+    rows: DataFrame, until: datetime | None, history_end: datetime = datetime.min
+) -> Iterator[tuple[DataFrame, list[date]]]:
+    """Each batch, oldest first, with the values of its ``load_month``. ``rows`` is read once."""
     if until:
-        arrivals = arrivals.where(loaded_at < instant(until))
-    month = F.when(loaded_at >= instant(history_end), month_start("loaded_at"))
-    for last in sorted(row[1] for row in arrivals.groupBy(month).agg(F.max(loaded_at)).collect()):
-        yield int(last.strftime(_BATCH_NUMBER)), is_new & (loaded_at <= instant(last))
-        is_new = loaded_at > instant(last)
+        rows = rows.where(F.col("loaded_at") < instant(until))
+    month = month_start("loaded_at")
+    batch = F.when(F.col("loaded_at") >= instant(history_end), F.year(month) * 100 + F.month(month))
+    numbered = rows.withColumns({"load_month": month, "batch": batch.otherwise(0)})
+    staged = materialize(numbered, "pending", partition_by="batch")
+    months_by_batch = staged.groupBy("batch").agg(F.collect_set("load_month"))
+    for number, months in sorted(months_by_batch.collect()):
+        yield staged.where(F.col("batch") == number).drop("batch"), months

@@ -10,7 +10,10 @@ from karmalens.clustering.reports import cluster_summary
 from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.clustering.seeds import DEFAULT_SEEDS
 from karmalens.clustering.steps import predict
+from karmalens.operators.periods import label_periods
 from karmalens.operators.profiles import features_from_activity, features_of, profiles_from_activity
+from karmalens.operators.updates import scored_history
+from karmalens.schemas import UNLABELLED
 from karmalens.sources import storage
 from karmalens.sources.outputs import publish_parquet, publish_table
 
@@ -50,3 +53,14 @@ def label_with_model(users: DataFrame, activity: DataFrame, model_dir: str) -> D
     model = load_model(users.sparkSession, model_dir)
     labelled = predict(features_from_activity(users, activity), model)
     return labelled.select("user_id", "score", "cluster", "label", "margin")
+
+
+def label_history(
+    users: DataFrame, updates: DataFrame, activity: DataFrame, model_dir: str
+) -> DataFrame:
+    """The periods in which each user had each label, if activity and model had stood still."""
+    model = load_model(users.sparkSession, model_dir)
+    states = predict(scored_history(users, updates, activity), model).selectExpr(
+        "user_id", "updated_at", "score", f"nvl2(score, label, '{UNLABELLED}') AS label"
+    )
+    return label_periods(states)

@@ -11,7 +11,7 @@ from karmalens.functions.layouts import Layout
 from karmalens.operators import dumps, stage_lines
 from karmalens.operators.unions import stack
 from karmalens.sources import storage
-from karmalens.sources.outputs import publish_table
+from karmalens.sources.outputs import locate, publish_table
 from karmalens.sources.scratch import cached
 from karmalens.sources.standard_catalog import standard_catalog
 from karmalens.sources.text import read_lines
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
 
+_EVIDENCE = ("file_name", "record", "reject_reason")
+
 
 def quarantine(rejected: DataFrame, output_dir: str, source: str) -> dict[str, int]:
     """Store rejects as the table ``quarantine/<source>`` and return their number by reason."""
@@ -45,7 +47,18 @@ class TextInputs(ExitStack):
     def dump(self, path: str, dump: dumps.DumpFormat) -> DataFrame:
         """The valid records of a raw dump."""
         parsed = dumps.parse_dump(read_lines(self.spark.read, path), dump)
-        return self._screen(parsed, dump.name, dump.columns)
+        return self.screen(parsed, dump.name, dump.columns)
+
+    def tallies(self, path: str, dump: dumps.DumpFormat) -> DataFrame:
+        """The distinct valid records of a raw dump, each with the number of its ``records``.
+
+        Counting comes before caching, so the cache holds no row per record but for the rejects.
+        """
+        parsed = dumps.parse_dump(read_lines(self.spark.read, path), dump)
+        reject_no = F.when(F.col("reject_reason").isNotNull(), F.monotonically_increasing_id())
+        narrow = _without_valid_text(parsed, dump.columns).withColumn("reject_no", reject_no)
+        counted = narrow.groupBy(*narrow.columns).agg(F.count("*").alias("records"))
+        return self.screen(counted, dump.name, [*dump.columns, "records"])
 
     def catalog(self, path: str | None) -> DataFrame:
         """The valid entries of a catalog file, or the standard catalog if there is no file."""
@@ -53,7 +66,7 @@ class TextInputs(ExitStack):
 
     def stage(self, path: str, layout: Layout) -> DataFrame:
         """The readable lines of one exported stage folder."""
-        return self._screen(self._parse_stage(path, layout), layout.name, layout.columns)
+        return self.screen(self._parse_stage(path, layout), layout.name, layout.columns)
 
     def stages(self, paths: Mapping[Layout, str]) -> DataFrame:
         """The readable lines of several stage folders, with their ``layout``."""
@@ -65,16 +78,19 @@ class TextInputs(ExitStack):
         )
         widest_first = sorted(paths, key=lambda layout: -len(layout.columns))
         columns = dict.fromkeys(column for layout in widest_first for column in layout.columns)
-        return self._screen(parsed, "stages", ["layout", *columns])
+        return self.screen(parsed, "stages", ["layout", *columns])
 
-    def _parse_stage(self, path: str, layout: Layout) -> DataFrame:
-        parsed = stage_lines.parse_lines(read_lines(self.spark.read, path), layout)
-        return parsed.withColumnRenamed("line_text", "record")
-
-    def _screen(self, parsed: DataFrame, source: str, columns: list[str]) -> DataFrame:
-        evidence = ["file_name", "record", "reject_reason"]
-        narrow = dumps.only_for_rejects(parsed, "file_name", "record").select(*columns, *evidence)
-        rows = self.enter_context(cached(narrow))
-        rejected = rows.where("reject_reason IS NOT NULL").select(*evidence)
+    def screen(self, parsed: DataFrame, source: str, columns: list[str]) -> DataFrame:
+        """These columns of the rows without a ``reject_reason``."""
+        rows = self.enter_context(cached(_without_valid_text(parsed, columns)))
+        rejected = rows.where("reject_reason IS NOT NULL").select(*_EVIDENCE)
         self.rejects[source] = quarantine(rejected, self._output_dir, source)
         return rows.where("reject_reason IS NULL").select(*columns)
+
+    def _parse_stage(self, path: str, layout: Layout) -> DataFrame:
+        lines = read_lines(self.spark.read, locate(self.spark, path))
+        return stage_lines.parse_lines(lines, layout).withColumnRenamed("line_text", "record")
+
+
+def _without_valid_text(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    return dumps.only_for_rejects(parsed, "file_name", "record").select(*columns, *_EVIDENCE)

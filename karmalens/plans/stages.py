@@ -8,8 +8,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from karmalens.functions.numbers import exact_sum
+from karmalens.operators.unions import stack
 from karmalens.sources import storage
-from karmalens.sources.outputs import publish_table
+from karmalens.sources.files import list_files
+from karmalens.sources.outputs import locate, publish_table
 
 _RECEIPT = "_stage.json"
 
@@ -19,9 +22,18 @@ def fingerprint(*ingredients: Any) -> str:
     return hashlib.sha256(json.dumps(ingredients).encode()).hexdigest()
 
 
-def files_fingerprint(spark: SparkSession, path: str | None) -> str:
-    """A digest of the names, sizes and modification times of input files, which are not opened."""
-    return fingerprint(sorted(storage.list_files(spark, path)) if path else None)
+def files_fingerprints(spark: SparkSession, *paths: str | None) -> list[str]:
+    """For each path, a digest of the names, sizes and modification times of its files.
+
+    Spark adds up a hash of each file's entry, so one row per path reaches the caller.
+    """
+    listings = (
+        list_files(spark, path).selectExpr(f"{number} AS input", "xxhash64(*) AS entry")
+        for number, path in enumerate(paths)
+        if path
+    )
+    totals = dict(stack(*listings).groupBy("input").agg(exact_sum("entry")).collect())
+    return [fingerprint(bool(path), str(totals.get(number))) for number, path in enumerate(paths)]
 
 
 @dataclass(frozen=True)
@@ -51,8 +63,11 @@ class StageStore:
         if receipt is None:
             raise FileNotFoundError(f"stage {stage} in {self.folder} is not complete")
         schema = StructType.fromJson(receipt["schema"])
-        return self.spark.read.schema(schema).parquet(storage.join(self.folder, stage))
+        return self.spark.read.schema(schema).parquet(self._locate(stage))
+
+    def _locate(self, stage: str) -> str:
+        return locate(self.spark, storage.join(self.folder, stage))
 
     def _receipt(self, stage: str) -> dict[str, Any] | None:
-        path = storage.join(self.folder, stage, _RECEIPT)
+        path = storage.join(self._locate(stage), _RECEIPT)
         return storage.read_json(self.spark, path) if storage.exists(self.spark, path) else None

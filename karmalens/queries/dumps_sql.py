@@ -15,6 +15,15 @@ def _number(name: str) -> str:
     return _as_number(_text(name))
 
 
+def _decoded(name: str) -> str:
+    """Entities are decoded between the escaped ampersands, which then join the pieces."""
+    piece = "piece"
+    for entity, code in zip("lt gt quot apos #xA #xD #x9".split(), b"<>\"'\n\r\t"):
+        piece = f"replace({piece}, '&{entity};', chr({code}))"
+    pieces = f"list_transform(string_split({_text(name)}, '&amp;'), lambda piece: {piece})"
+    return f"array_to_string({pieces}, '&')"
+
+
 def _scan(*dumps: str) -> str:
     lines = " UNION ALL ".join(f"SELECT '{dump}' AS dump, * FROM {dump}_dump" for dump in dumps)
     return f"""
@@ -58,6 +67,20 @@ LOADED_POSTS = f"""
 SELECT {_number("Id")} AS post_id, {_number("OwnerUserId")} AS owner_user_id
 FROM ({_scan("posts")}) WHERE is_row"""
 
+_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}"
+
+WHOLE_POSTS = f"""
+SELECT post_id, count(*) OVER (PARTITION BY post_id) AS record_count,
+       {_number("PostTypeId")} AS post_type, {_number("ParentId")} AS parent_id,
+       {_number("OwnerUserId")} AS owner_user_id, {_number("Score")} AS post_score,
+       {_number("CommentCount")} AS comment_count,
+       CASE WHEN regexp_full_match(created, '{_TIME}') AND created >= '0001'
+            THEN try_cast(created AS TIMESTAMP) END AS created_at,
+       {_decoded("Title")} AS title, {_decoded("Body")} AS body
+FROM (SELECT *, {_number("Id")} AS post_id, {_text("CreationDate")} AS created
+      FROM ({_scan("posts")}) WHERE is_row AND post_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY file_name DESC, record DESC) = 1"""
+
 LOADED_BADGES = f"""
 SELECT {_number("Id")} AS award_id, {_number("UserId")} AS user_id, {_text("Name")} AS badge_name
 FROM ({_scan("badges")}) WHERE is_row AND user_id IS NOT NULL AND badge_name IS NOT NULL"""

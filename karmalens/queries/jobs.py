@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from karmalens.functions import layouts
-from karmalens.plans import chain, counts
+from karmalens.plans import archive, chain, counts
 from karmalens.plans.clustering import cluster_profiles
 from karmalens.plans.profiles import assemble_profiles
 from karmalens.plans.stages import StageStore
+from karmalens.plans.threads import build_threads
 from karmalens.queries.shared import unpack_all_dumps
 from karmalens.session import concurrently
+from karmalens.sources import storage
 from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
 
+_ARCHIVE_BATCHES = 3
+
 
 def badge_tier_swapped_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written ``tier_counts`` lines, with question and answer counts exchanged."""
@@ -60,3 +64,24 @@ def dumps_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     store = StageStore(spark, scratch_folder(spark, "chain"))
     chain.label_dumps(unpack_all_dumps(Site(spark, data_dir)), store)
     return store.read("labels")
+
+
+def post_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of whole posts after the post dump's files have been loaded in a few batches."""
+    dump_dir = Site(spark, data_dir).unpack_dump_files("posts")
+    archive_dir = scratch_folder(spark, "archive")
+    batch_bytes = min(storage.total_size(spark, dump_dir) // _ARCHIVE_BATCHES, archive.BATCH_BYTES)
+    archive.archive_posts(spark, dump_dir, archive_dir, batch_bytes)
+    return archive.read_archive(spark, archive_dir)
+
+
+def question_threads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question of the raw dumps, with how Good and Bad users answered it."""
+    site = Site(spark, data_dir)
+    posts, (users, badges, catalog) = concurrently(
+        spark,
+        lambda: site.unpack_dump_files("posts"),
+        lambda: site.unpack_dumps("users", "badges", "catalog"),
+    )
+    paths = chain.DumpPaths(users, posts, badges, catalog)
+    return build_threads(spark, paths, scratch_folder(spark, "job")).output

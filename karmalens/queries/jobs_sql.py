@@ -1,7 +1,13 @@
 """DuckDB SQL for the results of the text jobs and of the whole chain."""
 
 from karmalens.queries import shared_sql as shared
-from karmalens.queries.dumps_sql import LOADED_BADGES, LOADED_POSTS, LOADED_USERS, LOOKED_UP_BADGES
+from karmalens.queries.dumps_sql import (
+    LOADED_BADGES,
+    LOADED_POSTS,
+    LOADED_USERS,
+    LOOKED_UP_BADGES,
+    WHOLE_POSTS,
+)
 from karmalens.queries.stages_sql import IMPORTED_PROFILES, name_counts, with_lines
 
 SWAPPED_TIERS = """user_id, a_bronze AS q_bronze, a_silver AS q_silver, a_gold AS q_gold,
@@ -37,3 +43,31 @@ LEFT JOIN ({EXEMPLARS_OF_FIT}) USING (cluster)"""
 DUMP_LABELS = f"""
 {shared.kmeans(shared.with_features(_PROFILES))}
 SELECT user_id, {shared.RATIO_COLUMNS}, score, cluster, label FROM fitted"""
+
+QUESTION_THREADS = f"""
+WITH posts AS MATERIALIZED (
+    SELECT *, CASE WHEN owner_user_id IS NULL THEN 'Ownerless'
+                   ELSE coalesce(best_label, 'Unlabelled') END AS label
+    FROM ({WHOLE_POSTS})
+    LEFT JOIN (SELECT user_id, max(label) AS best_label FROM ({DUMP_LABELS}) GROUP BY user_id)
+    ON user_id = owner_user_id),
+answers AS (SELECT * FROM posts WHERE post_type = 2),
+counts AS (
+    SELECT parent_id, count(*) AS total, count(*) FILTER (label = 'Good') AS good,
+           count(*) FILTER (label = 'Bad') AS bad
+    FROM answers GROUP BY parent_id),
+earliest AS (
+    SELECT * FROM answers WHERE created_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY created_at, post_id) = 1),
+best AS (
+    SELECT * FROM answers WHERE post_score IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY parent_id ORDER BY post_score DESC, post_id) = 1)
+SELECT posts.post_id AS question_id, posts.label AS asker_label, coalesce(total, 0) AS answer_count,
+       coalesce(good, 0) AS good_answers, coalesce(bad, 0) AS bad_answers,
+       earliest.post_id AS first_answer_id, earliest.label AS first_label,
+       best.post_id AS top_answer_id, best.label AS top_label,
+       epoch_ms(earliest.created_at) - epoch_ms(posts.created_at) AS wait_ms
+FROM posts LEFT JOIN counts ON counts.parent_id = posts.post_id
+LEFT JOIN earliest ON earliest.parent_id = posts.post_id
+LEFT JOIN best ON best.parent_id = posts.post_id
+WHERE posts.post_type = 1"""

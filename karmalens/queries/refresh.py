@@ -9,10 +9,11 @@ from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.operators.profiles import features_from_activity
 from karmalens.operators.updates import apply_updates
 from karmalens.plans import incremental
-from karmalens.plans.labelling import label_with_model
+from karmalens.plans.labelling import label_history, label_with_model
 from karmalens.plans.site_steps import fit_users, stored_activity
 from karmalens.queries.shared import saved_model_dir
 from karmalens.session import concurrently
+from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import materialize, scratch_folder
 from karmalens.sources.site import Site
 
@@ -21,18 +22,13 @@ HISTORY_END = datetime(2024, 11, 1)
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user table after all updates have been merged into it, month by month."""
-    site = Site(spark, data_dir)
-    table = incremental.user_table(spark, scratch_folder(spark, "users"))
-    return incremental.upsert_users(table, site.users(), site.updates())
+    return incremental.upsert_site_users(Site(spark, data_dir), scratch_folder(spark, "users"))
 
 
 def activity_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts of distinct posts and awards, extended monthly from November 2024."""
-    site = Site(spark, data_dir)
-    table = incremental.activity_table(spark, scratch_folder(spark, "activity"))
-    return incremental.merge_activity(
-        table, site.posts(), site.awards(), site.catalog(), HISTORY_END
-    )
+    folder = scratch_folder(spark, "activity")
+    return incremental.merge_site_activity(Site(spark, data_dir), folder, HISTORY_END)
 
 
 def features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +47,15 @@ def saved_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_with_model(updated, activity, saved_model_dir(site, fit))
 
 
+def user_label_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published periods in which each user was Good, Bad or unlabelled by the saved model."""
+    site = Site(spark, data_dir)
+    activity = stored_activity(site)
+    _, fit = fit_users(site.users(), activity)
+    periods = label_history(site.users(), site.updates(), activity, saved_model_dir(site, fit))
+    return publish_table(periods, scratch_folder(spark, "tables"), "label_periods")
+
+
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's label before the updates and after a refit from the saved centroids."""
     site = Site(spark, data_dir)

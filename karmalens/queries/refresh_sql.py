@@ -41,3 +41,23 @@ SELECT user_id, old.label AS old_label, new.cluster AS new_cluster, new.label AS
 FROM ({shared.LABELS}) old
 FULL JOIN ({shared.kmeans(_NEW_FEATURES, start=shared.MODEL)} SELECT * FROM fitted) new
 USING (user_id)"""
+
+_STATES = """
+SELECT user_id, reputation, up_votes, down_votes, false AS is_deleted FROM forum_users
+UNION ALL BY NAME
+SELECT * FROM user_updates
+QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY update_id DESC) = 1"""
+
+_STATE_PROFILES = f"""
+SELECT *, if(is_deleted, NULL, reputation // post_count) AS post_ratio
+FROM ({_STATES}) LEFT JOIN ({shared.TIER_COUNTS}) USING (user_id)
+LEFT JOIN ({shared.POST_COUNTS}) USING (user_id)"""
+
+LABEL_PERIODS = f"""
+SELECT user_id, row_number() OVER life AS period_no, standing AS label, score AS start_score,
+       updated_at AS valid_from, lead(updated_at) OVER life AS valid_to
+FROM (SELECT *, if(score IS NULL, 'Unlabelled', label) AS standing
+      FROM ({shared.predicted(shared.with_features(_STATE_PROFILES))})
+      QUALIFY standing IS DISTINCT FROM
+          lag(standing) OVER (PARTITION BY user_id ORDER BY updated_at NULLS FIRST))
+WINDOW life AS (PARTITION BY user_id ORDER BY updated_at NULLS FIRST)"""

@@ -13,6 +13,8 @@ FEATURES_AND_SCORE = (*FEATURES, "score")
 
 GOOD = "Good"
 BAD = "Bad"
+UNLABELLED = "Unlabelled"
+OWNERLESS = "Ownerless"
 
 USERS = (
     "user_id bigint, reputation bigint, up_votes bigint, down_votes bigint, "

@@ -38,8 +38,8 @@ class MergedTable:
         keys: Sequence[str] = ("user_id",),
         max_change_sets: int = 64,
     ) -> None:
-        self._spark = spark
-        self._folder = folder
+        self.spark = spark
+        self.folder = folder
         self._ddl = ddl
         self._columns = StructType.fromDDL(ddl).names
         self._combine = combine
@@ -52,6 +52,11 @@ class MergedTable:
         """The number of the last merged batch, if any."""
         return int(self._parts[-1].partition("-")[0]) if self._parts else None
 
+    @property
+    def next_batch(self) -> int:
+        """The first batch number that has not been used."""
+        return self.last_batch + 1 if self._parts else 0
+
     def merge(self, batch_no: int, changes: DataFrame) -> bool:
         """Apply a batch, given as at most one row per key. A replayed batch returns False."""
         if self._parts and batch_no <= self.last_batch:
@@ -61,14 +66,14 @@ class MergedTable:
         if self._needs_snapshot():
             rows, kept = self._snapshot_with(self._rows_of(kept[1:]).unionByName(rows)), []
         name = f"{batch_no:020d}-{_CHANGES if kept else _SNAPSHOT}"
-        publish_parquet(rows, self._folder, name)
+        publish_parquet(rows, self.folder, name)
         self._parts = [*kept, name]
         return True
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         if not self._parts:
-            return small_frame(self._spark, [], self._ddl)
+            return small_frame(self.spark, [], self._ddl)
         if len(self._parts) == 1:
             return self._rows_of(self._parts)
         return self._snapshot_with(self._rows_of(self._parts[1:]))
@@ -81,7 +86,7 @@ class MergedTable:
     def _needs_snapshot(self) -> bool:
         if len(self._parts) < 2:
             return False
-        snapshot, *changes = (storage.total_size(self._spark, self._path(p)) for p in self._parts)
+        snapshot, *changes = (storage.total_size(self.spark, self._path(p)) for p in self._parts)
         return len(changes) >= self._max_change_sets or 2 * sum(changes) >= snapshot
 
     def _snapshot_with(self, changes: DataFrame) -> DataFrame:
@@ -96,19 +101,19 @@ class MergedTable:
         return merged.select(*self._columns)
 
     def _rows_of(self, parts: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._ddl).parquet(*map(self._path, parts))
+        return self.spark.read.schema(self._ddl).parquet(*map(self._path, parts))
 
     def _live_parts(self) -> list[str]:
         parts: list[str] = []
         for name in reversed(self._all_parts()):
-            if is_published(self._spark, self._path(name)):
+            if is_published(self.spark, self._path(name)):
                 parts.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
         return parts
 
     def _all_parts(self) -> list[str]:
-        return list(filter(_PART.fullmatch, storage.list_names(self._spark, self._folder)))
+        return list(filter(_PART.fullmatch, storage.list_names(self.spark, self.folder)))
 
     def _path(self, name: str) -> str:
-        return storage.join(self._folder, name)
+        return storage.join(self.folder, name)

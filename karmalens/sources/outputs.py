@@ -2,12 +2,20 @@
 
 A rerun writes into ``_drafts`` and only then swaps its result in. What it replaces is kept under
 ``_replaced``; nothing is deleted. Spark's readers skip both folders.
+
+The swap takes two renames. If a job stops between them, ``locate`` still leads readers to the
+earlier output, and the next write to that name finishes the swap first.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from karmalens.sources import storage
 
+_DRAFTS = "_drafts"
+_REPLACED = "_replaced"
+
 
 def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store rows as the Parquet table ``folder/name`` and return that table."""
@@ -30,15 +38,35 @@ def is_published(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, storage.join(path, "_SUCCESS"))
 
 
+def locate(spark: SparkSession, path: str) -> str:
+    """Where to read an output: at its path, or where a swap that was cut short has left it."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    version = _half_swapped(spark, folder, name)
+    return storage.join(folder, _REPLACED, version) if version else path
+
+
+def _half_swapped(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The version whose draft is still waiting although the output has made way for it."""
+    if storage.exists(spark, storage.join(folder, name)):
+        return None
+    for version in storage.list_names(spark, storage.join(folder, _DRAFTS)):
+        replaced = storage.join(folder, _REPLACED, version)
+        if version.rpartition("-")[0] == name and storage.exists(spark, replaced):
+            return version
+    return None
+
+
 def _publish(spark: SparkSession, writer: DataFrameWriter, folder: str, name: str) -> str:
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     target = storage.join(folder, name)
-    if not storage.exists(spark, target):
+    if waiting := _half_swapped(spark, folder, name):
+        storage.rename(spark, storage.join(folder, _DRAFTS, waiting), target)
+    elif not storage.exists(spark, target):
         writer.save(target)
         return target
     version = storage.unique_name(name)
-    draft = storage.join(folder, "_drafts", version)
+    draft = storage.join(folder, _DRAFTS, version)
     writer.save(draft)
-    storage.rename(spark, target, storage.join(folder, "_replaced", version))
+    storage.rename(spark, target, storage.join(folder, _REPLACED, version))
     storage.rename(spark, draft, target)
     return target

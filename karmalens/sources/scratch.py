@@ -14,7 +14,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return storage.make_temporary_folder(spark, _shared_root(spark), f"karmalens-{purpose}")
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and return them as a stored table.
 
     Unlike a cache, the table outlives lost executors, needs no release by the caller, prunes
@@ -22,7 +22,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = storage.join(scratch_folder(spark, name), name)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

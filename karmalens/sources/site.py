@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from karmalens import schemas
 from karmalens.session import concurrently
 from karmalens.sources import storage
 from karmalens.sources.outputs import publish_text
-from karmalens.sources.scratch import scratch_folder
+from karmalens.sources.scratch import materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,28 @@ class Site:
         """The archived lines of one exported stage folder."""
         return self._table("stage_exports", schemas.STAGE_LINES).where(F.col("layout") == layout)
 
+    def path(self, table: str) -> str:
+        """Where a table is stored."""
+        return storage.join(self.folder, f"{table}.parquet")
+
     def unpack_dumps(self, *dumps: str) -> list[str]:
         """Restore archived dumps to scratch folders of text files and return their paths."""
         return self._unpack({dump: self.dump_lines(dump) for dump in dumps})
 
+    def unpack_dump_files(self, dump: str) -> str:
+        """Restore an archived dump with its files kept apart, and return the scratch folder.
+
+        An archived name need not be a valid path, so the files are numbered in the order of their
+        names. Each is a folder of parts, so that no single task has to write a large one.
+        """
+        lines = self.dump_lines(dump)
+        number = F.format_string("%010d", F.row_number().over(Window.orderBy("file_name")))
+        names = lines.select("file_name").distinct().withColumn("file", number)
+        folder = storage.join(scratch_folder(self.spark, "unpacked"), dump)
+        numbered = lines.join(materialize(names, "names"), "file_name").select("line_text", "file")
+        numbered.write.partitionBy("file").text(folder)
+        return folder
+
     def unpack_stages(self, *layouts: str) -> list[str]:
         """Restore archived stages to scratch folders of text files and return their paths."""
         return self._unpack({layout: self.stage_lines(layout) for layout in layouts})
@@ -69,4 +87,4 @@ class Site:
         return concurrently(self.spark, *writes)
 
     def _table(self, name: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(storage.join(self.folder, f"{name}.parquet"))
+        return self.spark.read.schema(ddl).parquet(self.path(name))

@@ -3,7 +3,6 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -51,19 +50,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
-def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int, int]]:
-    """Path, size and modification time of every data file that a path or glob covers."""
+def enclosing_folder(spark: SparkSession, pattern: str) -> str:
+    """The folder at a path, or the nearest one above a file or glob, without scheme and host."""
     file_system, resolved = _resolve(spark, pattern)
-    pending = list(file_system.globStatus(resolved) or [])
-    if not pending:
-        raise FileNotFoundError(pattern)
-    while pending:
-        status = pending.pop()
-        if status.isDirectory():
-            children = file_system.listStatus(status.getPath())
-            pending.extend(child for child in children if not _is_hidden(child.getPath().getName()))
-        else:
-            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+    resolved = file_system.makeQualified(resolved)
+    while not file_system.isDirectory(resolved):
+        resolved = resolved.getParent()
+    return resolved.toUri().getPath()
 
 
 def total_size(spark: SparkSession, folder: str) -> int:

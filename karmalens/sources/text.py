@@ -1,10 +1,16 @@
 """Folders of text files, read as lines."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from karmalens.sources import storage
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+_PART_FILE = "/part-[0-9]{5,}(-[^/]*)?$"
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in a file, a folder tree or a glob.
 
     Pass ``spark.read`` or ``spark.readStream``. Large files are split between tasks. Only a line
@@ -12,3 +18,20 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     """
     lines = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+
+
+def read_named_lines(spark: SparkSession, dump: str, files: list[str] | None = None) -> DataFrame:
+    """The lines of a dump, or of some of its files, with ``dump_file_name`` as ``file_name``."""
+    path = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    lines = read_lines(spark.read, dump if files is None else files)
+    return lines.withColumn("file_name", dump_file_name(spark, dump, path))
+
+
+def dump_file_name(spark: SparkSession, dump: str, path: Column) -> Column:
+    """A file's path below the dump's folder, which is the same wherever the dump is stored.
+
+    The part files that Spark has written into a subfolder count as one file with that name.
+    """
+    folder = storage.enclosing_folder(spark, dump).rstrip("/")
+    relative = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(folder) + 2))
+    return F.regexp_replace(relative, _PART_FILE, "")

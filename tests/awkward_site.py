@@ -31,6 +31,12 @@ CATALOG = [
     (13, "S a g e", 1, 0),
 ]
 BAD_NUMBERS = ["", "n/a", "12.5", " 7", "+3", "1e3", "9" * 23, "٣", "-", "7\r", str(2**63)]
+TIMES = [
+    *("2024-03-10T01:30:00.000", "2024-03-10T02:30:00.001", "2024-11-03T01:30:59.999"),
+    *("2023-02-29T00:00:00.000", "2024-01-01T24:00:00.000", "2024-01-01T00:00:60.000"),
+    *("2024-01-01 00:00:00.000", "2024-01-01T00:00:00", "2024-01-01T00:00:00.000Z"),
+    *("0000-01-01T00:00:00.000", "1500-01-01T00:00:00.000"),
+]
 STRAY_LINES = [
     '\N{BYTE ORDER MARK}<?xml version="1.0" encoding="utf-8"?>',
     "<rows>",
@@ -164,7 +170,18 @@ class _Maker(random.Random):
         return self.dump(self.with_copies(records))
 
     def posts_dump(self):
-        records = [self.record(Id=post_id % 380, OwnerUserId=self.user()) for post_id in range(400)]
+        records = [
+            self.record(
+                Id=post_id % 340,
+                OwnerUserId=self.user(),
+                PostTypeId=self.choice([1, 2, 2, 3]),
+                ParentId=self.randrange(60),
+                Score=self.choice([-(2**63), -1, 0, 0, 5]),
+                CreationDate=self.choice(TIMES),
+                Title=self.choice(["", "a &amp;lt; b &lt;&gt;&#xA;&#xa;&#xD;&#x9;&apos;&AMP; &"]),
+            )
+            for post_id in range(400)
+        ]
         records.append(self.record(Id=999, Body="x/> " * 50_000, OwnerUserId=1))
         return self.dump(self.with_copies(records))
 

@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from karmalens import schemas
 from karmalens.session import small_frame
@@ -105,6 +108,24 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watched_plans(inspect):
+    """Pass ``inspect`` the plan of every DataFrame that is written or collected in the block."""
+    write, collect = DataFrame.write.fget, DataFrame.collect
+
+    def watching(action):
+        def run(frame):
+            inspect(physical_plan(frame))
+            return action(frame)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(watching(write)))
+        patch.setattr(DataFrame, "collect", watching(collect))
+        yield
+
+
 def _exact_part(row):
     return [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
 

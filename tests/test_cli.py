@@ -77,7 +77,10 @@ def test_a_stored_model_labels_tables_and_streams(spark, awkward_dir, inbox_of,
     main(["label-tables", awkward_dir, out])
     main(["predict", awkward_dir, f"{out}/model", f"{out}/new", "--with-updates"])
     main(["stream-labels", inbox_of("user_updates"), awkward_dir, f"{out}/model", f"{out}/live"])
+    main(["label-periods", awkward_dir, f"{out}/model", out])
 
+    periods = spark.read.parquet(f"{out}/label_periods")
+    assert_matches_sql(periods, awkward_dir, refresh_sql.LABEL_PERIODS)
     predicted = spark.read.parquet(f"{out}/new/labels")
     assert_matches_sql(predicted, awkward_dir, refresh_sql.LABELS_FROM_OLD_MODEL)
     streamed = users.label_table(StreamJob(spark, f"{out}/live")).read().drop("updated_at")

@@ -20,6 +20,7 @@ def empty_dir(tmp_path_factory):
     "query",
     [
         jobs.user_profile_job,
+        jobs.post_archive_job,
         dumps.record_validation,
         dumps.dump_repeated_ids,
         activity.catalog_coverage,

@@ -1,4 +1,4 @@
-"""Every query with a fixed result agrees with its DuckDB SQL, and its plan scales."""
+"""Every query with a fixed result agrees with its DuckDB SQL, and all its plans scale."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -27,7 +27,7 @@ from karmalens.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, watched_plans
 
 EXPECTED = [
     (jobs.badge_tier_swapped_job, jobs_sql.SWAPPED_TIER_LINES),
@@ -37,6 +37,8 @@ EXPECTED = [
     (jobs.user_profile_job, jobs_sql.PROFILE_LINES),
     (jobs.profile_clustering_job, jobs_sql.PROFILE_CLUSTERS),
     (jobs.dumps_to_labels, jobs_sql.DUMP_LABELS),
+    (jobs.post_archive_job, dumps_sql.WHOLE_POSTS),
+    (jobs.question_threads_job, jobs_sql.QUESTION_THREADS),
     (dumps.dump_scan, dumps_sql.SCANNED_RECORDS),
     (dumps.record_validation, dumps_sql.REJECT_REASONS),
     (dumps.reject_counts, dumps_sql.REJECT_COUNTS),
@@ -105,6 +107,7 @@ EXPECTED = [
     (refresh.activity_counts_merge, refresh_sql.DISTINCT_ACTIVITY),
     (refresh.features_refresh, refresh_sql.FEATURE_CHANGES),
     (refresh.saved_model_labels, refresh_sql.LABELS_FROM_OLD_MODEL),
+    (refresh.user_label_periods, refresh_sql.LABEL_PERIODS),
     (refresh.kmeans_warm_start, refresh_sql.LABELS_BEFORE_AND_AFTER_REFIT),
     (streams.stream_dump_ingest, streams_sql.FILE_TALLIES),
     (streams.stream_post_counts, streams_sql.DUMP_POST_COUNTS),
@@ -118,10 +121,12 @@ EXPECTED = [
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow")
 
 
+def assert_scalable(plan):
+    assert not SLOW_OPERATORS.search(plan)
+
+
 def compare(spark, data_dir, query, sql):
-    result = query(spark, data_dir)
-    assert not SLOW_OPERATORS.search(physical_plan(result))
-    assert_matches_sql(result, data_dir, sql)
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
 @pytest.fixture(scope="module")
@@ -130,13 +135,13 @@ def comparisons(request, spark, sample_dir, awkward_dir):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(6)
-    yield {
-        case["query"]: [
-            pool.submit(compare, spark, data_dir, **case) for data_dir in (sample_dir, awkward_dir)
-        ]
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    folders = sample_dir, awkward_dir
+    with watched_plans(assert_scalable):
+        yield {
+            case["query"]: [pool.submit(compare, spark, data_dir, **case) for data_dir in folders]
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "sql"), EXPECTED, ids=[query.__name__ for query, _ in EXPECTED])

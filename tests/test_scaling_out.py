@@ -6,12 +6,24 @@ from collections import Counter
 
 import pytest
 
-from karmalens.operators.joins import lookup
+from karmalens.clustering.seeds import Draw, draw_several
+from karmalens.operators.joins import lookup, lookup_wide
+from karmalens.operators.label_reports import label_posts
 from karmalens.operators.running_totals import running_totals
+from karmalens.operators.sketches import heavy_posters
+from karmalens.operators.updates import newest_states
 from karmalens.queries import activity, activity_sql, jobs, jobs_sql, labels, labels_sql, profiles
 from karmalens.session import overridden, small_frame
 from karmalens.sources.scratch import cached, materialize
-from tests.support import assert_matches_sql, assert_rows, physical_plan, tuples
+from karmalens.sources.site import Site
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    feature_frame,
+    physical_plan,
+    tuples,
+    watched_plans,
+)
 
 
 @pytest.fixture
@@ -61,13 +73,45 @@ def test_only_small_tables_are_broadcast(spark, facts, table):
         (activity.badge_catalog_lookup, activity_sql.LOOKED_UP_AWARDS),
         (labels.posts_with_labels, labels_sql.LABELLED_POSTS),
         (jobs.user_profile_job, jobs_sql.PROFILE_LINES),
+        (jobs.question_threads_job, jobs_sql.QUESTION_THREADS),
     ],
-    ids=["catalog", "labels", "profiles"],
+    ids=["catalog", "labels", "profiles", "threads"],
 )
 def test_results_stay_the_same_without_broadcasts(spark, awkward_dir, no_broadcasts, query, sql):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+def test_a_wide_lookup_moves_neither_null_nor_hot_keys(spark, facts, table, no_broadcasts):
+    facts = materialize(facts, "facts")
+    joined = lookup_wide(facts, "key", table)
+    assert tuples(joined) == tuples(facts.join(table, "key", "left"))
+    assert "PushedFilters: [IsNotNull(key), Not(EqualTo(key,7))]" in physical_plan(joined)
+    for rare in (facts.where("key > 7"), facts.limit(0)):
+        assert tuples(lookup_wide(rare, "key", table)) == tuples(rare.join(table, "key", "left"))
+
+
+def test_posts_and_updates_are_never_sorted(spark, sample_dir, no_broadcasts):
+    site = Site(spark, sample_dir)
+    scores = site.users().selectExpr("user_id", "reputation AS score", "'Good' AS label")
+    assert "Sort" not in physical_plan(label_posts(site.posts(), scores))
+    assert "Sort" not in physical_plan(newest_states(site.updates()))
+    assert "SortAggregate" not in physical_plan(activity.users_with_posts(spark, sample_dir))
+
+
+def test_many_draws_neither_copy_nor_sort_the_users(spark):
+    plans = []
+    with watched_plans(plans.append):
+        draw_several(feature_frame(spark, range(50)), [Draw(), Draw((1, 2), "vote_ratio")])
+    assert len(plans) == 1
+    assert not re.search(r"Generate|Sort \[", plans[0])
+
+
+def test_heavy_posters_take_two_scans_of_full_width(spark, sample_dir):
+    plan = physical_plan(heavy_posters(Site(spark, sample_dir).posts()))
+    assert plan.count("FileScan") == 2
+    assert "Coalesce" not in plan
+
+
 def test_features_read_only_the_columns_they_need(spark, sample_dir):
     plan = physical_plan(profiles.user_features(spark, sample_dir))
     assert "struct<owner_user_id:bigint>" in plan

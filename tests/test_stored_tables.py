@@ -1,5 +1,6 @@
 """Published outputs and merged tables under reruns, replays and failures."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -11,15 +12,26 @@ from karmalens.operators.profiles import features_from_activity
 from karmalens.operators.updates import apply_updates
 from karmalens.plans import incremental
 from karmalens.plans.site_steps import stored_activity
+from karmalens.plans.stages import StageStore
 from karmalens.queries import refresh_sql, shared_sql
 from karmalens.session import overridden, small_frame
+from karmalens.sources import storage
 from karmalens.sources.merged_table import MergedTable
 from karmalens.sources.outputs import publish_table
 from karmalens.sources.scratch import scratch_folder
 from karmalens.sources.site import Site
-from tests.support import assert_matches_sql, assert_rows, duck, physical_plan, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    duck,
+    physical_plan,
+    tuples,
+    watched_plans,
+    write_parquet,
+)
 
 COUNTS = "key bigint, total bigint"
+APRIL, MAY = datetime(2025, 4, 1), datetime(2025, 5, 1)
 
 
 def count_table(spark, folder, **options):
@@ -45,6 +57,26 @@ def test_a_failed_rerun_leaves_the_published_table_whole(spark, tmp_path):
     assert_rows(spark.read.parquet(str(kept)), [(1, 1)])
 
 
+def test_a_stop_between_the_renames_leaves_a_whole_table(spark, tmp_path, monkeypatch):
+    store, rename = StageStore(spark, str(tmp_path)), storage.rename
+    first = store.write("counts", small_frame(spark, [(1, 1)], COUNTS))
+    store.complete("counts", first.schema, "a")
+
+    def rename_once(*arguments):
+        rename(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(storage, "rename", rename_once)
+        store.write("counts", small_frame(spark, [(2, 2)], COUNTS))
+    assert store.is_current("counts", "a")
+    assert_rows(store.read("counts"), [(1, 1)])
+
+    with pytest.raises(Exception, match="lost"):
+        store.write("counts", failing_rows(spark))
+    assert_rows(spark.read.parquet(str(tmp_path / "counts")), [(2, 2)])
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -140,6 +172,39 @@ def test_merged_counts_do_not_depend_on_cuts_or_restarts(spark, awkward_dir, tmp
         assert_matches_sql(merge(), awkward_dir, refresh_sql.DISTINCT_ACTIVITY)
 
 
+def test_a_later_run_merges_updates_loaded_at_or_before_the_last_ones(spark, tmp_path):
+    def deliver(name, *updates):
+        rows = [(number, user, number, 0, 0, False, at, at) for number, user, at in updates]
+        write_parquet(tmp_path / "user_updates.parquet" / name, rows, schemas.UPDATES)
+        users = incremental.upsert_site_users(Site(spark, str(tmp_path)), str(tmp_path / "out"))
+        return users.select("user_id", "last_update_id")
+
+    write_parquet(tmp_path / "forum_users.parquet", [], schemas.USERS)
+    assert_rows(deliver("a", (10, 1, MAY)), [(1, 10)])
+    assert_rows(deliver("b[0] c", (11, 2, MAY), (9, 1, APRIL)), [(1, 10), (2, 11)])
+    assert_rows(deliver("a", (10, 1, MAY), (8, 3, APRIL)), [(1, 10), (2, 11), (3, 8)])
+
+
+def test_late_posts_count_and_copies_do_not_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def deliver(name, *posts):
+        rows = [(post_id, 1, 1, 0, None, loaded_at, "") for post_id, loaded_at in posts]
+        write_parquet(tmp_path / "forum_posts.parquet" / name, rows, schemas.POSTS)
+        plans = []
+        with watched_plans(plans.append):
+            counts = incremental.merge_site_activity(Site(spark, str(tmp_path)), f"{tmp_path}/out")
+        scans = re.findall(r"FileScan parquet \[post_id.*?\((\d+) paths\)", "".join(plans))
+        return counts.first().post_count, scans
+
+    write_parquet(tmp_path / "badge_awards.parquet", [], schemas.AWARDS)
+    write_parquet(tmp_path / "badge_catalog.parquet", [], schemas.CATALOG)
+    assert deliver("a", (1, MAY)) == (1, ["1"])
+    assert deliver("b", (1, MAY), (2, MAY), (3, APRIL), (3, APRIL)) == (3, ["1"])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(MergedTable, "merge", lambda *_: 1 / 0)
+        deliver("c", (4, APRIL))
+    assert deliver("d", (3, APRIL), (5, MAY)) == (5, ["2"])
+
+
 def test_applied_changes_give_the_refreshed_features(spark, awkward_dir, tmp_path):
     site = Site(spark, awkward_dir)
     activity = stored_activity(site)

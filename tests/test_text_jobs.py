@@ -168,6 +168,36 @@ def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, paths, out)
     assert tuples(store.read("labels")) == resumed
 
 
+def test_threads_name_the_first_and_the_best_answer(spark, paths, out, caplog):
+    def post(post_id, post_type, second, **more):
+        attributes = "".join(f' {name}="{value}"' for name, value in more.items())
+        time = f"2020-01-01T00:00:{second:06.3f}"
+        return f'<row Id="{post_id}" PostTypeId="{post_type}" CreationDate="{time}"{attributes}/>'
+
+    records = [
+        post(10, 1, 5, OwnerUserId=1),
+        post(11, 1, 0),
+        post(12, 2, 4.5, ParentId=10, Score=1, OwnerUserId=99),
+        post(13, 2, 4.5, ParentId=10, Score=7, OwnerUserId=3),
+        post(13, 2, 4.5, ParentId=10, Score=10, OwnerUserId=2),
+        post(14, 2, 99, ParentId=10, Score=7, OwnerUserId=2),
+        post(15, 2, 0, ParentId=12),
+        post(16, 2, 0),
+    ]
+    write_lines(Path(paths.posts, "threads.xml"), records)
+    main(["question-threads", paths.users, paths.posts, paths.badges, out])
+
+    assert_rows(
+        spark.read.parquet(f"{out}/threads"),
+        [
+            (10, "Bad", 3, 1, 1, 12, "Unlabelled", 13, "Good", -500),
+            (11, "Ownerless", 0, 0, 0, None, None, None, None, None),
+        ],
+    )
+    assert_rows(spark.read.parquet(f"{out}/orphan_answers").select("post_id"), [(15,), (16,)])
+    assert "2 answers have no question" in caplog.text
+
+
 def test_clustering_too_few_users_ends_with_a_clear_message(spark, tmp_path, out):
     profiles = write_lines(tmp_path / "profiles.txt", [])
     with pytest.raises(SystemExit, match="2 clusters need 2 distinct scores"):
