@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from karmalens.llm.frames import one_row_each, row_key, stored, whole_text, with_group_totals
+from karmalens.llm.frames import keep_once, row_key, stored, whole_text, with_group_totals
 
 # A phrase runs up to a full stop or line feed, or for 1,024 characters if there is none.
 _PHRASE = r"(?s)(?=.)[^.\n]{0,1023}+.?"
@@ -42,8 +42,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row for each distinct text: that with the largest id, once even if repeated."""
-    keepers = stored(exact_duplicates(docs).where("kept").select("key"), "keepers")
-    return one_row_each(docs, row_key(docs), keepers)
+    return keep_once(docs, exact_duplicates(docs))
 
 
 def content_chunks(docs: DataFrame) -> DataFrame:

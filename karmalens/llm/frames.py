@@ -10,6 +10,7 @@ from karmalens.sources.scratch import materialize
 
 ROW_KEY = "struct<doc_id: bigint, variant: bigint>"
 
+_BITMAP_WORD_BITS = 21
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -61,15 +62,39 @@ def with_group_totals(
     return salted.join(partial.withColumns(whole), [key, "salt"]).drop("salt")
 
 
-def one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each value in the ``key`` column of ``wanted``.
+def screened(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose key may be in a one-column table, and those surely not.
 
-    Of several rows with that key, the one whose columns hash lowest stays. Each task discards
-    its surplus rows before the shuffle, so a row repeated any number of times is no hot key.
+    A bitmap of the keys' hashes is broadcast. Its size is bounded, so beyond about a hundred
+    million keys it leaves most rows to the exact join that must follow.
     """
+
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 64 - _BITMAP_WORD_BITS)
+
+    def bit(value: Column) -> Column:
+        place = F.pmod(F.xxhash64(value), 64).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    bitmap = keys.groupBy(word(keys[0]).alias("word")).agg(F.bit_or(bit(keys[0])).alias("bits"))
+    is_set = (word(key) == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit(key)) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
+
+
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row for each row ``key`` that the verdicts call ``kept``.
+
+    Only rows that may be dropped or repeated are shuffled. Of rows with one key, that whose columns
+    hash lowest stays. Each task discards its surplus first, so a much repeated row is no hot key.
+    """
+    fates = verdicts.groupBy("key").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    affected = stored(fates.where("rows > 1 OR NOT kept"), "affected")
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"]
-    rank = F.xxhash64(F.to_json(F.struct(*others)), docs["text"])
-    rows = docs.select(key.alias("key"), rank.alias("rank"), F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("key").orderBy("rank"))
-    single = rows.withColumn("place", first).where(F.col("place") == 1)
-    return single.join(wanted.select("key"), "key", "left_semi").select("row.*")
+    rank = F.xxhash64(F.to_json(F.struct(*others)), docs["text"]).alias("rank")
+    rows = docs.select(row_key(docs).alias("key"), rank, F.struct("*").alias("row"))
+    suspects, untouched = screened(rows, F.col("key"), affected.select("key"))
+
+    place = F.row_number().over(Window.partitionBy("key").orderBy("rank"))
+    single = suspects.withColumn("place", place).where(F.col("place") == 1)
+    cleared = single.join(affected.where("NOT kept"), "key", "left_anti")
+    return untouched.select("row").union(cleared.select("row")).select("row.*")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from karmalens.llm.blocks import Ragged, text_blocks
 from karmalens.llm.components import connected_components
 from karmalens.llm.frames import (
-    one_row_each,
+    keep_once,
     row_key,
     stored,
     text_bytes,
@@ -63,8 +63,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = NEAR_COPIES) -> DataFrame:
     """Exactly one row for each class: that with the smallest id, once even if repeated."""
-    keepers = stored(near_duplicates(docs, likeness).where("kept").select("key"), "keepers")
-    return one_row_each(docs, row_key(docs), keepers)
+    return keep_once(docs, near_duplicates(docs, likeness))
 
 
 def _digest(docs: DataFrame) -> Column:
@@ -198,6 +197,8 @@ def _tile_links(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     """Links between roots: one for each two classes that a tile joins."""
 
     def link(tile: pa.Table) -> pa.Table:
+        # Which links are chosen depends on the order, which must be the same on a retry.
+        tile = tile.sort_by("node")
         shingles = likeness.shingles(Ragged.of_bytes(tile["text"].to_pylist()))
         codes, distinct = pd.factorize(occurrence_labelled(shingles).values)
         sizes, roots = shingles.sizes(), tile["root"].to_numpy().copy()

@@ -23,7 +23,7 @@ from karmalens.llm.blocks import (
     word_hashes,
     word_spans,
 )
-from karmalens.llm.frames import row_key, stored
+from karmalens.llm.frames import row_key, screened, stored
 from karmalens.llm.gram_counts import SHARD_GRAMS, CountModel, count_grams, score_by_join
 from karmalens.llm.kneser_ney import FIRST_TOKEN, ORDER, train_kneser_ney
 
@@ -102,7 +102,9 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = verdicts.where(~F.col("kept")).select(F.struct("key", "lang").alias("which"))
     rejected = stored(rejected.distinct(), "rejected")
     which = F.struct(row_key(docs).alias("key"), docs["lang"].alias("lang"))
-    return docs.join(rejected, which == rejected["which"], "left_anti")
+    rows = docs.select(which.alias("which"), F.struct("*").alias("row"))
+    suspects, untouched = screened(rows, F.col("which"), rejected)
+    return untouched.union(suspects.join(rejected, "which", "left_anti")).select("row.*")
 
 
 def train_style_model(
