@@ -22,6 +22,7 @@ from karmalens.llm.components import connected_components
 from karmalens.llm.frames import (
     keep_once,
     row_key,
+    screened,
     stored,
     text_bytes,
     whole_text,
@@ -96,8 +97,10 @@ def _texts_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFram
     """The text of every node that shares a bucket."""
     involved = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     wanted = stored(nodes.select("digest", "node").join(involved, "node"), "wanted")
-    texts = docs.select(_digest(docs), text_bytes(docs)).join(wanted, "digest")
-    return stored(texts.dropDuplicates(["digest"]).select("node", "text"), "texts")
+    texts = docs.select(_digest(docs), text_bytes(docs))
+    likely, _ = screened(texts, F.col("digest"), wanted.select("digest"))
+    found = likely.join(wanted, "digest").dropDuplicates(["digest"])
+    return stored(found.select("node", "text"), "texts")
 
 
 def _pivot_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
