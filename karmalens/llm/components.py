@@ -1,21 +1,28 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from karmalens.llm.frames import stored, with_group_totals
+from karmalens.llm.frames import stored
+from karmalens.session import shuffle_partitions, small_frame
+
+_MIN_HUB_LINKS = 64
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``a`` and ``b``, each ``node`` with its component's smallest as ``root``.
 
-    Roots themselves are not listed. The number of passes is at most the squared logarithm of the
-    number of nodes. No pass adds links, and none gathers the links of one node in one task.
+    Roots themselves are not listed. The number of passes grows with the squared logarithm of the
+    number of nodes at most, and no pass adds links. The links of a hub, a node with more than one
+    task's share of them, are spread over several tasks.
     """
     edges = stored(_pointing_down(links), "edges")
-    while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "edges")
-    return edges
+    fair_share = max(2 * edges.count() / shuffle_partitions(links.sparkSession), _MIN_HUB_LINKS)
+    while True:
+        are_stars, hubs = _inspect(edges, fair_share)
+        if are_stars:
+            return edges
+        edges = stored(_small_star(_large_star(edges, hubs), hubs), "edges")
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:
@@ -27,22 +34,33 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "other"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    tangled = (F.count("*") > 1) & (F.min("other") < F.col("node"))
-    nodes = _both_ways(edges).groupBy("node").agg(tangled.alias("tangled"))
-    return nodes.where("tangled").count() == 0
+def _inspect(edges: DataFrame, fair_share: float) -> tuple[bool, DataFrame]:
+    """Whether each node with a smaller neighbour has no other, and the hubs: fewer than tasks."""
+    nodes = _both_ways(edges).groupBy("node").agg(
+        F.count("*").alias("links"), F.min("other").alias("lowest")
+    )
+    is_settled = (F.col("links") == 1) | (F.col("lowest") > F.col("node"))
+    salts = F.ceil(F.col("links") / fair_share)
+    hub = F.when(salts > 1, F.struct("node", "lowest", salts))
+    unsettled, hubs = nodes.agg(F.count_if(~is_settled), F.collect_list(hub)).collect()[0]
+    ddl = "node bigint, hub_lowest bigint, salts bigint"
+    return not unsettled, F.broadcast(small_frame(edges.sparkSession, hubs, ddl))
+
+
+def _with_lowest(ends: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add the ``lowest`` value of ``other`` for each node, or for each part of a hub."""
+    part = Window.partitionBy("node", F.pmod(F.xxhash64("other"), "salts"))
+    return ends.join(hubs, "node", "left").withColumn("lowest", F.min("other").over(part))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest among it and its neighbours."""
-    around = with_group_totals(_both_ways(edges), "node", "other", lowest=(F.min, "other"))
-    larger = around.where(F.col("other") > F.col("node"))
-    return larger.select(F.col("other").alias("node"), F.least("node", "lowest").alias("root"))
+    larger = _with_lowest(_both_ways(edges), hubs).where(F.col("other") > F.col("node"))
+    return larger.select("other", F.least("node", "lowest", "hub_lowest")).toDF("node", "root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    around = with_group_totals(edges.distinct(), "node", "root", lowest=(F.min, "root"))
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    around = _with_lowest(edges.withColumnRenamed("root", "other"), hubs)
+    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     return _pointing_down(around.select(moved.alias("a"), F.col("lowest").alias("b")))

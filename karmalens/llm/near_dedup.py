@@ -14,9 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from karmalens.functions.numbers import ordered_pair
 from karmalens.llm.blocks import Ragged, text_blocks
 from karmalens.llm.components import connected_components
 from karmalens.llm.frames import (
@@ -84,13 +85,19 @@ def _sketched(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each bucket's members other than its ``pivot``, with the weight of the whole bucket."""
+    """Each bucket's members other than its ``pivot``, with the whole bucket's weight as ``load``.
+
+    The pivot is the member whose buckets are fullest. That is the most typical text of a group of
+    copies, and so the one that most others are near to.
+    """
     members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("pivot"), F.max("node").alias("last"), F.sum("weight").alias("load")
-    )
-    shared = stored(buckets.where(F.col("pivot") < F.col("last")).drop("last"), "buckets")
-    return stored(members.join(shared, "bucket").where(F.col("node") != F.col("pivot")), "members")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("weight").alias("load"))
+    shared = members.join(stored(buckets.where(F.col("n") > 1), "buckets"), "bucket")
+    company = F.sum("n").over(Window.partitionBy("node"))
+    shared = stored(shared.withColumn("company", company), "shared")
+    pivot = F.max_by("node", ordered_pair("company", "node")).alias("pivot")
+    led = shared.join(stored(shared.groupBy("bucket").agg(pivot), "pivots"), "bucket")
+    return stored(led.where(F.col("node") != F.col("pivot")).drop("n", "company"), "members")
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
