@@ -1,7 +1,8 @@
 """Counting n-grams over a corpus, and scoring documents against a table of such counts.
 
-A gram is a 64-bit number: packed symbols or the fingerprint of a word. A count table is scored
-against either by a sharded join, which works at any size, or by broadcast if it is small.
+A gram is a 64-bit number: packed symbols or the fingerprint of a word. Documents meet the count
+table in a sharded join. The scores of a bounded number of frequent grams are broadcast, so that
+only the rare ones have to travel.
 """
 
 import math
@@ -22,12 +23,15 @@ from karmalens.llm.frames import ROW_KEY, row_key, stored, text_bytes
 from karmalens.llm.packets import pack, unpack
 from karmalens.session import shuffle_partitions, small_frame
 
-# The most grams that a worker is meant to hold, as a shard or as a broadcast table.
+# The grams that a worker is meant to hold as a shard, and the most that are broadcast.
 SHARD_GRAMS = 1_000_000
+HEAD_GRAMS = 1_000_000
 
 _PENDING_GRAMS = 2_000_000
 # Log probabilities are summed as whole numbers of this unit, so the order of sums cannot matter.
 _UNITS_PER_ONE = 2**32
+# The shard number under which a task sends the sums that it has made from broadcast scores.
+_HEAD = -1
 _SUMS = ("n_grams", "n_known", "units")
 _PARTIAL = f"key {ROW_KEY}, shard int, n_grams bigint, n_known bigint, units bigint"
 
@@ -56,6 +60,9 @@ class Lookup:
         self._index = pd.Index(keys)
         self._values = np.concatenate([values, np.zeros((1, *values.shape[1:]), values.dtype)])
 
+    def __len__(self) -> int:
+        return len(self._index)
+
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._values[self._index.get_indexer(keys)]
 
@@ -97,59 +104,47 @@ def count_grams(docs: DataFrame, grams_of: Grams) -> DataFrame:
     return partial.groupBy("gram").agg(F.sum("count").alias("count"))
 
 
-def score(docs: DataFrame, model: CountModel, shard_grams: int = SHARD_GRAMS) -> DataFrame:
+def score(
+    docs: DataFrame, model: CountModel, shard_grams: int = SHARD_GRAMS, head_grams: int = HEAD_GRAMS
+) -> DataFrame:
     """For each distinct row ``key``: ``n_grams``, ``n_known`` of them, and their ``log10_prob``.
 
-    A model that fits one shard is broadcast; the result is the same as that of ``score_by_join``.
-    """
-    if model.counts.count() > shard_grams:
-        return score_by_join(docs, model, shard_grams)
-    columns = model.counts.select("gram", "count").toArrow().columns
-    table = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in columns])
-    grams_of, scorer_of = model.grams_of, model.scorer_of
-
-    def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = scorer_of(*table.value)
-        for keys, grams in _keyed_grams(batches, grams_of):
-            codes, distinct = pd.factorize(grams.values)
-            yield _partial_sums(keys, 0, scorer, distinct, Ragged(codes, grams.bounds))
-
-    return _totals(_keyed_texts(docs).mapInArrow(score_texts, _PARTIAL))
-
-
-def score_by_join(docs: DataFrame, model: CountModel, shard_grams: int = SHARD_GRAMS) -> DataFrame:
-    """Like ``score``, by joining the documents' grams with the shards of the count table.
-
     Each block of texts sends one packet to each shard, which answers with a sum per document. A
-    shard is copied to several lanes in proportion to its counts, so frequent grams are no hot key.
+    shard is copied to several lanes in proportion to its counts, so none is a hot key. The head, up
+    to ``head_grams`` frequent grams, is scored in place. Neither size changes a result.
     """
     spark = docs.sparkSession
     grams_of, home_of, scorer_of = model.grams_of, model.home_of, model.scorer_of
-    n_shards = max(math.ceil(model.counts.count() / shard_grams), 1)
+    n_grams, head_count = _head_threshold(model.counts, head_grams)
+    n_shards = max(math.ceil(n_grams / shard_grams), 1)
 
     def shard_of(grams: np.ndarray) -> np.ndarray:
         return scramble(home_of(grams)) % np.uint64(n_shards)
 
     shards = stored(_shard_packets(model.counts, shard_of), "shards")
     lanes = _lane_bounds(shards, n_shards)
+    head = spark.sparkContext.broadcast(_head_scores(shards, scorer_of, head_count))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The input partition picks the lanes, so a retried task sends to the same ones.
-        own_lanes = lanes[:-1] + TaskContext.get().partitionId() % np.diff(lanes)
+        task = TaskContext.get().partitionId()
+        own_lanes = np.append(lanes[:-1] + task % np.diff(lanes), task % lanes[-1])
+        head_units = Lookup(*head.value)
         for keys, grams in _keyed_grams(batches, grams_of):
-            yield _requests(keys, grams, shard_of(grams.values), own_lanes)
+            yield _requests(keys, _packed_by_shard(grams, head_units, shard_of), own_lanes)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in groupby(_packets(batches), itemgetter(0)):
-            table, scorer = [np.zeros((2, 0), np.int64)], None
-            for _, keys, (steps, *rest) in packets:
+            table, scorer = [], None
+            for _, keys, content in packets:
                 if keys is None:
-                    table.append(np.stack([np.cumsum(steps), *rest]))
+                    table.append(content)
                     continue
-                scorer = scorer or scorer_of(*np.concatenate(table, axis=1))
-                codes, sizes = rest
-                asked = Ragged(codes, bounds_of(sizes))
-                yield _partial_sums(keys, shard, scorer, np.cumsum(steps), asked)
+                if shard != _HEAD:
+                    scorer = scorer or scorer_of(*_joined_counts(table))
+                    content = _answered(scorer, *content)
+                columns = [keys, np.full(len(keys), shard, np.int32), *content]
+                yield pa.record_batch(columns, ["key", "shard", *_SUMS])
 
     shard_by_lane = np.repeat(np.arange(n_shards), np.diff(lanes)).tolist()
     lane_table = small_frame(spark, enumerate(shard_by_lane), "lane int, shard int")
@@ -201,23 +196,71 @@ def _lane_bounds(shards: DataFrame, n_shards: int) -> np.ndarray:
     return bounds_of(np.ceil(shares).astype(np.int64))
 
 
-def _requests(
-    keys: pa.Array, grams: Ragged, shards: np.ndarray, lanes: np.ndarray
-) -> pa.RecordBatch:
-    """One row per shard: its distinct grams, and those of each document as codes for them."""
+def _head_threshold(counts: DataFrame, head_grams: int) -> tuple[int, int | None]:
+    """The number of grams, and the lowest power of two that at most ``head_grams`` counts reach."""
+    total, threshold = 0, None
+    by_digits = counts.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect()
+    for digits, grams in sorted(by_digits, reverse=True):
+        total += grams
+        if total <= head_grams:
+            threshold = 1 << digits - 1
+    return total, threshold
+
+
+def _head_scores(
+    shards: DataFrame, scorer_of: Callable[..., Scorer], min_count: int | None
+) -> list[np.ndarray]:
+    """The grams with at least this count, and for each a 1 and its score in units."""
+
+    def score_frequent(shard: pa.Table) -> pa.Table:
+        grams, counts = _joined_counts([*map(unpack, shard["packet"].to_pylist())])
+        frequent = grams[counts >= min_count]
+        log10_probs, _ = scorer_of(grams, counts)(frequent)
+        return pa.table({"gram": frequent, "units": _in_units(log10_probs)})
+
+    grams = units = np.zeros(0, np.int64)
+    if min_count is not None:
+        scored = shards.groupBy("shard").applyInArrow(score_frequent, "gram bigint, units bigint")
+        grams, units = (column.to_numpy() for column in scored.toArrow().columns)
+    return [grams, np.column_stack([np.ones_like(units), units])]
+
+
+def _joined_counts(contents: list[list[np.ndarray]]) -> np.ndarray:
+    """The grams and the counts in a shard's packets."""
+    parts = (np.stack([np.cumsum(steps), counts]) for steps, counts in contents)
+    return np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
+
+
+def _packed_by_shard(
+    grams: Ragged, head_units: Lookup, shard_of: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, bytes]]:
+    """Each shard, the documents that need it, and their grams as codes for the distinct ones."""
+    if len(head_units):
+        codes, distinct = pd.factorize(grams.values)
+        in_head, units = head_units[distinct].T
+        rare = np.flatnonzero((in_head == 0)[codes])
+        tail = Ragged(grams.values[rare], np.searchsorted(rare, grams.bounds))
+        known = grams.sizes() - tail.sizes()
+        sums = np.add.reduceat(units[codes], grams.bounds[:-1])
+        yield _HEAD, np.arange(len(grams)), pack(known, known, sums)
+        grams = tail
     owners = grams.owners()
-    asked, askers, packets = [], [], []
-    for shard, places in grouped(shards):
+    for shard, places in grouped(shard_of(grams.values)):
         codes, distinct = pd.factorize(grams.values[places], sort=True)
         runs = run_bounds(owners[places])
-        asked.append(shard)
-        askers.append(owners[places[runs[:-1]]])
-        packets.append(pack(np.diff(distinct, prepend=0), codes.astype(np.int32), np.diff(runs)))
+        packet = pack(np.diff(distinct, prepend=0), codes.astype(np.int32), np.diff(runs))
+        yield shard, owners[places[runs[:-1]]], packet
+
+
+def _requests(
+    keys: pa.Array, packed: Iterator[tuple[int, np.ndarray, bytes]], lanes: np.ndarray
+) -> pa.RecordBatch:
+    shards, askers, packets = map(list, zip(*packed))
     offsets = bounds_of([*map(len, askers)]).astype(np.int32)
     return pa.record_batch(
         {
-            "lane": pa.array(lanes[asked], pa.int32()),
-            "shard": pa.array(asked, pa.int32()),
+            "lane": pa.array(lanes[shards], pa.int32()),
+            "shard": pa.array(shards, pa.int32()),
             "keys": pa.ListArray.from_arrays(offsets, keys.take(np.concatenate(askers))),
             "packet": packets,
         }
@@ -230,21 +273,18 @@ def _packets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
             yield shard.as_py(), keys.values if keys.is_valid else None, unpack(packet.as_py())
 
 
-def _partial_sums(
-    keys: pa.Array, shard: int, scorer: Scorer, distinct: np.ndarray, codes: Ragged
-) -> pa.RecordBatch:
-    log10_probs, counts = scorer(distinct)
-    units = np.rint(log10_probs * _UNITS_PER_ONE).astype(np.int64)
-    firsts = codes.bounds[:-1]
-    return pa.record_batch(
-        {
-            "key": keys,
-            "shard": np.full(len(keys), shard, np.int32),
-            "n_grams": codes.sizes(),
-            "n_known": np.add.reduceat((counts > 0)[codes.values], firsts, dtype=np.int64),
-            "units": np.add.reduceat(units[codes.values], firsts),
-        }
-    )
+def _answered(
+    scorer: Scorer, steps: np.ndarray, codes: np.ndarray, sizes: np.ndarray
+) -> list[np.ndarray]:
+    """The sums of each document in a request."""
+    log10_probs, counts = scorer(np.cumsum(steps))
+    firsts = bounds_of(sizes)[:-1]
+    known = np.add.reduceat((counts > 0)[codes], firsts, dtype=np.int64)
+    return [sizes, known, np.add.reduceat(_in_units(log10_probs)[codes], firsts)]
+
+
+def _in_units(log10_probs: np.ndarray) -> np.ndarray:
+    return np.rint(log10_probs * _UNITS_PER_ONE).astype(np.int64)
 
 
 def _totals(partial: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from karmalens.llm.blocks import (
     word_spans,
 )
 from karmalens.llm.frames import row_key, screened, stored
-from karmalens.llm.gram_counts import SHARD_GRAMS, CountModel, count_grams, score_by_join
+from karmalens.llm.gram_counts import SHARD_GRAMS, CountModel, count_grams, score
 from karmalens.llm.kneser_ney import FIRST_TOKEN, ORDER, train_kneser_ney
 
 MAX_TRAINING_DOCS = 200_000
@@ -71,7 +71,7 @@ def judge_quality(
     sample = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_docs)
     training = docs.join(F.broadcast(stored(sample, "training-ids")), "doc_id", "left_semi")
     model = train_style_model(training.where(~_is_held_out(row_key(docs))))
-    scores = stored(score_by_join(docs, model, shard_grams), "log-probabilities")
+    scores = stored(score(docs, model, shard_grams, head_grams=0), "log-probabilities")
     rows = docs.select("doc_id", "lang", row_key(docs).alias("key")).join(scores, "key")
     rows = stored(rows.withColumn("cost", -F.col("log10_prob") / F.col("n_grams")), "perplexities")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from karmalens.llm.blocks import Ragged
-from karmalens.llm.gram_counts import score, score_by_join
+from karmalens.llm.gram_counts import score
 from karmalens.llm.kneser_ney import END, FIRST_TOKEN, START, train_kneser_ney
 from karmalens.llm.ppm import train_ppm
 from karmalens.llm.unigram import train_unigram
@@ -56,7 +56,7 @@ def test_ppm_codes_as_the_textbook_does_whether_broadcast_or_sharded(spark, orde
     assert sum(probability((*context, s)) for s in [*range(256), "end"]) == pytest.approx(1)
     model = train_ppm(documents(spark, TRAINING), order)
     assert_scores(
-        score(documents(spark, SCORED), model, shard_grams),
+        score(documents(spark, SCORED), model, shard_grams, head_grams=shard_grams),
         lambda text: sum(
             math.log10(probability(gram)) for gram in padded_grams(text, order + 1, "start", "end")
         ),
@@ -65,13 +65,16 @@ def test_ppm_codes_as_the_textbook_does_whether_broadcast_or_sharded(spark, orde
 
 @pytest.mark.parametrize("shard_grams", [10**6, 50])
 def test_word_frequencies(spark, shard_grams):
-    counts = Counter(token for text in training_bytes() for token in [*text.lower().split(), None])
+    def tokens(text):
+        return [*text.lower().split(), None]
+
+    counts = Counter(token for text in training_bytes() for token in tokens(text))
     mass = counts.total() + 0.1 * (len(counts) + 1)
     model, total = train_unigram(documents(spark, TRAINING))
     assert total == counts.total()
     assert_scores(
-        score(documents(spark, SCORED), model, shard_grams),
-        lambda text: sum(math.log10((counts[t] + 0.1) / mass) for t in [*text.lower().split(), None]),
+        score(documents(spark, SCORED), model, shard_grams, head_grams=shard_grams),
+        lambda text: sum(math.log10((counts[token] + 0.1) / mass) for token in tokens(text)),
     )
 
 
@@ -105,17 +108,18 @@ def test_kneser_ney_follows_the_published_recursion(spark, order):
             return probability(gram[1:])
         count, discount = seen.get(gram[-1], 0), discounts[len(gram)]
         freed = sum(discount[min(other, 3)] for other in seen.values())
-        return (count - discount[min(count, 3)] + freed * probability(gram[1:])) / sum(seen.values())
+        own = count - discount[min(count, 3)]
+        return (own + freed * probability(gram[1:])) / sum(seen.values())
 
     context = grams_of(b"of the")[-1][:-1]
     assert sum(probability((*context, token)) for token in range(END, 259)) == pytest.approx(1)
     model = train_kneser_ney(documents(spark, TRAINING), tokens_of, 256 + FIRST_TOKEN, order)
     assert_scores(
-        score_by_join(documents(spark, SCORED), model, shard_grams=200),
+        score(documents(spark, SCORED), model, shard_grams=200, head_grams=0),
         lambda text: sum(math.log10(probability(gram)) for gram in grams_of(text)),
     )
 
 
 def test_an_untrained_byte_model_is_uniform(spark):
-    scores = score_by_join(documents(spark, SCORED), train_ppm(documents(spark, [])))
+    scores = score(documents(spark, SCORED), train_ppm(documents(spark, [])))
     assert_scores(scores, lambda text: -(len(text) + 1) * math.log10(257))
