@@ -27,6 +27,7 @@ from karmalens.session import shuffle_partitions, small_frame
 SHARD_GRAMS = 1_000_000
 HEAD_GRAMS = 1_000_000
 
+_MIN_SHARD_GRAMS = 50_000
 _PENDING_GRAMS = 2_000_000
 # Log probabilities are summed as whole numbers of this unit, so the order of sums cannot matter.
 _UNITS_PER_ONE = 2**32
@@ -116,7 +117,9 @@ def score(
     spark = docs.sparkSession
     grams_of, home_of, scorer_of = model.grams_of, model.home_of, model.scorer_of
     n_grams, head_count = _head_threshold(model.counts, head_grams)
-    n_shards = max(math.ceil(n_grams / shard_grams), 1)
+    # More shards mean more packets per document, and fewer mean more copies of each shard.
+    balanced = min(math.isqrt(shuffle_partitions(spark)), n_grams // _MIN_SHARD_GRAMS)
+    n_shards = max(math.ceil(n_grams / shard_grams), balanced, 1)
 
     def shard_of(grams: np.ndarray) -> np.ndarray:
         return scramble(home_of(grams)) % np.uint64(n_shards)
