@@ -18,7 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karmalens.llm.blocks import Ragged, bounds_of, grouped, run_bounds, scramble, text_blocks
+from karmalens.llm.blocks import (
+    HASH_BASE,
+    Ragged,
+    bounds_of,
+    grouped,
+    run_bounds,
+    scramble,
+    text_blocks,
+)
 from karmalens.llm.frames import ROW_KEY, row_key, stored, text_bytes
 from karmalens.llm.packets import pack, unpack
 from karmalens.session import shuffle_partitions, small_frame
@@ -61,13 +69,33 @@ class Lookup:
         self._index = pd.Index(keys)
         self._values = np.concatenate([values, np.zeros((1, *values.shape[1:]), values.dtype)])
 
-    def __len__(self) -> int:
-        return len(self._index)
-
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._values[self._index.get_indexer(keys)]
 
 
+class _Slots:
+    """Scores of some grams, each in the one slot that its hash names. A later gram wins a slot."""
+
+    def __init__(self, grams: np.ndarray, units: np.ndarray) -> None:
+        self._bits = len(grams).bit_length() + 1
+        winners = np.zeros(1 << self._bits, np.int32)
+        winners[self._slots(grams)] = np.arange(len(grams))
+        self._grams, self._units = grams[winners], units[winners]
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each gram's score, or 0 if it has no slot, and the places of those that have none."""
+        slots = self._slots(grams)
+        missing = np.flatnonzero(self._grams.take(slots) != grams)
+        units = self._units.take(slots)
+        units[missing] = 0
+        return units, missing
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        slots = grams.view(np.uint64) * np.uint64(HASH_BASE)
+        slots >>= np.uint64(64 - self._bits)
+        return slots.view(np.int64)
+
+
 def packed_grams(symbols: Ragged, size: int, bits: int, start: int, end: int) -> Ragged:
     """Each symbol, and a final ``end``, packed behind the ``size - 1`` symbols before it.
 
@@ -94,7 +122,8 @@ def count_grams(docs: DataFrame, grams_of: Grams) -> DataFrame:
         pending = []
         for batch in batches:
             for _, block in text_blocks(batch["text"]):
-                pending.append(pd.Series(grams_of(block).values).value_counts(sort=False))
+                grams, counts = np.unique(grams_of(block).values, return_counts=True)
+                pending.append(pd.Series(counts, grams))
                 if sum(map(len, pending)) > _PENDING_GRAMS:
                     yield merged(pending)
                     pending = []
@@ -132,9 +161,9 @@ def score(
         # The input partition picks the lanes, so a retried task sends to the same ones.
         task = TaskContext.get().partitionId()
         own_lanes = np.append(lanes[:-1] + task % np.diff(lanes), task % lanes[-1])
-        head_units = Lookup(*head.value)
+        slots = _Slots(*head.value) if head.value else None
         for keys, grams in _keyed_grams(batches, grams_of):
-            yield _requests(keys, _packed_by_shard(grams, head_units, shard_of), own_lanes)
+            yield _requests(keys, _packed_by_shard(grams, slots, shard_of), own_lanes)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, packets in groupby(_packets(batches), itemgetter(0)):
@@ -213,19 +242,19 @@ def _head_threshold(counts: DataFrame, head_grams: int) -> tuple[int, int | None
 def _head_scores(
     shards: DataFrame, scorer_of: Callable[..., Scorer], min_count: int | None
 ) -> list[np.ndarray]:
-    """The grams with at least this count, and for each a 1 and its score in units."""
+    """The grams with at least this count and their scores, the most frequent last; or nothing."""
 
     def score_frequent(shard: pa.Table) -> pa.Table:
-        grams, counts = _joined_counts([*map(unpack, shard["packet"].to_pylist())])
-        frequent = grams[counts >= min_count]
-        log10_probs, _ = scorer_of(grams, counts)(frequent)
-        return pa.table({"gram": frequent, "units": _in_units(log10_probs)})
+        table = _joined_counts([*map(unpack, shard["packet"].to_pylist())])
+        grams, counts = table[:, table[1] >= min_count]
+        log10_probs, _ = scorer_of(*table)(grams)
+        return pa.table({"gram": grams, "units": _in_units(log10_probs), "count": counts})
 
-    grams = units = np.zeros(0, np.int64)
-    if min_count is not None:
-        scored = shards.groupBy("shard").applyInArrow(score_frequent, "gram bigint, units bigint")
-        grams, units = (column.to_numpy() for column in scored.toArrow().columns)
-    return [grams, np.column_stack([np.ones_like(units), units])]
+    if min_count is None:
+        return []
+    ddl = "gram bigint, units bigint, count bigint"
+    head = shards.groupBy("shard").applyInArrow(score_frequent, ddl).toArrow().sort_by("count")
+    return [head["gram"].to_numpy(), head["units"].to_numpy()]
 
 
 def _joined_counts(contents: list[list[np.ndarray]]) -> np.ndarray:
@@ -235,16 +264,14 @@ def _joined_counts(contents: list[list[np.ndarray]]) -> np.ndarray:
 
 
 def _packed_by_shard(
-    grams: Ragged, head_units: Lookup, shard_of: Callable[[np.ndarray], np.ndarray]
+    grams: Ragged, head: _Slots | None, shard_of: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, np.ndarray, bytes]]:
     """Each shard, the documents that need it, and their grams as codes for the distinct ones."""
-    if len(head_units):
-        codes, distinct = pd.factorize(grams.values)
-        in_head, units = head_units[distinct].T
-        rare = np.flatnonzero((in_head == 0)[codes])
+    if head:
+        units, rare = head.find(grams.values)
         tail = Ragged(grams.values[rare], np.searchsorted(rare, grams.bounds))
         known = grams.sizes() - tail.sizes()
-        sums = np.add.reduceat(units[codes], grams.bounds[:-1])
+        sums = np.add.reduceat(units, grams.bounds[:-1])
         yield _HEAD, np.arange(len(grams)), pack(known, known, sums)
         grams = tail
     owners = grams.owners()
