@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
 from karmalens.llm.blocks import (
@@ -17,6 +18,7 @@ from karmalens.llm.blocks import (
     PrefixHashes,
     Ragged,
     bounds_of,
+    grouped,
     is_shared,
     places_in_runs,
     powers,
@@ -28,6 +30,8 @@ from karmalens.llm.suffix_sort import Suffixes
 
 _ANCHOR_BYTES = 12
 _WINDOWS_AT_ONCE = 1 << 17
+_SORTED_BYTES = 1 << 19
+_MAX_OWN_COPIES = 256
 _NO_ANCHOR = np.iinfo(np.uint32).max
 
 
@@ -130,19 +134,51 @@ class Windows:
         return Segments(np.cumsum(steps), variant, start, size, anchor, spread, text)
 
     def settle_copies(self, segments: Segments) -> tuple[Segments, Spans]:
-        """Take out the segments that an earlier document has whole; it stands in for them."""
+        """Take out the segments that an earlier document has whole; it stands in for them.
+
+        Of a segment that one document repeats very often, only one goes on. An empty span then
+        says that the document's findings must be ``echoed``.
+        """
         openings = segments.digests(np.arange(len(segments.size)), 0, self.anchor_length)
-        rows = np.flatnonzero(is_shared(openings + segments.size.astype(np.uint64)))
-        starts, sizes = np.arange(len(rows)) * self.width, segments.size[rows].astype(np.int64)
-        suffixes = Suffixes(segments.text[rows].ravel(), starts, sizes)
-        copied = np.zeros(len(segments.size), bool)
-        copied[rows] = suffixes.with_earlier_twin(segments.doc_id[rows])
-        doc_id, variant, start, size, *_ = segments.take(np.flatnonzero(copied))
-        return segments.take(np.flatnonzero(~copied)), Spans(doc_id, variant, start, start + size)
-
-    def repeated(self, segments: Segments) -> Spans:
+        kinds = scramble(openings + segments.size.astype(np.uint64))
+        copied, labels = np.zeros(len(kinds), bool), np.arange(len(kinds))
+        for rows in self._in_parts(is_shared(kinds), kinds):
+            starts, sizes = np.arange(len(rows)) * self.width, segments.size[rows].astype(np.int64)
+            suffixes = Suffixes(segments.text[rows].ravel(), starts, sizes)
+            copied[rows] = suffixes.with_earlier_twin(segments.doc_id[rows])
+            labels[rows] = rows[suffixes.labels]
+        crowded = ~copied & (np.bincount(labels, ~copied)[labels] > _MAX_OWN_COPIES)
+        surplus = crowded.copy()
+        surplus[crowded] = pd.DataFrame({0: labels, 1: segments.variant})[crowded].duplicated()
+
+        reported = np.flatnonzero(copied | crowded & ~surplus)
+        doc_id, variant, start, size, *_ = segments.take(reported)
+        spans = Spans(doc_id, variant, start, start + size * copied[reported])
+        return segments.take(np.flatnonzero(~(copied | surplus))), spans
+
+    def echoed(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The starts of all windows of a text that equal a window in one of the given runs."""
+        count = len(text) - self.length + 1
+        entered = np.bincount(starts, minlength=count + 1)
+        left = np.bincount(ends - self.length + 1, minlength=count + 1)
+        outside = np.cumsum(entered - left)[:count] == 0
+        content, lengths = np.frombuffer(text, np.uint8), np.broadcast_to(self.length, count)
+        windows = Suffixes(content, np.arange(count), lengths)
+        return np.flatnonzero(~outside | windows.with_earlier_twin(outside.view(np.int8)))
+
+    def repeated(self, segments: Segments) -> Iterator[Spans]:
         """The runs of windows that a segment of an earlier document also has."""
-        segments = segments.take(np.flatnonzero(self._has_company(segments)))
+        for rows in self._in_parts(self._has_company(segments), scramble(self.routes(segments))):
+            yield self._repeated_windows(segments.take(rows))
+
+    def _in_parts(self, chosen: np.ndarray, kinds: np.ndarray) -> Iterator[np.ndarray]:
+        """The chosen rows, in parts that keep each kind together and whose hashes fit a cache."""
+        rows = np.flatnonzero(chosen)
+        parts = len(rows) * self.width // _SORTED_BYTES + 1
+        for _, members in grouped(kinds[rows] % np.uint64(parts)):
+            yield rows[members]
+
+    def _repeated_windows(self, segments: Segments) -> Spans:
         counts = segments.size.astype(np.int64) - self.length + 1
         rows, offsets = np.repeat(np.arange(len(counts)), counts), places_in_runs(bounds_of(counts))
         starts, lengths = rows * self.width + offsets, np.full(len(rows), self.length)

@@ -70,16 +70,18 @@ def remove_repeats(
     texts = docs.select(row_key(docs).alias("key"), text_bytes(docs)).select("key.*", "text")
     if most_rows == 1:
         # Unique ids need no variant, and a constant costs nothing in the packets.
-        texts = texts.withColumn("variant", F.lit(0).cast("bigint"))
+        distinct = texts = texts.withColumn("variant", F.lit(0).cast("bigint"))
+    else:
+        distinct = texts.dropDuplicates(["doc_id", "variant"])
 
-    n_buckets = math.ceil((total_bytes or 0) / bucket_bytes)
-    spans = _repeated_spans(texts.dropna(), Windows(min_bytes), n_buckets, bucket_bytes, fan_out)
+    windows, n_buckets = Windows(min_bytes), math.ceil((total_bytes or 0) / bucket_bytes)
+    spans = _repeated_spans(distinct.dropna(), windows, n_buckets, bucket_bytes, fan_out)
     span = F.shiftleft("start", 32) + F.col("end")
     listed = spans.groupBy("doc_id", "variant").agg(F.collect_list(span).alias("found"))
     joined = texts.join(stored(listed, "spans"), ["doc_id", "variant"], "left")
     n_bytes = F.length("text").cast("bigint").alias("n_bytes")
-    cut = joined.select("doc_id", n_bytes, _cut(F.col("text"), F.col("found")).alias("cut"))
-    return cut.select("doc_id", "n_bytes", "cut.*")
+    cut = _cut(F.col("text"), F.col("found"), windows).alias("cut")
+    return joined.select("doc_id", n_bytes, cut).select("doc_id", "n_bytes", "cut.*")
 
 
 def _repeated_spans(
@@ -99,7 +101,8 @@ def _repeated_spans(
         lanes = math.ceil(tasks / fan**level)
         deal = partial(_deal, read=read, windows=windows, n_buckets=fan**level, lanes=lanes)
         packets = rows.mapInArrow(deal, from_arrow_schema(_PACKETS))
-        rows = packets.repartition("bucket", "lane")
+        task = F.pmod(F.col("bucket") * lanes + F.col("lane"), tasks).cast("int")
+        rows = packets.repartitionById(tasks, task)
         rows = rows.sortWithinPartitions("bucket", F.xxhash64("packet"))
         read = partial(_open_packets, windows=windows)
     return rows.mapInArrow(partial(_search_buckets, windows=windows), from_arrow_schema(_SPANS))
@@ -183,7 +186,8 @@ def _search(bucket: Iterable[Segments], windows: Windows) -> Iterator[Spans]:
         rest, spans = windows.settle_copies(Segments.joined([*held, group]))
         held = [rest]
         yield spans
-    yield from map(windows.repeated, held)
+    for rest in held:
+        yield from windows.repeated(rest)
 
 
 def _in_groups(parts: Iterable[Segments]) -> Iterator[Segments]:
@@ -198,13 +202,18 @@ def _in_groups(parts: Iterable[Segments]) -> Iterator[Segments]:
         yield Segments.joined(pending)
 
 
-def _cut(text: Column, found: Column) -> Column:
+def _cut(text: Column, found: Column, windows: Windows) -> Column:
     """Merge a text's spans, each packed as start and end in one number, and cut them out."""
 
     def cut_one(content: bytes, packed: pa.ListScalar) -> tuple[list[tuple[int, int]], bytes]:
         if not packed.is_valid:
             return [], content
         starts, ends = np.divmod(np.sort(packed.values.to_numpy()), 1 << 32)
+        if not (filled := ends > starts).any():
+            return [], content
+        if not filled.all():
+            starts = windows.echoed(content, starts[filled], ends[filled])
+            ends = starts + windows.length
         ends = np.maximum.accumulate(ends)
         gaps = starts[1:] > ends[:-1]
         starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()

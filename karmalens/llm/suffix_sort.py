@@ -6,6 +6,7 @@ by byte, so a hash collision can cost time but never change an answer.
 """
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -36,13 +37,19 @@ class Suffixes:
         self._text = np.pad(text, (0, self._longest))
         self._hashes = PrefixHashes(text, base)
 
+    @cached_property
+    def labels(self) -> np.ndarray:
+        """For each suffix, the number of one suffix that stands for all equal ones."""
+        order, opens_run = self.sorted_in_buckets(int(self._lengths.min(initial=_HEAD_BYTES)))
+        labels = np.arange(len(self._starts))
+        labels[order] = order[opens_run][np.cumsum(opens_run) - 1]
+        return labels
+
     def with_earlier_twin(self, owners: np.ndarray) -> np.ndarray:
         """Which suffixes equal one that has a smaller owner."""
-        order, opens_run = self.sorted_in_buckets(int(self._lengths.min(initial=_HEAD_BYTES)))
-        earliest = np.minimum.reduceat(owners[order], np.flatnonzero(opens_run))
-        found = np.zeros(len(owners), bool)
-        found[order] = owners[order] > earliest[np.cumsum(opens_run) - 1]
-        return found
+        earliest = owners.copy()
+        np.minimum.at(earliest, self.labels, owners)
+        return owners > earliest[self.labels]
 
     def sorted_in_buckets(self, head: int) -> tuple[np.ndarray, np.ndarray]:
         """The suffix array, bucketed by the first ``head`` bytes, and where its entries change.

@@ -38,7 +38,8 @@ def by_dictionary(rows, length):
 @given(st.lists(st.integers(0, 2), min_size=1, max_size=70).map(bytes), st.integers(1, 12))
 def test_suffixes_sort_as_bytes_do_even_if_hashes_collide(base, text, limit):
     starts = np.arange(len(text))
-    suffixes = Suffixes(np.frombuffer(text, np.uint8), starts, np.minimum(starts[::-1] + 1, limit), base)
+    lengths = np.minimum(len(text) - starts, limit)
+    suffixes = Suffixes(np.frombuffer(text, np.uint8), starts, lengths, base)
     plain = [text[start : start + limit] for start in starts]
     if len(text) > 1:
         order, _ = suffixes.sorted_in_buckets(head=0)
@@ -74,6 +75,13 @@ def test_very_long_texts(spark):
     assert_rows(remove_repeats(documents(spark, rows)), by_dictionary(rows, 50))
 
 
+def test_findings_reach_every_repeat_inside_a_monotonous_text(spark):
+    refrain = prose(8, 30) + "\n"
+    rows = [(0, refrain[20:90]), (1, refrain * 3000), (1, "~" + refrain * 900), (2, "ab" * 9000)]
+    rows += [(3, refrain * 400 + "ba" * 700)]
+    assert_rows(remove_repeats(documents(spark, rows)), by_dictionary(rows, 50))
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert_rows(remove_repeats(documents(spark, rows)), by_dictionary(rows, 50))
