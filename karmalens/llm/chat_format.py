@@ -166,7 +166,7 @@ def _with_states(turns: DataFrame) -> DataFrame:
         "conv_id",
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-        F.struct("conv_id", F.floor(F.col("turn") / STRETCH_TURNS).alias("number")).alias("stretch"),
+        F.struct("conv_id", F.expr(f"turn div {STRETCH_TURNS} AS number")).alias("stretch"),
     )
     stretches = rows.select("stretch", "turn", "role").groupBy("stretch").agg(
         F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("last_role")

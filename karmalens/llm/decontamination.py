@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, even after small edits.
 
-An item that may have ``k`` edits is cut into ``k + 1`` pieces, of which any match leaves one intact.
-Exact hits of pieces give the places to look, and Myers' bit-parallel algorithm measures the edit
-distance there. The unit is the word: a run of letters and digits, with case folded. Items are
+An item that may have ``k`` edits is cut into ``k + 1`` pieces, of which any match leaves one
+intact. Exact hits of pieces give the places to look, and Myers' bit-parallel algorithm measures the
+edit distance there. The unit is the word: a run of letters and digits, with case folded. Items are
 broadcast in portions of bounded size, so documents are never shuffled.
 """
 

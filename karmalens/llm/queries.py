@@ -89,7 +89,7 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a byte model, beside a word-frequency baseline.
 
-    Both learn from all documents but a tenth, chosen by a checksum of the id, and those without one.
+    A tenth of the ids, chosen by checksum, is held out from both, and so are rows without an id.
     """
     docs = Corpus(spark, data_dir).documents()
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))

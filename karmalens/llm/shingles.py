@@ -1,5 +1,6 @@
 """Word shingles inside a task: Order MinHash sketches and banded alignment."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from karmalens.llm.blocks import (
 )
 
 _BAND_ROWS = 1024
+_NARROW_BAND = 256
 # Only shingles under a bar that lets this many through per pick, on average, are sorted.
 _SHORTLIST_PER_PICK = 4
 
@@ -76,9 +78,17 @@ class Likeness:
     def aligns(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two shingle sequences reach the threshold."""
         needed = int(self.matches_needed(len(first) + len(second)))
-        if needed > min(len(first), len(second)):
+        shorter = min(len(first), len(second))
+        if needed > shorter:
             return False
-        return banded_matches(first.tolist(), second.tolist(), needed) >= needed
+        rows, columns = first.tolist(), second.tolist()
+        if shorter - needed > _NARROW_BAND:
+            # The full band of long texts is costly, and seldom needed to accept or to reject them.
+            if banded_matches(rows, columns, shorter - _NARROW_BAND) >= needed:
+                return True
+            if (Counter(rows) & Counter(columns)).total() < needed:
+                return False
+        return banded_matches(rows, columns, needed) >= needed
 
     def _lowest(
         self, ranks: np.ndarray, bars: np.ndarray, owners: np.ndarray, shingles: Ragged

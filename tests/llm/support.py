@@ -38,7 +38,8 @@ def prose(seed, count):
 
 def sample_rows(data_dir, table, *columns):
     """Some columns of a sample table, as tuples."""
-    return [*zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values())]
+    chosen = pq.read_table(f"{data_dir}/{table}.parquet").select(columns)
+    return [*zip(*chosen.to_pydict().values())]
 
 
 def last_distances(pattern, text, free_start):

@@ -7,7 +7,14 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from karmalens.llm.blocks import ALPHANUMERIC, NON_SPACE, PrefixHashes, Ragged, text_blocks, word_spans
+from karmalens.llm.blocks import (
+    ALPHANUMERIC,
+    NON_SPACE,
+    PrefixHashes,
+    Ragged,
+    text_blocks,
+    word_spans,
+)
 from karmalens.llm.packets import pack, unpack
 
 TEXTS = st.lists(st.binary(max_size=20), max_size=8)
@@ -43,6 +50,6 @@ def test_a_slice_hashes_alike_wherever_it_stands():
 
 
 def test_packets_round_trip():
-    arrays = [np.array([-(2**63), 7]), np.zeros(0, np.int16), np.array([True, False]), np.arange(9)[::2]]
+    arrays = [np.array([-(2**63), 7]), np.zeros(0, np.int16), np.ones(2, bool), np.arange(9)[::2]]
     restored = unpack(pack(*arrays))
     assert [(a.dtype, a.tolist()) for a in restored] == [(a.dtype, a.tolist()) for a in arrays]

@@ -51,7 +51,8 @@ def test_every_item_within_its_budget_is_found(spark, portion_bytes):
 def test_case_and_punctuation_hide_nothing_and_blank_items_match_nothing(spark):
     question = "Wie groß ist die Fläche?"
     benchmark = item_frame(spark, [(None, question), (None, question), (1, None), (2, "?!")])
-    texts = [prose(1, 100_000) + " WIE GROSS\nist, die FLÄCHE", None, "", "wie groß", "ist die Fläche"]
+    leaking = prose(1, 100_000) + " WIE GROSS\nist, die FLÄCHE"
+    texts = [leaking, None, "", "wie groß", "ist die Fläche"]
     clean = drop_contaminated(documents(spark, texts), benchmark)
     assert_rows(clean.select("doc_id"), [(1,), (2,), (3,), (4,)])
     assert "Exchange" not in physical_plan(clean)

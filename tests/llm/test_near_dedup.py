@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -62,6 +63,14 @@ def test_the_band_holds_every_good_alignment(a, b, data):
     assert found == best if best >= needed else found < needed
 
 
+def test_long_texts_are_judged_exactly_at_the_threshold():
+    base, other = np.arange(20_000), -np.arange(1, 6000)
+    assert NEAR_COPIES.aligns(base, np.append(other[:5000], base))
+    assert not NEAR_COPIES.aligns(base, np.append(other[:5001], base))
+    assert not NEAR_COPIES.aligns(base, np.roll(base, 5000))
+    assert NEAR_COPIES.aligns(np.zeros(300_000, int), np.zeros(300_007, int))
+
+
 def test_sketches_notice_order_and_repetition_but_not_their_block():
     a, b = prose(1, 900), prose(2, 900)
     texts = [f"{a} {b}", f"{b} {a}", f"{a} {b} " * 4, "", f"{a} {b} and more"]
@@ -96,14 +105,14 @@ def test_no_link_inside_a_bucket_is_lost_when_there_is_no_second_chance(spark, n
 def test_one_row_stays_of_each_class_of_odd_rows(spark):
     long, short = prose(5, 30_000), prose(6, 80)
     rows = [(5, long), (4, "Preface. " + long), (3, None), (2, " "), (8, "Two words"), (8, "Other")]
-    rows += [(None, short), (9, short + " end"), (9, short + " end"), (None, "no id"), (7, "two  words")]
+    rows += [(None, short), *[(9, short + " end")] * 2, (None, "no id"), (7, "two  words")]
     kept = drop_near_duplicates(documents(spark, rows)).select("doc_id")
     assert_rows(kept, [(4,), (2,), (7,), (8,), (9,), (None,)])
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(1).sample(range(100), 100)
-    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(200, 300)), (900, 900)]
+    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(200, 800)), (900, 900)]
     found = connected_components(small_frame(spark, links, "a bigint, b bigint"))
     expected = smallest_in_component({node for link in links for node in link}, links)
     assert_rows(found, [(node, root) for node, root in expected.items() if node != root])

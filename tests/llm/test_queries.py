@@ -109,10 +109,11 @@ def test_the_word_baseline(spark, corpus_dir):
     ]
     counts = Counter(token for _, held_out, tokens in rows if not held_out for token in tokens)
     total = counts.total()
+    mass = total + 0.1 * (len(counts) + 1)
     expected = []
     for doc_id, held_out, tokens in rows:
         known = sum(token in counts for token in tokens)
-        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens)
+        base = sum(math.log10((counts[token] + 0.1) / mass) for token in tokens)
         expected.append((doc_id, held_out, len(tokens), known, total, base))
     scores = queries.language_model_scores(spark, corpus_dir)
     assert_rows(scores.drop("score", "bits_per_symbol"), expected)
