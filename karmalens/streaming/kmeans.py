@@ -3,8 +3,8 @@
 Each centroid is a weighted mean of the feature vectors that were assigned to it. A vector's
 weight halves with every half-life between its ``updated_at`` and the newest update seen, so a late
 update counts for as little as it would have if it had come on time. The users of the starting fit
-are as old as the oldest update. Every update counts once, so no weight depends on redeliveries or on
-the cut into batches. An update joins the centroid that is nearer when its batch begins.
+are as old as the oldest update. Every update counts once, so no weight depends on redeliveries or
+on the cut into batches. An update joins the centroid that is nearer when its batch begins.
 """
 
 from dataclasses import asdict, dataclass, replace
