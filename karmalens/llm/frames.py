@@ -14,6 +14,7 @@ _BITMAP_WORD_BITS = 21
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -36,8 +37,8 @@ def row_key(docs: DataFrame) -> Column:
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
-    Skewed joins on the way are split. Their shuffle files are released as soon as the table is
-    whole, so a job's peak disk is that of its largest step and not the sum of all steps.
+    On the way, skewed joins are split and Python workers get small batches. Shuffle files are
+    released as soon as the table is whole, so a job's peak disk is that of its largest step.
     """
     with overridden(rows.sparkSession, _STORE_SETTINGS):
         return materialize(rows, name)
