@@ -34,6 +34,8 @@ MARGIN = 3.0
 
 _HELD_OUT_ONE_IN = 5
 _MIN_HELD_OUT_DOCS = 10
+# In powers of ten: the cost of a word that comes once in ten thousand times.
+_FORGIVEN_COST = 4
 
 _BYTE_KINDS = (string.ascii_uppercase, string.digits, ".", ",", string.punctuation)
 _LENGTH_STEPS = (2, 5, 9)
@@ -62,7 +64,8 @@ def judge_quality(
     A fifth of the texts whose ``doc_id`` is in ``trusted`` is held out. The model learns from the
     others, among at most ``max_training_docs`` ids drawn by hash. A language's threshold is
     ``margin`` times the ``quantile`` of the perplexities of all its held-out documents, so no fixed
-    share of the corpus is rejected. Null is a language like any other.
+    share of the corpus is rejected. Null is a language like any other. Each text is also forgiven
+    one very unlikely word, which saves those that are too short to be judged reliably.
 
     A language with fewer than ten held-out documents takes the threshold of all languages together.
     With none at all, the threshold is null and only texts without words are rejected, which they
@@ -83,14 +86,14 @@ def judge_quality(
         F.when(F.count("*") >= _MIN_HELD_OUT_DOCS, limit).alias("limit")
     )
     judged = rows.join(stored(limits, "limits"), F.expr("lang <=> limit_lang"), "left")
-    perplexity = F.pow(10, "cost")
     threshold = F.coalesce("limit", F.lit(pooled))
-    kept = (F.col("n_grams") > 1) & F.coalesce(perplexity <= threshold, F.lit(True))
+    lenient = F.pow(10, F.col("cost") - _FORGIVEN_COST / F.col("n_grams"))
+    kept = (F.col("n_grams") > 1) & F.coalesce(lenient <= threshold, F.lit(True))
     return judged.select(
         "doc_id",
         "lang",
         (F.col("n_grams") - 1).alias("n_words"),
-        perplexity.alias("perplexity"),
+        F.pow(10, "cost").alias("perplexity"),
         threshold.alias("threshold"),
         kept.alias("kept"),
         "key",

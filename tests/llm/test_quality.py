@@ -25,6 +25,7 @@ def test_each_language_has_its_own_threshold_and_junk_goes(spark):
     junk = [" | ".join(words), "!! ".join(words).upper(), "the " * 200, None, " \n"]
     rows = [(n, prose(n, 200 if n % 2 else 20), "long" if n % 2 else None) for n in range(300)]
     rows += [(None, prose(400, 200), "rare"), (401, prose(401, 100_000), "long"), rows[0]]
+    rows += [(402, "It is that of.", "long")]
     docs = documents(spark, rows + [(500 + n, text, "long") for n, text in enumerate(junk)])
     trusted = spark.range(280).toDF("doc_id")
     verdicts = judge_quality(docs, trusted, max_training_docs=200, shard_grams=2000)
