@@ -77,8 +77,8 @@ def _batches(log: FileLog, dump_dir: str, batch_bytes: int) -> Iterator[list[Row
     listing = list_files(log.spark, dump_dir)
     listing = listing.withColumn("name", dump_file_name(log.spark, dump_dir, F.col("path")))
     pending = listing.join(log.unread(listing).select("name"), "name", "left_semi")
-    batch, size = [], 0
-    for _, parts in groupby(sorted(pending.collect()), attrgetter("name")):
+    batch, size, name = [], 0, attrgetter("name")
+    for _, parts in groupby(sorted(pending.collect(), key=name), name):
         for part in parts:
             batch.append(part)
             size += part.length

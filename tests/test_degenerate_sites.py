@@ -1,12 +1,14 @@
-"""Sites with no rows, or with measures that never vary."""
+"""Sites with no rows, with measures that never vary, or with values that fit nowhere."""
 
 from datetime import datetime
 
 import pytest
 
 from karmalens.operators.statistics import correlations
+from karmalens.plans.export import export_site
 from karmalens.queries import activity, dumps, estimates, jobs, learning, profiles, refresh, streams
-from tests.support import assert_rows, feature_frame, write_site
+from karmalens.sources.site import Site
+from tests.support import assert_rows, feature_frame, read_folder, write_site
 
 END_OF_TIME = datetime(9999, 12, 31)
 
@@ -61,3 +63,11 @@ def test_a_constant_measure_has_no_correlation(spark):
     defined = correlations(features).where("correlation IS NOT NULL").drop("covariance")
     pairs = [("post_ratio", "post_ratio"), ("post_ratio", "score"), ("score", "score")]
     assert_rows(defined, [(*pair, 1.0) for pair in pairs])
+
+
+def test_a_badge_name_that_would_break_its_line_is_set_aside(spark, tmp_path):
+    awards = [(1, 5, "Guru", None, END_OF_TIME), (2, 5, "two\nlines", None, END_OF_TIME)]
+    export_site(Site(spark, write_site(tmp_path, badge_awards=awards)), f"{tmp_path}/out")
+    assert read_folder(tmp_path / "out/name_counts") == ['(UserId="5" Name="Guru" ,1)']
+    set_aside = spark.read.parquet(f"{tmp_path}/out/quarantine/name_counts")
+    assert_rows(set_aside, [(5, "two\nlines", 1, "line_feed_in_name")])
