@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 BLOCK_BYTES = 2 << 20
@@ -171,8 +170,3 @@ def grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
     for start, end in pairwise(run_bounds(keys[order]).tolist()):
         yield int(keys[order[start]]), order[start:end]
-
-
-def is_shared(keys: np.ndarray) -> np.ndarray:
-    """Which keys occur more than once."""
-    return pd.Index(keys).duplicated(keep=False)

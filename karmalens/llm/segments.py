@@ -19,7 +19,6 @@ from karmalens.llm.blocks import (
     Ragged,
     bounds_of,
     grouped,
-    is_shared,
     places_in_runs,
     powers,
     run_bounds,
@@ -142,7 +141,7 @@ class Windows:
         openings = segments.digests(np.arange(len(segments.size)), 0, self.anchor_length)
         kinds = scramble(openings + segments.size.astype(np.uint64))
         copied, labels = np.zeros(len(kinds), bool), np.arange(len(kinds))
-        for rows in self._in_parts(is_shared(kinds), kinds):
+        for rows in self._in_parts(_is_contested(kinds, segments.doc_id), kinds):
             starts, sizes = np.arange(len(rows)) * self.width, segments.size[rows].astype(np.int64)
             suffixes = Suffixes(segments.text[rows].ravel(), starts, sizes)
             copied[rows] = suffixes.with_earlier_twin(segments.doc_id[rows])
@@ -221,7 +220,7 @@ class Windows:
         return np.arange(self.width, dtype=sizes.dtype) < sizes[:, None]
 
     def _has_company(self, segments: Segments) -> np.ndarray:
-        """Which segments agree with another for half a window on one side of the anchor.
+        """Which segments agree with another document for half a window on one side of the anchor.
 
         Every window reaches that far on some side, so no other segment can hold a repeat.
         """
@@ -230,5 +229,16 @@ class Windows:
         company = np.zeros(len(segments.size), bool)
         for offsets in (segments.anchor - reach, segments.anchor):
             rows = np.flatnonzero((offsets >= 0) & (offsets + flank <= segments.size))
-            company[rows] |= is_shared(segments.digests(rows, offsets[rows], flank))
+            flanks = segments.digests(rows, offsets[rows], flank)
+            company[rows] |= _is_contested(flanks, segments.doc_id[rows])
         return company
+
+
+def _is_contested(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Which keys occur in several documents, or very often in one."""
+    codes, distinct = pd.factorize(keys)
+    some_holder = np.empty(len(distinct), doc_ids.dtype)
+    some_holder[codes] = doc_ids
+    contested = np.bincount(codes) > _MAX_OWN_COPIES
+    contested[codes[doc_ids != some_holder[codes]]] = True
+    return contested[codes]

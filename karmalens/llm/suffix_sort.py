@@ -9,16 +9,10 @@ from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from karmalens.llm.blocks import (
-    HASH_BASE,
-    PrefixHashes,
-    bounds_of,
-    is_shared,
-    places_in_runs,
-    run_bounds,
-)
+from karmalens.llm.blocks import HASH_BASE, PrefixHashes, bounds_of, places_in_runs, run_bounds
 
 _HEAD_BYTES = 32
 _VERIFIED_AT_ONCE = 1 << 15
@@ -57,7 +51,7 @@ class Suffixes:
         A suffix that is alone in its bucket has no equal, and is left out.
         """
         heads = self._hashes.between(self._starts, self._starts + head)
-        order = np.flatnonzero(is_shared(heads))
+        order = np.flatnonzero(pd.Index(heads).duplicated(keep=False))
         order = order[np.argsort(heads[order])]
         buckets = run_bounds(heads[order])
         inner = np.flatnonzero(places_in_runs(buckets))
