@@ -3,88 +3,130 @@
 Every document draws a number by hashing. A source is taken whole as often as its target allows,
 and once more for the documents whose draw is below a threshold. That threshold comes from a
 histogram of words by source and leading bits of the draw: only the bucket in which the budget runs
-out is refined. Documents are neither sorted nor shuffled, and the mix for a smaller budget is
-always part of the mix for a larger one.
+out is refined. Documents are never sorted, and the mix for a smaller budget is always part of the
+mix for a larger one.
+
+Weights, targets and thresholds are tables, so a source may be as fine as a web domain. While those
+tables fit a broadcast, no document is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
-from itertools import cycle
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from karmalens.llm.frames import stored, whole_text
+from karmalens.operators.joins import lookup, lookup_wide
+from karmalens.operators.unions import stack
 from karmalens.session import small_frame
 
-Source = str | None
+Weights = Mapping[str | None, float] | DataFrame
 
 MAX_EPOCHS = 3
-# One row per source is collected and broadcast.
-MAX_SOURCES = 1_000_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _DRAW_BITS = 60
 _BUCKET_BITS = 12
+# Weights are added as decimals, so the order of a sum cannot change a target.
+_WEIGHT_TYPE = "decimal(38, 18)"
 
 
 def plan_mix(
     docs: DataFrame,
-    weights: Mapping[Source, float],
+    weights: Weights,
     share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
 ) -> DataFrame:
     """How often each row goes into a mix of ``share`` times all words.
 
+    ``weights`` is a mapping, or a table of ``source`` and ``weight`` whose rows for one source add
+    up. Null is a source like any other, and one with no weight or a null one gets nothing.
+
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target`` and
     ``copies``. Documents are taken whole, so a source misses its target by at most half a document
-    and half a word. Null is a source like any other, and one without a weight gets nothing. Null
-    and empty texts have size 0. Rows equal in id and text count as one draw and share its fate.
+    and half a word. Null and empty texts have size 0. Rows equal in id and text count as one draw
+    and share its fate.
     """
     sized = _sized(docs, seed)
-    quotas = _quotas(sized, weights, share, max_epochs)
-    planned = sized.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")))
+    planned = lookup(sized, "origin", _quotas(sized, weights, share, max_epochs))
     return planned.select("doc_id", "source", "size", "source_size", "target", _copies())
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[Source, float],
+    weights: Weights,
     share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
 ) -> DataFrame:
     """Each row as often as ``plan_mix`` says, numbered from 1 in a new or replaced ``epoch``."""
     quotas = _quotas(_sized(docs, seed), weights, share, max_epochs)
-    rows = docs.select(F.struct("*").alias("row"), _draw(docs, seed))
-    planned = rows.join(quotas, F.col("row.source").eqNullSafe(F.col("quota_source")))
+    rows = docs.select(F.struct("*").alias("row"), _origin(), _draw(docs, seed))
+    planned = lookup_wide(rows, "origin", quotas)
     repeats = F.posexplode(F.array_repeat(F.lit(0), _copies())).alias("earlier", "unused")
     numbered = F.col("row").withField("epoch", F.col("earlier") + 1).alias("row")
     return planned.select("row", repeats).select(numbered).select("row.*")
 
 
-def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[Source, float]:
-    """Deal a repeating pattern of weights to the sources, by code point and with null last."""
-    sources = [source for (source,) in _per_source(docs.select("source").distinct())]
-    return dict(zip(sorted(sources, key=lambda name: (name is None, name)), cycle(pattern)))
+def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Each ``source`` with a ``weight`` from a repeating pattern, by code point and with null last.
 
-
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: Fraction, max_epochs: int
-) -> dict[Source, Fraction]:
-    """Share a budget by weight. What exceeds ``max_epochs`` times a source goes to the others."""
-    if any(weight < 0 for weight in weights.values()) or budget < 0:
-        raise ValueError("weights and budget must not be negative")
-    wanted = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    weight_left = sum(wanted.values())
-    for source in sorted(wanted, key=lambda name: sizes[name] / wanted[name]):
-        fair = budget * wanted[source] / weight_left
-        targets[source] = min(fair, Fraction(max_epochs * sizes[source]))
-        budget -= targets[source]
-        weight_left -= wanted[source]
-    return targets
+    Sources are numbered within sorted ranges, so only one count per range is gathered.
+    """
+    in_order = F.asc_nulls_last("source")
+    ranged = docs.select("source").distinct().repartitionByRange(in_order)
+    ranged = stored(ranged.withColumn("range", F.spark_partition_id()), "sources")
+    counts = dict(sorted(ranged.groupBy("range").count().collect()))
+    starts = zip(counts, accumulate(counts.values(), initial=0))
+    offsets = small_frame(docs.sparkSession, starts, "range int, earlier bigint")
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(in_order))
+    weight = F.get(F.lit([*map(float, pattern)]), ((place - 1) % len(pattern)).cast("int"))
+    return ranged.join(F.broadcast(offsets), "range").select("source", weight.alias("weight"))
+
+
+def capped_targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+    """From rows of ``source`` and ``size``, each ``source``, its ``source_size`` and ``target``.
+
+    The sources divide ``share`` times all words by weight. What exceeds ``max_epochs`` times a
+    source goes to the others.
+    """
+    if not isinstance(weights, DataFrame):
+        weights = small_frame(sizes.sparkSession, weights.items(), "source string, weight double")
+    weighed = weights.select("source", F.col("weight").cast(_WEIGHT_TYPE))
+    totals = (
+        sizes.select("source", "size")
+        .unionByName(weighed, allowMissingColumns=True)
+        .groupBy("source")
+        .agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight"))
+    )
+    sources = stored(totals.fillna(0), "source-sizes")
+    cap, weight = F.col("source_size") * max_epochs, F.col("weight")
+
+    # Each pass shares what the full sources leave among the others, until no more of them fill up.
+    words_per_weight, full_before = 0.0, None
+    while True:
+        is_full = cap <= weight * words_per_weight
+        lightest, words, full, spent, open_weight = sources.agg(
+            F.min(weight),
+            F.sum("source_size"),
+            F.count_if(is_full),
+            F.sum(F.when(is_full, cap).otherwise(0)),
+            F.sum(F.when(~is_full, weight)),
+        ).first()
+        if min(lightest or 0, share, max_epochs) < 0:
+            raise ValueError("weights, share and max_epochs must not be negative")
+        if full == full_before or not open_weight:
+            target = F.least(cap, weight * words_per_weight).alias("target")
+            return sources.select("source", "source_size", target)
+        words_per_weight = max(words_per_weight, (share * words - spent) / float(open_weight))
+        full_before = full
+
+
+def _origin() -> Column:
+    """The source as a join key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("origin")
 
 
 def _draw(docs: DataFrame, seed: int) -> Column:
@@ -97,66 +139,55 @@ def _copies() -> Column:
 
 
 def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    size = F.regexp_count(whole_text(docs), F.lit(_WORD)).cast("bigint")
-    return stored(docs.select("doc_id", "source", size.alias("size"), _draw(docs, seed)), "sizes")
+    size = F.regexp_count(whole_text(docs), F.lit(_WORD)).cast("bigint").alias("size")
+    sized = stored(docs.select("doc_id", "source", size, _draw(docs, seed)), "sizes")
+    return sized.select("*", _origin())
 
 
-def _quotas(
-    sized: DataFrame, weights: Mapping[Source, float], share: float, max_epochs: int
-) -> DataFrame:
+def _quotas(sized: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
     """For each source its size, its target, its whole epochs and the threshold for one more."""
-    sizes = dict(_per_source(sized.groupBy("source").sum("size")))
-    targets = capped_targets(sizes, weights, Fraction(share) * sum(sizes.values()), max_epochs)
-    split = {source: divmod(round(targets[source]), size or 1) for source, size in sizes.items()}
-    thresholds = _thresholds(sized, {source: rest for source, (_, rest) in split.items() if rest})
-    rows = (
-        (source, size, float(targets[source]), split[source][0], thresholds.get(source, 0))
-        for source, size in sizes.items()
+    words, epoch_words = F.rint("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    quotas = capped_targets(sized, weights, share, max_epochs).select(
+        _origin(),
+        "source_size",
+        "target",
+        F.call_function("div", words, epoch_words).cast("int").alias("epochs"),
+        (words % epoch_words).alias("budget"),
     )
-    ddl = "quota_source string, source_size bigint, target double, epochs int, threshold bigint"
-    return F.broadcast(small_frame(sized.sparkSession, rows, ddl))
+    thresholds = _thresholds(sized, quotas.where(F.col("budget") > 0).select("origin", "budget"))
+    quotas = quotas.drop("budget").join(thresholds, "origin", "left").fillna({"threshold": 0})
+    return stored(quotas, "quotas")
 
 
-def _thresholds(sized: DataFrame, budgets: Mapping[Source, int]) -> dict[Source, int]:
+def _thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """For each source, the draw below which its documents come closest to its budget."""
-    thresholds = {}
-    unsettled = [(source, 0, budget) for source, budget in budgets.items()]
-    shift = _DRAW_BITS
-    while unsettled:
-        shift -= _BUCKET_BITS
-        boundaries, unsettled = _boundary_buckets(sized, unsettled, shift).collect(), []
-        for row in boundaries:
-            if row.lowest == row.highest:
-                thresholds[row.source] = row.lowest + (2 * row.left >= row.words)
-            else:
-                unsettled.append((row.source, row.bucket, row.left))
-    return thresholds
-
-
-def _boundary_buckets(
-    sized: DataFrame, unsettled: Sequence[tuple[Source, int, int]], shift: int
-) -> DataFrame:
+    is_one_draw = F.col("lowest") == F.col("highest")
+    threshold = F.col("lowest") + (2 * F.col("left") >= F.col("words")).cast("int")
+    unsettled = budgets.withColumn("open_bucket", F.lit(0))
+    settled = []
+    for shift in reversed(range(0, _DRAW_BITS, _BUCKET_BITS)):
+        boundaries = stored(_boundary_buckets(sized, unsettled, shift), "boundaries")
+        settled.append(boundaries.where(is_one_draw).select("origin", threshold.alias("threshold")))
+        unsettled = boundaries.where(~is_one_draw).select(
+            "origin", F.col("left").alias("budget"), F.col("bucket").alias("open_bucket")
+        )
+        if unsettled.isEmpty():
+            break
+    return stack(*settled)
+
+
+def _boundary_buckets(sized: DataFrame, unsettled: DataFrame, shift: int) -> DataFrame:
     """Split each unsettled bucket and return the part in which its budget runs out."""
-    ddl = "open_source string, open_bucket bigint, budget bigint"
-    inside = F.col("source").eqNullSafe(F.col("open_source")) & (
-        F.shiftright("draw", shift + _BUCKET_BITS) == F.col("open_bucket")
-    )
     histogram = (
-        sized.join(F.broadcast(small_frame(sized.sparkSession, unsettled, ddl)), inside)
-        .groupBy("source", "budget", F.shiftright("draw", shift).alias("bucket"))
+        lookup(sized, "origin", unsettled)
+        .where(F.shiftright("draw", shift + _BUCKET_BITS) == F.col("open_bucket"))
+        .groupBy("origin", "budget", F.shiftright("draw", shift).alias("bucket"))
         .agg(
             F.sum("size").alias("words"),
             F.min("draw").alias("lowest"),
             F.max("draw").alias("highest"),
         )
     )
-    below = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
+    below = F.sum("words").over(Window.partitionBy("origin").orderBy("bucket")) - F.col("words")
     histogram = histogram.withColumn("left", F.col("budget") - below)
     return histogram.where((F.col("left") >= 0) & (F.col("left") < F.col("words")))
-
-
-def _per_source(summary: DataFrame) -> list:
-    rows = summary.limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"cannot mix more than {MAX_SOURCES} sources; group them first")
-    return rows

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, cycle
 
+import pytest
 from pyspark.sql import functions as F
 
 from karmalens.llm import mixing
 from karmalens.llm.mixing import capped_targets, cyclic_weights, mix_sources, plan_mix
+from karmalens.session import overridden, small_frame
 from tests.llm.support import documents
 from tests.support import assert_rows, physical_plan
 
@@ -22,15 +23,44 @@ def corpus(spark):
     return documents(spark, [*rows, (None, None, "en", "blank")])
 
 
-def test_excess_is_shared_again_until_no_source_is_over_its_cap():
-    sizes, weights = {"a": 1000, "b": 10, "c": 100}, {"a": 1, "b": 2, "c": 1}
-    assert capped_targets(sizes, weights, Fraction(1110), 3) == {"a": 780, "b": 30, "c": 300}
-    assert capped_targets(sizes, weights, Fraction(9999), 3) == {"a": 3000, "b": 30, "c": 300}
+def test_excess_is_shared_again_until_no_source_is_over_its_cap(spark):
+    sizes = small_frame(spark, [("a", 1000), ("b", 10), ("c", 100)], "source string, size bigint")
+    for share, largest in ((1, 780.0), (9, 3000.0)):
+        targets = capped_targets(sizes, {"a": 1, "b": 2, "c": 1}, share, 3)
+        assert_rows(targets, [("a", 1000, largest), ("b", 10, 30.0), ("c", 100, 300.0)])
+
+
+def test_a_table_of_weights_may_hold_nulls_repeats_and_absent_sources(spark):
+    sizes = small_frame(spark, [(None, 50), ("", 30), ("c", 20)], "source string, size bigint")
+    rows = [(None, 0.25), ("", 0.5), ("", 0.25), ("c", None), ("absent", 5.0)]
+    targets = capped_targets(sizes, small_frame(spark, rows, "source string, weight double"), 1, 3)
+    assert_rows(targets, [(None, 50, 25.0), ("", 30, 75.0), ("c", 20, 0.0), ("absent", 0, 0.0)])
+    with pytest.raises(ValueError, match="negative"):
+        capped_targets(sizes, {"c": -1}, 1, 3)
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     docs = documents(spark, [(1, "", "en", name) for name in [None, "b", "a10", "a2", "Z", "b"]])
-    assert cyclic_weights(docs, (1, 2, 3)) == {"Z": 1, "a10": 2, "a2": 3, "b": 1, None: 2}
+    weights = dict(cyclic_weights(docs, (1, 2, 3)).collect())
+    assert weights == {"Z": 1, "a10": 2, "a2": 3, "b": 1, None: 2}
+
+
+def test_too_many_sources_to_broadcast_give_the_same_mix(spark):
+    names = [*sorted(f"site{n}" for n in range(500)), "\uffff", "\U00010000", None]
+    sources = names * 4 + [None] * 1000
+    docs = documents(spark, [(n, "w " * (n % 17), "en", name) for n, name in enumerate(sources)])
+    plan = plan_mix(docs, dict(zip(names, cycle((1, 2, 3))))).collect()
+    spread_out = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, spread_out):
+        weights = cyclic_weights(docs, (1, 2, 3))
+        assert_rows(plan_mix(docs, weights), [*map(tuple, plan)])
+        mix = mix_sources(docs, weights)
+        expected = [(row.doc_id, n + 1) for row in plan for n in range(row.copies)]
+        assert_rows(mix.select("doc_id", "epoch"), expected)
+        assert "Sort" not in physical_plan(mix)
 
 
 def test_thresholds_are_the_best_cuts_of_the_sorted_draws(spark, monkeypatch):
