@@ -1,23 +1,32 @@
 """Allowing or blocking URLs by the longest rule that fits.
 
 The rules form a trie: host labels from the right, then path segments. It is broadcast, so judging
-a URL takes one walk whatever the number of rules, and pages are never shuffled.
+a URL takes one walk, and pages are never shuffled. A list too long for one trie is applied in
+portions, and each URL keeps the best rule so far.
 """
 
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# The trie is held by every Python worker, at a few hundred bytes per node.
-MAX_TRIE_NODES = 2_000_000
+from karmalens.llm.portions import portions, search_in_turn
+from karmalens.session import small_frame
+
+# A trie is held by every Python worker, at a few hundred bytes per node.
+TRIE_NODES = 2_000_000
 
 _VERDICTS = ("allow", "block")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_JUDGEMENT = pa.struct({"host": pa.string(), "rule": pa.string(), "verdict": pa.string()})
+# Of two fitting rules the greater wins, field by field; "block" is greater than "allow".
+_FIT = pa.struct(
+    {"length": pa.int32(), "verdict": pa.string(), "host_length": pa.int32(), "rule": pa.string()}
+)
 
 # Keys of a trie node besides labels and segments, neither of which can hold a slash.
 _PATHS = "/paths"
@@ -32,7 +41,12 @@ class Rule(NamedTuple):
     path: str = ""
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow") -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    default: str = "allow",
+    trie_nodes: int = TRIE_NODES,
+) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased. The
@@ -40,44 +54,53 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     with the longest host and path together wins; of equally long ones a block does, and then the
     longer host. Where none fits, the rule is null and the verdict is ``default``. Rows are judged
     one by one, so null ids and repeated rows pass through.
+
+    ``rules`` may be a table with the fields of ``Rule``. There, a null path is empty and a null
+    host fits nothing. ``trie_nodes``, the size of one broadcast trie, changes no result.
     """
-    if not {default, *(rule.verdict for rule in rules)} <= set(_VERDICTS):
-        raise ValueError(f"a verdict must be one of {_VERDICTS}")
-    trie = pages.sparkSession.sparkContext.broadcast(_build_trie(rules))
+    _check_verdict(default)
+    if not isinstance(rules, DataFrame):
+        rules = small_frame(pages.sparkSession, rules, "verdict string, host string, path string")
+    rules = rules.select("verdict", _lower_ascii(F.col("host")).alias("host"), "path")
+    rules = rules.dropna(subset="host").fillna({"path": ""})
+    nodes = F.size(F.split("host", r"\.")) + F.size(F.split("path", "/")) + 2
+    tries = map(_build_trie, portions(rules, nodes, trie_nodes))
 
-    def judgement(host: str, path: str) -> tuple[str, str | None, str]:
-        best = max(_fitting(trie.value, host, path), key=_precedence, default=None)
-        return (host, best.host + best.path, best.verdict) if best else (host, None, default)
+    url = F.coalesce("url", F.lit(""))
+    parsed = pages.select(
+        "page_id",
+        _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
+        F.lit(None).cast(from_arrow_type(_FIT)).alias("best"),
+    )
+    judged = search_in_turn(parsed, tries, _with_best_fit)
+    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
+    return judged.select("page_id", "host", "path", "best.rule", verdict)
 
-    @F.arrow_udf(from_arrow_type(_JUDGEMENT))
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        lowered = map(_lower_ascii, hosts.to_pylist())
-        return pa.array([*map(judgement, lowered, paths.to_pylist())], _JUDGEMENT)
 
-    url = F.coalesce("url", F.lit(""))
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    judged = pages.select("page_id", path.alias("path"), judge(host, path).alias("found"))
-    return judged.select("page_id", "found.host", "path", "found.rule", "found.verdict")
+def _with_best_fit(parsed: DataFrame, trie: Broadcast) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_FIT))
+    def best_fit(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        places = zip(hosts.to_pylist(), paths.to_pylist())
+        return pa.array([max(_fits(trie.value, *place), default=None) for place in places], _FIT)
+
+    return parsed.withColumn("best", F.greatest("best", best_fit("host", "path")))
 
 
-def _build_trie(rules: Sequence[Rule]) -> dict:
+def _build_trie(rules: Sequence[tuple[str, str, str]]) -> dict:
     """Nested dictionaries. A rule hangs below its whole segments, with the unfinished last one."""
     root: dict = {}
-    nodes = 0
     for verdict, host, path in rules:
-        host = _lower_ascii(host)
+        _check_verdict(verdict)
         *segments, stem = path.split("/")
         node = root
         for step in (*reversed(host.split(".")), _PATHS, *segments, _RULES, len(stem)):
-            nodes += step not in node
             node = node.setdefault(step, {})
-        node.setdefault(stem, []).append((verdict, host, path))
-        if nodes > MAX_TRIE_NODES:
-            raise ValueError(f"the rules need more than {MAX_TRIE_NODES} trie nodes")
+        node.setdefault(stem, []).append((len(host + path), verdict, len(host), host + path))
     return root
 
 
-def _fitting(root: dict, host: str, path: str) -> Iterator[Rule]:
+def _fits(root: dict, host: str, path: str) -> Iterator[tuple[int, str, int, str]]:
     segments = path.split("/")
     domain = root
     for label in reversed(host.split(".")):
@@ -88,13 +111,14 @@ def _fitting(root: dict, host: str, path: str) -> Iterator[Rule]:
             if folder is None:
                 break
             for length, stems in folder.get(_RULES, {}).items():
-                yield from map(Rule._make, stems.get(segment[:length], ()))
+                yield from stems.get(segment[:length], ())
             folder = folder.get(segment)
 
 
-def _precedence(rule: Rule) -> tuple[int, bool, int]:
-    return len(rule.host) + len(rule.path), rule.verdict == "block", len(rule.host)
+def _check_verdict(verdict: str) -> None:
+    if verdict not in _VERDICTS:
+        raise ValueError(f"a verdict must be one of {_VERDICTS}, not {verdict!r}")
 
 
-def _lower_ascii(text: str) -> str:
-    return text.encode().lower().decode()
+def _lower_ascii(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -34,7 +34,8 @@ def test_hand_worked_urls(spark):
     assert judged(spark, [], URL_RULES).count() == 0
 
 
-def test_the_trie_agrees_with_trying_every_rule(spark):
+@pytest.mark.parametrize("trie_nodes", [url_filter.TRIE_NODES, 120])
+def test_the_trie_agrees_with_trying_every_rule(spark, trie_nodes):
     rng = random.Random(3)
 
     def place():
@@ -53,10 +54,29 @@ def test_the_trie_agrees_with_trying_every_rule(spark):
         _, verdict, _, rule = max(fitting, default=(0, "block", 0, None))
         expected.append((number, host, path, rule, verdict))
     urls = [f"http://{host}{path}" for host, path in places]
-    assert_rows(judged(spark, urls, rules, default="block"), expected)
+    assert_rows(judged(spark, urls, rules, default="block", trie_nodes=trie_nodes), expected)
 
 
-def test_a_trie_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "MAX_TRIE_NODES", 5)
-    with pytest.raises(ValueError, match="trie nodes"):
-        judged(spark, [], URL_RULES)
+def test_a_long_list_is_broadcast_in_bounded_portions(spark, monkeypatch):
+    build, sizes = url_filter._build_trie, []
+
+    def watched(rules):
+        sizes.append(len(rules))
+        return build(rules)
+
+    monkeypatch.setattr(url_filter, "_build_trie", watched)
+    rules = [Rule("block", f"site{n}.com") for n in range(900)] + [Rule("block", "site0.com")] * 900
+    verdicts = judged(spark, ["http://site899.com"], rules, trie_nodes=1500)
+    assert_rows(verdicts.select("verdict"), [("block",)])
+    assert sum(sizes) == 900
+    assert max(sizes) < 350
+
+
+def test_a_table_of_rules_may_be_empty_or_hold_nulls(spark):
+    ddl = "verdict string, host string, path string"
+    rules = small_frame(spark, [("block", "A.org", None), ("block", None, "")], ddl)
+    urls = ["http://a.org", None]
+    assert_rows(judged(spark, urls, rules).select("page_id", "rule"), [(0, "a.org"), (1, None)])
+    assert_rows(judged(spark, urls, rules.limit(0)).select("verdict"), [("allow",)] * 2)
+    with pytest.raises(ValueError, match="verdict"):
+        judged(spark, urls, [Rule("deny", "a.org")])
