@@ -26,11 +26,14 @@ from karmalens.llm.blocks import (
     text_blocks,
     word_hashes,
 )
-from karmalens.llm.frames import stored, text_bytes
+from karmalens.llm.frames import text_bytes, whole_text
+from karmalens.llm.portions import portions, search_in_turn
 
 ERROR_RATE = 0.2
+PASSAGE_WORDS = 24
 PORTION_BYTES = 8 << 20
 
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "end_word": pa.int64()}))
 
 
@@ -63,6 +66,23 @@ def drop_contaminated(
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
+def with_passages(items: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """The items, and under the same ``item_id`` the overlapping passages of the longer ones.
+
+    Searching for these also finds items that are quoted only in part. A passage starts after each
+    third of the one before. At the default error rate, that is close enough to catch every verbatim
+    quote of ``passage_words`` words, wherever in the item it begins.
+    """
+    if passage_words < 3:
+        raise ValueError("a passage needs at least three words")
+    words = F.regexp_extract_all(whole_text(items), F.lit(_WORD), 0).alias("words")
+    long = items.select("item_id", words).where(F.size("words") > passage_words)
+    last = F.size("words") - passage_words + 1
+    starts = F.array_union(F.sequence(F.lit(1), last, F.lit(passage_words // 3)), F.array(last))
+    texts = F.transform(starts, lambda at: F.array_join(F.slice("words", at, passage_words), " "))
+    return items.select("item_id", "text").union(long.select("item_id", F.explode(texts)))
+
+
 def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The least edit distance from a pattern to any run of the text, and the first such run's end.
 
@@ -89,28 +109,15 @@ def _with_leaks(docs: DataFrame, items: DataFrame, rate: float, portion_bytes: i
     if not 0 <= rate < 1:
         raise ValueError("the error rate must be at least 0 and below 1")
     nothing = F.array().cast(from_arrow_type(_LEAKS))
-    searched = docs.select(F.struct("*").alias("row"), nothing.alias("leaks"))
+    rows = docs.select(F.struct("*").alias("row"), nothing.alias("leaks"))
     text = F.coalesce("row.text", F.lit("")).cast("binary")
-    previous = None
-    for portion in _portions(items, portion_bytes):
-        if previous is not None:
-            # Finishing one portion before the next keeps a single index in each worker.
-            searched = stored(searched, "searched")
-            previous.unpersist()
-        previous = docs.sparkSession.sparkContext.broadcast(portion)
-        searched = searched.withColumn("leaks", F.concat("leaks", _search(text, previous, rate)))
-    return searched
-
-
-def _portions(items: DataFrame, portion_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The distinct items, in lists of about ``portion_bytes``."""
+
+    def add_leaks(searched: DataFrame, portion: Broadcast) -> DataFrame:
+        return searched.withColumn("leaks", F.concat("leaks", _search(text, portion, rate)))
+
     items = items.select(F.col("item_id").cast("bigint"), text_bytes(items))
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    count = math.ceil(total / portion_bytes)
-    for number in range(count):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        if rows := chosen.where(F.length("text") > 0).distinct().collect():
-            yield [(item_id, bytes(text)) for item_id, text in rows]
+    size = F.length("text")
+    return search_in_turn(rows, portions(items.where(size > 0), size, portion_bytes), add_leaks)
 
 
 def _search(text: Column, portion: Broadcast, rate: float) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karmalens.llm.corpus import Corpus
-from karmalens.llm.decontamination import find_leaks
+from karmalens.llm.decontamination import find_leaks, with_passages
 from karmalens.llm.exact_dedup import exact_duplicates
 from karmalens.llm.frames import row_key, stored, whole_text
 from karmalens.llm.gram_counts import score
@@ -116,13 +116,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and the closest one."""
+    """Whether each document quotes benchmark items, even in part, how many, and the closest."""
     corpus = Corpus(spark, data_dir)
     by_edits = F.transform("leaks", lambda leak: F.array(leak["edits"], leak["item_id"]))
-    return find_leaks(corpus.documents(), corpus.benchmark()).select(
+    return find_leaks(corpus.documents(), with_passages(corpus.benchmark())).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
-        F.size("leaks").cast("bigint").alias("n_items"),
+        F.size(F.array_distinct("leaks.item_id")).cast("bigint").alias("n_items"),
         F.array_min(by_edits)[1].alias("closest_item"),
         F.array_min(by_edits)[0].alias("edits"),
     )

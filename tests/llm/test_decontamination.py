@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from karmalens.llm.decontamination import closest_match, drop_contaminated, find_leaks
+from karmalens.llm.decontamination import (
+    PASSAGE_WORDS,
+    closest_match,
+    drop_contaminated,
+    find_leaks,
+    with_passages,
+)
 from karmalens.session import small_frame
 from tests.llm.support import documents, last_distances, made_up_words, prose
 from tests.support import assert_rows, physical_plan
@@ -48,6 +54,18 @@ def test_every_item_within_its_budget_is_found(spark, portion_bytes):
     assert_rows(find_leaks(docs, benchmark, portion_bytes=portion_bytes), expected)
 
 
+def test_a_partial_quote_is_found_wherever_in_the_item_it_begins(spark):
+    item = made_up_words(1, 101)
+    benchmark = item_frame(spark, [(None, ", ".join(item)), (1, None), (2, "too short to cut")])
+    # The quotes are made up for the test. The last is too short to count as a leak.
+    quotes = [item[at : at + PASSAGE_WORDS] for at in range(len(item) - PASSAGE_WORDS + 1)]
+    texts = [f"{prose(2, 30)} {' '.join(words)} {prose(3, 30)}" for words in [*quotes, item[:12]]]
+    docs = documents(spark, texts)
+    assert drop_contaminated(docs, benchmark).count() == len(texts)
+    clean = drop_contaminated(docs, with_passages(benchmark))
+    assert_rows(clean.select("doc_id"), [(len(quotes),)])
+
+
 def test_case_and_punctuation_hide_nothing_and_blank_items_match_nothing(spark):
     question = "Wie groß ist die Fläche?"
     benchmark = item_frame(spark, [(None, question), (None, question), (1, None), (2, "?!")])
