@@ -1,5 +1,6 @@
 """Array views of the texts in one Arrow batch, for the steps that run inside tasks."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,6 +18,8 @@ ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256
 _STRIDE_BITS = 11
 _STRIDE = 1 << _STRIDE_BITS
 _MODULUS = 1 << 64
+# Simple patterns of 1,024 bytes collide under every polynomial hash modulo 2^64.
+_LONGEST_POLYNOMIAL_WORD = 128
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,16 @@ def word_spans(block: Ragged, alphabet: bytes) -> tuple[Ragged, np.ndarray]:
 def word_hashes(block: Ragged, alphabet: bytes = NON_SPACE) -> Ragged:
     """Each text as a sequence of 64-bit word fingerprints."""
     starts, ends = word_spans(block, alphabet)
-    return Ragged(PrefixHashes(block.values).fingerprints(starts.values, ends), starts.bounds)
+    return Ragged(span_hashes(block.values, starts.values, ends), starts.bounds)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The fingerprint of the word at each span of bytes."""
+    hashes = PrefixHashes(data).fingerprints(starts, ends)
+    for word in np.flatnonzero(ends - starts > _LONGEST_POLYNOMIAL_WORD):
+        digest = hashlib.blake2b(data[starts[word] : ends[word]], digest_size=8).digest()
+        hashes[word] = int.from_bytes(digest, "little")
+    return hashes
 
 
 def powers(base: int, count: int) -> np.ndarray:

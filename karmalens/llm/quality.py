@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from karmalens.llm.blocks import (
     NON_SPACE,
-    PrefixHashes,
     Ragged,
     places_in_runs,
     run_bounds,
+    span_hashes,
     word_hashes,
     word_spans,
 )
@@ -134,7 +134,7 @@ def _signed_words(block: Ragged) -> Ragged:
 def _style_tokens(block: Ragged, vocabulary: np.ndarray) -> Ragged:
     words, ends = word_spans(block, NON_SPACE)
     starts = words.values
-    hashes = PrefixHashes(block.values).fingerprints(starts, ends)
+    hashes = span_hashes(block.values, starts, ends)
 
     kinds = np.zeros(256, np.int64)
     for kind, members in reversed([*enumerate(_BYTE_KINDS, 1)]):

@@ -13,6 +13,7 @@ from karmalens.llm.blocks import (
     PrefixHashes,
     Ragged,
     text_blocks,
+    word_hashes,
     word_spans,
 )
 from karmalens.llm.packets import pack, unpack
@@ -53,3 +54,11 @@ def test_packets_round_trip():
     arrays = [np.array([-(2**63), 7]), np.zeros(0, np.int16), np.ones(2, bool), np.arange(9)[::2]]
     restored = unpack(pack(*arrays))
     assert [(a.dtype, a.tolist()) for a in restored] == [(a.dtype, a.tolist()) for a in arrays]
+
+
+def test_long_words_that_defeat_polynomial_hashes_are_told_apart():
+    # Two complementary Thue-Morse words.
+    word = bytes(b"ab"[place.bit_count() % 2] for place in range(2048))
+    other = word.translate(bytes.maketrans(b"ab", b"ba"))
+    first, second, third = word_hashes(Ragged.of_bytes([word + b" " + other, word])).values
+    assert first == third != second
