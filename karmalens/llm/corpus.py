@@ -34,5 +34,9 @@ class Corpus:
         """One row per turn: ``conv_id``, ``turn``, ``role`` and ``text``."""
         return self._table("conversations")
 
+    def path(self, table: str) -> str:
+        """Where a table is stored."""
+        return storage.join(self.folder, f"{table}.parquet")
+
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(storage.join(self.folder, f"{name}.parquet"))
+        return self.spark.read.parquet(self.path(name))

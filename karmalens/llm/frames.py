@@ -9,14 +9,14 @@ from karmalens.session import overridden, shuffle_partitions
 from karmalens.sources.scratch import materialize
 
 ROW_KEY = "struct<doc_id: bigint, variant: bigint>"
-
-_BITMAP_WORD_BITS = 21
-_STORE_SETTINGS = {
+WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_BITMAP_WORD_BITS = 21
+
 
 def whole_text(docs: DataFrame) -> Column:
     """The text, with null as empty."""
@@ -40,7 +40,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     On the way, skewed joins are split and Python workers get small batches. Shuffle files are
     released as soon as the table is whole, so a job's peak disk is that of its largest step.
     """
-    with overridden(rows.sparkSession, _STORE_SETTINGS):
+    with overridden(rows.sparkSession, WRITE_SETTINGS):
         return materialize(rows, name)
 
 
