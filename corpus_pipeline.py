@@ -1,6 +1,6 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweight.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``. The mix is published as
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR [--resume]``. The mix is published as
 ``OUT_DIR/training_mix``. Each stage works on all that the one before kept. Null texts count as
 empty, repeated rows end at the first dedup stage, and extra columns pass through every stage.
 """
@@ -8,17 +8,19 @@ empty, repeated rows end at the first dedup stage, and extra columns pass throug
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from karmalens.llm.corpus import Corpus
-from karmalens.llm.decontamination import drop_contaminated
+from karmalens.llm.decontamination import drop_contaminated, with_passages
 from karmalens.llm.exact_dedup import drop_exact_duplicates
-from karmalens.llm.frames import stored
+from karmalens.llm.frames import WRITE_SETTINGS, stored
 from karmalens.llm.mixing import cyclic_weights, mix_sources
 from karmalens.llm.near_dedup import drop_near_duplicates
 from karmalens.llm.quality import drop_rejected, judge_quality, trusted_ids
 from karmalens.llm.queries import SOURCE_WEIGHTS
-from karmalens.session import get_session
-from karmalens.sources.outputs import publish_parquet
+from karmalens.operators.unions import stack
+from karmalens.plans.stages import StageStore, files_fingerprints, fingerprint
+from karmalens.session import get_session, overridden
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
+    """Drop the documents that quote a benchmark item or a passage of one."""
+    return drop_contaminated(docs, with_passages(Corpus(spark, sf_dir).benchmark()))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +65,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, out_dir: str, resume: bool = False) -> list[str]:
+    """Store ``after_<stage>`` for each filter, ``training_mix``, and their rows per source.
+
+    The last of these is ``stage_counts``. With ``resume``, a complete stage is kept unless a table
+    that it or an earlier stage reads has changed, so a new benchmark repeats only the last two.
+    Returns the names of the stages that ran.
+    """
+    corpus, store = Corpus(spark, data_dir), StageStore(spark, out_dir)
+    paths = map(corpus.path, ("documents", "labels", "benchmark"))
+    made_from, labels, benchmark = files_fingerprints(spark, *paths)
+    side_tables = {"quality": labels, "decontamination": benchmark}
+    docs, ran = corpus.documents(), []
+    counts = [_rows_per_source(docs, "input")]
+    for name, stage in STAGES:
+        table = "training_mix" if stage is mix_to_weights else f"after_{name}"
+        made_from = fingerprint(made_from, name, side_tables.get(name))
+        if not (resume and store.is_current(table, made_from)):
+            with overridden(spark, WRITE_SETTINGS):
+                written = store.write(table, stage(spark, docs, data_dir))
+            store.complete(table, written.schema, made_from)
+            ran.append(name)
+        docs = store.read(table)
+        counts.append(_rows_per_source(docs, name))
+    store.write("stage_counts", stack(*counts))
+    return ran
+
+
+def _rows_per_source(docs: DataFrame, stage: str) -> DataFrame:
+    return docs.groupBy(F.lit(stage).alias("stage"), "source").agg(F.count("*").alias("rows"))
+
+
 def main() -> None:
     """Publish the training mix of the corpus folder named on the command line."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
-    parser.add_argument("out_dir", help="folder to publish training_mix in")
+    parser.add_argument("out_dir", help="folder to publish the stages and training_mix in")
+    parser.add_argument("--resume", action="store_true", help="keep stages with unchanged inputs")
     arguments = parser.parse_args()
-    mix = run(get_session("corpus pipeline"), arguments.data_dir)
-    print(publish_parquet(mix, arguments.out_dir, "training_mix"))
+    ran = publish(get_session("corpus pipeline"), **vars(arguments))
+    print("stages run:", ", ".join(ran) or "none")
 
 
 if __name__ == "__main__":
