@@ -1,5 +1,7 @@
 """The corpus pipeline on planted cases, and every stage on awkward tables."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,27 @@ def test_the_whole_run_weighs_the_clean_documents(spark, corpus_dir):
     assert counts == {"site0": 17, "site1": 34, "site2": 51, "site3": 17}
 
 
+def test_a_resumed_run_repeats_only_the_stages_whose_tables_changed(spark, corpus_dir, tmp_path):
+    data, out = shutil.copytree(corpus_dir, tmp_path / "data"), tmp_path / "out"
+    names = [name for name, _ in corpus_pipeline.STAGES]
+
+    def resumed():
+        return corpus_pipeline.publish(spark, str(data), str(out), resume=True)
+
+    def rows_per_stage():
+        counts = spark.read.parquet(str(out / "stage_counts")).groupBy("stage").sum("rows")
+        return [*map(dict(counts.collect()).get, ["input", *names])]
+
+    assert resumed() == names
+    assert resumed() == []
+    assert rows_per_stage() == [124, 123, 122, 121, 120, 119]
+    assert spark.read.parquet(str(out / "training_mix")).count() == 119
+    items = [(0, ITEM), (1, CLEAN[9][1])]
+    write_parquet(data / "benchmark.parquet", items, "item_id bigint, text string")
+    assert resumed() == ["decontamination", "mixing"]
+    assert rows_per_stage()[:5] == [124, 123, 122, 121, 119]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_passes_odd_rows_and_clashing_columns_through(spark, corpus_dir, name, stage):
     odd = [(None, None, None, None), (None, prose(7000, 90), None, None), (300, "", "en", "x")]
