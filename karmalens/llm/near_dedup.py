@@ -30,12 +30,17 @@ from karmalens.llm.frames import (
     with_group_totals,
 )
 from karmalens.llm.shingles import Likeness, occurrence_labelled
+from karmalens.session import shuffle_partitions
 
 NEAR_COPIES = Likeness()
 TILE_BYTES = 1 << 20
 
 # A text weighs this much besides its bytes, which bounds the number of short texts in a tile.
 _TEXT_OVERHEAD = 1024
+# The weight of members that is worth one more copy of their pivot's text.
+_LANE_BYTES = 64 << 10
+# Lanes reach tasks by hashing, which spreads them evenly only if each task gets several.
+_LANES_PER_TASK = 8
 
 
 def near_duplicates(
@@ -118,12 +123,27 @@ def _pivot_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            alike = map(likeness.aligns, sequences(batch["text_a"]), sequences(batch["text_b"]))
+            ids = batch["a"].to_numpy()
+            distinct, firsts = np.unique(ids, return_index=True)
+            pivots = dict(zip(distinct, sequences(batch["text_a"].take(firsts))))
+            alike = map(likeness.aligns, map(pivots.get, ids), sequences(batch["text_b"]))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    pairs = members.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    loaded = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return loaded.mapInArrow(verify, "a bigint, b bigint")
+    return _beside_pivots(members, texts).mapInArrow(verify, "a bigint, b bigint")
+
+
+def _beside_pivots(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each pivot ``a`` beside each of its members ``b``, with both texts.
+
+    The members of a heavy bucket are dealt into lanes, at most a few for each task. Each lane gets
+    its own copy of the pivot's text, so a pivot is never a hot key.
+    """
+    most_lanes = F.lit(_LANES_PER_TASK * shuffle_partitions(members.sparkSession))
+    lanes = F.least(F.ceil(F.max("load") / _LANE_BYTES), most_lanes)
+    pairs = members.groupBy("pivot", "node").agg(lanes).toDF("a", "b", "lanes")
+    dealt = pairs.select("a", "b", F.pmod(F.xxhash64("b"), "lanes").alias("lane"))
+    copies = dealt.select("a", "lane").distinct().join(texts.toDF("a", "text_a"), "a")
+    return dealt.join(texts.toDF("b", "text_b"), "b").join(copies, ["a", "lane"])
 
 
 def _without_loners(

@@ -102,6 +102,13 @@ def test_no_link_inside_a_bucket_is_lost_when_there_is_no_second_chance(spark, n
     assert_rows(classes.select("doc_id", "class_id"), expected.items())
 
 
+def test_families_that_fill_many_lanes_stay_whole_and_apart(spark, no_broadcasts):
+    bases = [prose(family, 120) for family in range(3)]
+    texts = [f"{bases[number % 3]} copy{number}" for number in range(1200)]
+    classes = near_duplicates(documents(spark, texts)).select("doc_id", "class_id", "class_size")
+    assert_rows(classes, [(number, number % 3, 400) for number in range(1200)])
+
+
 def test_one_row_stays_of_each_class_of_odd_rows(spark):
     long, short = prose(5, 30_000), prose(6, 80)
     rows = [(5, long), (4, "Preface. " + long), (3, None), (2, " "), (8, "Two words"), (8, "Other")]
