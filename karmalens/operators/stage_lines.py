@@ -45,6 +45,21 @@ def readable_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     return parse_lines(lines, layout).where("reject_reason IS NULL").select(*layout.columns)
 
 
+def latest_counts(rows: DataFrame, disputed: str) -> DataFrame:
+    """One row per user from the rows of a count folder, which may hold a user many times.
+
+    Lines carry no time, but activity only grows, so the row with the highest total is taken for
+    the latest. Ties go to the higher counts, column by column. A new column, named by
+    ``disputed``, says whether the user's rows differ.
+    """
+    counts = [column for column in rows.columns if column != "user_id"]
+    total = sum(F.col(column).cast("decimal(20, 0)") for column in counts)
+    line = F.struct(total.alias("total"), *counts)
+    ends = rows.groupBy("user_id").agg(F.max(line).alias("latest"), F.min(line).alias("earliest"))
+    differ = (F.col("latest") != F.col("earliest")).alias(disputed)
+    return ends.select("user_id", *(f"latest.{column}" for column in counts), differ)
+
+
 def audit_profiles(
     profiles: DataFrame, tier_counts: DataFrame, post_counts: DataFrame
 ) -> DataFrame:

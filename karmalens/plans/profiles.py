@@ -1,25 +1,31 @@
 """The job that joins the raw user dump with the exported badge and post counts."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from karmalens.functions import layouts
 from karmalens.operators import dumps
 from karmalens.operators.joins import lookup
 from karmalens.operators.profiles import add_post_ratio
+from karmalens.operators.stage_lines import latest_counts
 from karmalens.plans.export import export_stages
 from karmalens.plans.result import JobResult, preview
 from karmalens.plans.screening import TextInputs
 from karmalens.session import concurrently
 from karmalens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def assemble_profiles(
     spark: SparkSession, users_dir: str, tier_counts_dir: str, post_counts_dir: str, output_dir: str
 ) -> JobResult:
     """Write ``user_badges``, ``user_badges_posts`` and ``profiles``, and preview the last.
 
-    Every user record gives its own lines, so a user whom the dump repeats is repeated here. One
-    join feeds all three folders.
+    Every user record gives its own lines, so a user whom the dump repeats is repeated here. Of a
+    user's lines in a count folder only one is used, as ``latest_counts`` chooses, and a warning
+    says for how many users they differed. One join feeds all three folders.
     """
     with TextInputs(spark, output_dir) as inputs:
         users, tier_counts, post_counts = concurrently(
@@ -28,6 +34,8 @@ def assemble_profiles(
             lambda: inputs.stage(tier_counts_dir, layouts.TIER_COUNTS),
             lambda: inputs.stage(post_counts_dir, layouts.POST_COUNTS),
         )
+        tier_counts = latest_counts(tier_counts, "tiers_differ")
+        post_counts = latest_counts(post_counts, "posts_differ")
         joined = lookup(users, "user_id", tier_counts, post_counts, how="left")
         user_badges = materialize(joined.where("q_bronze IS NOT NULL"), "user_badges")
     profiles = add_post_ratio(user_badges.where("post_count > 0"))
@@ -36,9 +44,12 @@ def assemble_profiles(
         layouts.USER_BADGES_POSTS: profiles,
         layouts.PROFILES: profiles,
     }
-    paths, sample = concurrently(
+    paths, sample, disputed = concurrently(
         spark,
         lambda: export_stages(stages, output_dir),
         lambda: preview(profiles, layouts.PROFILES),
+        user_badges.where("tiers_differ OR posts_differ").select("user_id").distinct().count,
     )
+    if disputed:
+        log.warning("%d users have count lines that differ; the highest were used", disputed)
     return JobResult(spark, paths[layouts.PROFILES], layouts.PROFILES, inputs.rejects, sample)

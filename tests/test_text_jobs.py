@@ -10,7 +10,9 @@ from karmalens.clustering.reports import iteration_trace
 from karmalens.clustering.score_kmeans import fit_scores
 from karmalens.operators.profiles import features_of
 from karmalens.plans import chain, counts, ingest
+from karmalens.plans.profiles import assemble_profiles
 from karmalens.plans.stages import StageStore
+from karmalens.session import overridden
 from tests.support import assert_rows, read_folder, tuples, write_lines
 
 # user id: reputation, up votes, down votes, posts, awards
@@ -78,6 +80,27 @@ def test_the_four_text_jobs_feed_each_other(spark, paths, out, caplog):
     assert "3 users around vote_ratio=-12 post_ratio=12" in caplog.text
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_repeated_count_lines_multiply_no_profile(spark, paths, out, caplog, broadcast_bytes):
+    tiers = (
+        '(UserId="%d",Questions={Bronze=%d Silver=%d Gold=0} Answers={Bronze=0 Silver=0 Gold=0})'
+    )
+    tier_rows = [(1, 2, 0), (1, 0, 3), (1, 1, 2), *[(2, 1, 0)] * 3, (3, 2**63 - 1, 1)]
+    post_rows = [(1, 3), *[(2, 2)] * 4, (3, 10), (3, 9)]
+    tier_file = write_lines(Path(out, "old_tiers.txt"), [tiers % row for row in tier_rows])
+    post_lines = [f'(UserId="{user}",PostCount="{posts}")' for user, posts in post_rows]
+    post_file = write_lines(Path(out, "old_posts.txt"), post_lines)
+
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        written = assemble_profiles(spark, paths.users, tier_file, post_file, out).output
+
+    assert_rows(
+        written.select("user_id", "q_bronze", "q_silver", "post_count"),
+        [(1, 1, 2, 3), (2, 1, 0, 2), (3, 2**63 - 1, 1, 10)],
+    )
+    assert "2 users have count lines that differ" in caplog.text
+
+
 def test_swapping_puts_question_badges_under_answers(spark, paths, out):
     written = counts.count_tiers(spark, paths.badges, None, out, swap_kinds=True).output
     assert_rows(written.where("user_id = 4").drop("line_text"), [(4, 0, 0, 0, 0, 0, 2)])
