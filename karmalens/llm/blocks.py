@@ -171,6 +171,14 @@ def places_in_runs(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
+def places_among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among distinct ascending keys, or -1 if it is not there."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
+
+
 def even_cuts(length: int, pieces: int) -> list[tuple[int, int]]:
     """Start and end of that many consecutive pieces, as equal in length as possible."""
     return [(length * i // pieces, length * (i + 1) // pieces) for i in range(pieces)]

@@ -1,12 +1,14 @@
 """Counting n-grams over a corpus, and scoring documents against a table of such counts.
 
-A gram is a 64-bit number: packed symbols or the fingerprint of a word. Documents meet the count
-table in a sharded join. The scores of a bounded number of frequent grams are broadcast, so that
-only the rare ones have to travel.
+A gram is a 64-bit number, for packed symbols or the fingerprint of a word, or else a row of tokens.
+Documents meet the count table in a sharded join. The scores of a bounded number of frequent grams
+are broadcast, so that only the rare ones have to travel.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -62,6 +64,26 @@ class CountModel(NamedTuple):
     scorer_of: Callable[[np.ndarray, np.ndarray], Scorer]
 
 
+class WideModel(NamedTuple):
+    """Like a ``CountModel``, for ``n_grams`` grams that are rows of 32-bit tokens. It has no head.
+
+    Each row of ``counts`` is a ``packet`` from ``pack_grams``, with many grams and their counts.
+    """
+
+    counts: DataFrame
+    n_grams: int
+    grams_of: Grams
+    home_of: Callable[[np.ndarray], np.ndarray]
+    scorer_of: Callable[[np.ndarray, np.ndarray], Scorer]
+
+
+@dataclass(frozen=True)
+class Charged(Ragged):
+    """Tokens or grams, and for each text a cost in powers of ten that comes on top of theirs."""
+
+    costs: np.ndarray
+
+
 class Lookup:
     """A hash table from distinct keys to values or rows of values. Unknown keys give zeros."""
 
@@ -111,6 +133,32 @@ def packed_grams(symbols: Ragged, size: int, bits: int, start: int, end: int) ->
     return Ragged(grams, bounds)
 
 
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram's place among the distinct ones, and those in ascending order."""
+    if grams.ndim == 1:
+        return pd.factorize(grams, sort=True)
+    codes = grams[:, 0].astype(np.int64)
+    for tokens in grams.T[1:]:
+        keys, codes = np.unique(codes << 32 | tokens, return_inverse=True)
+    places = np.empty(len(keys), np.int64)
+    places[codes] = np.arange(len(codes))
+    return codes, grams.take(places, axis=0)
+
+
+def pack_grams(grams: np.ndarray, *others: np.ndarray) -> bytes:
+    """A packet of ascending grams and further arrays."""
+    first, *rest = np.atleast_2d(grams.T)
+    return pack(np.diff(first, prepend=0).astype(first.dtype), *rest, *others)
+
+
+def joined_counts(contents: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The grams and the counts in some unpacked packets."""
+    if not contents:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    grams = [_unpacked_grams(*content[:-1]) for content in contents]
+    return np.concatenate(grams), np.concatenate([content[-1] for content in contents])
+
+
 def count_grams(docs: DataFrame, grams_of: Grams) -> DataFrame:
     """The ``count`` of every ``gram`` in the texts. Tasks add up their own before the shuffle."""
 
@@ -135,17 +183,25 @@ def count_grams(docs: DataFrame, grams_of: Grams) -> DataFrame:
 
 
 def score(
-    docs: DataFrame, model: CountModel, shard_grams: int = SHARD_GRAMS, head_grams: int = HEAD_GRAMS
+    docs: DataFrame,
+    model: CountModel | WideModel,
+    shard_grams: int = SHARD_GRAMS,
+    head_grams: int = HEAD_GRAMS,
+    turns: int = 1,
 ) -> DataFrame:
     """For each distinct row ``key``: ``n_grams``, ``n_known`` of them, and their ``log10_prob``.
 
     Each block of texts sends one packet to each shard, which answers with a sum per document. A
     shard is copied to several lanes in proportion to its counts, so none is a hot key. The head, up
-    to ``head_grams`` frequent grams, is scored in place. Neither size changes a result.
+    to ``head_grams`` frequent grams, is scored in place. With several ``turns``, each scores and
+    stores its share of the texts, so less is in the shuffle at once. No size changes a result.
     """
     spark = docs.sparkSession
     grams_of, home_of, scorer_of = model.grams_of, model.home_of, model.scorer_of
-    n_grams, head_count = _head_threshold(model.counts, head_grams)
+    if isinstance(model, WideModel):
+        n_grams, head_count = model.n_grams, None
+    else:
+        n_grams, head_count = _head_threshold(model.counts, head_grams)
     # More shards mean more packets per document, and fewer mean more copies of each shard.
     balanced = min(math.isqrt(shuffle_partitions(spark)), n_grams // _MIN_SHARD_GRAMS)
     n_shards = max(math.ceil(n_grams / shard_grams), balanced, 1)
@@ -153,8 +209,8 @@ def score(
     def shard_of(grams: np.ndarray) -> np.ndarray:
         return scramble(home_of(grams)) % np.uint64(n_shards)
 
-    shards = stored(_shard_packets(model.counts, shard_of), "shards")
-    lanes = _lane_bounds(shards, n_shards)
+    shards = stored(_shard_packets(model, shard_of), "shards")
+    lanes = _lane_bounds(shards, n_shards, shuffle_partitions(spark) / turns)
     head = spark.sparkContext.broadcast(_head_scores(shards, scorer_of, head_count))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +229,8 @@ def score(
                     table.append(content)
                     continue
                 if shard != _HEAD:
-                    scorer = scorer or scorer_of(*_joined_counts(table))
-                    content = _answered(scorer, *content)
+                    scorer = scorer or scorer_of(*joined_counts(table))
+                    content = _answered(scorer, content)
                 columns = [keys, np.full(len(keys), shard, np.int32), *content]
                 yield pa.record_batch(columns, ["key", "shard", *_SUMS])
 
@@ -182,14 +238,21 @@ def score(
     lane_table = small_frame(spark, enumerate(shard_by_lane), "lane int, shard int")
     copies = shards.join(F.broadcast(lane_table), "shard").drop("weight")
     schema = f"lane int, shard int, keys array<{ROW_KEY}>, packet binary"
-    met = (
-        _keyed_texts(docs)
-        .mapInArrow(ask, schema)
-        .unionByName(copies, allowMissingColumns=True)
-        .repartitionById(len(shard_by_lane), "lane")
-        .sortWithinPartitions("shard", F.col("keys").isNotNull())
-    )
-    return _totals(met.mapInArrow(answer, _PARTIAL))
+
+    def scores_of(texts: DataFrame) -> DataFrame:
+        met = (
+            texts.mapInArrow(ask, schema)
+            .unionByName(copies, allowMissingColumns=True)
+            .repartitionById(len(shard_by_lane), "lane")
+            .sortWithinPartitions("shard", F.col("keys").isNotNull())
+        )
+        return _totals(met.mapInArrow(answer, _PARTIAL))
+
+    texts = _keyed_texts(docs)
+    if turns == 1:
+        return scores_of(texts)
+    shares = (texts.where(F.pmod(F.xxhash64("key"), turns) == turn) for turn in range(turns))
+    return reduce(DataFrame.union, (stored(scores_of(share), "scores") for share in shares))
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -204,27 +267,37 @@ def _keyed_grams(
             yield batch["key"][rows], grams_of(block)
 
 
-def _shard_packets(counts: DataFrame, shard_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _shard_packets(
+    model: CountModel | WideModel, shard_of: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    wide = isinstance(model, WideModel)
+
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            if wide:
+                yield from (joined_counts([unpack(packet.as_py())]) for packet in batch["packet"])
+            else:
+                yield tuple(column.to_numpy() for column in batch.sort_by("gram").columns)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"shard": pa.int32(), "weight": pa.int64(), "packet": pa.binary()})
-        for batch in batches:
-            grams, totals = (column.to_numpy() for column in batch.sort_by("gram").columns)
+        for grams, totals in tables(batches):
             rows = [
-                (shard, totals[own].sum(), pack(np.diff(grams[own], prepend=0), totals[own]))
+                (shard, totals[own].sum(), pack_grams(grams[own], totals[own]))
                 for shard, own in grouped(shard_of(grams))
             ]
             yield pa.record_batch([*map(list, zip(*rows))], schema)
 
     ddl = "shard int, weight bigint, packet binary"
-    return counts.select("gram", "count").mapInArrow(deal, ddl)
+    return model.counts.select(["packet"] if wide else ["gram", "count"]).mapInArrow(deal, ddl)
 
 
-def _lane_bounds(shards: DataFrame, n_shards: int) -> np.ndarray:
+def _lane_bounds(shards: DataFrame, n_shards: int, n_lanes: float) -> np.ndarray:
     """Shard ``i`` is served by the lanes from bound ``i`` up to the next bound."""
     weights = np.ones(n_shards)
     for shard, weight in shards.groupBy("shard").sum("weight").collect():
         weights[shard] += weight
-    shares = weights / weights.sum() * shuffle_partitions(shards.sparkSession)
+    shares = weights / weights.sum() * n_lanes
     return bounds_of(np.ceil(shares).astype(np.int64))
 
 
@@ -245,8 +318,8 @@ def _head_scores(
     """The grams with at least this count and their scores, the most frequent last; or nothing."""
 
     def score_frequent(shard: pa.Table) -> pa.Table:
-        table = _joined_counts([*map(unpack, shard["packet"].to_pylist())])
-        grams, counts = table[:, table[1] >= min_count]
+        table = joined_counts([*map(unpack, shard["packet"].to_pylist())])
+        grams, counts = (column[table[1] >= min_count] for column in table)
         log10_probs, _ = scorer_of(*table)(grams)
         return pa.table({"gram": grams, "units": _in_units(log10_probs), "count": counts})
 
@@ -257,28 +330,31 @@ def _head_scores(
     return [head["gram"].to_numpy(), head["units"].to_numpy()]
 
 
-def _joined_counts(contents: list[list[np.ndarray]]) -> np.ndarray:
-    """The grams and the counts in a shard's packets."""
-    parts = (np.stack([np.cumsum(steps), counts]) for steps, counts in contents)
-    return np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
+def _unpacked_grams(steps: np.ndarray, *rest: np.ndarray) -> np.ndarray:
+    first = np.cumsum(steps, dtype=steps.dtype)
+    return np.column_stack([first, *rest]) if rest else first
 
 
 def _packed_by_shard(
     grams: Ragged, head: _Slots | None, shard_of: Callable[[np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, np.ndarray, bytes]]:
     """Each shard, the documents that need it, and their grams as codes for the distinct ones."""
+    charged = isinstance(grams, Charged)
+    known = np.zeros(len(grams), np.int64)
+    sums = -_in_units(grams.costs) if charged else np.zeros_like(known)
     if head:
         units, rare = head.find(grams.values)
         tail = Ragged(grams.values[rare], np.searchsorted(rare, grams.bounds))
         known = grams.sizes() - tail.sizes()
-        sums = np.add.reduceat(units, grams.bounds[:-1])
-        yield _HEAD, np.arange(len(grams)), pack(known, known, sums)
+        sums += np.add.reduceat(units, grams.bounds[:-1])
         grams = tail
+    if head or charged:
+        yield _HEAD, np.arange(len(grams)), pack(known, known, sums)
     owners = grams.owners()
     for shard, places in grouped(shard_of(grams.values)):
-        codes, distinct = pd.factorize(grams.values[places], sort=True)
+        codes, distinct = distinct_grams(grams.values.take(places, axis=0))
         runs = run_bounds(owners[places])
-        packet = pack(np.diff(distinct, prepend=0), codes.astype(np.int32), np.diff(runs))
+        packet = pack_grams(distinct, codes.astype(np.int32), np.diff(runs))
         yield shard, owners[places[runs[:-1]]], packet
 
 
@@ -303,11 +379,10 @@ def _packets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
             yield shard.as_py(), keys.values if keys.is_valid else None, unpack(packet.as_py())
 
 
-def _answered(
-    scorer: Scorer, steps: np.ndarray, codes: np.ndarray, sizes: np.ndarray
-) -> list[np.ndarray]:
+def _answered(scorer: Scorer, request: list[np.ndarray]) -> list[np.ndarray]:
     """The sums of each document in a request."""
-    log10_probs, counts = scorer(np.cumsum(steps))
+    *columns, codes, sizes = request
+    log10_probs, counts = scorer(_unpacked_grams(*columns))
     firsts = bounds_of(sizes)[:-1]
     known = np.add.reduceat((counts > 0)[codes], firsts, dtype=np.int64)
     return [sizes, known, np.add.reduceat(_in_units(log10_probs)[codes], firsts)]

@@ -2,72 +2,168 @@
 
 Everything that a gram's probability depends on, but for the unigram level, has the same token just
 before the predicted one. The count table is sharded by that token, so one lookup answers a gram.
+A gram is a row of tokens: its context from the nearest token backwards, then the predicted one.
 """
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karmalens.llm.blocks import Ragged
-from karmalens.llm.frames import stored
-from karmalens.llm.gram_counts import CountModel, Lookup, Scorer, count_grams, packed_grams
+from karmalens.llm.blocks import Ragged, grouped, places_among, scramble, text_blocks
+from karmalens.llm.frames import stored, text_bytes
+from karmalens.llm.gram_counts import (
+    Grams,
+    Scorer,
+    WideModel,
+    distinct_grams,
+    joined_counts,
+    pack_grams,
+)
+from karmalens.llm.packets import unpack
+from karmalens.session import shuffle_partitions
 
 START = 1
 END = 2
 FIRST_TOKEN = 3
 ORDER = 3
 
-_BITS = 12
-_MAX_ORDER = 63 // _BITS
+_BITS = 32
+_TOKEN_MASK = (1 << _BITS) - 1
 # The discounts of counts 0, 1, 2 and above, where there are too few counts to estimate them.
 _DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 
 def train_kneser_ney(
-    docs: DataFrame, tokens_of: Callable[[Ragged], Ragged], token_limit: int, order: int = ORDER
-) -> CountModel:
+    docs: DataFrame,
+    tokens_of: Callable[[Ragged], Ragged],
+    token_limit: int,
+    order: int = ORDER,
+    base: np.ndarray | None = None,
+) -> WideModel:
     """Count the n-grams of all texts, each of which is one sequence with an end mark.
 
     ``tokens_of`` turns a block of texts into numbers from ``FIRST_TOKEN`` up to ``token_limit``,
-    exclusive. Without any text, all tokens are equally likely.
+    exclusive. Unigrams back off to ``base``, a probability per token, by default the same for all.
     """
-    if not 2 <= order <= _MAX_ORDER or token_limit > 1 << _BITS:
-        raise ValueError(f"orders 2 to {_MAX_ORDER} and {1 << _BITS} tokens are supported")
+    if order < 2 or token_limit > np.iinfo(np.int32).max:
+        raise ValueError("the order must be at least 2, and tokens must be 32-bit integers")
 
     def grams_of(block: Ragged) -> Ragged:
-        return packed_grams(tokens_of(block), order, _BITS, START, END)
+        return _token_rows(tokens_of(block), order)
 
-    counts = stored(_adjusted_counts(count_grams(docs, grams_of), order), "ngram-counts")
-    rare = counts.where(F.col("count") <= 4).groupBy("size", "count").agg(F.count("*")).collect()
+    counts = stored(_counted(docs, grams_of, order), "ngram-counts")
+    spectra = counts.select(F.inline("spectrum")).groupBy("size", "count").sum("grams").collect()
+    n_grams = sum(grams for size, _, grams in spectra if size == order)
+    unigrams = _unigram_counts(counts, token_limit)
+    spectra += _spectrum(1, unigrams)
     discounts = np.array(
-        [_discounts({c: n for s, c, n in rare if s == size}) for size in range(order + 1)]
+        [_discounts({c: n for s, c, n in spectra if s == size}) for size in range(order + 1)]
     )
-    unigrams = np.zeros(token_limit, np.int64)
-    for row in counts.where(F.col("size") == 1).collect():
-        unigrams[row["gram"]] = row["count"]
-    lowest = _unigram_probabilities(unigrams, discounts[1])
+    base = np.full(token_limit, 1 / (token_limit - END)) if base is None else base
+    context = docs.sparkSession.sparkContext
+    lowest = context.broadcast(_unigram_probabilities(unigrams, discounts[1], base))
 
     def scorer_of(grams: np.ndarray, shard_counts: np.ndarray) -> Scorer:
-        return _Shard(grams, shard_counts, discounts, lowest).score
+        return _Shard(grams.reshape(-1, order), shard_counts, discounts, lowest.value).score
+
+    return WideModel(counts.select("packet"), n_grams, grams_of, _previous_token, scorer_of)
 
-    return CountModel(counts.where(F.col("size") > 1), grams_of, _previous_token, scorer_of)
 
+class _Level(NamedTuple):
+    """The ascending keys of the contexts and the grams of one size, and the grams' counts.
 
-def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
-    """Grams of every size. A shorter one counts the distinct tokens that were seen before it."""
-    levels = [longest.withColumn("size", F.lit(order))]
-    for size in range(order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(_mask(size))
-        # Nothing can precede the start mark, so grams that begin with it keep their raw counts.
-        at_start = F.shiftright(suffix, _BITS * (size - 1)) == START
-        count = F.sum(F.when(at_start, F.col("count")).otherwise(1)).alias("count")
-        level = levels[-1].groupBy(suffix.alias("gram")).agg(count)
-        levels.append(level.withColumn("size", F.lit(size)))
-    return reduce(DataFrame.unionByName, levels)
+    A context's key is the place of the next shorter one, then its oldest token. A gram's key is the
+    place of its context, then the predicted token.
+    """
+
+    contexts: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
+
+
+def _token_rows(tokens: Ragged, order: int) -> Ragged:
+    columns = [np.insert(tokens.values.astype(np.int32), tokens.bounds[1:], END)]
+    bounds = tokens.bounds + np.arange(len(tokens.bounds))
+    for _ in range(1, order):
+        columns.append(np.roll(columns[-1], 1))
+        columns[-1][bounds[:-1]] = START
+    return replace(tokens, values=np.column_stack([*columns[1:], columns[0]]), bounds=bounds)
+
+
+def _counted(docs: DataFrame, grams_of: Grams, order: int) -> DataFrame:
+    """Per group of previous tokens: its grams, their ``spectrum`` and its share of ``unigrams``."""
+    n_groups = np.uint64(shuffle_partitions(docs.sparkSession))
+    tally = pa.struct({name: pa.int64() for name in ("size", "count", "grams")})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in text_blocks(batch["text"]):
+                codes, grams = distinct_grams(grams_of(block).values)
+                counts = np.bincount(codes)
+                groups = dict(grouped(scramble(_previous_token(grams)) % n_groups))
+                packets = [pack_grams(grams[own], counts[own]) for own in groups.values()]
+                yield pa.record_batch({"group": [*groups], "packet": packets})
+
+    def merge(group: pa.Table) -> pa.Table:
+        grams, counts = joined_counts([unpack(packet.as_py()) for packet in group["packet"]])
+        codes, grams = distinct_grams(grams)
+        counts = np.bincount(codes, counts).astype(np.int64)
+        levels = _levels(grams, counts)
+        sizes = range(2, order + 1)
+        spectrum = [row for size in sizes for row in _spectrum(size, levels[size - 2].counts)]
+        unigrams = np.unique(levels[0].grams & _TOKEN_MASK, return_counts=True)
+        return pa.table(
+            {
+                "packet": [pack_grams(grams, counts)],
+                "unigrams": [pack_grams(*unigrams)],
+                "spectrum": pa.array([spectrum], pa.list_(tally)),
+            }
+        )
+
+    dealt = docs.select(text_bytes(docs)).mapInArrow(deal, "group bigint, packet binary")
+    tallies = "array<struct<size: bigint, count: bigint, grams: bigint>>"
+    ddl = f"packet binary, unigrams binary, spectrum {tallies}"
+    return dealt.groupBy("group").applyInArrow(merge, ddl)
+
+
+def _levels(grams: np.ndarray, counts: np.ndarray) -> list[_Level]:
+    """Grams of every size from 2. A shorter one counts the distinct tokens seen before it."""
+    levels, places, shorter = [], np.zeros(len(grams), np.int64), None
+    for tokens in grams.T[:-1]:
+        contexts, places = np.unique(places << _BITS | tokens, return_inverse=True)
+        keys, own = np.unique(places << _BITS | grams[:, -1], return_inverse=True)
+        if levels:
+            below, suffixes = levels[-1], np.empty(len(keys), np.int64)
+            suffixes[own] = shorter
+            # Nothing can precede the start mark, so grams that begin with it keep their raw counts.
+            inner = below.contexts[below.grams >> _BITS] & _TOKEN_MASK != START
+            below.counts[inner] = np.bincount(suffixes)[inner]
+        levels.append(_Level(contexts, keys, np.bincount(own, counts).astype(np.int64)))
+        shorter = own
+    return levels
+
+
+def _spectrum(size: int, counts: np.ndarray) -> list[tuple[int, int, int]]:
+    """The size, each count and the number of grams with it. Count 5 stands for all from 5."""
+    return [(size, *pair) for pair in enumerate(np.bincount(np.minimum(counts, 5)).tolist())]
+
+
+def _unigram_counts(counts: DataFrame, token_limit: int) -> np.ndarray:
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packet in batch["unigrams"]:
+                yield pa.record_batch([*joined_counts([unpack(packet.as_py())])], ["token", "n"])
+
+    shares = counts.select("unigrams").mapInArrow(unpacked, "token bigint, n bigint")
+    totals = stored(shares.groupBy("token").agg(F.sum("n").alias("n")), "unigrams").toArrow()
+    unigrams = np.zeros(token_limit, np.int64)
+    unigrams[totals["token"].to_numpy()] = totals["n"].to_numpy()
+    return unigrams
 
 
 def _discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
@@ -79,40 +175,40 @@ def _discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
     return (0.0, *estimates) if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _unigram_probabilities(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    uniform = 1 / (len(counts) - END)
+def _unigram_probabilities(
+    counts: np.ndarray, discounts: np.ndarray, base: np.ndarray
+) -> np.ndarray:
     if not counts.any():
-        return np.full(len(counts), uniform)
+        return base
     held_back = discounts[np.minimum(counts, 3)]
-    return (counts - held_back + held_back.sum() * uniform) / counts.sum()
+    return (counts - held_back + held_back.sum() * base) / counts.sum()
 
 
 def _previous_token(grams: np.ndarray) -> np.ndarray:
-    return (grams >> _BITS) & _mask(1)
-
-
-def _mask(size: int) -> int:
-    return (1 << _BITS * size) - 1
+    return grams[:, 0]
 
 
 class _Shard:
     def __init__(
         self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, lowest: np.ndarray
     ) -> None:
-        self._masks = [_mask(size) for size in range(len(discounts))]
         self._lowest = lowest
-        held_back = discounts[np.searchsorted(self._masks, grams), np.minimum(counts, 3)]
-        self._grams = Lookup(grams, np.column_stack([counts, held_back]))
-        sums = pd.DataFrame({"total": counts, "held_back": held_back})
-        contexts = sums.groupby(grams >> _BITS, sort=False).sum()
-        self._contexts = Lookup(contexts.index, contexts.to_numpy(float))
+        self._levels = []
+        for level, discount in zip(_levels(grams, counts), discounts[2:]):
+            contexts, held_back = level.grams >> _BITS, discount[np.minimum(level.counts, 3)]
+            totals = np.bincount(contexts, level.counts)
+            # The last entry of each answers for unseen grams and contexts.
+            own = np.append((level.counts - held_back) / totals[contexts], 0)
+            passed_on = np.append(np.bincount(contexts, held_back) / totals, 1)
+            self._levels.append((level.contexts, level.grams, own, passed_on))
+        self._counts = np.append(level.counts, 0)
 
     def score(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each gram's last token, and the gram's count."""
-        probability = self._lowest[grams & self._masks[1]]
-        for mask in self._masks[2:]:
-            count, discount = self._grams[grams & mask].T
-            total, held_back = self._contexts[(grams & mask) >> _BITS].T
-            mixed = (count - discount + held_back * probability) / np.maximum(total, 1)
-            probability = np.where(total > 0, mixed, probability)
-        return np.log10(probability), count
+        *earlier, predicted = grams.T
+        probability, context = self._lowest[predicted], np.zeros(len(grams), np.int64)
+        for tokens, (contexts, keys, own, passed_on) in zip(earlier, self._levels):
+            context = places_among(contexts, context << _BITS | tokens)
+            gram = places_among(keys, context << _BITS | predicted)
+            probability = own[gram] + passed_on[context] * probability
+        return np.log10(probability), self._counts[gram]

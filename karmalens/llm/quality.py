@@ -1,13 +1,13 @@
 """Rejecting documents that do not read like trusted text.
 
 A Kneser-Ney model is trained on trusted documents, and each document is judged by its perplexity.
-Only the most frequent words are tokens of their own. All others stand for their shape, so that rare
-topics are not punished, while unusual case, punctuation and word order are. A word that repeats the
-one before stands for the length of that run, since a plain model would find repetition easy.
+Every word that it was trained on is a token of its own. An unseen word backs off to its shape, and
+also pays for its spelling within that shape. A plain model would find repetition easy, so a word
+that repeats the one before, or ends a phrase that is said over and over, also pays for a blind draw
+from the vocabulary.
 """
 
-import string
-from functools import partial
+import math
 
 import numpy as np
 import pandas as pd
@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 from karmalens.llm.blocks import (
     NON_SPACE,
     Ragged,
+    places_among,
     places_in_runs,
     run_bounds,
+    scramble,
     span_hashes,
     word_hashes,
     word_spans,
 )
 from karmalens.llm.frames import row_key, screened, stored
-from karmalens.llm.gram_counts import SHARD_GRAMS, CountModel, count_grams, score
-from karmalens.llm.kneser_ney import FIRST_TOKEN, ORDER, train_kneser_ney
+from karmalens.llm.gram_counts import SHARD_GRAMS, Charged, Grams, WideModel, count_grams, score
+from karmalens.llm.kneser_ney import END, FIRST_TOKEN, ORDER, train_kneser_ney
+from karmalens.llm.spelling import SHAPES, Spelling, spelling_grams, word_shapes
 
 MAX_TRAINING_DOCS = 200_000
-VOCABULARY_WORDS = 1000
 QUANTILE = 0.95
 MARGIN = 3.0
 
@@ -36,13 +38,12 @@ _HELD_OUT_ONE_IN = 5
 _MIN_HELD_OUT_DOCS = 10
 # In powers of ten: the cost of a word that comes once in ten thousand times.
 _FORGIVEN_COST = 4
+# Word trigrams take more room than their text, so only a part of them is shuffled at a time.
+_SCORING_TURNS = 4
 
-_BYTE_KINDS = (string.ascii_uppercase, string.digits, ".", ",", string.punctuation)
-_LENGTH_STEPS = (2, 5, 9)
-_SHAPE = (len(_BYTE_KINDS) + 1,) * 3 + (len(_LENGTH_STEPS) + 1,)
-_LONGEST_RUN = 8
-_FIRST_SHAPE = FIRST_TOKEN + _LONGEST_RUN
-_FIRST_WORD = _FIRST_SHAPE + int(np.prod(_SHAPE))
+_PHRASE_WORDS = 4
+_FIRST_SHAPE = FIRST_TOKEN
+_FIRST_WORD = _FIRST_SHAPE + SHAPES
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def judge_quality(
     sample = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_docs)
     training = docs.join(F.broadcast(stored(sample, "training-ids")), "doc_id", "left_semi")
     model = train_style_model(training.where(~_is_held_out(row_key(docs))))
-    scores = stored(score(docs, model, shard_grams, head_grams=0), "log-probabilities")
+    scores = score(docs, model, shard_grams, turns=_SCORING_TURNS)
     rows = docs.select("doc_id", "lang", row_key(docs).alias("key")).join(scores, "key")
     rows = stored(rows.withColumn("cost", -F.col("log10_prob") / F.col("n_grams")), "perplexities")
 
@@ -110,15 +111,52 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return untouched.union(suspects.join(rejected, "which", "left_anti")).select("row.*")
 
 
-def train_style_model(
-    docs: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, order: int = ORDER
-) -> CountModel:
-    """A Kneser-Ney model of all texts, over their most frequent words and the shapes of others."""
-    counts = count_grams(docs, _signed_words)
-    frequent = counts.orderBy(F.desc("count"), "gram").limit(vocabulary_words).collect()
-    vocabulary = np.array([row.gram for row in frequent], np.int64).view(np.uint64)
-    tokens_of = partial(_style_tokens, vocabulary=vocabulary)
-    return train_kneser_ney(docs, tokens_of, _FIRST_WORD + len(vocabulary), order)
+def train_style_model(docs: DataFrame, order: int = ORDER) -> WideModel:
+    """A Kneser-Ney model over all words of all texts, which backs off to shapes and spelling.
+
+    The n-grams stay in a sharded table. Each word's fingerprint and number are broadcast.
+    """
+    context = docs.sparkSession.sparkContext
+    vocabulary = context.broadcast(_Vocabulary(*_collected_counts(docs, _signed_words)))
+
+    def rare_spellings(block: Ragged) -> Ragged:
+        words, ends = word_spans(block, NON_SPACE)
+        ranks = vocabulary.value.ranks(span_hashes(block.values, words.values, ends))
+        rare = ranks >= vocabulary.value.first_rare
+        return spelling_grams(block.values, words.values[rare], ends[rare])
+
+    spelling = context.broadcast(Spelling(*_collected_counts(docs, rare_spellings)))
+
+    def tokens_of(block: Ragged) -> Ragged:
+        return _style_tokens(block, vocabulary.value, spelling.value)
+
+    base = np.zeros(_FIRST_WORD + vocabulary.value.size)
+    base[END:_FIRST_WORD] = 1
+    base[_FIRST_SHAPE:_FIRST_WORD] += spelling.value.shape_counts
+    return train_kneser_ney(docs, tokens_of, len(base), order, base / base.sum())
+
+
+class _Vocabulary:
+    """Words ranked by frequency. The rarer half shows what unseen words will look like."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray) -> None:
+        by_hash = np.argsort(words.view(np.uint64))
+        self.size = len(words)
+        self.first_rare = np.count_nonzero(counts > np.median(counts)) if self.size else 0
+        self._hashes = words.view(np.uint64)[by_hash]
+        self._ranks = np.empty(self.size, np.int32)
+        self._ranks[np.argsort(-counts[by_hash], kind="stable")] = np.arange(self.size)
+        self._ranks = np.append(self._ranks, np.int32(-1))
+
+    def ranks(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's rank from 0, or -1 if it is unseen."""
+        codes, distinct = pd.factorize(hashes, sort=True)
+        return self._ranks[places_among(self._hashes, distinct)][codes]
+
+
+def _collected_counts(docs: DataFrame, grams_of: Grams) -> list[np.ndarray]:
+    counts = stored(count_grams(docs, grams_of), "counts").toArrow()
+    return [column.to_numpy() for column in counts.columns]
 
 
 def _is_held_out(key: Column) -> Column:
@@ -131,19 +169,31 @@ def _signed_words(block: Ragged) -> Ragged:
     return Ragged(words.values.view(np.int64), words.bounds)
 
 
-def _style_tokens(block: Ragged, vocabulary: np.ndarray) -> Ragged:
+def _style_tokens(block: Ragged, vocabulary: _Vocabulary, spelling: Spelling) -> Charged:
     words, ends = word_spans(block, NON_SPACE)
-    starts = words.values
-    hashes = span_hashes(block.values, starts, ends)
-
-    kinds = np.zeros(256, np.int64)
-    for kind, members in reversed([*enumerate(_BYTE_KINDS, 1)]):
-        kinds[[*members.encode()]] = kind
-    edges = (starts, np.maximum(ends - 2, starts), ends - 1)
-    traits = [kinds[block.values[edge]] for edge in edges]
-    shapes = np.ravel_multi_index([*traits, np.digitize(ends - starts, _LENGTH_STEPS)], _SHAPE)
-
-    ranks = pd.Index(vocabulary).get_indexer(hashes)
-    tokens = np.where(ranks >= 0, _FIRST_WORD + ranks, _FIRST_SHAPE + shapes)
-    repeats = np.minimum(places_in_runs(run_bounds(hashes, words.owners())), _LONGEST_RUN)
-    return Ragged(np.where(repeats > 0, FIRST_TOKEN + repeats - 1, tokens), words.bounds)
+    hashes, owners = span_hashes(block.values, words.values, ends), words.owners()
+    ranks = vocabulary.ranks(hashes)
+    unseen = np.flatnonzero(ranks < 0)
+    spans = block.values, words.values[unseen], ends[unseen]
+
+    tokens = _FIRST_WORD + ranks
+    tokens[unseen] = _FIRST_SHAPE + word_shapes(*spans)
+
+    repeats = (places_in_runs(run_bounds(hashes, owners)) > 0) | _ends_worn_phrase(hashes, owners)
+    costs = repeats * math.log10(_FIRST_WORD + vocabulary.size)
+    costs[unseen] += spelling.costs(spelling_grams(*spans))
+    return Charged(tokens, words.bounds, np.bincount(owners, costs, len(words)))
+
+
+def _ends_worn_phrase(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each word ends a phrase that its text has already had twice."""
+    ends = np.flatnonzero(places_in_runs(run_bounds(owners)) >= _PHRASE_WORDS - 1)
+    phrases = owners[ends].astype(np.uint64)
+    for back in range(_PHRASE_WORDS):
+        phrases = scramble(phrases) + hashes[ends - back]
+    ordered = np.sort(phrases)
+    frequent = pd.Series(phrases).isin(ordered[2:][ordered[2:] == ordered[:-2]]).to_numpy()
+    earlier = pd.Series(ends[frequent]).groupby(phrases[frequent]).cumcount().to_numpy()
+    worn = np.zeros(len(hashes), bool)
+    worn[ends[frequent]] = earlier >= 2
+    return worn

@@ -120,6 +120,15 @@ def test_kneser_ney_follows_the_published_recursion(spark, order):
     )
 
 
+def test_kneser_ney_tells_apart_tokens_too_wide_to_share_64_bits(spark):
+    def tokens_of(block):
+        return Ragged((block.values.astype(np.int64) % 4 << 21) + FIRST_TOKEN, block.bounds)
+
+    model = train_kneser_ney(documents(spark, ["012"]), tokens_of, (2 << 21) + FIRST_TOKEN + 1)
+    scores = score(documents(spark, ["012", "210", "010"]), model).orderBy("key")
+    assert [row.n_known for row in scores.collect()] == [4, 0, 2]
+
+
 def test_an_untrained_byte_model_is_uniform(spark):
     scores = score(documents(spark, SCORED), train_ppm(documents(spark, [])))
     assert_scores(scores, lambda text: -(len(text) + 1) * math.log10(257))

@@ -1,9 +1,13 @@
 """The quality classifier on documents whose labels it has not seen."""
 
+import random
+import string
+
 from pyspark.sql import functions as F
 
 from karmalens.llm.corpus import Corpus
-from karmalens.llm.quality import drop_rejected, judge_quality, trusted_ids
+from karmalens.llm.gram_counts import score
+from karmalens.llm.quality import drop_rejected, judge_quality, train_style_model, trusted_ids
 from karmalens.session import small_frame
 from tests.llm.support import documents, made_up_words, prose
 from tests.support import assert_rows
@@ -19,6 +23,28 @@ def test_accuracy_on_unseen_labels(spark, sample_dir):
     assert kept[0] < 0.05
 
 
+def test_lower_case_gibberish_and_phrase_spam_go(spark, sample_dir):
+    rng = random.Random(1)
+    # The gibberish and the spam are made up for the test.
+    letters = (rng.choices(string.ascii_lowercase, k=rng.randint(3, 9)) for _ in range(200))
+    junk = [" ".join(map("".join, letters)), "buy cheap pills online now " * 40, "it is the " * 70]
+    corpus = Corpus(spark, sample_dir)
+    added = documents(spark, [(-1 - n, text) for n, text in enumerate(junk)])
+    docs = corpus.documents().select(added.columns).union(added)
+    verdicts = judge_quality(docs, trusted_ids(corpus.labels())).where("doc_id < 0")
+    assert_rows(verdicts.select("doc_id", "kept"), [(-1, False), (-2, False), (-3, False)])
+
+
+def test_every_trusted_word_keeps_its_identity(spark):
+    words = [f"w{n:05}x" for n in range(6000)]
+    model = train_style_model(documents(spark, [" ".join(words)]))
+    docs = documents(spark, [" ".join(words), " ".join(reversed(words)), "w77777x", "wqzjkvx"])
+    rows = score(docs, model, shard_grams=1000, turns=2).orderBy("key").collect()
+    assert [row.n_known for row in rows] == [6001, 0, 0, 0]
+    assert rows[2].log10_prob > rows[3].log10_prob + 5
+    assert rows == score(docs, model).orderBy("key").collect()
+
+
 def test_each_language_has_its_own_threshold_and_junk_goes(spark):
     words = made_up_words(1, 200)
     # The junk is made up for the test.
