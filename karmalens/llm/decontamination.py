@@ -69,16 +69,16 @@ def drop_contaminated(
 def with_passages(items: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """The items, and under the same ``item_id`` the overlapping passages of the longer ones.
 
-    Searching for these also finds items that are quoted only in part. A passage starts after each
-    third of the one before. At the default error rate, that is close enough to catch every verbatim
-    quote of ``passage_words`` words, wherever in the item it begins.
+    Searching for these also finds items that are quoted only in part. A passage starts at every
+    word, so its whole edit budget holds wherever a quote begins. Missing words count as edits: by
+    default, a verbatim quote of 20 words is always found, and a shorter one is not enough.
     """
     if passage_words < 3:
         raise ValueError("a passage needs at least three words")
     words = F.regexp_extract_all(whole_text(items), F.lit(_WORD), 0).alias("words")
     long = items.select("item_id", words).where(F.size("words") > passage_words)
     last = F.size("words") - passage_words + 1
-    starts = F.array_union(F.sequence(F.lit(1), last, F.lit(passage_words // 3)), F.array(last))
+    starts = F.sequence(F.lit(1), last)
     texts = F.transform(starts, lambda at: F.array_join(F.slice("words", at, passage_words), " "))
     return items.select("item_id", "text").union(long.select("item_id", F.explode(texts)))
 

@@ -66,6 +66,23 @@ def test_a_partial_quote_is_found_wherever_in_the_item_it_begins(spark):
     assert_rows(clean.select("doc_id"), [(len(quotes),)])
 
 
+def test_a_passage_has_its_whole_edit_budget_at_every_offset(spark):
+    item = [f"w{n}" for n in range(59)]
+
+    # The quotes and their damage are made up for the test.
+    def quotes(size, damaged=()):
+        return [
+            " ".join("other" if n in damaged else item[at + n] for n in range(size))
+            for at in range(len(item) - size + 1)
+        ]
+
+    leaking = quotes(20) + quotes(24, (11, 12)) + quotes(24, (5, 11, 12, 18))
+    clean = quotes(19) + quotes(24, (5, 9, 11, 12, 18))
+    benchmark = with_passages(item_frame(spark, [(1, " ".join(item))]))
+    kept = drop_contaminated(documents(spark, leaking + clean), benchmark)
+    assert_rows(kept.select("text"), [(text,) for text in clean])
+
+
 def test_case_and_punctuation_hide_nothing_and_blank_items_match_nothing(spark):
     question = "Wie groß ist die Fläche?"
     benchmark = item_frame(spark, [(None, question), (None, question), (1, None), (2, "?!")])
