@@ -1,8 +1,11 @@
 """Array views of the texts in one Arrow batch, for the steps that run inside tasks."""
 
+import ctypes
 import hashlib
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +24,8 @@ _MODULUS = 1 << 64
 # Simple patterns of 1,024 bytes collide under every polynomial hash modulo 2^64.
 _LONGEST_POLYNOMIAL_WORD = 128
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -82,6 +87,23 @@ class PrefixHashes:
         return grid
 
 
+def releasing(step: BatchStep) -> BatchStep:
+    """Make a task give its freed memory back to the system when it ends.
+
+    Workers outlive their tasks, and would otherwise keep that memory while they are idle.
+    """
+
+    @wraps(step)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        # Numpy allocates from the C library, and only glibc needs and has this call.
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[slice, Ragged]]:
     """Cut binary texts without nulls into blocks of whole texts, with the rows that each covers.
 

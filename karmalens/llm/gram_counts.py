@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,7 @@ from karmalens.llm.blocks import (
     Ragged,
     bounds_of,
     grouped,
+    releasing,
     run_bounds,
     scramble,
     text_blocks,
@@ -41,10 +41,12 @@ _MIN_SHARD_GRAMS = 50_000
 _PENDING_GRAMS = 2_000_000
 # Log probabilities are summed as whole numbers of this unit, so the order of sums cannot matter.
 _UNITS_PER_ONE = 2**32
-# The shard number under which a task sends the sums that it has made from broadcast scores.
+# The shard number under which a block sends its keys and the sums that need no shard.
 _HEAD = -1
 _SUMS = ("n_grams", "n_known", "units")
-_PARTIAL = f"key {ROW_KEY}, shard int, n_grams bigint, n_known bigint, units bigint"
+_ANSWER = f"block bigint, keys array<{ROW_KEY}>, packet binary"
+_REQUEST = f"lane int, shard int, {_ANSWER}"
+_TOTALS = f"key {ROW_KEY}, n_grams bigint, n_known bigint, units bigint"
 
 Grams = Callable[[Ragged], Ragged]
 Scorer = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -166,6 +168,7 @@ def count_grams(docs: DataFrame, grams_of: Grams) -> DataFrame:
         totals = pd.concat(pending).groupby(level=0, sort=False).sum()
         return pa.record_batch({"gram": totals.index.to_numpy(), "count": totals.to_numpy()})
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
@@ -191,10 +194,12 @@ def score(
 ) -> DataFrame:
     """For each distinct row ``key``: ``n_grams``, ``n_known`` of them, and their ``log10_prob``.
 
-    Each block of texts sends one packet to each shard, which answers with a sum per document. A
-    shard is copied to several lanes in proportion to its counts, so none is a hot key. The head, up
-    to ``head_grams`` frequent grams, is scored in place. With several ``turns``, each scores and
-    stores its share of the texts, so less is in the shuffle at once. No size changes a result.
+    Each block of texts sends one packet to each shard that it needs, and gets one back with at most
+    one sum per gram. These are added up per block, so a text's key and row never multiply with the
+    shards. A shard is copied to several lanes in proportion to its counts, so none is a hot key.
+    The head, up to ``head_grams`` frequent grams, is scored in place. With several ``turns``, each
+    scores and stores its share of the texts, so less is in the shuffle at once. No size changes a
+    result.
     """
     spark = docs.sparkSession
     grams_of, home_of, scorer_of = model.grams_of, model.home_of, model.scorer_of
@@ -213,40 +218,36 @@ def score(
     lanes = _lane_bounds(shards, n_shards, shuffle_partitions(spark) / turns)
     head = spark.sparkContext.broadcast(_head_scores(shards, scorer_of, head_count))
 
+    @releasing
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The input partition picks the lanes, so a retried task sends to the same ones.
         task = TaskContext.get().partitionId()
         own_lanes = np.append(lanes[:-1] + task % np.diff(lanes), task % lanes[-1])
         slots = _Slots(*head.value) if head.value else None
-        for keys, grams in _keyed_grams(batches, grams_of):
-            yield _requests(keys, _packed_by_shard(grams, slots, shard_of), own_lanes)
+        for block, (keys, grams) in enumerate(_keyed_grams(batches, grams_of), task << 32):
+            yield _requests(block, keys, _packed_by_shard(grams, slots, shard_of), own_lanes)
 
+    @releasing
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, packets in groupby(_packets(batches), itemgetter(0)):
-            table, scorer = [], None
-            for _, keys, content in packets:
-                if keys is None:
-                    table.append(content)
-                    continue
-                if shard != _HEAD:
-                    scorer = scorer or scorer_of(*joined_counts(table))
-                    content = _answered(scorer, content)
-                columns = [keys, np.full(len(keys), shard, np.int32), *content]
-                yield pa.record_batch(columns, ["key", "shard", *_SUMS])
+        rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        for shard, own in groupby(rows, lambda row: row["shard"][0].as_py()):
+            own = (row.drop_columns(["lane", "shard"]) for row in own)
+            yield from own if shard == _HEAD else _answers(own, scorer_of)
 
     shard_by_lane = np.repeat(np.arange(n_shards), np.diff(lanes)).tolist()
     lane_table = small_frame(spark, enumerate(shard_by_lane), "lane int, shard int")
     copies = shards.join(F.broadcast(lane_table), "shard").drop("weight")
-    schema = f"lane int, shard int, keys array<{ROW_KEY}>, packet binary"
 
     def scores_of(texts: DataFrame) -> DataFrame:
+        # Texts are sorted so that a retried task cuts the same blocks, however its rows arrive.
         met = (
-            texts.mapInArrow(ask, schema)
+            texts.sortWithinPartitions("key")
+            .mapInArrow(ask, _REQUEST)
             .unionByName(copies, allowMissingColumns=True)
             .repartitionById(len(shard_by_lane), "lane")
-            .sortWithinPartitions("shard", F.col("keys").isNotNull())
+            .sortWithinPartitions("shard", F.col("block").isNotNull())
         )
-        return _totals(met.mapInArrow(answer, _PARTIAL))
+        return _totals(met.mapInArrow(answer, _ANSWER))
 
     texts = _keyed_texts(docs)
     if turns == 1:
@@ -279,6 +280,7 @@ def _shard_packets(
             else:
                 yield tuple(column.to_numpy() for column in batch.sort_by("gram").columns)
 
+    @releasing
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"shard": pa.int32(), "weight": pa.int64(), "packet": pa.binary()})
         for grams, totals in tables(batches):
@@ -337,62 +339,80 @@ def _unpacked_grams(steps: np.ndarray, *rest: np.ndarray) -> np.ndarray:
 
 def _packed_by_shard(
     grams: Ragged, head: _Slots | None, shard_of: Callable[[np.ndarray], np.ndarray]
-) -> Iterator[tuple[int, np.ndarray, bytes]]:
-    """Each shard, the documents that need it, and their grams as codes for the distinct ones."""
-    charged = isinstance(grams, Charged)
+) -> Iterator[tuple[int, bytes]]:
+    """Each shard, with the texts that need it and their grams as codes for the distinct ones."""
     known = np.zeros(len(grams), np.int64)
-    sums = -_in_units(grams.costs) if charged else np.zeros_like(known)
+    sums = -_in_units(grams.costs) if isinstance(grams, Charged) else np.zeros_like(known)
     if head:
         units, rare = head.find(grams.values)
         tail = Ragged(grams.values[rare], np.searchsorted(rare, grams.bounds))
         known = grams.sizes() - tail.sizes()
         sums += np.add.reduceat(units, grams.bounds[:-1])
         grams = tail
-    if head or charged:
-        yield _HEAD, np.arange(len(grams)), pack(known, known, sums)
+    steps = np.diff(np.arange(len(grams)), prepend=0)
+    yield _HEAD, pack(steps, known, known, sums)
     owners = grams.owners()
     for shard, places in grouped(shard_of(grams.values)):
         codes, distinct = distinct_grams(grams.values.take(places, axis=0))
         runs = run_bounds(owners[places])
-        packet = pack_grams(distinct, codes.astype(np.int32), np.diff(runs))
-        yield shard, owners[places[runs[:-1]]], packet
+        steps = np.diff(owners[places[runs[:-1]]], prepend=0)
+        yield shard, pack_grams(distinct, codes.astype(np.int32), steps, np.diff(runs))
 
 
 def _requests(
-    keys: pa.Array, packed: Iterator[tuple[int, np.ndarray, bytes]], lanes: np.ndarray
+    block: int, keys: pa.Array, packed: Iterator[tuple[int, bytes]], lanes: np.ndarray
 ) -> pa.RecordBatch:
-    shards, askers, packets = map(list, zip(*packed))
-    offsets = bounds_of([*map(len, askers)]).astype(np.int32)
+    """A row per packet. Only the first, that of the head, has the block's keys."""
+    shards, packets = map(list, zip(*packed))
+    offsets = pa.array([0, *[len(keys)] * len(shards)], pa.int32())
     return pa.record_batch(
         {
             "lane": pa.array(lanes[shards], pa.int32()),
             "shard": pa.array(shards, pa.int32()),
-            "keys": pa.ListArray.from_arrays(offsets, keys.take(np.concatenate(askers))),
+            "block": pa.array([block] * len(shards), pa.int64()),
+            "keys": pa.ListArray.from_arrays(offsets, keys),
             "packet": packets,
         }
     )
 
 
-def _packets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array | None, list]]:
-    for batch in batches:
-        for shard, keys, packet in zip(batch["shard"], batch["keys"], batch["packet"]):
-            yield shard.as_py(), keys.values if keys.is_valid else None, unpack(packet.as_py())
+def _answers(
+    rows: Iterator[pa.RecordBatch], scorer_of: Callable[..., Scorer]
+) -> Iterator[pa.RecordBatch]:
+    """The requests to one shard, each with its answer as packet. The shard's counts come first."""
+    table, scorer = [], None
+    for row in rows:
+        packet = row["packet"][0].as_py()
+        if not row["block"][0].is_valid:
+            table.append(packet)
+            continue
+        scorer = scorer or scorer_of(*joined_counts([*map(unpack, table)]))
+        answer = pack(*_answered(scorer, unpack(packet)))
+        yield pa.record_batch({"block": row["block"], "keys": row["keys"], "packet": [answer]})
 
 
 def _answered(scorer: Scorer, request: list[np.ndarray]) -> list[np.ndarray]:
-    """The sums of each document in a request."""
-    *columns, codes, sizes = request
+    """The texts in a request, as steps between their places in the block, and the sums of each."""
+    *columns, codes, steps, sizes = request
     log10_probs, counts = scorer(_unpacked_grams(*columns))
     firsts = bounds_of(sizes)[:-1]
     known = np.add.reduceat((counts > 0)[codes], firsts, dtype=np.int64)
-    return [sizes, known, np.add.reduceat(_in_units(log10_probs)[codes], firsts)]
+    return [steps, sizes, known, np.add.reduceat(_in_units(log10_probs)[codes], firsts)]
 
 
 def _in_units(log10_probs: np.ndarray) -> np.ndarray:
     return np.rint(log10_probs * _UNITS_PER_ONE).astype(np.int64)
 
 
-def _totals(partial: DataFrame) -> DataFrame:
-    # A repeated row yields the same partial sums again.
-    totals = partial.distinct().groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))
+def _totals(answers: DataFrame) -> DataFrame:
+    def add_up(block: pa.Table) -> pa.Table:
+        keys = block["keys"].combine_chunks().flatten()
+        totals = np.zeros((len(_SUMS), len(keys)), np.int64)
+        for packet in block["packet"]:
+            steps, *sums = unpack(packet.as_py())
+            totals[:, np.cumsum(steps)] += sums
+        return pa.table([keys, *totals], ["key", *_SUMS])
+
+    # A repeated row yields the same totals again.
+    totals = answers.groupBy("block").applyInArrow(add_up, _TOTALS).distinct()
     return totals.withColumn("log10_prob", F.col("units") / _UNITS_PER_ONE).drop("units")

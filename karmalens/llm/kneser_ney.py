@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karmalens.llm.blocks import Ragged, grouped, places_among, scramble, text_blocks
+from karmalens.llm.blocks import Ragged, grouped, places_among, releasing, scramble, text_blocks
 from karmalens.llm.frames import stored, text_bytes
 from karmalens.llm.gram_counts import (
     Grams,
@@ -36,6 +36,8 @@ _BITS = 32
 _TOKEN_MASK = (1 << _BITS) - 1
 # The discounts of counts 0, 1, 2 and above, where there are too few counts to estimate them.
 _DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+# Sorting grams takes several times their room, so a shard is prepared in parts of about this size.
+_PART_GRAMS = 100_000
 
 
 def train_kneser_ney(
@@ -100,6 +102,7 @@ def _counted(docs: DataFrame, grams_of: Grams, order: int) -> DataFrame:
     n_groups = np.uint64(shuffle_partitions(docs.sparkSession))
     tally = pa.struct({name: pa.int64() for name in ("size", "count", "grams")})
 
+    @releasing
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in text_blocks(batch["text"]):
@@ -189,6 +192,29 @@ def _previous_token(grams: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
+    """The probabilities of a shard's grams, in parts that each have a range of previous tokens."""
+
+    def __init__(
+        self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, lowest: np.ndarray
+    ) -> None:
+        self._cuts = np.unique(np.sort(_previous_token(grams))[_PART_GRAMS::_PART_GRAMS])
+        numbers = self._part_numbers(grams)
+        members = (np.flatnonzero(numbers == part) for part in range(len(self._cuts) + 1))
+        self._parts = [_Part(grams[own], counts[own], discounts, lowest) for own in members]
+
+    def score(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each gram's last token, and the gram's count."""
+        log10_probs, counts = np.empty(len(grams)), np.empty(len(grams), np.int64)
+        for part, own in grouped(self._part_numbers(grams)):
+            log10_probs[own], counts[own] = self._parts[part].score(grams.take(own, axis=0))
+        return log10_probs, counts
+
+    def _part_numbers(self, grams: np.ndarray) -> np.ndarray:
+        numbers = np.searchsorted(self._cuts, _previous_token(grams), "right")
+        return numbers.astype(np.min_scalar_type(len(self._cuts)))
+
+
+class _Part:
     def __init__(
         self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray, lowest: np.ndarray
     ) -> None:
@@ -201,7 +227,8 @@ class _Shard:
             own = np.append((level.counts - held_back) / totals[contexts], 0)
             passed_on = np.append(np.bincount(contexts, held_back) / totals, 1)
             self._levels.append((level.contexts, level.grams, own, passed_on))
-        self._counts = np.append(level.counts, 0)
+        counts = np.append(level.counts, 0)
+        self._counts = counts.astype(np.min_scalar_type(counts.max()))
 
     def score(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each gram's last token, and the gram's count."""

@@ -1,7 +1,22 @@
-"""Settings for the corpus tests."""
+"""Settings and fixtures for the corpus tests."""
 
+import pytest
 from hypothesis import settings
+from pyspark.sql.classic.dataframe import DataFrame
 
 # The first call of an array library can outlast any deadline while Spark keeps the cores busy.
 settings.register_profile("patient", deadline=None)
 settings.load_profile("patient")
+
+
+@pytest.fixture
+def arrow_steps(monkeypatch):
+    """A list that receives the result of every ``mapInArrow`` call."""
+    steps, map_in_arrow = [], DataFrame.mapInArrow
+
+    def recorded(*arguments):
+        steps.append(map_in_arrow(*arguments))
+        return steps[-1]
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", recorded)
+    return steps

@@ -1,9 +1,13 @@
 """The array helpers that run inside tasks."""
 
+import mmap
+import platform
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -12,6 +16,7 @@ from karmalens.llm.blocks import (
     NON_SPACE,
     PrefixHashes,
     Ragged,
+    releasing,
     text_blocks,
     word_hashes,
     word_spans,
@@ -62,3 +67,19 @@ def test_long_words_that_defeat_polynomial_hashes_are_told_apart():
     other = word.translate(bytes.maketrans(b"ab", b"ba"))
     first, second, third = word_hashes(Ragged.of_bytes([word + b" " + other, word])).values
     assert first == third != second
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only glibc's heap is trimmed")
+def test_a_finished_task_gives_its_memory_back():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    @releasing
+    def step(batches):
+        arrays = [np.ones(8000) for _ in range(1500)]
+        # Survivors between the freed arrays keep the heap from shrinking by itself.
+        yield resident(), arrays[::-50], [*batches]
+
+    [(busy, survivors, passed)] = step(iter("ab"))
+    assert resident() < busy - 60_000_000
+    assert passed == ["a", "b"] and np.all(survivors)

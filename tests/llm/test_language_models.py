@@ -1,6 +1,7 @@
 """The count models against textbook versions on dictionaries."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -129,6 +130,49 @@ def test_kneser_ney_tells_apart_tokens_too_wide_to_share_64_bits(spark):
     assert [row.n_known for row in scores.collect()] == [4, 0, 2]
 
 
+def test_a_large_shard_is_prepared_in_little_memory_and_scores_as_small_ones_do(spark):
+    def tokens_of(block):
+        return Ragged(block.values.astype(np.int64) + FIRST_TOKEN, block.bounds)
+
+    model = train_kneser_ney(documents(spark, TRAINING), tokens_of, 1000)
+    rng = np.random.default_rng(1)
+    drawn = rng.integers(START, 1000, (1_000_000, 3), np.int32)
+    drawn[::7, 0] = START
+    grams = rng.permutation(np.unique(drawn[5000:], axis=0))
+    counts = rng.geometric(0.02, len(grams))
+    tracemalloc.start()
+    try:
+        scorer = model.scorer_of(grams, counts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 55 * len(grams)
+
+    asked = drawn[:10_000]
+    found = np.column_stack(scorer(asked))
+    for home in range(20):
+        own, wanted = grams[:, 0] % 20 == home, asked[:, 0] % 20 == home
+        expected = model.scorer_of(grams[own], counts[own])(asked[wanted])
+        assert np.array_equal(found[wanted], np.column_stack(expected))
+
+
+def test_more_shards_make_no_more_rows_per_text(spark, arrow_steps):
+    model, _ = train_unigram(documents(spark, TRAINING))
+    docs = documents(spark, [prose(seed, 40) for seed in range(1000)]).coalesce(4)
+    sharded = score(docs, model, shard_grams=40, head_grams=0).orderBy("key").collect()
+    assert max(step.count() for step in arrow_steps[-2:]) < len(sharded) == 1000
+    assert sharded == score(docs, model).orderBy("key").collect()
+
+
+def test_a_task_sends_the_same_requests_however_its_rows_arrive(spark, arrow_steps):
+    model, _ = train_unigram(documents(spark, TRAINING))
+    sent = []
+    for rows in (SCORED, SCORED[::-1]):
+        score(documents(spark, rows).coalesce(1), model, shard_grams=200, head_grams=0)
+        sent.append(arrow_steps[-2].collect())
+    assert sent[0] == sent[1]
+
+
 def test_an_untrained_byte_model_is_uniform(spark):
     scores = score(documents(spark, SCORED), train_ppm(documents(spark, [])))
     assert_scores(scores, lambda text: -(len(text) + 1) * math.log10(257))
