@@ -45,6 +45,15 @@ def test_every_trusted_word_keeps_its_identity(spark):
     assert rows == score(docs, model).orderBy("key").collect()
 
 
+def test_verdicts_take_no_row_per_document_and_shard(spark, arrow_steps):
+    docs = documents(spark, [prose(seed, 40) for seed in range(2000)]).coalesce(2)
+    trusted = spark.range(50).toDF("doc_id")
+    sharded = judge_quality(docs, trusted, shard_grams=100).orderBy("doc_id").collect()
+    assert len(sharded) == 2000
+    assert max(step.count() for step in arrow_steps) <= len(sharded)
+    assert sharded == judge_quality(docs, trusted).orderBy("doc_id").collect()
+
+
 def test_each_language_has_its_own_threshold_and_junk_goes(spark):
     words = made_up_words(1, 200)
     # The junk is made up for the test.
