question_threads_job: group posts by thread instead of self-joining

Symptom: The job read its table of distinct posts six times and shuffled every answer to find the 1% without a question.
Evidence: On 356,862 posts it stored a labelled copy, then scanned that twice to join questions with answers and three times for the orphans: 2,141,172 of the 5,217,186 rows read.
Fix: One aggregate per thread replaces the join. Orphans are looked up by the parent ids that have no question and labelled afterwards, so only the labels per user are stored, not a second copy of the posts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 743 -> 437 s, shuffle 0.54 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1948 -> 1253 s, shuffle 4.17 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 18.84 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 806 -> 719 s, shuffle 0.54 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -1,52 +1,65 @@
-"""Questions with their answers. ``posts`` has one row per post, with its ``owner_label``."""
+"""Questions with their answers. ``posts`` has one row per post."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from karmalens.operators.joins import lookup
 from karmalens.operators.posts import IS_ANSWER, IS_QUESTION
 from karmalens.schemas import BAD, GOOD
-
-_COUNTS = ("answer_count", "good_answers", "bad_answers")
+from karmalens.sources.scratch import materialize
 
 
 def question_threads(posts: DataFrame) -> DataFrame:
-    """Per question: its answers by label, who answered first and best, and how long that took.
+    """Per question: its answers by ``owner_label``, who answered first and best, and how soon.
 
-    The lowest id wins a tie. Answers are reduced to one row per question before the join, so a
-    question may have any number of them.
+    The lowest id wins a tie. Each task reduces its posts to one row per question before the
+    shuffle, so a question may have any number of answers.
     """
+    is_question, is_answer, label = F.expr(IS_QUESTION), F.expr(IS_ANSWER), F.col("owner_label")
     # The complement reverses the order of scores and, unlike the negation, cannot overflow.
     ranks = {"first": F.col("created_at"), "top": F.bitwise_not("post_score")}
     leaders = (
-        F.min(F.when(rank.isNotNull(), F.struct(rank, "post_id", "owner_label"))).alias(name)
+        F.min(F.when(is_answer & rank.isNotNull(), F.struct(rank, "post_id", label))).alias(name)
         for name, rank in ranks.items()
     )
-    answers = (
-        posts.where(IS_ANSWER)
-        .groupBy(F.col("parent_id").alias("question_id"))
-        .agg(
-            F.count("*").alias("answer_count"),
-            F.count_if(F.col("owner_label") == GOOD).alias("good_answers"),
-            F.count_if(F.col("owner_label") == BAD).alias("bad_answers"),
-            *leaders,
-        )
+    threads = _per_thread(
+        posts,
+        F.max(F.when(is_question, label)).alias("asker_label"),
+        F.max(F.when(is_question, F.col("created_at"))).alias("asked_at"),
+        F.count_if(is_answer).alias("answer_count"),
+        F.count_if(is_answer & (label == GOOD)).alias("good_answers"),
+        F.count_if(is_answer & (label == BAD)).alias("bad_answers"),
+        *leaders,
     )
-    questions = posts.where(IS_QUESTION).withColumnRenamed("post_id", "question_id")
-    return questions.join(answers, "question_id", "left").selectExpr(
+    return threads.where("is_asked").selectExpr(
         "question_id",
-        "owner_label AS asker_label",
-        *(f"coalesce({count}, 0) AS {count}" for count in _COUNTS),
+        "asker_label",
+        "answer_count",
+        "good_answers",
+        "bad_answers",
         "first.post_id AS first_answer_id",
         "first.owner_label AS first_label",
         "top.post_id AS top_answer_id",
         "top.owner_label AS top_label",
-        "(first.created_at - created_at) div INTERVAL 1 MILLISECOND AS wait_ms",
+        "(first.created_at - asked_at) div INTERVAL 1 MILLISECOND AS wait_ms",
     )
 
 
 def orphan_answers(posts: DataFrame) -> DataFrame:
-    """The answers whose parent is missing or is not a question."""
-    questions = posts.where(IS_QUESTION).selectExpr("post_id AS parent_id", "true AS is_asked")
-    answers = lookup(posts.where(IS_ANSWER), "parent_id", questions, how="left")
-    return answers.where("is_asked IS NULL").select(*posts.columns)
+    """The answers whose parent is missing or is not a question.
+
+    Such parents are found from the ids alone. While they fit a broadcast, no answer is shuffled.
+    """
+    unasked = _per_thread(posts).where("NOT is_asked").withColumnRenamed("question_id", "parent_id")
+    parents = materialize(unasked, "unasked")
+    answers = lookup(posts.where(IS_ANSWER), "parent_id", parents, how="left")
+    return answers.where("parent_id IS NULL OR NOT is_asked").select(*posts.columns)
+
+
+def _per_thread(posts: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregate each question with its answers. Without the question, ``is_asked`` is false."""
+    return (
+        posts.where(f"{IS_QUESTION} OR {IS_ANSWER}")
+        .groupBy(F.expr(f"if({IS_QUESTION}, post_id, parent_id) AS question_id"))
+        .agg(F.expr(f"bool_or({IS_QUESTION}) AS is_asked"), *measures)
+    )

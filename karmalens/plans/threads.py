@@ -30,21 +30,30 @@ def build_threads(spark: SparkSession, paths: DumpPaths, output_dir: str) -> Job
             lambda: label_dumps(paths, store, resume=True),
             lambda: _distinct_posts(inputs, paths.posts),
         )
-    # A user whom the dump repeats may have both labels, and then counts as Good.
-    label = F.when(F.bool_or(F.col("label") == GOOD), GOOD).otherwise(BAD).alias("label")
-    labels = store.read("labels").groupBy("user_id").agg(F.max("score").alias("score"), label)
-    labelled = materialize(label_posts(posts, labels).drop("owner_score"), "labelled_posts")
+    labels = materialize(_label_per_user(store.read("labels")), "user_labels")
 
-    result = threads.question_threads(labelled)
+    result = threads.question_threads(label_posts(posts, labels))
     path, orphans = concurrently(
         spark,
         lambda: publish_parquet(result, output_dir, "threads"),
-        lambda: publish_table(threads.orphan_answers(labelled), output_dir, "orphan_answers"),
+        lambda: publish_table(_labelled_orphans(posts, labels), output_dir, "orphan_answers"),
     )
     report = announce([f"{orphans.count()} answers have no question"])
     return JobResult(spark, path, result.schema, inputs.rejects, report)
 
 
+def _label_per_user(labels: DataFrame) -> DataFrame:
+    """One label for each user. Threads show no scores, so ``score`` is left empty."""
+    # A user whom the dump repeats may have both labels, and then counts as Good.
+    label = F.when(F.bool_or(F.col("label") == GOOD), GOOD).otherwise(BAD).alias("label")
+    return labels.groupBy("user_id").agg(label).withColumn("score", F.lit(None).cast("bigint"))
+
+
+def _labelled_orphans(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    orphans = materialize(threads.orphan_answers(posts), "orphans")
+    return label_posts(orphans, labels).drop("owner_score")
+
+
 def _distinct_posts(inputs: TextInputs, posts_dir: str) -> DataFrame:
     """The facts of every post as the archive would hold them. Only disputed texts are shuffled."""
     dump = post_records.IDENTIFIED_POSTS

@@ -8,10 +8,12 @@ from karmalens.cli import main
 from karmalens.clustering.model import Model, load_model
 from karmalens.clustering.reports import iteration_trace
 from karmalens.clustering.score_kmeans import fit_scores
+from karmalens.operators.post_records import POST_FACTS
 from karmalens.operators.profiles import features_of
 from karmalens.plans import chain, counts, ingest
 from karmalens.plans.profiles import assemble_profiles
 from karmalens.plans.stages import StageStore
+from karmalens.plans.threads import build_threads
 from karmalens.session import overridden
 from tests.support import assert_rows, read_folder, tuples, write_lines
 
@@ -221,6 +223,23 @@ def test_threads_name_the_first_and_the_best_answer(spark, paths, out, caplog):
     assert "2 answers have no question" in caplog.text
 
 
+def test_an_orphan_is_set_aside_once_with_its_facts_and_label(spark, paths, out):
+    # Made-up answers: one comes twice, and the two records of another disagree.
+    records = [
+        *['<row Id="20" PostTypeId="2" ParentId="9" OwnerUserId="3" CommentCount="4"/>'] * 2,
+        '<row Id="21" PostTypeId="2" Score="1"/><row Id="21" PostTypeId="2" Score="2"/>',
+    ]
+    write_lines(Path(paths.posts, "orphans.xml"), records)
+    assert build_threads(spark, paths, out).report == ["2 answers have no question"]
+
+    orphans = spark.read.parquet(f"{out}/orphan_answers")
+    assert orphans.columns == ["post_id", *POST_FACTS, "owner_label"]
+    assert_rows(
+        orphans,
+        [(20, 2, 9, 3, None, 4, None, "Good"), (21, 2, None, None, 2, None, None, "Ownerless")],
+    )
+
+
 def test_clustering_too_few_users_ends_with_a_clear_message(spark, tmp_path, out):
     profiles = write_lines(tmp_path / "profiles.txt", [])
     with pytest.raises(SystemExit, match="2 clusters need 2 distinct scores"):
