question_threads_job: parse the post dump once for labels and threads

Symptom: The post dump, the largest input, was read and split into records twice: for the post counts behind the labels and for the threads.
Evidence: Two text scans each read the same 355,290 lines (96 MB), and the first also shuffled the text of ownerless posts.
Fix: One parse validates each record by owner and by id and feeds both steps and both quarantines. The chain asks for it after taking its fingerprints, so a resumed run still notices late files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 743 -> 437 s, shuffle 0.54 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1948 -> 1253 s, shuffle 4.17 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 18.84 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 806 -> 719 s, shuffle 0.54 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -46,12 +46,17 @@ def label_dumps(
     seeds: Sequence[int] = DEFAULT_SEEDS,
     max_iterations: int = MAX_ITERATIONS,
     resume: bool = False,
+    parse_posts: Callable[[], DataFrame] | None = None,
 ) -> set[str]:
     """Store ``tier_counts``, ``post_counts``, ``profiles`` and ``labels``.
 
     The store's folder also receives ``clusters``, a new version in ``model`` and the quarantine.
     With ``resume``, a complete stage is kept unless its dumps, the stages before it or its
     settings have changed. Returns the names of the stages that were kept.
+
+    A job that needs the post dump too can share its cached records, validated by owner, through
+    ``parse_posts``. That is called after the files have been fingerprinted, so a receipt never
+    covers a file that arrived too late to be read.
     """
     made_from = _fingerprints(paths, store, [list(seeds), max_iterations])
     kept = {stage for stage in made_from if resume and store.is_current(stage, made_from[stage])}
@@ -67,7 +72,8 @@ def label_dumps(
         return store.write("tier_counts", dump_tier_counts(inputs, paths.badges, paths.catalog))
 
     def post_counts(inputs: TextInputs) -> DataFrame:
-        return store.write("post_counts", dump_post_counts(inputs, paths.posts))
+        parsed = parse_posts() if parse_posts else None
+        return store.write("post_counts", dump_post_counts(inputs, paths.posts, parsed))
 
     def profiles(inputs: TextInputs) -> DataFrame:
         users = inputs.dump(paths.users, dumps.USERS)

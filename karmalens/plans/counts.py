@@ -22,9 +22,11 @@ def dump_tier_counts(inputs: TextInputs, badges_dir: str, catalog_path: str | No
     return badges.tier_counts(awards, catalog, copies="records")
 
 
-def dump_post_counts(inputs: TextInputs, posts_dir: str) -> DataFrame:
-    """The post counts of a post dump."""
-    owners = inputs.tallies(posts_dir, dumps.POSTS.required_only())
+def dump_post_counts(
+    inputs: TextInputs, posts_dir: str, parsed: DataFrame | None = None
+) -> DataFrame:
+    """The post counts of a post dump, from its ``parsed`` records if those are cached."""
+    owners = inputs.tallies(posts_dir, dumps.POSTS.required_only(), parsed)
     return owners.selectExpr("owner_user_id AS user_id", "records AS post_count")
 
 

@@ -49,11 +49,17 @@ class TextInputs(ExitStack):
         parsed = dumps.parse_dump(read_lines(self.spark.read, path), dump)
         return self.screen(parsed, dump.name, dump.columns)
 
-    def tallies(self, path: str, dump: dumps.DumpFormat) -> DataFrame:
+    def tallies(
+        self, path: str, dump: dumps.DumpFormat, parsed: DataFrame | None = None
+    ) -> DataFrame:
         """The distinct valid records of a raw dump, each with the number of its ``records``.
 
         Counting comes before caching, so the cache holds no row per record but for the rejects.
+        If the caller has cached the ``parsed`` records anyway, the dump is not read again.
         """
+        if parsed is not None:
+            valid = self.set_aside(parsed, dump.name, dump.columns)
+            return valid.groupBy(*dump.columns).agg(F.count("*").alias("records"))
         parsed = dumps.parse_dump(read_lines(self.spark.read, path), dump)
         reject_no = F.when(F.col("reject_reason").isNotNull(), F.monotonically_increasing_id())
         narrow = _without_valid_text(parsed, dump.columns).withColumn("reject_no", reject_no)
@@ -83,6 +89,10 @@ class TextInputs(ExitStack):
     def screen(self, parsed: DataFrame, source: str, columns: list[str]) -> DataFrame:
         """These columns of the rows without a ``reject_reason``."""
         rows = self.enter_context(cached(_without_valid_text(parsed, columns)))
+        return self.set_aside(rows, source, columns)
+
+    def set_aside(self, rows: DataFrame, source: str, columns: list[str]) -> DataFrame:
+        """Quarantine the rejects among cached rows, and return these columns of the others."""
         rejected = rows.where("reject_reason IS NOT NULL").select(*_EVIDENCE)
         self.rejects[source] = quarantine(rejected, self._output_dir, source)
         return rows.where("reject_reason IS NULL").select(*columns)

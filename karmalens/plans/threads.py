@@ -1,10 +1,13 @@
 """The job that joins questions with their answers and their authors' labels, from raw dumps."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karmalens.operators import post_records, threads
-from karmalens.operators.dumps import parse_dump
+from karmalens.operators.dumps import POSTS, only_for_rejects, parse_dump, validate_records
 from karmalens.operators.joins import lookup
 from karmalens.operators.label_reports import label_posts
 from karmalens.plans.chain import DumpPaths, label_dumps
@@ -14,7 +17,7 @@ from karmalens.plans.stages import StageStore
 from karmalens.schemas import BAD, GOOD
 from karmalens.session import concurrently
 from karmalens.sources.outputs import publish_parquet, publish_table
-from karmalens.sources.scratch import materialize
+from karmalens.sources.scratch import cached, materialize
 from karmalens.sources.text import read_named_lines
 
 
@@ -25,11 +28,9 @@ def build_threads(spark: SparkSession, paths: DumpPaths, output_dir: str) -> Job
     """
     store = StageStore(spark, output_dir)
     with TextInputs(spark, output_dir) as inputs:
-        _, posts = concurrently(
-            spark,
-            lambda: label_dumps(paths, store, resume=True),
-            lambda: _distinct_posts(inputs, paths.posts),
-        )
+        dump = _PostDump(inputs, paths.posts)
+        label_dumps(paths, store, resume=True, parse_posts=dump.owners)
+        posts = _distinct_posts(dump)
     labels = materialize(_label_per_user(store.read("labels")), "user_labels")
 
     result = threads.question_threads(label_posts(posts, labels))
@@ -42,6 +43,50 @@ def build_threads(spark: SparkSession, paths: DumpPaths, output_dir: str) -> Job
     return JobResult(spark, path, result.schema, inputs.rejects, report)
 
 
+@dataclass
+class _PostDump:
+    """The post dump, opened on first use and parsed once for both the chain and the threads.
+
+    The chain counts the records that have an owner and the threads take those that have an id,
+    so every record is validated both ways. Only rejects keep their text in the cache.
+    """
+
+    inputs: TextInputs
+    path: str
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Whole records, validated by id. Each use of them reads the dump."""
+        lines = read_named_lines(self.inputs.spark, self.path)
+        located = lines.withColumn("file_path", F.col("_metadata.file_path"))
+        return parse_dump(located, post_records.IDENTIFIED_POSTS)
+
+    def owners(self) -> DataFrame:
+        """The owner of each record, or the reason why it has none."""
+        return self._parsed.selectExpr(
+            "owner_user_id", "file_path AS file_name", "record", "owner_reason AS reject_reason"
+        )
+
+    def facts(self) -> DataFrame:
+        """The facts of the records that have an id. The others go to the quarantine."""
+        rows = self._parsed.withColumnRenamed("id_reason", "reject_reason")
+        columns = ["post_id", "file_name", *post_records.POST_FACTS]
+        return self.inputs.set_aside(rows, post_records.IDENTIFIED_POSTS.name, columns)
+
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        by_id = self.records.withColumnRenamed("reject_reason", "id_reason")
+        rows = (
+            validate_records(by_id, POSTS.required_only())
+            .withColumnRenamed("reject_reason", "owner_reason")
+            .withColumn("reject_reason", F.coalesce("id_reason", "owner_reason"))
+        )
+        facts = zip(post_records.POST_FACTS, post_records.post_facts(), strict=True)
+        rows = rows.select("*", *(fact for name, fact in facts if name not in rows.columns))
+        narrow = only_for_rejects(rows.drop("record_no", "is_row"), "file_path", "record")
+        return self.inputs.enter_context(cached(narrow.drop("reject_reason")))
+
+
 def _label_per_user(labels: DataFrame) -> DataFrame:
     """One label for each user. Threads show no scores, so ``score`` is left empty."""
     # A user whom the dump repeats may have both labels, and then counts as Good.
@@ -54,19 +99,14 @@ def _labelled_orphans(posts: DataFrame, labels: DataFrame) -> DataFrame:
     return label_posts(orphans, labels).drop("owner_score")
 
 
-def _distinct_posts(inputs: TextInputs, posts_dir: str) -> DataFrame:
+def _distinct_posts(dump: _PostDump) -> DataFrame:
     """The facts of every post as the archive would hold them. Only disputed texts are shuffled."""
-    dump = post_records.IDENTIFIED_POSTS
-    records = parse_dump(read_named_lines(inputs.spark, posts_dir), dump)
-    parsed = records.select("*", F.col("file_name").alias("origin"), *post_records.post_facts())
-    facts = inputs.screen(parsed, dump.name, ["post_id", "origin", *post_records.POST_FACTS])
-    winners = post_records.winning_facts(facts.withColumnRenamed("origin", "file_name"))
-    posts = materialize(winners, "posts")
+    posts = materialize(post_records.winning_facts(dump.facts()), "posts")
 
     disputed = materialize(posts.where("is_disputed").select("post_id"), "disputed")
     undisputed = posts.where("NOT is_disputed").drop("is_disputed")
     if disputed.isEmpty():
         return undisputed
-    decided = post_records.winning_records(lookup(records, "post_id", disputed))
+    decided = post_records.winning_records(lookup(dump.records, "post_id", disputed))
     decided = materialize(decided.select("post_id", *post_records.post_facts()), "decided")
     return undisputed.unionByName(decided)

@@ -108,6 +108,12 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def file_bytes_read(spark):
+    """The bytes that a local session has read from input and table files so far."""
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(statistics.getBytesRead() for statistics in file_systems)
+
+
 @contextmanager
 def watched_plans(inspect):
     """Pass ``inspect`` the plan of every DataFrame that is written or collected in the block."""

@@ -12,10 +12,10 @@ from karmalens.operators.post_records import POST_FACTS
 from karmalens.operators.profiles import features_of
 from karmalens.plans import chain, counts, ingest
 from karmalens.plans.profiles import assemble_profiles
-from karmalens.plans.stages import StageStore
+from karmalens.plans.stages import StageStore, files_fingerprints
 from karmalens.plans.threads import build_threads
 from karmalens.session import overridden
-from tests.support import assert_rows, read_folder, tuples, write_lines
+from tests.support import assert_rows, file_bytes_read, read_folder, tuples, write_lines
 
 # user id: reputation, up votes, down votes, posts, awards
 USERS = {
@@ -240,6 +240,47 @@ def test_an_orphan_is_set_aside_once_with_its_facts_and_label(spark, paths, out)
     )
 
 
+def test_threads_read_the_post_dump_once(spark, paths, out):
+    # The made-up bodies make the dump far larger than everything else that the job reads.
+    records = [f'<row Id="{n}" OwnerUserId="1" Body="{"x" * 10_000}"/>' for n in range(10, 1000)]
+    dump = Path(write_lines(Path(paths.posts, "long.xml"), records))
+    before = file_bytes_read(spark)
+    build_threads(spark, paths, out)
+    assert 1 <= (file_bytes_read(spark) - before) / dump.stat().st_size < 1.5
+
+
+def test_threads_count_and_reject_posts_as_the_chain_alone_does(spark, paths, out, tmp_path):
+    # Made-up damage: records without a usable id, owner or either, a repeat and a cut line.
+    records = [
+        '<row Id="x" OwnerUserId="6"/><row Id="30" OwnerUserId="x"/><row Id="" />',
+        *['<row Id="31" OwnerUserId="6"/>'] * 2,
+        '<row Id="32" OwnerUserId="6"',
+        "",
+    ]
+    write_lines(Path(paths.posts, "odd +1.xml"), records)
+    alone = str(tmp_path / "alone")
+    chain.label_dumps(paths, StageStore(spark, alone))
+
+    rejects = {"post_ids": {"bad_number": 2, "missing_attribute": 13, "not_a_row": 5}}
+    assert build_threads(spark, paths, out).rejects == rejects
+    for table in ("post_counts", "labels", "quarantine/posts"):
+        shared, separate = (spark.read.parquet(f"{folder}/{table}") for folder in (out, alone))
+        assert (shared.schema, tuples(shared)) == (separate.schema, tuples(separate))
+    set_aside = tuples(spark.read.parquet(f"{out}/quarantine/post_ids"))
+    assert set_aside["odd +1.xml", '<row Id="x" OwnerUserId="6"/>', "bad_number"] == 1
+    assert build_threads(spark, paths, alone).rejects == rejects
+
+
+def test_a_post_file_that_arrives_as_threads_start_is_counted(spark, paths, out, monkeypatch):
+    def after_an_arrival(*arguments):
+        write_lines(Path(paths.posts, "late.xml"), ['<row OwnerUserId="6" />'])
+        return files_fingerprints(*arguments)
+
+    monkeypatch.setattr(chain, "files_fingerprints", after_an_arrival)
+    build_threads(spark, paths, out)
+    assert (6, 1) in tuples(StageStore(spark, out).read("post_counts"))
+
+
 def test_clustering_too_few_users_ends_with_a_clear_message(spark, tmp_path, out):
     profiles = write_lines(tmp_path / "profiles.txt", [])
     with pytest.raises(SystemExit, match="2 clusters need 2 distinct scores"):
