@@ -33,10 +33,13 @@ def post_texts() -> list[Column]:
     return [decoded(attribute_text("record", name)).alias(name.lower()) for name in names]
 
 
-def winning_records(records: DataFrame) -> DataFrame:
-    """``post_id``, ``file_name`` and ``record`` of each post's winner."""
+def winning_records(records: DataFrame, *totals: Column) -> DataFrame:
+    """``post_id``, ``file_name`` and ``record`` of each post's winner.
+
+    ``totals`` are further aggregates over all of a post's records, which share the shuffle.
+    """
     winner = F.max(F.struct("file_name", "record")).alias("winner")
-    return records.groupBy("post_id").agg(winner).select("post_id", "winner.*")
+    return records.groupBy("post_id").agg(winner, *totals).select("*", "winner.*").drop("winner")
 
 
 def winning_facts(facts: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def archive_posts(
             rejects.update(quarantine(rejected, archive_dir, f"batch_no={table.next_batch}"))
             valid = records.where("reject_reason IS NULL")
             known = ledger.read().where(F.col("file_name").isin({file.name for file in files}))
-            gained = ledger.enter(_gained_records(valid, known))
-            table.merge(table.next_batch, _changes(valid, gained, table.next_batch))
+            all_new = known.isEmpty()
+            gained = ledger.enter(_gained_records(valid, known, all_new))
+            table.merge(table.next_batch, _changes(valid, gained, all_new, table.next_batch))
         log.record(files)
     return dict(rejects)
 
@@ -76,7 +77,10 @@ def _batches(log: FileLog, dump_dir: str, batch_bytes: int) -> Iterator[list[Row
     """The files to load, in lists of about ``batch_bytes``. The parts of a file stay together."""
     listing = list_files(log.spark, dump_dir)
     listing = listing.withColumn("name", dump_file_name(log.spark, dump_dir, F.col("path")))
-    pending = listing.join(log.unread(listing).select("name"), "name", "left_semi")
+    pending = log.unread(listing)
+    if not log.is_empty():
+        # One new or changed part makes the whole file pending.
+        pending = listing.join(pending.select("name"), "name", "left_semi")
     batch, size, name = [], 0, attrgetter("name")
     for _, parts in groupby(sorted(pending.collect(), key=name), name):
         for part in parts:
@@ -89,15 +93,22 @@ def _batches(log: FileLog, dump_dir: str, batch_bytes: int) -> Iterator[list[Row
         yield batch
 
 
-def _gained_records(records: DataFrame, known: DataFrame) -> DataFrame:
+def _gained_records(records: DataFrame, known: DataFrame, all_new: bool) -> DataFrame:
+    """Ledger entries that add up to what each file holds of each post beyond the ``known``."""
     seen = records.selectExpr("file_name", "post_id", "1L AS record_count")
+    if all_new:
+        # Every record is a gain, and records are read file by file, so nothing needs to move.
+        return seen
     balance = seen.unionByName(known.withColumn("record_count", -F.col("record_count")))
     totals = balance.groupBy("file_name", "post_id").sum("record_count").toDF(*seen.columns)
     # Sorted entries let a later batch skip the parts of the ledger that concern other files.
     return totals.where("record_count > 0").sortWithinPartitions("file_name")
 
 
-def _changes(records: DataFrame, gained: DataFrame, batch_no: int) -> DataFrame:
-    counts = gained.groupBy("post_id").agg(F.sum("record_count").alias("record_count"))
-    posts = winning_records(records).join(counts, "post_id", "left").fillna({"record_count": 0})
+def _changes(records: DataFrame, gained: DataFrame, all_new: bool, batch_no: int) -> DataFrame:
+    if all_new:
+        posts = winning_records(records, F.count("*").alias("record_count"))
+    else:
+        counts = gained.groupBy("post_id").agg(F.sum("record_count").alias("record_count"))
+        posts = winning_records(records).join(counts, "post_id", "left").fillna({"record_count": 0})
     return posts.select("*", *post_facts(), *post_texts(), F.expr(f"{batch_no}L AS batch_no"))

@@ -37,9 +37,13 @@ class FileLog:
     spark: SparkSession
     output_dir: str
 
+    def is_empty(self) -> bool:
+        """Whether no file has been recorded yet."""
+        return not storage.exists(self.spark, self._folder)
+
     def unread(self, listing: DataFrame) -> DataFrame:
         """The rows of a listing that have not been recorded."""
-        if not storage.exists(self.spark, self._folder):
+        if self.is_empty():
             return listing
         done = self.spark.read.schema(_FILES).parquet(self._folder)
         return listing.join(done, done.columns, "left_anti")

@@ -1,5 +1,6 @@
 """The post archive under repeats, reloads and stops. The damaged records are made up."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -8,7 +9,7 @@ from karmalens.cli import main
 from karmalens.plans.archive import archive_posts, read_archive
 from karmalens.sources.files import FileLog
 from karmalens.sources.merged_table import MergedTable
-from tests.support import assert_rows, write_lines
+from tests.support import assert_rows, watched_plans, write_lines
 
 # By UTF-8 bytes the names ascend, but not once they are percent-encoded.
 FILES = {
@@ -59,6 +60,36 @@ def test_the_order_of_loading_does_not_matter_and_reloading_changes_nothing(spar
     assert_rows(titles(spark, out), [(1, 5, "c"), (2, 1, "only")])
 
 
+def test_new_files_are_listed_once_and_take_one_shuffle_per_batch(spark, tmp_path, no_broadcasts):
+    # A third batch would also rewrite the snapshot, which takes a shuffle of its own.
+    names, plans, out = list(FILES)[:2], [], f"{tmp_path}/out"
+    with watched_plans(plans.append):
+        archive_posts(spark, write_files(tmp_path / "dump", names), out, batch_bytes=1)
+    text = "".join(plans)
+    assert text.count("FileScan binaryFile") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*post_id", text)) == len(names)
+    assert "Join" not in text
+    assert_rows(titles(spark, out), [(1, 2, "y"), (2, 1, "only")])
+
+
+def test_repeats_count_once_as_files_grow_shrink_and_arrive_together(spark, tmp_path):
+    dump, out = tmp_path / "dump", f"{tmp_path}/out"
+    one, two = '<row Id="1" Title="a"/>', '<row Id="2"/>'
+    write_lines(dump / "parts" / "part-00000", [one, one + two])
+    write_lines(dump / "shrinks.xml", [two] * 3)
+    write_lines(dump / "unusable.xml", ["", '<row Id=""/>'])
+    write_lines(dump / "void.xml", [])
+    archive_posts(spark, str(dump), out, batch_bytes=1)
+    assert_rows(titles(spark, out), [(1, 2, "a"), (2, 4, None)])
+
+    write_lines(dump / "parts" / "part-00001", [one])
+    write_lines(dump / "shrinks.xml", [two])
+    write_lines(dump / "unusable.xml", ['<row Id="3"/>'])
+    write_lines(dump / "new.xml", [one, one])
+    archive_posts(spark, str(dump), out)
+    assert_rows(titles(spark, out), [(1, 5, "a"), (2, 4, None), (3, 1, None)])
+
+
 @pytest.mark.parametrize("step", [(MergedTable, "merge"), (FileLog, "record")])
 def test_a_stopped_load_is_finished_without_counting_twice(spark, tmp_path, monkeypatch, step):
     dump, out = write_files(tmp_path / "dump"), f"{tmp_path}/out"
