question_threads_job: take hot owners from the stored post counts

Symptom: Once the labels outgrow a broadcast, the job counted posts per owner again to find owners too large for one task.
Evidence: Without broadcasts, labelling the posts and labelling the orphans each ran an extra scan and two shuffles, although post_counts already holds a count per owner.
Fix: Pick the hot owners once from post_counts and pass them to both lookups. Other callers of label_posts and lookup_wide still find their own.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 743 -> 437 s, shuffle 0.54 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.05 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1948 -> 1253 s, shuffle 4.17 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 18.84 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 806 -> 719 s, shuffle 0.54 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.05 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -1,6 +1,7 @@
 """Looking up many rows in keyed tables when one key may hold a large share of those rows."""
 
 import math
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -34,15 +35,20 @@ def lookup(facts: DataFrame, key: str, *tables: DataFrame, how: str = "inner") -
     return joined.drop("_salt")
 
 
-def lookup_wide(facts: DataFrame, key: str, table: DataFrame) -> DataFrame:
+def lookup_wide(
+    facts: DataFrame, key: str, table: DataFrame, hot_keys: Iterable[Any] | None = None
+) -> DataFrame:
     """A left lookup for facts that are costly to move, in a table with one row per key.
 
     Beyond the broadcast threshold, facts with a null or a frequent key stay where they are and get
     their few table rows by broadcast. Only the others are shuffled, and none is sorted.
+    Finding the frequent keys takes a pass over the facts, unless they are given as ``hot_keys``.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), key, "left")
-    is_hot = F.col(key).isin([value for value in _tasks_needed(facts, key) if value is not None])
+    if hot_keys is None:
+        hot_keys = _tasks_needed(facts, key)
+    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
     stays = F.col(key).isNull() | is_hot
     local = facts.where(stays).join(F.broadcast(table.where(is_hot)), key, "left")
     return local.unionByName(facts.where(~stays).join(table.hint("shuffle_hash"), key, "left"))

@@ -40,9 +40,14 @@ def summarise_by_label(users: DataFrame, measures: Sequence[str] = SUMMARY_MEASU
     )
 
 
-def label_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``owner_score`` and ``owner_label`` to every post, moving as few bodies as possible."""
-    return lookup_wide(posts, "owner_user_id", _by_owner(labels)).selectExpr(
+def label_posts(
+    posts: DataFrame, labels: DataFrame, hot_owners: Sequence[int] | None = None
+) -> DataFrame:
+    """Add ``owner_score`` and ``owner_label`` to every post, moving as few bodies as possible.
+
+    ``hot_owners`` are those with too many posts for one task, if the caller already knows them.
+    """
+    return lookup_wide(posts, "owner_user_id", _by_owner(labels), hot_owners).selectExpr(
         *posts.columns, "score AS owner_score", f"{_OWNER_LABEL} AS owner_label"
     )
 

@@ -15,7 +15,7 @@ from karmalens.plans.result import JobResult, announce
 from karmalens.plans.screening import TextInputs
 from karmalens.plans.stages import StageStore
 from karmalens.schemas import BAD, GOOD
-from karmalens.session import concurrently
+from karmalens.session import concurrently, fits_broadcast, shuffle_partitions
 from karmalens.sources.outputs import publish_parquet, publish_table
 from karmalens.sources.scratch import cached, materialize
 from karmalens.sources.text import read_named_lines
@@ -32,12 +32,13 @@ def build_threads(spark: SparkSession, paths: DumpPaths, output_dir: str) -> Job
         label_dumps(paths, store, resume=True, parse_posts=dump.owners)
         posts = _distinct_posts(dump)
     labels = materialize(_label_per_user(store.read("labels")), "user_labels")
+    hot = [] if fits_broadcast(labels) else _hot_owners(store.read("post_counts"))
 
-    result = threads.question_threads(label_posts(posts, labels))
+    result = threads.question_threads(label_posts(posts, labels, hot))
     path, orphans = concurrently(
         spark,
         lambda: publish_parquet(result, output_dir, "threads"),
-        lambda: publish_table(_labelled_orphans(posts, labels), output_dir, "orphan_answers"),
+        lambda: publish_table(_labelled_orphans(posts, labels, hot), output_dir, "orphan_answers"),
     )
     report = announce([f"{orphans.count()} answers have no question"])
     return JobResult(spark, path, result.schema, inputs.rejects, report)
@@ -94,9 +95,16 @@ def _label_per_user(labels: DataFrame) -> DataFrame:
     return labels.groupBy("user_id").agg(label).withColumn("score", F.lit(None).cast("bigint"))
 
 
-def _labelled_orphans(posts: DataFrame, labels: DataFrame) -> DataFrame:
+def _hot_owners(post_counts: DataFrame) -> list[int]:
+    """The owners of more than one task's fair share of the records. They are fewer than tasks."""
+    total = post_counts.agg(F.sum("post_count")).scalar()
+    share = total / shuffle_partitions(post_counts.sparkSession)
+    return [row.user_id for row in post_counts.where(F.col("post_count") > share).collect()]
+
+
+def _labelled_orphans(posts: DataFrame, labels: DataFrame, hot_owners: list[int]) -> DataFrame:
     orphans = materialize(threads.orphan_answers(posts), "orphans")
-    return label_posts(orphans, labels).drop("owner_score")
+    return label_posts(orphans, labels, hot_owners).drop("owner_score")
 
 
 def _distinct_posts(dump: _PostDump) -> DataFrame:

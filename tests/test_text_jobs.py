@@ -1,5 +1,6 @@
 """The jobs on text folders, checked against a seven-user site that was worked out by hand."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,14 @@ from karmalens.plans.profiles import assemble_profiles
 from karmalens.plans.stages import StageStore, files_fingerprints
 from karmalens.plans.threads import build_threads
 from karmalens.session import overridden
-from tests.support import assert_rows, file_bytes_read, read_folder, tuples, write_lines
+from tests.support import (
+    assert_rows,
+    file_bytes_read,
+    read_folder,
+    tuples,
+    watched_plans,
+    write_lines,
+)
 
 # user id: reputation, up votes, down votes, posts, awards
 USERS = {
@@ -281,6 +289,28 @@ def test_a_post_file_that_arrives_as_threads_start_is_counted(spark, paths, out,
     assert (6, 1) in tuples(StageStore(spark, out).read("post_counts"))
 
 
+def test_threads_know_a_hot_owner_without_counting_posts_again(spark, paths, out, no_broadcasts):
+    # Made-up posts: so many questions turn user 3 Bad, and the answers come twice.
+    questions = [f'<row Id="{n}" PostTypeId="1" OwnerUserId="3"/>' for n in range(100, 200)]
+    answers = [
+        '<row Id="10" PostTypeId="2" ParentId="100" OwnerUserId="1"/>',
+        '<row Id="11" PostTypeId="2" ParentId="100" Score="1"/>',
+        '<row Id="12" PostTypeId="2" OwnerUserId="3"/>',
+    ]
+    write_lines(Path(paths.posts, "busy.xml"), questions + answers * 2)
+    plans = []
+    with watched_plans(plans.append):
+        result = build_threads(spark, paths, out)
+
+    answered = result.output.where("answer_count > 0 OR asker_label <> 'Bad'")
+    assert_rows(answered, [(100, "Bad", 2, 0, 1, None, None, 11, "Ownerless", None)])
+    orphans = spark.read.parquet(f"{out}/orphan_answers")
+    assert_rows(orphans.select("post_id", "owner_label"), [(12, "Bad")])
+    text = "".join(plans)
+    assert "PushedFilters: [IsNotNull(owner_user_id), Not(EqualTo(owner_user_id,3))" in text
+    assert not re.search(r"Expand .*owner_user_id", text)
+
+
 def test_clustering_too_few_users_ends_with_a_clear_message(spark, tmp_path, out):
     profiles = write_lines(tmp_path / "profiles.txt", [])
     with pytest.raises(SystemExit, match="2 clusters need 2 distinct scores"):
